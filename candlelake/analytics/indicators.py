@@ -26,15 +26,34 @@ def moving_statistics(days: DataFrame, average_days: tuple[int, ...] = (20, 50),
 
 
 def yearly_extremes(days: DataFrame) -> DataFrame:
-    """The highest and lowest close of the 52 weeks up to each day, and whether the day sets a new high."""
-    earlier = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(1 - DAYS_IN_52_WEEKS, -1)
-    return days.withColumns({"high": F.max("close").over(earlier), "low": F.min("close").over(earlier)}).select(
-        "symbol",
-        "trade_date",
-        "close",
-        F.greatest("high", "close").alias("high_52w"),
-        F.least("low", "close").alias("low_52w"),
-        F.coalesce(F.col("close") > F.col("high"), F.lit(False)).alias("new_high"),
+    """The highest and lowest close of the 52 weeks up to each day, and whether the day sets a new high.
+
+    Spark would scan a sliding frame anew for every day. Instead the calendar is cut into blocks as long as the
+    look-back, and every close is echoed one block later. The earlier closes in a day's window are then those before
+    it in its block plus the echoes from it on, and each of the two is a running extreme.
+    """
+    reach, day = DAYS_IN_52_WEEKS - 1, F.unix_date("trade_date")
+    is_echo = F.col("position") != day
+    block = Window.partitionBy("symbol", F.floor(F.col("position") / reach))
+    before = block.orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
+    onward = block.orderBy(F.desc("position")).rangeBetween(Window.unboundedPreceding, 0)
+    halves = [(F.when(~is_echo, F.col("close")), before), (F.when(is_echo, F.col("close")), onward)]
+    earlier = {
+        "high": F.greatest(*(F.max(closes).over(frame) for closes, frame in halves)),
+        "low": F.least(*(F.min(closes).over(frame) for closes, frame in halves)),
+    }
+    return (
+        days.withColumn("position", F.explode(F.array(day, day + reach)))
+        .withColumns(earlier)
+        .where(~is_echo)
+        .select(
+            "symbol",
+            "trade_date",
+            "close",
+            F.greatest("high", "close").alias("high_52w"),
+            F.least("low", "close").alias("low_52w"),
+            F.coalesce(F.col("close") > F.col("high"), F.lit(False)).alias("new_high"),
+        )
     )
 
 

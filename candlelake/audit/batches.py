@@ -9,6 +9,7 @@ from candlelake.datasets import OHLCV
 from candlelake.functions.times import date_text
 from candlelake.operators.joins import join_on_keys
 from candlelake.operators.ranges import count_in_ranges
+from candlelake.operators.ranking import greatest_per_key
 from candlelake.plans.bars import PROVIDER_DEFAULT_COUNT
 from candlelake.session import materialize
 from candlelake.sources.manifests import (
@@ -116,6 +117,12 @@ def failure_streaks(manifest_files: DataFrame) -> DataFrame:
     )
 
 
+def loaded_intervals(manifest_files: DataFrame) -> DataFrame:
+    """Each symbol's ``bar_interval``, as its latest load with rows had it. Bronze itself does not record intervals."""
+    loads = _bar_items(manifest_files, OK).where(F.col("row_count") > 0).withColumn("bar_interval", F.col("params.interval"))
+    return greatest_per_key(loads, ["symbol"], ["created_at", "file_path", "bar_interval"]).select("symbol", "bar_interval")
+
+
 def cut_short(manifest_files: DataFrame, feed: DataFrame, cap: int = PROVIDER_DEFAULT_COUNT) -> DataFrame:
     """The loads that got exactly ``cap`` bars although the provider has more for their range."""
     at_cap = _bar_items(manifest_files, OK).where(F.col("row_count") == cap)

@@ -140,6 +140,15 @@ WITH provider AS (
 )
 FROM compared WHERE drift IS NOT NULL AND time = date_trunc('day', time) AND time >= '2024-01-01'"""
 
+ADJUSTED_HISTORIES_SQL = f"""
+SELECT symbol, count(*) AS bar_count, min(time)::DATE AS first_date, max(time)::DATE AS last_date,
+       median(feed_close / silver_close) AS factor
+FROM ({FEED_DRIFT_SQL})
+WHERE feed_close > 0 AND isfinite(feed_close) AND silver_close > 0 AND isfinite(silver_close)
+  AND abs(feed_close / silver_close - 1) > 0.005
+GROUP BY symbol
+HAVING bar_count >= 20"""
+
 MISSED_LOADS_SQL = """
 WITH due AS (
     SELECT DISTINCT day::DATE AS run_date, symbol
@@ -166,6 +175,29 @@ WITH days AS (
 )
 SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*) AS session_count FROM missed GROUP BY symbol, gap"""
 
+REPAIR_QUEUE_SQL = f"""
+WITH {MANIFESTS}, intervals AS (
+    SELECT symbol, last(bar_interval ORDER BY created_at NULLS FIRST, file_path) AS known
+    FROM items WHERE dataset = 'ohlcv' AND status = 'ok' AND row_count > 0 GROUP BY symbol
+), needs (symbol, since, reason) AS (
+    SELECT symbol, first_date, 'adjusted' FROM ({ADJUSTED_HISTORIES_SQL})
+    UNION ALL
+    SELECT symbol, try_strptime(left(failing_since, 10), '%Y-%m-%d')::DATE - 5, 'failing' FROM ({FAILURE_STREAKS_SQL})
+    UNION ALL
+    SELECT symbol, gap_start, 'gap' FROM ({SESSION_GAPS_SQL})
+    UNION ALL
+    SELECT symbol, run_date, 'missed' FROM ({MISSED_LOADS_SQL}) WHERE made_up_on IS NULL
+    UNION ALL
+    SELECT symbol, try_strptime(range_start, '%Y-%m-%d')::DATE, 'truncated' FROM ({TRUNCATED_LOADS_SQL})
+)
+SELECT row_number() OVER (ORDER BY symbol) AS run_id, TIMESTAMPTZ '2025-06-30 08:30:00+00' AS started_at,
+       symbol AS symbols, least(min(since), DATE '2025-06-25') AS start_date, DATE '2025-06-30' AS end_date,
+       coalesce(known, '1D') AS bar_interval, 0 AS symbol_limit, true AS force_reload, 'FEEDA' AS source,
+       3::DOUBLE AS sleep_seconds, string_agg(DISTINCT reason, ',' ORDER BY reason) AS reasons
+FROM needs LEFT JOIN intervals USING (symbol)
+WHERE symbol IS NOT NULL AND since IS NOT NULL
+GROUP BY symbol, known"""
+
 SYMBOL_COVERAGE_SQL = """
 WITH loaded AS (
     SELECT symbol, count(DISTINCT time) AS bars, max(time)::DATE AS last_date FROM bronze_ohlcv GROUP BY symbol

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlelake.audit import batches, coverage, listing, profiles, reloads
+from candlelake.audit import batches, coverage, listing, profiles, reloads, repairs
+from candlelake.functions.times import parse_date
+from candlelake.plans.schedule import TRAILING_DAYS, scheduled_load
 from candlelake.plans.silver import exported_bars
-from candlelake.sources.export import RUN_DATE, read_table, working_lake
+from candlelake.sources.export import RUN_DATE, SOURCE, read_table, working_lake
 
 
 def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,11 @@ def silver_feed_drift(spark: SparkSession, data_dir: str, since: date = date(202
     return reloads.drift_from_feed(read_table(spark, data_dir, "bronze_ohlcv"), feed, since)
 
 
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose history the provider has rescaled since it was loaded, and by what factor."""
+    return reloads.adjusted_histories(silver_feed_drift(spark, data_dir))
+
+
 def missed_scheduled_loads(
     spark: SparkSession, data_dir: str, first: date = date(2025, 6, 9), last: date = RUN_DATE
 ) -> DataFrame:
@@ -79,6 +87,20 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage(read_table(spark, data_dir, "bronze_ohlcv"), read_table(spark, data_dir, "bronze_symbols"))
 
 
+def plan_repairs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A queue of forced loads that makes up for gaps, missed runs, failures, cut-short loads and adjustments."""
+    failing_window = F.date_sub(parse_date(F.col("failing_since").substr(1, 10)), TRAILING_DAYS)
+    findings = {
+        "adjusted": price_adjustments(spark, data_dir).select("symbol", "first_date"),
+        "failing": failing_symbols(spark, data_dir).select("symbol", failing_window),
+        "gap": missing_sessions(spark, data_dir).select("symbol", "gap_start"),
+        "missed": missed_scheduled_loads(spark, data_dir).where("made_up_on IS NULL").select("symbol", "run_date"),
+        "truncated": truncated_loads(spark, data_dir).select("symbol", parse_date(F.col("range_start"))),
+    }
+    intervals = batches.loaded_intervals(read_table(spark, data_dir, "manifest_files"))
+    return repairs.repair_queue(findings, intervals, scheduled_load(run_date), SOURCE)
+
+
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that each symbol has had, with its period of validity."""
     return listing.name_history(read_table(spark, data_dir, "bronze_symbols"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlelake.datasets import BAR_VALUES, OHLCV
 from candlelake.functions.times import midnight, parse_date
-from candlelake.functions.values import differs, fields_differ, is_finite
+from candlelake.functions.values import differs, fields_differ, is_finite, is_price
 from candlelake.operators.ranking import greatest_per_key
 
 
@@ -126,3 +126,23 @@ def drift_from_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFram
             theirs["volume"].alias("feed_volume"),
         )
     )
+
+
+def adjusted_histories(drift: DataFrame, min_bars: int = 20, min_change: float = 0.005) -> DataFrame:
+    """From ``drift_from_feed``, the symbols whose past closes the provider has rescaled, as after a split or dividend.
+
+    ``factor`` is the median ratio of the provider's close to Silver's, over the days on which the two differ by
+    more than ``min_change``. A symbol with fewer than ``min_bars`` such days has only had corrections.
+    """
+    ratio = F.try_divide("feed_close", "silver_close")
+    return (
+        drift.where(is_price(F.col("feed_close")) & is_price(F.col("silver_close")) & (F.abs(ratio - 1) > min_change))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.min("time").cast("date").alias("first_date"),
+            F.max("time").cast("date").alias("last_date"),
+            F.median(ratio).alias("factor"),
+        )
+        .where(F.col("bar_count") >= min_bars)
+    )

@@ -1,5 +1,7 @@
 """Ranking the bars that look like provider mistakes, by how far they stray from their symbol's own habits."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,58 +17,79 @@ from candlelake.session import materialize
 NEIGHBOUR_DAYS = 3
 
 # The least spread assumed for each trait, in log units, so that a symbol that hardly moves is not always suspect.
-SPREAD_FLOORS = {"level": 0.01, "span": 0.01, "size": 0.5}
+SPREAD_FLOORS = {"level": 0.01, "gap": 0.005, "span": 0.02, "size": 0.5}
 
 
 def rank_suspects(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     """The Silver bars that score at least ``threshold``, with a ``reason``, and ``place`` 1 for the most suspect.
 
-    Three traits are measured on a log scale: the close's distance from the expected close, the span of the bar's
-    own prices, and its volume. A score is the largest of their distances from the symbol's median, in units of the
-    symbol's usual spread. A bar that breaks a validation rule scores at least the threshold.
+    Four traits are measured on a log scale: the close's distance from the expected close, the gap with which a day
+    opens, the span of the bar's own prices, and its volume. A score is the largest of their distances from the
+    symbol's median, in units of the symbol's usual spread. A gap counts only between days from different loads,
+    where it means that one of them was adjusted and the other not. A bar that breaks a validation rule scores at
+    least the threshold.
     """
-    bars = materialize(bars.withColumn("trade_date", F.col("time").cast("date")))
-    traits = materialize(bars.join(_expectations(bars), ["symbol", "trade_date"], "left").withColumns(_traits()))
+    dated = materialize(bars.withColumn("trade_date", F.col("time").cast("date")))
+    described = dated.join(_surroundings(dated), ["symbol", "trade_date"], "left").withColumns(_traits())
+    shown = ["symbol", "time", *BAR_VALUES, "expected_close"]
+    traits = materialize(described.select(*shown, "at_seam", *SPREAD_FLOORS))
     habits = traits.groupBy("symbol").agg(
         *(F.percentile_approx(name, [0.5, 0.9], 1000).alias(f"usual_{name}") for name in SPREAD_FLOORS)
     )
+    decades = F.col("level") / math.log(10)
+    is_unit_slip = (decades > 0.5) & (F.abs(decades - F.rint(decades)) < 0.1)
+    price_reason = F.when(is_unit_slip, "unit_slip").when(F.col("at_seam"), "half_adjusted").otherwise("price_jump")
     findings = [
-        _finding(_distance("level"), _level_reason()),
-        _finding(_distance("span"), F.lit("mixed_prices")),
+        _finding(F.greatest(_distance("level"), F.when(F.col("at_seam"), _distance("gap"))), price_reason),
+        _finding(_distance("span"), F.lit("wide_range")),
         _finding(F.abs(_distance("size")), F.lit("odd_volume")),
         _finding(F.when(verdict() != SOUND, float(threshold)), verdict()),
     ]
     suspects = (
         join_on_keys(traits, habits, ["symbol"])
-        .select("symbol", "time", *BAR_VALUES, "expected_close", F.inline(F.array(F.greatest(*findings))))
+        .select(*shown, F.inline(F.array(F.greatest(*findings))))
         .where(F.col("score") >= threshold)
     )
     ranked = with_ordinal(suspects.withColumn("innocence", -F.col("score")), ["innocence", "symbol", "time"], "place")
     return ranked.select("place", *suspects.columns)
 
 
-def _expectations(bars: DataFrame) -> DataFrame:
-    """Per symbol and day, the ``expected_close``, and whether the day is ``at_seam`` between two different loads."""
+def _surroundings(bars: DataFrame) -> DataFrame:
+    """Per symbol and day, the ``expected_close``, the opening gap, and whether the day before is from another load."""
     days = (
         bars.where(F.col("time").isNotNull() & is_price(F.col("close")))
         .groupBy("symbol", "trade_date")
-        .agg(F.max_by("close", "time").alias("close"), F.max_by(F.xxhash64("ingested_at"), "time").alias("load"))
+        .agg(
+            F.min("time").alias("opens_at"),
+            F.min_by(_log("open"), "time").alias("log_open"),
+            F.max_by("close", "time").alias("close"),
+            F.max_by(F.xxhash64("ingested_at"), "time").alias("load"),
+        )
     )
-    offsets = [offset for offset in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if offset]
-    around = F.sort_array(F.array_compact(F.array(*(F.lag("close", offset).over(history()) for offset in offsets))))
-    seams = [F.lag("load", offset).over(history()) != F.col("load") for offset in (-1, 1)]
-    return days.withColumns({"around": around, "at_seam": seams[0] | seams[1]}).select(
-        "symbol", "trade_date", "at_seam", F.get("around", F.floor(F.size("around") / 2).cast("int")).alias("expected_close")
+    closes = {back: F.lag("close", back).over(history()) for back in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if back}
+    # The nearer of the last two closes counts, so that the day after a mistake is not blamed for it.
+    gap = F.least(*(F.abs(F.col("log_open") - F.log(closes[back])) for back in (1, 2)))
+    return days.withColumn("around", F.sort_array(F.array_compact(F.array(*closes.values())))).select(
+        "symbol",
+        "trade_date",
+        "opens_at",
+        gap.alias("opening_gap"),
+        (F.lag("load").over(history()) != F.col("load")).alias("at_seam"),
+        F.get("around", F.floor(F.size("around") / 2).cast("int")).alias("expected_close"),
     )
 
 
+def _log(name: str) -> Column:
+    return F.when(is_price(F.col(name)), F.log(name))
+
+
 def _traits() -> dict[str, Column]:
-    logs = {name: F.when(is_price(F.col(name)), F.log(name)) for name in (*PRICES, "volume", "expected_close")}
-    prices = [logs[name] for name in PRICES]
+    prices = [_log(name) for name in PRICES]
     return {
-        "level": F.abs(logs["close"] - logs["expected_close"]),
+        "level": F.abs(_log("close") - _log("expected_close")),
+        "gap": F.when(F.col("time") == F.col("opens_at"), F.col("opening_gap")),
         "span": F.greatest(*prices) - F.least(*prices),
-        "size": logs["volume"],
+        "size": _log("volume"),
     }
 
 
@@ -75,12 +98,5 @@ def _distance(trait: str) -> Column:
     return (F.col(trait) - median) / F.greatest(high - median, F.lit(SPREAD_FLOORS[trait]))
 
 
-def _level_reason() -> Column:
-    """A price off by a power of ten is in the wrong unit. One that jumps between two loads was adjusted in only one."""
-    decades = F.col("level") / F.log(F.lit(10.0))
-    is_power_of_ten = (decades > 0.5) & (F.abs(decades - F.rint(decades)) < 0.1)
-    return F.when(is_power_of_ten, "unit_slip").when(F.col("at_seam"), "half_adjusted").otherwise("price_jump")
-
-
 def _finding(score: Column, reason: Column) -> Column:
     return F.struct(score.alias("score"), reason.alias("reason"))

@@ -14,7 +14,7 @@ from candlelake.functions.values import all_of, any_of
 from candlelake.lake import Lake
 from candlelake.metrics.models import Measure
 from candlelake.metrics.requests import Filter, MetricRequest, parse_request
-from candlelake.plans.sql import attach_lake
+from candlelake.plans.silver import read_silver
 
 _COMPARISONS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 
@@ -22,8 +22,7 @@ _COMPARISONS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte":
 def ask(spark: SparkSession, lake: Lake, request: str | Mapping[str, Any]) -> DataFrame:
     """Answer a JSON request from the lake's Silver tables. Raises ``RequestError`` if it is not valid."""
     parsed = parse_request(request)
-    attach_lake(spark, lake)
-    return answer(spark.table(lake.silver_table(parsed.model.dataset)), parsed)
+    return answer(read_silver(spark, lake, parsed.model.dataset), parsed)
 
 
 def answer(silver: DataFrame, request: MetricRequest) -> DataFrame:

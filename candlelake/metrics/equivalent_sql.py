@@ -7,6 +7,9 @@ BAR_MEASURES = """count(*) AS bar_count, sum(volume)::BIGINT AS total_volume,
 
 METRICS_BY_SYMBOL_SQL = f"SELECT symbol, {BAR_MEASURES} FROM ({SILVER_BARS_SQL}) GROUP BY symbol"
 
+VOLUME_LEADERS_SQL = f"""
+SELECT symbol, total_volume, bar_count FROM ({METRICS_BY_SYMBOL_SQL}) ORDER BY total_volume DESC, symbol LIMIT 5"""
+
 FILTERED_METRICS_SQL = f"""
 SELECT symbol, {BAR_MEASURES}
 FROM ({SILVER_BARS_SQL})

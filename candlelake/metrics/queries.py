@@ -49,6 +49,12 @@ def metrics_filtered(
     return _ask_bars(spark, data_dir, measures=ALL_MEASURES, dimensions=["Ohlcv.symbol"], filters=list(filters))
 
 
+def metric_top_n(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The most traded symbols of all time, with the order and the limit as part of the request."""
+    members = {"measures": ["Ohlcv.totalVolume", "Ohlcv.count"], "dimensions": ["Ohlcv.symbol"]}
+    return _ask_bars(spark, data_dir, **members, order={"Ohlcv.totalVolume": "desc"}, limit=count)
+
+
 def metrics_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bar measures over the whole market, by every calendar grain from hour to year."""
     grains = ("hour", "day", "week", "month", "quarter", "year")

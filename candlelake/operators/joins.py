@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.values import all_of
@@ -25,18 +25,33 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def prune_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Let the scan of ``rows`` skip folders and row groups that ``wanted`` has no use for. Other rows may remain.
+
+    A column with up to ``MAX_LITERALS`` wanted values becomes a literal filter; one with more is not filtered.
+    """
+    tests = (_literal_test(wanted, name) for name in columns)
+    return rows.where(all_of(test for test in tests if test is not None))
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose values in ``columns`` occur together in ``wanted``.
+    """Exactly the rows whose values in ``columns`` occur together in ``wanted``.
 
-    A column with up to ``MAX_LITERALS`` wanted values becomes a literal filter, with which the scan skips folders
-    and row groups. Whatever the filters cannot decide is left to a semi-join.
+    The first column prunes the scan as in ``prune_to``, and a semi-join decides whatever that leaves open.
     """
-    decided = len(columns) <= 1
-    for name in columns:
-        values = [row[0] for row in wanted.select(name).distinct().limit(MAX_LITERALS + 1).collect()]
-        if len(values) > MAX_LITERALS:
-            decided = False
-            continue
-        listed = F.col(name).isin([value for value in values if value is not None])
-        rows = rows.where(listed | F.col(name).isNull() if None in values else listed)
-    return rows if decided else join_on_keys(rows, wanted.select(*columns).distinct(), columns, "left_semi")
+    if not columns:
+        return rows
+    test = _literal_test(wanted, columns[0])
+    if test is not None:
+        rows = rows.where(test)
+    if test is not None and len(columns) == 1:
+        return rows
+    return join_on_keys(rows, wanted.select(*columns).distinct(), columns, "left_semi")
+
+
+def _literal_test(wanted: DataFrame, name: str) -> Column | None:
+    values = [row[0] for row in wanted.select(name).distinct().limit(MAX_LITERALS + 1).collect()]
+    if len(values) > MAX_LITERALS:
+        return None
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.col(name).isNull() if None in values else listed

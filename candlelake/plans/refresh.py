@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +51,14 @@ def refresh_day(
     run_date: date,
     symbols: str | tuple[str, ...] | DataFrame = VN30,
     sleep_seconds: float = DEFAULT_SLEEP_SECONDS,
+    started_at: datetime | None = None,
 ) -> RefreshReport:
     """Land the listing and the trailing window, register Bronze, and rebuild both Silver tables.
 
     A failed ingest holds back only the steps that depend on it. Symbols that the day already has are skipped,
-    so running the day again completes it.
+    so running the day again completes it. The rows are stamped ``started_at``, by default the scheduled time.
     """
-    load = scheduled_load(run_date, sleep_seconds)
+    load = scheduled_load(run_date, sleep_seconds, started_at)
     report = RefreshReport()
     report.attempt("ingest_symbols", lambda: ingest_listing(spark, lake, provider, load.started_at))
     report.attempt("ingest_ohlcv", lambda: ingest_bars(spark, lake, provider, symbols, load))

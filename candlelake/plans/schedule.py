@@ -16,9 +16,11 @@ TRAILING_DAYS = 5
 INTERVAL = "1D"
 
 
-def scheduled_load(run_date: date, sleep_seconds: float = DEFAULT_SLEEP_SECONDS) -> Load:
-    """The load of a run date: daily bars of its trailing window, at its scheduled time."""
-    started_at = datetime.combine(run_date, RUN_TIME, ZoneInfo(EXCHANGE_ZONE))
+def scheduled_load(
+    run_date: date, sleep_seconds: float = DEFAULT_SLEEP_SECONDS, started_at: datetime | None = None
+) -> Load:
+    """The load of a run date: daily bars of its trailing window, started at the scheduled time unless it is late."""
+    started_at = started_at or datetime.combine(run_date, RUN_TIME, ZoneInfo(EXCHANGE_ZONE))
     start = run_date - timedelta(days=TRAILING_DAYS)
     return Load(start, run_date, INTERVAL, sleep_seconds=sleep_seconds, started_at=started_at)
 

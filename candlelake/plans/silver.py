@@ -59,6 +59,15 @@ def silver_table(spark: SparkSession, lake: Lake, dataset: Dataset) -> Versioned
     return VersionedTable(spark, lake, dataset.name, dataset.silver_columns)
 
 
+def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
+    """The current Silver table, also in a session that did not build it."""
+    table = silver_table(spark, lake, dataset)
+    if (version := table.current()) is None:
+        raise LookupError(f"{table.name} has not been built yet")
+    table.attach(version)
+    return spark.table(table.name)
+
+
 def stage_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, partition_by: Sequence[str] | None = None) -> Version:
     """Write the Silver table of the given Bronze rows, without showing it to readers yet."""
     layout = dataset.silver_partition_by if partition_by is None else partition_by
@@ -83,3 +92,11 @@ def rebuild_silver(spark: SparkSession, lake: Lake, dataset: Dataset, partition_
     if partition_by is None and current is not None:
         partition_by = current.partition_by
     return replace_silver(read_bronze(spark, lake, dataset), lake, dataset, partition_by)
+
+
+def copy_to_catalog(spark: SparkSession, lake: Lake, dataset: Dataset, table: str, table_format: str = "iceberg") -> None:
+    """Replace a table of a transactional catalog with the current Silver table, for engines that read from there."""
+    writer = read_silver(spark, lake, dataset).writeTo(table).using(table_format)
+    if dataset.silver_partition_by:
+        writer = writer.partitionedBy(*dataset.silver_partition_by)
+    writer.createOrReplace()

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,12 +81,24 @@ def _documents(batches: DataFrame, items: DataFrame, dataset: Dataset, items_per
 
 
 def read_manifest_files(spark: SparkSession, lake: Lake, datasets: Iterable[Dataset] = DATASETS.values()) -> DataFrame:
-    """The lake's manifests as ``(file_path, json_text)``, with paths relative to Bronze."""
-    folders = [folder for folder in map(lake.manifest_folder, datasets) if files.exists(spark, folder)]
-    if not folders:
-        return no_rows(spark, SCHEMAS["manifest_files"])
-    with batched_listing(spark):
-        return _with_paths(spark.read.text(folders, wholetext=True))
+    """The lake's manifests, empty files included, as ``(file_path, json_text)`` with paths relative to Bronze."""
+    found = no_rows(spark, SCHEMAS["manifest_files"])
+    for folder in map(lake.manifest_folder, datasets):
+        if files.exists(spark, folder):
+            with batched_listing(spark):
+                texts = spark.read.text(folder, wholetext=True)
+            found = found.union(_with_paths(texts)).union(_empty_documents(spark, folder))
+    return found
+
+
+def _empty_documents(spark: SparkSession, path: str) -> DataFrame:
+    folder = TaskFolder(spark, path)
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"name": pa.array(folder.empty_files(), pa.string())})
+
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "name STRING")
+    return names.select(_relative(F.concat_ws("/", F.lit(path), "name")), F.lit(""))
 
 
 def stream_manifest_files(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
@@ -95,8 +108,11 @@ def stream_manifest_files(spark: SparkSession, lake: Lake, dataset: Dataset) ->
 
 
 def _with_paths(texts: DataFrame) -> DataFrame:
-    path = F.substring_index(F.col("_metadata.file_path"), "/", -3)
-    return texts.select(path.alias("file_path"), F.col("value").alias("json_text"))
+    return texts.select(_relative(F.col("_metadata.file_path")), F.col("value").alias("json_text"))
+
+
+def _relative(path: Column) -> Column:
+    return F.substring_index(path, "/", -3).alias("file_path")
 
 
 def parse_manifests(manifest_files: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from candlelake.session import tuned
 from candlelake.sources import files
 
+# How a null value is spelled in the name of a partition folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Small partitions cost time per file and not per byte, so their writing is spread over all cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 

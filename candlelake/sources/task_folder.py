@@ -39,3 +39,8 @@ class TaskFolder:
                 return stream.read()
         except FileNotFoundError:
             return None
+
+    def empty_files(self) -> list[str]:
+        """The names of the visible files without content, which Spark's readers pass over."""
+        empty = (entry.base_name for entry in self._opened.get_file_info(fs.FileSelector("")) if entry.size == 0)
+        return [name for name in empty if not name.startswith(("_", "."))]

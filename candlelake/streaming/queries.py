@@ -27,7 +27,7 @@ def _replay_bronze(bronze: DataFrame, lake: Lake, dataset: Dataset, follow: Call
     day = F.col("ingest_date")
     for portion in (day < WEEK_BEFORE_LAST, day >= LAST_WEEK, (day >= WEEK_BEFORE_LAST) & (day < LAST_WEEK)):
         write_folder(bronze.where(portion), lake.bronze_folder(dataset), ["ingest_date"], mode="append")
-        follow().awaitTermination()
+        follow()
 
 
 def _replay_into_silver(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -44,7 +44,7 @@ def _replay_into_summary(rows: DataFrame, summary: Summary) -> DataFrame:
     inbox = lake.path("inbox")
     for portion in rows.randomSplit([1.0, 1.0, 1.0], seed=0):
         write_folder(portion, inbox, mode="append")
-        summary.follow(stream_folder(spark, inbox, rows.schema, CATCH_UP), lake).awaitTermination()
+        summary.follow(stream_folder(spark, inbox, rows.schema, CATCH_UP), lake)
     return summary.read(spark, lake)
 
 

@@ -12,13 +12,13 @@ from candlelake.datasets import OHLCV
 from candlelake.functions.intervals import period_start
 from candlelake.functions.times import parse_date
 from candlelake.lake import Lake
-from candlelake.operators.joins import join_on_keys, restrict_to
+from candlelake.operators.joins import join_on_keys
 from candlelake.plans.bars import bars_from_trades, sound_trades
 from candlelake.session import materialized
 from candlelake.sources.keyed import KeyedTable
 from candlelake.sources.manifests import ERROR, OK, count_items, readable_manifests
-from candlelake.sources.parquet import read_folder, write_folder
-from candlelake.streaming.runner import CATCH_UP, Pace, start
+from candlelake.sources.parquet import NULL_PARTITION, read_folder, write_folder
+from candlelake.streaming.runner import CATCH_UP, Pace, run
 
 # How providers word a refusal for lack of quota.
 QUOTA_WORDS = "rate limit"
@@ -42,13 +42,14 @@ class Summary:
     summarise: Callable[[DataFrame], DataFrame]
 
     def follow(self, stream: DataFrame, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-        return start(self.to_facts(stream), lambda facts: self.absorb(facts, lake), lake, self.name, pace)
+        return run(self.to_facts(stream), lambda facts: self.absorb(facts, lake), lake, self.name, pace)
 
     def absorb(self, facts: DataFrame, lake: Lake) -> None:
         spark, log = facts.sparkSession, lake.path("summaries", f"{self.name}_facts")
         write_folder(facts, log, ["day"], sort_by=self.key, mode="append")
-        days = restrict_to(read_folder(spark, log, facts.schema.toNullable()), facts, ["day"])
-        groups = join_on_keys(days, facts.select(*self.key).distinct(), self.key, "left_semi")
+        days = [f"day={day or NULL_PARTITION}" for (day,) in facts.select("day").distinct().collect()]
+        logged = read_folder(spark, log, facts.schema.toNullable(), days)
+        groups = join_on_keys(logged, facts.select(*self.key).distinct(), self.key, "left_semi")
         with materialized(self.summarise(groups)) as changed:
             self._table(spark, lake).upsert(changed)
 

@@ -16,30 +16,24 @@ class Lake:
         bronze/_manifests/DATASET/BATCH.json     one audit document per batch
         silver/TABLE/                            deduplicated tables
         summaries/TABLE/                         tables that streams keep up to date
+        checkpoints/JOB/                         where each stream has got to
 
-    With ``bronze_export``, Bronze is read in place from a folder of flat tables, and cannot be loaded into.
+    A lake may start from an ``archive``: a folder with earlier Bronze rows in the large tables
+    ``bronze_ohlcv.parquet`` and ``bronze_symbols.parquet``, such as an export or a compacted copy. The archive is
+    read in place and never written. Once an ingest date has a folder in the lake, that folder alone counts.
     """
 
     root: str
     bronze_namespace: str = "bronze"
     silver_namespace: str = "silver"
-    bronze_export: str | None = None
+    archive: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
 
     def bronze_folder(self, dataset: Dataset) -> str:
-        """The partitioned folder that loads write to."""
-        if self.bronze_export is not None:
-            raise ValueError(f"Bronze is the read-only export {self.bronze_export}; load into a lake of its own")
         return self.path("bronze", dataset.name)
 
-    def bronze_location(self, dataset: Dataset) -> str:
-        """Where Bronze is read from."""
-        if self.bronze_export is not None:
-            return f"{self.bronze_export}/bronze_{dataset.name}.parquet"
-        return self.bronze_folder(dataset)
-
     def manifest_folder(self, dataset: Dataset) -> str:
         return self.path("bronze", "_manifests", dataset.name)
 

@@ -13,7 +13,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Every task sends on one candidate per key, so any number of copies of a key costs the shuffle next to nothing.
     """
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner")).select(*keys, "_winner.*")
+    return top_per_group(rows, keys, [F.desc_nulls_last(name) for name in order], 1).select(*keys, *order)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -19,31 +19,30 @@ PROVIDER_DEFAULT_COUNT = 100
 
 def sound_trades(ticks: DataFrame) -> DataFrame:
     """The trades with a positive finite price and a positive volume. Replays are still among them."""
-    sound = ticks.where(is_price(F.col("price")) & (F.col("volume") > 0))
-    return sound.select("trade_id", "symbol", "time", "price", "volume")
+    return ticks.where(is_price(F.col("price")) & (F.col("volume") > 0))
+
+
+def sum_up_trades(trades: DataFrame, interval: str) -> DataFrame:
+    """Per symbol and period, the ``first`` and ``last`` of distinct trades, and their totals. Ids order equal times."""
+    trade = F.struct("time", "trade_id", "price")
+    return trades.groupBy("symbol", period_start(F.col("time"), interval).alias("time")).agg(
+        F.min(trade).alias("first"),
+        F.max(trade).alias("last"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("trade_count"),
+    )
 
 
 def bars_from_trades(ticks: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """Bars per interval, symbol and period, in which a replayed trade counts once.
 
     The trades are summed up once, at the longest step that divides all intervals, and every interval is rolled up
-    from that. Trades of the same time are ordered by their id.
+    from that.
     """
-    step = f"{math.gcd(*map(step_minutes, intervals))}m"
-    trade = F.struct("time", "trade_id", "price")
-    steps = (
-        sound_trades(ticks)
-        .distinct()
-        .groupBy("symbol", period_start(F.col("time"), step).alias("time"))
-        .agg(
-            F.min(trade).alias("first"),
-            F.max(trade).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("trade_count"),
-        )
-    )
+    trades = sound_trades(ticks).select("trade_id", "symbol", "time", "price", "volume").distinct()
+    steps = sum_up_trades(trades, f"{math.gcd(*map(step_minutes, intervals))}m")
     return _by_period(steps, intervals).agg(
         F.min("first")["price"].alias("open"),
         F.max("high").alias("high"),

@@ -8,8 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.datasets import DATASETS, OHLCV, SYMBOLS, Dataset
-from candlelake.lake import Lake
+from candlelake.datasets import DATASETS, OHLCV, SYMBOLS
 from candlelake.operators.joins import join_on_keys
 from candlelake.plans import bars, requests, schedule, sql, upkeep
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
@@ -18,7 +17,7 @@ from candlelake.plans.refresh import refresh_day
 from candlelake.plans.silver import BY_MONTH, exported_bars, rebuild_silver, replace_silver, stage_silver
 from candlelake.plans.validation import quarantine_bars
 from candlelake.session import materialize
-from candlelake.sources.bronze import append_bronze, read_bronze
+from candlelake.sources.bronze import append_bronze, landed_dates, read_bronze
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.export import LAST_WEEK, RUN_DATE, SOURCE, read_table, working_lake
 from candlelake.sources.manifests import manifest_items, read_manifest_files, readable_manifests
@@ -36,21 +35,6 @@ def exported_provider(spark: SparkSession, data_dir: str, with_faults: bool = Fa
     return TableProvider(SOURCE, feed=read_table(spark, data_dir, "feed_bars"), refusals=faults)
 
 
-def _restored_lake(spark: SparkSession, data_dir: str, *datasets: Dataset) -> Lake:
-    """A working lake with the export's Bronze laid out in folders, ready to be loaded into."""
-    lake = working_lake(spark)
-    for dataset in datasets:
-        append_bronze(read_table(spark, data_dir, f"bronze_{dataset.name}"), lake, dataset)
-    return lake
-
-
-def _lake_for_queue(spark: SparkSession, data_dir: str, runs: DataFrame) -> Lake:
-    """A working lake with the ingest dates on which the runs load. They neither read nor write any other."""
-    lake, days = working_lake(spark), requests.ingest_dates_of(runs)
-    append_bronze(read_table(spark, data_dir, "bronze_ohlcv").where(F.col("ingest_date").isin(days)), lake, OHLCV)
-    return lake
-
-
 def plan_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider requests of all queued runs, each with a row budget that covers its range."""
     planned = requests.plan_requests(read_table(spark, data_dir, "ingest_runs"))
@@ -67,7 +51,7 @@ def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queued runs, and return all Bronze bars afterwards."""
-    lake, provider = _restored_lake(spark, data_dir, OHLCV), exported_provider(spark, data_dir, with_faults=True)
+    lake, provider = working_lake(spark, data_dir), exported_provider(spark, data_dir, with_faults=True)
     ingest_queue(spark, lake, provider, read_table(spark, data_dir, "ingest_runs"))
     return read_bronze(spark, lake, OHLCV, extra_columns=[provider.feed.schema["match_count"]])
 
@@ -75,7 +59,7 @@ def ingest_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ohlcv_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queued runs, and return the items and summaries of the manifests that they leave."""
     runs = read_table(spark, data_dir, "ingest_runs")
-    lake = _lake_for_queue(spark, data_dir, runs)
+    lake = working_lake(spark, data_dir)
     result = ingest_queue(spark, lake, exported_provider(spark, data_dir, with_faults=True), runs)
     documents = readable_manifests(read_manifest_files(spark, lake, [OHLCV]))
     return manifest_items(documents.join(result.runs.select("batch_id", "run_id"), "batch_id")).select(
@@ -92,7 +76,7 @@ def ingest_ohlcv_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ohlcv_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queue, restart the runs that a rate limit stopped once the quota is back, and compare the attempts."""
     runs, provider = read_table(spark, data_dir, "ingest_runs"), exported_provider(spark, data_dir, with_faults=True)
-    lake = _lake_for_queue(spark, data_dir, runs)
+    lake = working_lake(spark, data_dir)
     first = ingest_queue(spark, lake, provider, runs)
     recovered = TableProvider(provider.name, feed=provider.feed, refusals=provider.refusals.where(~F.col("is_quota")))
     second = ingest_queue(spark, lake, recovered, first.stopped_runs())
@@ -100,7 +84,7 @@ def ingest_ohlcv_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = second.items.select("run_id", "symbol", "ingest_date", F.col("status").alias("second_status")).join(
         first.items.select("run_id", "symbol", F.col("status").alias("first_status")), ["run_id", "symbol"]
     )
-    landed = read_bronze(spark, lake, OHLCV).groupBy(*OHLCV.bronze_partition_by).count()
+    landed = read_bronze(spark, lake, OHLCV, landed_dates(spark, lake, OHLCV)).groupBy(*OHLCV.bronze_partition_by).count()
     return join_on_keys(attempts, landed, OHLCV.bronze_partition_by, "left").select(
         "run_id", "symbol", "first_status", "second_status", F.coalesce("count", F.lit(0)).alias("row_count")
     )
@@ -108,7 +92,7 @@ def ingest_ohlcv_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_baskets(spark: SparkSession, data_dir: str, load: requests.Load = YEAR_BACKFILL) -> DataFrame:
     """Force-load a long history of all basket symbols, and return the figures of every Bronze partition."""
-    lake = _restored_lake(spark, data_dir, OHLCV)
+    lake = working_lake(spark, data_dir)
     ingest_bars(spark, lake, exported_provider(spark, data_dir), read_table(spark, data_dir, "basket_members"), load)
     return (
         read_bronze(spark, lake, OHLCV)
@@ -125,7 +109,7 @@ def backfill_baskets(spark: SparkSession, data_dir: str, load: requests.Load = Y
 
 def ingest_symbols(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the provider's listing as the day's snapshot, and return all Bronze listing rows afterwards."""
-    lake, companies = _restored_lake(spark, data_dir, SYMBOLS), read_table(spark, data_dir, "feed_listing")
+    lake, companies = working_lake(spark, data_dir), read_table(spark, data_dir, "feed_listing")
     ingest_listing(spark, lake, TableProvider(SOURCE, companies=companies), schedule.scheduled_load(run_date).started_at)
     return read_bronze(spark, lake, SYMBOLS, extra_columns=[companies.schema["board"]])
 
@@ -147,21 +131,21 @@ def register_bronze_tables(spark: SparkSession, data_dir: str, later_from: str =
 
 def build_silver_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the Silver bar table, and read it back by name."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     rebuild_silver(spark, lake, OHLCV)
     return spark.table(lake.silver_table(OHLCV))
 
 
 def build_silver_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the Silver listing, and read it back by name."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     rebuild_silver(spark, lake, SYMBOLS)
     return spark.table(lake.silver_table(SYMBOLS))
 
 
 def build_silver_restart(spark: SparkSession, data_dir: str, later_from: str = LAST_WEEK) -> DataFrame:
     """A recovery drill: what readers of Silver see after a rebuild that never published, and after its restart."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     bronze = read_bronze(spark, lake, OHLCV)
 
     def seen_by_readers(stage: str) -> DataFrame:
@@ -184,17 +168,16 @@ def build_silver_restart(spark: SparkSession, data_dir: str, later_from: str = L
 
 def merge_silver_ohlcv(spark: SparkSession, data_dir: str, later_from: str = LAST_WEEK) -> DataFrame:
     """Merge the ingest dates from ``later_from`` into a Silver table of the earlier ones, with each bar's outcome."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     bronze, is_later = read_bronze(spark, lake, OHLCV), F.col("ingest_date") >= later_from
     replace_silver(bronze.where(~is_later), lake, OHLCV, BY_MONTH)
-    changes, _ = merge_into_silver(bronze.where(is_later), lake, OHLCV)
-    merged = spark.table(lake.silver_table(OHLCV))
-    return join_on_keys(merged, changes.select(*OHLCV.key, "outcome"), OHLCV.key, "left").fillna({"outcome": KEPT})
+    changes = merge_into_silver(bronze.where(is_later), lake, OHLCV).changes
+    return join_on_keys(spark.table(lake.silver_table(OHLCV)), changes, OHLCV.key, "left").fillna({"outcome": KEPT})
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the scheduled day, and return the Silver bars with their company names."""
-    lake = _restored_lake(spark, data_dir, OHLCV, SYMBOLS)
+    lake = working_lake(spark, data_dir)
     provider = TableProvider(SOURCE, read_table(spark, data_dir, "feed_bars"), read_table(spark, data_dir, "feed_listing"))
     refresh_day(spark, lake, provider, run_date, read_table(spark, data_dir, "basket_members")).raise_failures()
     names = spark.table(lake.silver_table(SYMBOLS)).select("symbol", "organ_name")
@@ -211,19 +194,19 @@ def scheduled_run_windows(
 
 def bronze_count_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first check after a load, in SQL: raw rows per symbol."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     return sql.run_sql(spark, lake, sql.in_namespaces(sql.BRONZE_ROWS_PER_SYMBOL, lake))
 
 
 def latest_bars(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first check of Silver, in SQL: the newest bars of the whole market."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     return sql.run_sql(spark, lake, sql.in_namespaces(sql.NEWEST_BARS, lake), count=count)
 
 
 def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw against refined rows per company, in SQL across both layers."""
-    lake = working_lake(spark, bronze_export=data_dir)
+    lake = working_lake(spark, data_dir)
     return sql.run_sql(spark, lake, sql.in_namespaces(sql.RAW_AGAINST_REFINED, lake))
 
 

@@ -23,11 +23,18 @@ log = logging.getLogger(__name__)
 TRADE_MONTH = "trade_month"
 BY_MONTH = (TRADE_MONTH,)
 
+STORED_LINEAGE = {"_source": "source", "_ingested_at": "ingested_at", "_batch_id": "batch_id"}
+
 
 def trade_month() -> Column:
     return F.trunc(F.col("time").cast("date"), "month").alias(TRADE_MONTH)
 
 
+def layout_columns(partition_by: Sequence[str]) -> list[Column]:
+    """The columns that a table needs, besides its own, to be partitioned that way."""
+    return [trade_month()] if TRADE_MONTH in partition_by else []
+
+
 def latest_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The key and values of the winning rows, for analyses that need no lineage."""
     return greatest_per_key(bronze, dataset.key, dataset.precedence).select(*dataset.key, *dataset.values)
@@ -50,9 +57,8 @@ def silver_rows(bronze: DataFrame, dataset: Dataset, partition_by: Sequence[str]
     ``ingest_date``, by which it finds the rows whose Bronze partition was replaced.
     """
     winners = greatest_per_key(bronze, dataset.key, [*dataset.precedence, "_source", "ingest_date"])
-    renamed = winners.withColumnsRenamed({"_source": "source", "_ingested_at": "ingested_at", "_batch_id": "batch_id"})
-    derived = [trade_month()] if TRADE_MONTH in partition_by else []
-    return renamed.select(*dataset.silver_columns, "batch_id", "ingest_date", *derived)
+    renamed = winners.withColumnsRenamed(STORED_LINEAGE)
+    return renamed.select(*dataset.silver_columns, "batch_id", "ingest_date", *layout_columns(partition_by))
 
 
 def silver_table(spark: SparkSession, lake: Lake, dataset: Dataset) -> VersionedTable:
@@ -62,9 +68,7 @@ def silver_table(spark: SparkSession, lake: Lake, dataset: Dataset) -> Versioned
 def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """The current Silver table, also in a session that did not build it."""
     table = silver_table(spark, lake, dataset)
-    if (version := table.current()) is None:
-        raise LookupError(f"{table.name} has not been built yet")
-    table.attach(version)
+    table.attach(table.published())
     return spark.table(table.name)
 
 

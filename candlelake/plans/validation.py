@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlelake.datasets import BAR_VALUES, PRICES
 from candlelake.functions.values import all_of, any_of, is_price
 from candlelake.lake import Lake
+from candlelake.sources.catalog import declare_view
 from candlelake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,6 @@ def quarantine_bars(bars: DataFrame, lake: Lake) -> tuple[str, str]:
     clean, quarantine = (f"{lake.silver_namespace}.ohlcv_{outlet}" for outlet in outlets)
     columns = ", ".join(judged.columns)
     for name, outlet in zip((clean, quarantine), outlets):
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {both.name} WHERE outlet = '{outlet}'")
+        declare_view(spark, name, f"SELECT {columns} FROM {both.name} WHERE outlet = '{outlet}'")
     log.info("Wrote %d bars to %s and %s", version.rows_written, clean, quarantine)
     return clean, quarantine

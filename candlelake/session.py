@@ -41,8 +41,8 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results: ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared is None:
@@ -50,30 +50,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can read and write")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="candlelake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{secrets.token_hex(8)}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until the application ends."""
+    return files.folder_until_exit(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table that outlives any executor, and lasts until the application ends."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    stored = _store(rows, folder)
-    files.discard_on_exit(rows.sparkSession, folder)
-    return stored
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for loops and streams: the scratch table lasts only as long as the block."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    try:
+    """Like ``materialize``, for jobs that run again and again: the scratch table lasts only as long as the block."""
+    with files.working_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
         yield _store(rows, folder)
-    finally:
-        files.discard(rows.sparkSession, folder)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -87,6 +86,6 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    path = files.qualified(spark, f"{scratch_folder(spark, 'package')}/{name}")
+    path = files.qualified(spark, f"{scratch_folder(spark)}/{name}")
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)

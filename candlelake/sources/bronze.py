@@ -2,14 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from candlelake.datasets import Dataset
 from candlelake.lake import Lake
+from candlelake.sources import files
 from candlelake.sources.parquet import empty_partitions, read_folder, write_folder
 
+_DATE_FOLDER = "ingest_date="
+
 
 def read_bronze(
     spark: SparkSession,
@@ -18,18 +21,53 @@ def read_bronze(
     ingest_dates: Sequence[str] | None = None,
     extra_columns: Iterable[StructField] = (),
 ) -> DataFrame:
-    """Read Bronze with its declared schema.
+    """Read Bronze, landed and archived, with its declared schema.
 
     With ``ingest_dates``, the folders of other dates are not even listed. ``extra_columns`` are further raw
     columns to read; they follow the declared raw ones, and are null in loads that lack them.
     """
     declared, raw_count = dataset.bronze_schema.fields, len(dataset.raw_schema)
     schema = StructType([*declared[:raw_count], *extra_columns, *declared[raw_count:]])
-    if lake.bronze_export is not None:
-        rows = spark.read.schema(schema).parquet(lake.bronze_location(dataset))
-        return rows if ingest_dates is None else rows.where(F.col("ingest_date").isin(list(ingest_dates)))
-    subfolders = None if ingest_dates is None else [f"ingest_date={day}" for day in ingest_dates]
-    return read_folder(spark, lake.bronze_folder(dataset), schema, subfolders)
+    subfolders = None if ingest_dates is None else [_DATE_FOLDER + day for day in ingest_dates]
+    rows = read_folder(spark, lake.bronze_folder(dataset), schema, subfolders)
+    if archive := archive_of(spark, lake, dataset):
+        rows = rows.union(read_folder(spark, archive, schema).where(still_archived(spark, lake, dataset)))
+    return rows if ingest_dates is None else rows.where(F.col("ingest_date").isin(list(ingest_dates)))
+
+
+def archive_of(spark: SparkSession, lake: Lake, dataset: Dataset) -> str | None:
+    """The path of a dataset's table in the lake's archive, if there is one."""
+    path = lake.archive and f"{lake.archive.rstrip('/')}/bronze_{dataset.name}.parquet"
+    return path if path and files.exists(spark, path) else None
+
+
+def landed_dates(spark: SparkSession, lake: Lake, dataset: Dataset) -> list[str]:
+    """The ingest dates that have a folder in the lake."""
+    names = files.names_in(spark, lake.bronze_folder(dataset))
+    return [name.removeprefix(_DATE_FOLDER) for name in names if name.startswith(_DATE_FOLDER)]
+
+
+def still_archived(spark: SparkSession, lake: Lake, dataset: Dataset) -> Column:
+    """Whether an archived row counts, which it does until its ingest date has a folder."""
+    return ~F.col("ingest_date").isin(landed_dates(spark, lake, dataset))
+
+
+def reopen_dates(spark: SparkSession, lake: Lake, dataset: Dataset, ingest_dates: Sequence[str]) -> None:
+    """Copy ingest dates out of the archive, which must come before changing only some of a date's rows.
+
+    Each date appears in one step, so an interrupted copy hides nothing. All other dates stay where they are.
+    """
+    archive, folder = archive_of(spark, lake, dataset), lake.bronze_folder(dataset)
+    if archive is None or not (closed := set(ingest_dates) - set(landed_dates(spark, lake, dataset))):
+        return
+    stored_schema = spark.read.parquet(archive).schema
+    extra_columns = [field for field in stored_schema if field.name not in dataset.bronze_schema.names]
+    rows = read_bronze(spark, lake, dataset, sorted(closed), extra_columns)
+    with files.working_folder(spark, lake.path("bronze", "_reopening")) as draft:
+        write_folder(rows, draft, dataset.bronze_partition_by)
+        files.make_folder(spark, folder)
+        for name in files.names_in(spark, draft):
+            files.rename(spark, f"{draft}/{name}", f"{folder}/{name}")
 
 
 def append_bronze(rows: DataFrame, lake: Lake, dataset: Dataset) -> int:
@@ -54,6 +92,7 @@ def _conform(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
     Without this, a load with whole-number prices would make files that the declared schema cannot read.
     """
-    absent = {name: F.lit(None) for name in dataset.raw_schema.names if name not in rows.columns}
-    typed = {field.name: F.col(field.name).cast(field.dataType) for field in dataset.bronze_schema}
-    return rows.withColumns(absent).withColumns(typed)
+    given = {field.name: field.dataType for field in rows.schema}
+    absent = {name: F.lit(None) for name in dataset.raw_schema.names if name not in given}
+    mistyped = [field for field in dataset.bronze_schema if given.get(field.name) != field.dataType]
+    return rows.withColumns({field.name: absent.get(field.name, F.col(field.name)).cast(field.dataType) for field in mistyped})

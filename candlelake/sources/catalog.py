@@ -7,9 +7,10 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from candlelake.datasets import DATASETS
+from candlelake.datasets import DATASETS, Dataset
 from candlelake.lake import Lake
 from candlelake.sources import files
+from candlelake.sources.bronze import archive_of, landed_dates
 
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
@@ -24,35 +25,59 @@ def declare_table(spark: SparkSession, name: str, path: str, schema: StructType,
     location = files.qualified(spark, path)
     if not files.exists(spark, location):
         files.make_folder(spark, location)
-    if spark.catalog.tableExists(name) and not _is_located_at(spark, name, location):
+    kind, declared_at = _describe(spark, name)
+    if kind and location not in (declared_at, unquote(declared_at)):
+        spark.sql(f"DROP {kind} {name}")
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {_quoted(location)}")
+    spark.sql(f"MSCK REPAIR TABLE {name} ADD PARTITIONS" if partition_by else f"REFRESH TABLE {name}")
+
+
+def declare_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let a name stand for a query, in place of the view or external table that it stood for."""
+    if _describe(spark, name)[0] == "TABLE":
         spark.sql(f"DROP TABLE {name}")
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_quoted(location)}"
-    )
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name} ADD PARTITIONS")
-    spark.catalog.refreshTable(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def register_bronze(spark: SparkSession, lake: Lake) -> None:
     """Make both Bronze tables, with everything that has landed so far, available to SQL. Safe to run again."""
     create_namespace(spark, lake.bronze_namespace, lake.path("bronze"))
     for dataset in DATASETS.values():
-        name, location = lake.bronze_table(dataset), lake.bronze_location(dataset)
-        if lake.bronze_export is None:
-            declare_table(spark, name, location, dataset.bronze_schema, dataset.bronze_partition_by)
-        elif files.exists(spark, location):
-            declare_table(spark, name, location, dataset.bronze_schema, ())
-        else:
-            declare_table(spark, name, lake.path("bronze", dataset.name), dataset.bronze_schema, ())
+        _register_dataset(spark, lake, dataset)
+
+
+def _register_dataset(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
+    """One table if all rows are landed or all are archived; else a table for each tier, and a view of both."""
+    name, schema, folder = lake.bronze_table(dataset), dataset.bronze_schema, lake.bronze_folder(dataset)
+    archive = archive_of(spark, lake, dataset)
+    if archive is None:
+        declare_table(spark, name, folder, schema, dataset.bronze_partition_by)
+        return
+    by_date = ["ingest_date"] if any("=" in entry for entry in files.names_in(spark, archive)) else []
+    landed = landed_dates(spark, lake, dataset)
+    if not landed:
+        declare_table(spark, name, archive, schema, by_date)
+        return
+    declare_table(spark, f"{name}_landed", folder, schema, dataset.bronze_partition_by)
+    declare_table(spark, f"{name}_archived", archive, schema, by_date)
+    columns = ", ".join(schema.names)
+    both = f"""
+        SELECT {columns} FROM {name}_landed
+        UNION ALL
+        SELECT {columns} FROM {name}_archived WHERE ingest_date NOT IN ({", ".join(map(_quoted, landed))})
+    """
+    declare_view(spark, name, both)
 
 
-def _is_located_at(spark: SparkSession, name: str, location: str) -> bool:
+def _describe(spark: SparkSession, name: str) -> tuple[str | None, str]:
+    """Whether a name is that of a ``TABLE``, of a ``VIEW`` or free, and where a table lies."""
+    if not spark.catalog.tableExists(name):
+        return None, ""
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    if details["type"] != "EXTERNAL":
+    if details["type"] not in ("EXTERNAL", "VIEW"):
         raise ValueError(f"{name} exists and is not an external table; give the lake other namespaces")
-    return location in (details["location"], unquote(details["location"]))
+    return ("VIEW", "") if details["type"] == "VIEW" else ("TABLE", details["location"])
 
 
 def _quoted(text: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from candlelake.datasets import BAR_TYPES, LISTING_TYPES, OHLCV, SYMBOLS, schema_of
 from candlelake.lake import Lake
-from candlelake.session import scratch_folder
+from candlelake.session import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +71,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def working_lake(spark: SparkSession, bronze_export: str | None = None) -> Lake:
-    """A new lake in the shared scratch folder: empty, or with an export as its read-only Bronze.
+def working_lake(spark: SparkSession, archive: str | None = None) -> Lake:
+    """A new lake in the shared folder: empty, or with an export as its archive of Bronze.
 
     In a catalog that other applications share it gets namespaces of its own, so it never takes over their names.
     """
-    private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    suffix = "" if private_catalog else f"_{secrets.token_hex(4)}"
-    lake = Lake(scratch_folder(spark, "lake"), f"bronze{suffix}", f"silver{suffix}", bronze_export)
+    label = secrets.token_hex(8)
+    suffix = "" if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" else f"_{label}"
+    lake = Lake(f"{shared_folder(spark)}/lake-{label}", f"bronze{suffix}", f"silver{suffix}", archive)
     log.info("Working in %s", lake)
     return lake

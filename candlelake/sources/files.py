@@ -1,13 +1,18 @@
-"""Small control files and folder lookups, through the same Hadoop filesystems that Spark uses."""
+"""Small control files and folder lookups, through the same Hadoop filesystems that Spark uses.
+
+Nothing here removes a path that it is given. The two functions that remove a folder make and name it themselves.
+"""
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -23,11 +28,21 @@ def uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a local disk or a network mount, and not in HDFS or an object store."""
+    return qualified(spark, path).startswith("file:")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
@@ -64,18 +79,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.rename(location, _locate(spark, new_path)[1]):
+    new_location = _locate(spark, new_path)[1]
+    if filesystem.exists(new_location):
+        raise FileExistsError(new_path)
+    if not filesystem.rename(location, new_location):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def discard(spark: SparkSession, own_folder: str) -> None:
-    """Remove a uniquely named working folder that the caller has just made itself."""
-    filesystem, location = _locate(spark, own_folder)
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new folder under ``parent``. It is removed when the block succeeds, and kept if it fails."""
+    folder = f"{parent}/work-{secrets.token_hex(8)}"
+    yield folder
+    filesystem, location = _locate(spark, folder)
     filesystem.delete(location, True)
 
 
-def discard_on_exit(spark: SparkSession, own_folder: str) -> None:
-    """Like ``discard``, but when the application ends."""
-    filesystem, location = _locate(spark, own_folder)
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """The path of a new folder under ``parent``, which is removed when the application ends."""
+    folder = f"{parent}/work-{secrets.token_hex(8)}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return folder

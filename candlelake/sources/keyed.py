@@ -1,7 +1,6 @@
 """Upserts into a partitioned Parquet table, rewriting only the partitions that change."""
 
-import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from candlelake.operators.joins import join_on_keys, restrict_to
 from candlelake.sources import files
 from candlelake.sources.parquet import empty_partitions, read_folder, write_folder
 
+# An optional column that marks the rows to leave out. They still say which partitions to replace.
 REMOVED = "_removed"
 
 
@@ -20,7 +20,7 @@ class KeyedTable:
     """A table with one row per ``key``, whose partition columns follow from the key. It takes one writer at a time.
 
     Spark swaps partitions one after another, so a crash during the swap could lose one. The new content is
-    therefore written to a journal first, from which the next writer finishes an interrupted swap.
+    therefore staged first, and from there the next writer finishes an interrupted swap.
     """
 
     spark: SparkSession
@@ -32,47 +32,52 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return read_folder(self.spark, self.path, self.schema)
 
-    def preview(self, changes: DataFrame) -> DataFrame:
-        """All rows of the partitions that ``changes`` touch, as they will be. Removed keys stay, marked ``REMOVED``."""
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        touched = restrict_to(self.read(), changes, self.partition_by)
-        kept = join_on_keys(touched, changes.select(*self.key), self.key, "left_anti").withColumn(REMOVED, F.lit(False))
-        return kept.unionByName(changes.select(*kept.columns))
-
-    def upsert(self, changes: DataFrame) -> int:
-        """Insert or replace a row per key, or remove it where ``REMOVED`` is true. Returns the rows rewritten."""
+    def upsert(self, rows: DataFrame) -> int:
+        """Insert or replace a row per key. Returns the rows rewritten."""
         self.recover()
-        return self.rewrite(self.preview(changes))
-
-    def rewrite(self, previewed: DataFrame) -> int:
-        """Store the result of ``preview``. Returns the rows rewritten."""
-        journal = f"{self.path}/_journal/{secrets.token_hex(8)}"
-        previewed.write.parquet(journal)
-        files.write_bytes(self.spark, f"{journal}/_PENDING", b"")
-        written = self._swap_in(journal)
-        files.discard(self.spark, journal)
-        return written
+        touched = restrict_to(self.read(), rows, self.partition_by)
+        kept = join_on_keys(touched, rows.select(*self.key), self.key, "left_anti")
+        return self.rewrite(kept.unionByName(rows))
+
+    def rewrite(self, content: DataFrame, when_staged: Callable[[DataFrame], None] | None = None) -> int:
+        """Replace the partitions that ``content`` falls in, which it may be derived from. Returns the rows written.
+
+        ``when_staged`` gets the staged content, with any further columns it has, before the table changes.
+        """
+        with files.working_folder(self.spark, self._staging) as folder:
+            write_folder(content, folder)
+            staged = self.spark.read.schema(content.schema).parquet(folder)
+            if when_staged is not None:
+                when_staged(staged)
+            files.write_bytes(self.spark, f"{folder}/_PENDING", b"")
+            return self._swap_in(staged, folder)
 
     def recover(self) -> None:
-        """Finish the swap of a writer that stopped half way. Call it before deriving changes from the table."""
-        for name in files.names_in(self.spark, f"{self.path}/_journal"):
-            journal = f"{self.path}/_journal/{name}"
-            if files.exists(self.spark, f"{journal}/_PENDING"):
-                self._swap_in(journal)
-
-    def _swap_in(self, journal: str) -> int:
-        content = self.spark.read.schema(StructType([*self.schema]).add(REMOVED, "boolean")).parquet(journal)
-        written = overwrite_partitions(content, self.path, self.partition_by, self.key)
-        files.rename(self.spark, f"{journal}/_PENDING", f"{journal}/_APPLIED")
+        """Finish the swap of a writer that stopped half way. Call it before deriving content from the table."""
+        for name in files.names_in(self.spark, self._staging):
+            folder = f"{self._staging}/{name}"
+            if files.exists(self.spark, f"{folder}/_PENDING"):
+                self._swap_in(self.spark.read.parquet(folder), folder)
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staged"
+
+    def _swap_in(self, staged: DataFrame, folder: str) -> int:
+        columns = [name for name in staged.columns if name in (*self.schema.names, REMOVED)]
+        written = overwrite_partitions(staged.select(columns), self.path, self.partition_by, self.key)
+        files.rename(self.spark, f"{folder}/_PENDING", f"{folder}/_APPLIED")
         return written
 
 
 def overwrite_partitions(content: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> int:
     """Make each partition in ``content`` hold exactly its rows that are not ``REMOVED``, even if that is none."""
-    remaining, removed = content.where(~F.col(REMOVED)).drop(REMOVED), content.where(F.col(REMOVED))
-    written = write_folder(remaining, path, partition_by, sort_by, mode="overwrite")
-    if not removed.isEmpty():
+    if REMOVED in content.columns:
         vacated = content.groupBy(*partition_by).agg(F.bool_and(REMOVED).alias(REMOVED)).where(F.col(REMOVED))
         empty_partitions(vacated.drop(REMOVED), path)
-    return written
+    return write_folder(remaining(content), path, partition_by, sort_by, mode="overwrite")
+
+
+def remaining(content: DataFrame) -> DataFrame:
+    """The rows that are not ``REMOVED``."""
+    return content.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in content.columns else content

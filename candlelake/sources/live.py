@@ -77,7 +77,7 @@ class LiveProvider:
 
     def fetch(self, requests: DataFrame) -> "LiveDelivery":
         spark = requests.sparkSession
-        staging = scratch_folder(spark, "fetch")
+        staging = scratch_folder(spark)
         lane = _Lane(self, TaskFolder(spark, f"{staging}/receipts"), TaskFolder(spark, f"{staging}/answers"))
         # An answer without rows gives the folder a schema even if every call fails.
         lane.store_answer("none", {"run_id": None, "symbol": None}, [])

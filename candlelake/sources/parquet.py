@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 from candlelake.session import tuned
 from candlelake.sources import files
 
-# How a null value is spelled in the name of a partition folder.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Small partitions cost time per file and not per byte, so their writing is spread over all cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# On a mounted disk Hadoop puts a checksum file beside every file, although Parquet pages carry their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folder trees in one job with a few tasks per core, instead of a task for each folder."""
@@ -73,6 +73,8 @@ def write_folder(
     if sort_by:
         rows = rows.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by]))
     writer = rows.write.mode(mode).options(compression="snappy", partitionOverwriteMode="dynamic")
+    if files.is_mounted(rows.sparkSession, path):
+        writer = writer.options(**_NO_CHECKSUM_FILES)
     with tuned(rows.sparkSession, _ALL_CORES if partition_by and regroup else {}):
         writer.partitionBy(*partition_by).parquet(path)
     return written.get["rows"]

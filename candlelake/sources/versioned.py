@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from candlelake.lake import Lake
 from candlelake.sources import files
-from candlelake.sources.catalog import create_namespace, declare_table
+from candlelake.sources.catalog import create_namespace, declare_table, declare_view
 from candlelake.sources.parquet import write_folder
 
 
@@ -70,12 +70,18 @@ class VersionedTable:
             return None
         return Version(**json.loads(files.read_bytes(self.spark, f"{self._records}/{records[-1]}")))
 
+    def published(self) -> Version:
+        """The last published version, which must exist."""
+        if (version := self.current()) is None:
+            raise LookupError(f"{self.name} has not been built yet")
+        return version
+
     def attach(self, version: Version) -> None:
         """Point the table's name in this session's catalog at a version, as its files are now."""
         create_namespace(self.spark, self._lake.silver_namespace, self._lake.path("silver"))
         stored = f"{self.name}_{version.label}"
         declare_table(self.spark, stored, self.path_of(version), version.schema, version.partition_by)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(self._visible_columns)} FROM {stored}")
+        declare_view(self.spark, self.name, f"SELECT {', '.join(self._visible_columns)} FROM {stored}")
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and never published versions, for a retention policy to act on."""

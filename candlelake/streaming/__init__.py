@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date as files land.
 
-A correction may be years late, so no watermark could close a window, and a state store would grow for ever. The
-state is kept in the lake's own tables instead, and each portion rewrites only the partitions that it touches.
-Applying a portion twice changes nothing, so a restart from the checkpoint neither loses nor doubles anything.
+A correction may be years late, so no job here closes a window or drops a late row. Each portion rewrites only the
+partitions that it touches, and applying it twice changes nothing, so a restart from the checkpoint neither loses
+nor doubles anything.
 """

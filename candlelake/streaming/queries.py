@@ -5,6 +5,7 @@ started again from its checkpoint, and the function returns the table that the j
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from candlelake.lake import Lake
 from candlelake.plans.silver import rebuild_silver, silver_table
 from candlelake.sources.export import LAST_WEEK, read_table, working_lake
 from candlelake.sources.parquet import write_folder
-from candlelake.streaming.runner import CATCH_UP, stream_folder
+from candlelake.streaming.runner import stream_parquet
 from candlelake.streaming.silver import MonthlyMetrics, follow_bronze, follow_monthly_metrics
-from candlelake.streaming.summaries import Summary, hourly_errors, tick_bars
+from candlelake.streaming.summaries import HOURLY_ERRORS, follow_ingest_errors, follow_trades, tick_bars
 
 WEEK_BEFORE_LAST = "2025-06-16"
 
@@ -38,14 +39,14 @@ def _replay_into_silver(spark: SparkSession, data_dir: str, dataset: Dataset) ->
     return spark.table(lake.silver_table(dataset))
 
 
-def _replay_into_summary(rows: DataFrame, summary: Summary) -> DataFrame:
+def _replay_rows(rows: DataFrame, follow: Callable[[DataFrame, Lake], StreamingQuery]) -> Lake:
     """Deliver the rows in three portions of arbitrary content, so that most of them arrive late."""
     spark, lake = rows.sparkSession, working_lake(rows.sparkSession)
     inbox = lake.path("inbox")
     for portion in rows.randomSplit([1.0, 1.0, 1.0], seed=0):
         write_folder(portion, inbox, mode="append")
-        summary.follow(stream_folder(spark, inbox, rows.schema, CATCH_UP), lake)
-    return summary.read(spark, lake)
+        follow(stream_parquet(spark, inbox, rows.schema), lake)
+    return lake
 
 
 def stream_silver_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,13 @@ def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return MonthlyMetrics(spark, lake).read()
 
 
-def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """15-minute bars from a trade feed with replays and late trades."""
-    return _replay_into_summary(read_table(spark, data_dir, "trade_ticks"), tick_bars("15m"))
+def stream_tick_bars(spark: SparkSession, data_dir: str, interval: str = "15m") -> DataFrame:
+    """Intraday bars from a trade feed with replays and late trades."""
+    lake = _replay_rows(read_table(spark, data_dir, "trade_ticks"), partial(follow_trades, interval=interval))
+    return tick_bars(interval).read(spark, lake)
 
 
 def stream_ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and rate-limit stops per hour, counted as the manifests land."""
-    return _replay_into_summary(read_table(spark, data_dir, "manifest_files"), hourly_errors())
+    lake = _replay_rows(read_table(spark, data_dir, "manifest_files"), follow_ingest_errors)
+    return HOURLY_ERRORS.read(spark, lake)

@@ -1,6 +1,9 @@
-"""Exact summaries of streams with replays and late arrivals: bars from trades, and failure counts from manifests."""
+"""Exact summaries of streams with replays and late arrivals: bars from trades, and failure counts from manifests.
+
+Spark's state store remembers what has been counted and the running totals, so a portion costs what it holds and
+not what came before it. The groups that it changes are upserted into a table with a partition per day.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,104 +12,106 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlelake.datasets import OHLCV
-from candlelake.functions.intervals import period_start
 from candlelake.functions.times import parse_date
 from candlelake.lake import Lake
-from candlelake.operators.joins import join_on_keys
-from candlelake.plans.bars import bars_from_trades, sound_trades
+from candlelake.plans.bars import sound_trades, sum_up_trades
 from candlelake.session import materialized
 from candlelake.sources.keyed import KeyedTable
 from candlelake.sources.manifests import ERROR, OK, count_items, readable_manifests
-from candlelake.sources.parquet import NULL_PARTITION, read_folder, write_folder
 from candlelake.streaming.runner import CATCH_UP, Pace, run
 
 # How providers word a refusal for lack of quota.
 QUOTA_WORDS = "rate limit"
 
 
-@dataclass(frozen=True, eq=False)
-class Summary:
-    """A stored table with one row per group of a stream's facts.
-
-    Each portion's facts are added to a log by ``day``. The groups that it touches are then summed up afresh from
-    the log and upserted, so a late fact corrects its group however old that is.
-
-    ``to_facts`` turns input rows into facts with the ``key`` columns and a ``day`` that follows from them.
-    ``summarise`` turns all facts of some groups into their rows, counting a repeated fact once.
-    """
+@dataclass(frozen=True)
+class SummaryTable:
+    """Where a streaming aggregate is stored: one row per ``key``, in the partition of its ``day``."""
 
     name: str
     columns: str
     key: tuple[str, ...]
-    to_facts: Callable[[DataFrame], DataFrame]
-    summarise: Callable[[DataFrame], DataFrame]
 
-    def follow(self, stream: DataFrame, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-        return run(self.to_facts(stream), lambda facts: self.absorb(facts, lake), lake, self.name, pace)
+    def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
+        return self._stored(spark, lake).read().drop("day")
 
-    def absorb(self, facts: DataFrame, lake: Lake) -> None:
-        spark, log = facts.sparkSession, lake.path("summaries", f"{self.name}_facts")
-        write_folder(facts, log, ["day"], sort_by=self.key, mode="append")
-        days = [f"day={day or NULL_PARTITION}" for (day,) in facts.select("day").distinct().collect()]
-        logged = read_folder(spark, log, facts.schema.toNullable(), days)
-        groups = join_on_keys(logged, facts.select(*self.key).distinct(), self.key, "left_semi")
-        with materialized(self.summarise(groups)) as changed:
-            self._table(spark, lake).upsert(changed)
+    def follow(self, groups: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
+        def upsert(portion: DataFrame) -> None:
+            # The upsert reads its rows several times, and each time would run through the state store again.
+            with materialized(portion) as changed:
+                self._stored(groups.sparkSession, lake).upsert(changed)
 
-    def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
-        return self._table(spark, lake).read().drop("day")
+        return run(groups, upsert, lake, self.name, pace)
 
-    def _table(self, spark: SparkSession, lake: Lake) -> KeyedTable:
+    def _stored(self, spark: SparkSession, lake: Lake) -> KeyedTable:
         schema = StructType.fromDDL(f"{self.columns}, day DATE")
         return KeyedTable(spark, lake.path("summaries", self.name), schema, self.key, ["day"])
 
 
-def tick_bars(interval: str = "15m") -> Summary:
-    """Bars at an interval, from a stream of single trades."""
-
-    def to_facts(ticks: DataFrame) -> DataFrame:
-        period = period_start(F.col("time"), interval)
-        return sound_trades(ticks).withColumns({"traded_at": F.col("time"), "time": period, "day": period.cast("date")})
+HOURLY_ERRORS = SummaryTable(
+    "hourly_errors",
+    """
+    load_hour STRING, batch_count BIGINT, attempts BIGINT, error_items BIGINT, quota_errors BIGINT,
+    failed_symbols BIGINT
+    """,
+    ("load_hour",),
+)
 
-    def summarise(facts: DataFrame) -> DataFrame:
-        bars = bars_from_trades(facts.withColumn("time", F.col("traded_at")), [interval])
-        return bars.withColumn("day", F.col("time").cast("date"))
 
+def tick_bars(interval: str) -> SummaryTable:
     columns = """
         symbol STRING, time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE,
         volume BIGINT, trade_count BIGINT
     """
-    return Summary(f"tick_bars_{interval}", columns, ("symbol", "time"), to_facts, summarise)
-
-
-def hourly_errors() -> Summary:
-    """Batches, attempts, failures and rate-limit stops per hour, from a stream of ``(file_path, json_text)``."""
-    counts = ("attempts", "error_items", "quota_errors")
-
-    def to_facts(manifest_files: DataFrame) -> DataFrame:
-        errors = F.filter(F.coalesce("items", F.array()), lambda item: item["status"] == ERROR)
-        return readable_manifests(manifest_files, OHLCV).select(
-            "file_path",
-            F.col("created_at").substr(1, 13).alias("load_hour"),
-            parse_date(F.col("created_at").substr(1, 10)).alias("day"),
-            count_items(OK, ERROR).alias("attempts"),
-            count_items(ERROR).alias("error_items"),
-            F.size(F.filter(errors, lambda item: F.lower(item["error"]).contains(QUOTA_WORDS))).alias("quota_errors"),
-            F.array_distinct(errors["symbol"]).alias("failed"),
-        )
+    return SummaryTable(f"tick_bars_{interval}", columns, ("symbol", "time"))
 
-    def summarise(facts: DataFrame) -> DataFrame:
-        # A document has a row per failed symbol, and its counts are taken from the first.
-        failures = facts.select("*", F.posexplode_outer("failed").alias("index", "symbol")).drop("failed").distinct()
-        is_first = F.coalesce("index", F.lit(0)) == 0
-        return failures.groupBy("load_hour", "day").agg(
-            F.count_if(is_first).alias("batch_count"),
-            *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in counts),
-            F.count_distinct("symbol").alias("failed_symbols"),
-        )
 
-    columns = """
-        load_hour STRING, batch_count BIGINT, attempts BIGINT, error_items BIGINT, quota_errors BIGINT,
-        failed_symbols BIGINT
+def follow_trades(
+    ticks: DataFrame, lake: Lake, interval: str = "15m", pace: Pace = CATCH_UP, forget_after: str | None = None
+) -> StreamingQuery:
+    """Keep ``tick_bars`` current from a stream of single trades, in which a replayed trade counts once.
+
+    By default every trade id is remembered, which is exact for any order of delivery. A feed that delivers in the
+    order of ``received_at`` can have ids forgotten ``forget_after`` a delay such as ``1 hour``: what comes later
+    than that with an older ``received_at`` can only be a replay. A trade that is itself late still counts.
+    """
+    trades = sound_trades(ticks)
+    if forget_after is None:
+        trades = trades.dropDuplicates(["trade_id"])
+    else:
+        trades = trades.withWatermark("received_at", forget_after).dropDuplicates(["trade_id", "received_at"])
+    bars = sum_up_trades(trades, interval).withColumns(
+        {"open": F.col("first.price"), "close": F.col("last.price"), "day": F.col("time").cast("date")}
+    )
+    return tick_bars(interval).follow(bars.drop("first", "last"), lake, pace)
+
+
+def follow_ingest_errors(manifest_files: DataFrame, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep ``HOURLY_ERRORS`` current from a stream of ``(file_path, json_text)``, passing over unreadable documents.
+
+    A document becomes one fact with its own counts and one for each symbol that failed in it. Dropping repeated
+    facts then counts each document once, and each failed symbol once per hour.
     """
-    return Summary("hourly_errors", columns, ("load_hour",), to_facts, summarise)
+    errors = F.filter(F.coalesce("items", F.array()), lambda item: item["status"] == ERROR)
+    counts = {
+        "attempts": count_items(OK, ERROR),
+        "error_items": count_items(ERROR),
+        "quota_errors": F.size(F.filter(errors, lambda item: F.lower(item["error"]).contains(QUOTA_WORDS))),
+    }
+    documents = readable_manifests(manifest_files, OHLCV).select(
+        F.col("created_at").substr(1, 13).alias("load_hour"),
+        F.struct("file_path", *(count.alias(name) for name, count in counts.items())).alias("document"),
+        F.array_append(F.array_compact(errors["symbol"]), F.lit(None).cast("string")).alias("failed"),
+    )
+    facts = documents.select("load_hour", "document", F.explode("failed").alias("symbol"))
+    hours = (
+        facts.withColumn("document", F.when(F.col("symbol").isNull(), F.col("document")))
+        .dropDuplicates()
+        .groupBy("load_hour")
+        .agg(
+            F.count("document").alias("batch_count"),
+            *(F.sum(F.col("document")[name]).alias(name) for name in counts),
+            F.count("symbol").alias("failed_symbols"),
+        )
+    )
+    return HOURLY_ERRORS.follow(hours.withColumn("day", parse_date(F.col("load_hour").substr(1, 10))), lake, pace)

@@ -1,6 +1,8 @@
 """Indicators of a single symbol's history. All functions take the result of ``daily_closes``."""
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,17 +115,22 @@ def latest_quotes(days: DataFrame, listing: DataFrame) -> DataFrame:
 def recursive_indicators(days: DataFrame, spans: tuple[int, ...] = (12, 26), strength_days: int = 14) -> DataFrame:
     """Exponential averages of the close and Wilder's relative strength index, over the whole history.
 
-    Each value depends on the one before, which a window cannot express, so each symbol's days go through pandas.
+    Each value depends on the one before, which a window cannot express, so each symbol's days go through Python.
     """
+    outputs = [*(f"ema_{span}" for span in spans), f"rsi_{strength_days}"]
 
-    def indicators(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("trade_date")
-        close = series.pop("close")
-        change = close.diff()
-        gain, loss = (move.clip(lower=0).ewm(alpha=1 / strength_days, adjust=False).mean() for move in (change, -change))
-        averages = {f"ema_{span}": close.ewm(span=span, adjust=False).mean() for span in spans}
-        return series.assign(**averages, **{f"rsi_{strength_days}": 100 * gain / (gain + loss)})
+    def smoothed(values: np.ndarray, weight: float) -> np.ndarray:
+        return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+
+    def indicators(series: pa.Table) -> pa.Table:
+        series = series.sort_by("trade_date")
+        close = series["close"].to_numpy()
+        change = np.diff(close, prepend=np.nan)
+        gain, loss = (smoothed(np.maximum(move, 0), 1 / strength_days) for move in (change, -change))
+        with np.errstate(invalid="ignore"):
+            results = [*(smoothed(close, 2 / (span + 1)) for span in spans), 100 * gain / (gain + loss)]
+        columns = {name: pa.array(values, from_pandas=True) for name, values in zip(outputs, results)}
+        return pa.table({"symbol": series["symbol"], "trade_date": series["trade_date"], **columns})
 
-    outputs = [*(f"ema_{span}" for span in spans), f"rsi_{strength_days}"]
     schema = ", ".join(["symbol STRING", "trade_date DATE", *(f"{name} DOUBLE" for name in outputs)])
-    return days.select("symbol", "trade_date", "close").groupBy("symbol").applyInPandas(indicators, schema)
+    return days.select("symbol", "trade_date", "close").groupBy("symbol").applyInArrow(indicators, schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.datasets import SYMBOLS
+from candlelake.datasets import OHLCV, SYMBOLS
 from candlelake.functions.text import plain_name
 from candlelake.functions.times import date_text
 from candlelake.functions.values import differs
@@ -11,6 +11,7 @@ from candlelake.operators.calendar import calendar_of
 from candlelake.operators.components import connected_components
 from candlelake.operators.joins import join_on_keys
 from candlelake.operators.ranking import greatest_per_key
+from candlelake.plans.silver import latest_values
 from candlelake.session import materialize
 
 
@@ -66,28 +67,36 @@ def _change(ingest_date: Column, change_type: str, old_name: Column, new_name: C
     )
 
 
-def with_name_as_of(bars: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give each timed bar the ``organ_name`` of the last snapshot up to its date, and that ``name_date``.
+def names_as_of(days: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each distinct ``(symbol, day)``, the ``organ_name`` of the last snapshot up to then, and that ``name_date``.
 
-    A bar from before its symbol's first snapshot gets the first name. Names are looked up once per symbol and day
-    and joined back on both, so the bars of a hot symbol stay spread over its days.
+    A day before the symbol's first snapshot gets the first name. Days and snapshots are merged into one timeline
+    per symbol, so the work is their sum and not their product.
     """
-    dated = bars.where(F.col("time").isNotNull()).withColumn("day", date_text(F.col("time")))
     name = F.struct(F.col("ingest_date").alias("name_date"), "organ_name")
     names = daily_names(snapshots).select("symbol", F.col("ingest_date").alias("day"), name.alias("name"))
     timeline = Window.partitionBy("symbol").orderBy("day", F.col("name").isNull())
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = F.coalesce(F.last("name", ignorenulls=True).over(so_far), F.first("name", ignorenulls=True).over(ever))
-    lookups = (
-        dated.select("symbol", "day")
+    return (
+        days.select("symbol", "day")
         .distinct()
         .unionByName(names, allowMissingColumns=True)
         .withColumn("known", known)
         .where(F.col("name").isNull())
         .select("symbol", "day", "known.*")
     )
-    return dated.join(lookups, ["symbol", "day"]).drop("day")
+
+
+def closes_with_names(bronze: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The close of each timed Silver bar, with the company name that was known on its date.
+
+    Names are joined on symbol and day together, so the bars of a hot symbol stay spread over its days.
+    """
+    timed, day = bronze.where(F.col("time").isNotNull()), date_text(F.col("time")).alias("day")
+    closes = latest_values(timed, OHLCV).select("symbol", day, "time", "close")
+    return closes.join(names_as_of(timed.select("symbol", day), snapshots), ["symbol", "day"]).drop("day")
 
 
 def issuers(snapshots: DataFrame) -> DataFrame:

@@ -113,8 +113,8 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_with_company_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close with the company name that was known on its trading date."""
-    closes = exported_bars(spark, data_dir).select("symbol", "time", "close")
-    return listing.with_name_as_of(closes, read_table(spark, data_dir, "bronze_symbols"))
+    snapshots = read_table(spark, data_dir, "bronze_symbols")
+    return listing.closes_with_names(read_table(spark, data_dir, "bronze_ohlcv"), snapshots)
 
 
 def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,8 @@ def _sightings(bronze: DataFrame) -> DataFrame:
     """
     timed = bronze.where(F.col("time").isNotNull())
     sightings = greatest_per_key(timed, [*OHLCV.key, "_ingested_at"], ["_batch_id", *BAR_VALUES])
-    seen = F.struct(*BAR_VALUES)
-    before = F.lag(seen).over(Window.partitionBy(*OHLCV.key).orderBy("_ingested_at"))
-    return sightings.select(*OHLCV.key, "_ingested_at", seen.alias("seen"), before.alias("before"))
+    seen = sightings.select(*OHLCV.key, "_ingested_at", F.struct(*BAR_VALUES).alias("seen"))
+    return seen.withColumn("before", F.lag("seen").over(Window.partitionBy(*OHLCV.key).orderBy("_ingested_at")))
 
 
 def revisions(bronze: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -9,17 +10,21 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.datasets import DATASETS
+from candlelake.datasets import DATASETS, OHLCV
 from candlelake.lake import Lake
 from candlelake.metrics.answers import ask
+from candlelake.plans import upkeep
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
 from candlelake.plans.refresh import refresh_day
 from candlelake.plans.requests import DEFAULT_SLEEP_SECONDS, Load, outcome_counts
 from candlelake.plans.schedule import EXCHANGE_ZONE
-from candlelake.plans.silver import rebuild_silver
+from candlelake.plans.silver import TRADE_MONTH, read_silver, rebuild_silver
 from candlelake.plans.sql import run_sql
+from candlelake.plans.validation import quarantine_bars
+from candlelake.reports import REPORTS, LakeTables
 from candlelake.session import build_session
 from candlelake.sources.baskets import VN30
+from candlelake.sources.bronze import read_bronze
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.live import LiveProvider
 from candlelake.sources.providers import Provider, TableProvider
@@ -30,14 +35,17 @@ from candlelake.streaming.silver import follow_bronze
 RATE_LIMITED = 75
 
 Options = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlelake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    return options.command(spark, Lake(options.lake, options.bronze_namespace, options.silver_namespace), options) or 0
+    lake = Lake(options.lake, options.bronze_namespace, options.silver_namespace, options.archive)
+    return options.command(spark, lake, options) or 0
 
 
 def _symbols(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -61,6 +69,16 @@ def _queue(spark: SparkSession, lake: Lake, options: Options) -> int:
     return RATE_LIMITED if counts.rate_limited else 0
 
 
+def _refresh(spark: SparkSession, lake: Lake, options: Options) -> int:
+    """Run the scheduled day: both loads, registration and both Silver builds."""
+    now = datetime.now(ZoneInfo(EXCHANGE_ZONE))
+    provider, symbols = _provider(spark, options), _chosen_symbols(spark, options)
+    report = refresh_day(spark, lake, provider, options.date or now.date(), symbols, options.sleep, now)
+    print(report)
+    report.raise_failures()
+    return RATE_LIMITED if report.results["ingest_ohlcv"].rate_limited else 0
+
+
 def _register(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Declare the Bronze tables in the catalog, and add newly landed partitions."""
     register_bronze(spark, lake)
@@ -76,14 +94,9 @@ def _follow(spark: SparkSession, lake: Lake, options: Options) -> None:
     follow_bronze(spark, lake, DATASETS[options.dataset], Pace(options.every)).awaitTermination()
 
 
-def _refresh(spark: SparkSession, lake: Lake, options: Options) -> int:
-    """Run the scheduled day: both loads, registration and both Silver builds."""
-    now = datetime.now(ZoneInfo(EXCHANGE_ZONE))
-    provider, symbols = _provider(spark, options), _chosen_symbols(spark, options)
-    report = refresh_day(spark, lake, provider, options.date or now.date(), symbols, options.sleep, now)
-    print(report)
-    report.raise_failures()
-    return RATE_LIMITED if report.results["ingest_ohlcv"].rate_limited else 0
+def _validate(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Split the Silver bars into a clean table and a quarantine."""
+    print(quarantine_bars(read_silver(spark, lake, OHLCV), lake))
 
 
 def _sql(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -96,6 +109,27 @@ def _metrics(spark: SparkSession, lake: Lake, options: Options) -> None:
     _deliver(ask(spark, lake, options.text), options)
 
 
+def _report(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Run an audit of the lake, or an analysis of its Silver tables."""
+    _deliver(REPORTS[options.name](LakeTables(spark, lake)), options)
+
+
+def _compact(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Copy Bronze into a few large files per ingest date, which can serve as the lake's archive."""
+    print(upkeep.archive_bronze(spark, lake, options.target))
+
+
+def _expire(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Copy the Bronze bars without the old partitions that later loads have superseded."""
+    verdicts = upkeep.expire_superseded(read_bronze(spark, lake, OHLCV), options.target, options.keep_from.isoformat())
+    verdicts.groupBy("expired").count().show()
+
+
+def _migrate(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Land older Bronze bars that have nanosecond times, which Spark cannot read as times."""
+    print({"rows_written": upkeep.rewrite_nanosecond_bars(upkeep.read_nanosecond_bronze(spark, options.legacy), lake)})
+
+
 def _provider(spark: SparkSession, options: Options) -> Provider:
     if options.client:
         return LiveProvider(options.source, [pkgutil.resolve_name(factory)() for factory in options.client])
@@ -104,7 +138,9 @@ def _provider(spark: SparkSession, options: Options) -> Provider:
 
 
 def _chosen_symbols(spark: SparkSession, options: Options) -> str | tuple[str, ...] | DataFrame:
-    return spark.read.parquet(options.baskets) if options.baskets else VN30 if options.vn30 else options.symbols
+    if options.baskets:
+        return spark.read.parquet(options.baskets)
+    return VN30 if options.vn30 else options.symbols
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -114,46 +150,86 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="candlelake", description=__doc__)
-    parser.add_argument("--lake", required=True, help="root folder or URI of the lake")
-    parser.add_argument("--bronze-namespace", default="bronze")
-    parser.add_argument("--silver-namespace", default="silver")
-    commands = parser.add_subparsers(required=True)
+def _parser() -> Parser:
+    parser = Parser(prog="candlelake", description=__doc__)
+    _add_setting(parser, "lake", "root folder or URI of the lake", required=True)
+    _add_setting(parser, "archive", "a read-only folder with earlier Bronze rows")
+    _add_setting(parser, "bronze-namespace", "the SQL schema of the Bronze tables", default="bronze")
+    _add_setting(parser, "silver-namespace", "the SQL schema of the Silver tables", default="silver")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action: Callable[..., int | None]) -> argparse.ArgumentParser:
+    def command(action: Callable[..., int | None], *option_groups: Callable[[Parser], None]) -> Parser:
         subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(command=action)
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    symbols, ohlcv, queue, refresh, _ = map(command, (_symbols, _ohlcv, _queue, _refresh, _register))
-    silver, follow, sql, metrics = map(command, (_silver, _follow, _sql, _metrics))
-
-    for loader in (symbols, ohlcv, queue, refresh):
-        loader.add_argument("--source", required=True, help="the provider's name, recorded with every row")
-        loader.add_argument("--client", action="append", metavar="MODULE:FACTORY", help="a live client, one per API key")
-        loader.add_argument("--feed", metavar="PATH", help="without a client: the provider's Parquet table of bars")
-        loader.add_argument("--listing", metavar="PATH", help="without a client: its Parquet table of companies")
-    for loader in (ohlcv, refresh):
-        choice = loader.add_mutually_exclusive_group(required=True)
-        choice.add_argument("--symbols", help="a comma list")
-        choice.add_argument("--baskets", metavar="PATH", help="a Parquet table with pos and symbol")
-        choice.add_argument("--vn30", action="store_true", help="the members of the VN30 index")
-        loader.add_argument("--sleep", type=float, default=DEFAULT_SLEEP_SECONDS, help="seconds between live calls")
-    for bound in ("--start", "--end"):
-        ohlcv.add_argument(bound, type=date.fromisoformat, required=True, help="a date, itself included")
-    ohlcv.add_argument("--interval", default=Load.interval, help="such as 15m, 1H, 1D or 1W")
-    ohlcv.add_argument("--limit", type=int, help="load only so many symbols from the start of the list")
-    ohlcv.add_argument("--force", action="store_true", help="also load the symbols that today already has")
-    queue.add_argument("runs", metavar="PATH", help="a Parquet table of runs")
-    refresh.add_argument("--date", type=date.fromisoformat, help="the last day of the trailing window; today by default")
-
-    for builder in (silver, follow):
-        builder.add_argument("dataset", choices=DATASETS)
-    silver.add_argument("--partition-by", nargs="+", choices=("symbol", "trade_month"), help="a new layout for bars")
+    command(_symbols, _provider_options)
+    command(_ohlcv, _provider_options, _symbol_options, _range_options)
+    command(_queue, _provider_options).add_argument("runs", metavar="PATH", help="a Parquet table of runs")
+    refresh = command(_refresh, _provider_options, _symbol_options)
+    refresh.add_argument("--date", type=date.fromisoformat, help="the end of the trailing window; today by default")
+    command(_register)
+
+    silver = command(_silver, _dataset_option)
+    silver.add_argument("--partition-by", nargs="+", choices=("symbol", TRADE_MONTH), help="a new layout for bars")
+    follow = command(_follow, _dataset_option)
     follow.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
-    for reader in (sql, metrics):
-        reader.add_argument("text")
-        reader.add_argument("--show", type=int, default=20, help="how many rows to print")
-        reader.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder instead")
+    command(_validate)
+
+    command(_sql, _output_options).add_argument("text")
+    command(_metrics, _output_options).add_argument("text")
+    command(_report, _output_options).add_argument("name", choices=REPORTS)
+
+    command(_compact, _target_option)
+    expire = command(_expire, _target_option)
+    expire.add_argument("--keep-from", type=date.fromisoformat, required=True, help="keep all from this ingest date")
+    command(_migrate).add_argument("legacy", metavar="PATH", help="the folder of the older bars")
     return parser
+
+
+def _add_setting(
+    parser: Parser, name: str, meaning: str, required: bool = False, default: object = None, convert: type = str
+) -> None:
+    """Add an option that can also be set in the environment, as suits what every run of a deployment shares."""
+    variable = f"CANDLELAKE_{name.upper().replace('-', '_')}"
+    default = os.environ.get(variable) or default
+    required = required and default is None
+    parser.add_argument(f"--{name}", type=convert, default=default, required=required, help=f"{meaning} (${variable})")
+
+
+def _provider_options(parser: Parser) -> None:
+    _add_setting(parser, "source", "the provider's name, recorded with every row", required=True)
+    parser.add_argument("--client", action="append", metavar="MODULE:FACTORY", help="a live client, one per API key")
+    parser.add_argument("--feed", metavar="PATH", help="without a client: the provider's Parquet table of bars")
+    parser.add_argument("--listing", metavar="PATH", help="without a client: its Parquet table of companies")
+
+
+def _symbol_options(parser: Parser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--symbols", help="a comma list")
+    choice.add_argument("--baskets", metavar="PATH", help="a Parquet table with pos and symbol")
+    choice.add_argument("--vn30", action="store_true", help="the members of the VN30 index")
+    _add_setting(parser, "sleep", "seconds between live calls", default=DEFAULT_SLEEP_SECONDS, convert=float)
+
+
+def _range_options(parser: Parser) -> None:
+    for bound in ("--start", "--end"):
+        parser.add_argument(bound, type=date.fromisoformat, required=True, help="a date, itself included")
+    parser.add_argument("--interval", default=Load.interval, help="such as 15m, 1H, 1D or 1W")
+    parser.add_argument("--limit", type=int, help="load only so many symbols from the start of the list")
+    parser.add_argument("--force", action="store_true", help="also load the symbols that today already has")
+
+
+def _dataset_option(parser: Parser) -> None:
+    parser.add_argument("dataset", choices=DATASETS)
+
+
+def _target_option(parser: Parser) -> None:
+    parser.add_argument("target", metavar="PATH", help="a new folder for the copy")
+
+
+def _output_options(parser: Parser) -> None:
+    parser.add_argument("--show", type=int, default=20, help="how many rows to print")
+    parser.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder instead")

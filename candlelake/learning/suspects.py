@@ -19,6 +19,9 @@ NEIGHBOUR_DAYS = 3
 # The least spread assumed for each trait, in log units, so that a symbol that hardly moves is not always suspect.
 SPREAD_FLOORS = {"level": 0.01, "gap": 0.005, "span": 0.02, "size": 0.5}
 
+# A symbol's habits are quantiles, which may be off by one part in this many of its bars.
+HABIT_ACCURACY = 200
+
 
 def rank_suspects(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     """The Silver bars that score at least ``threshold``, with a ``reason``, and ``place`` 1 for the most suspect.
@@ -29,12 +32,13 @@ def rank_suspects(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     where it means that one of them was adjusted and the other not. A bar that breaks a validation rule scores at
     least the threshold.
     """
-    dated = materialize(bars.withColumn("trade_date", F.col("time").cast("date")))
+    dated = materialize(bars.select("symbol", "time", *BAR_VALUES, F.xxhash64("ingested_at").alias("load")))
+    dated = dated.withColumn("trade_date", F.col("time").cast("date"))
     described = dated.join(_surroundings(dated), ["symbol", "trade_date"], "left").withColumns(_traits())
     shown = ["symbol", "time", *BAR_VALUES, "expected_close"]
     traits = materialize(described.select(*shown, "at_seam", *SPREAD_FLOORS))
     habits = traits.groupBy("symbol").agg(
-        *(F.percentile_approx(name, [0.5, 0.9], 1000).alias(f"usual_{name}") for name in SPREAD_FLOORS)
+        *(F.percentile_approx(name, [0.5, 0.9], HABIT_ACCURACY).alias(f"usual_{name}") for name in SPREAD_FLOORS)
     )
     decades = F.col("level") / math.log(10)
     is_unit_slip = (decades > 0.5) & (F.abs(decades - F.rint(decades)) < 0.1)
@@ -63,7 +67,7 @@ def _surroundings(bars: DataFrame) -> DataFrame:
             F.min("time").alias("opens_at"),
             F.min_by(_log("open"), "time").alias("log_open"),
             F.max_by("close", "time").alias("close"),
-            F.max_by(F.xxhash64("ingested_at"), "time").alias("load"),
+            F.max_by("load", "time").alias("load"),
         )
     )
     closes = {back: F.lag("close", back).over(history()) for back in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if back}

@@ -1,7 +1,7 @@
 """Answering metric requests: members become column expressions, and Spark plans the rest."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -70,26 +70,30 @@ def _condition(test: Filter) -> Column:
 
 def measure_at_levels(
     rows: DataFrame,
-    measures: Iterable[Measure],
-    finest: Sequence[str | Column],
+    measures: Collection[Measure],
     levels: Mapping[str, Mapping[str, Column]],
     label: str,
+    finest: Sequence[str | Column] = (),
 ) -> DataFrame:
     """The measures at several levels of detail, from one pass over ``rows``.
 
-    The rows are aggregated once, by ``finest``, and only those partial results are repeated per level. Each level
-    maps its output columns to expressions over ``finest``; the columns of other levels are null, and ``label``
-    holds the level's name. A level without columns is a grand total, which has its row even if ``rows`` is empty.
+    Each level maps its output columns to expressions; the columns of other levels are null, and ``label`` holds
+    the level's name. A level without columns is a grand total, which has its row even if ``rows`` is empty.
+    Where all levels follow from a coarse ``finest`` grouping, only its groups are repeated per level, not the rows.
     """
-    measures = list(measures)
+    parts = {name: part for measure in measures for name, part in measure.parts().items()}
+    merged = [F.call_function(function, F.col(name)).alias(name) for name, (function, _) in parts.items()]
+    rows = rows.withColumns({name: value for name, (_, value) in parts.items()})
+    if finest:
+        rows = rows.groupBy(*finest).agg(*merged)
+
     columns = list(dict.fromkeys(name for level in levels.values() for name in level))
     slices = [
         F.struct(F.lit(name).alias(label), *(level.get(column, F.lit(None)).alias(column) for column in columns))
         for name, level in levels.items()
     ]
-    partials = rows.groupBy(*finest).agg(*(partial for measure in measures for partial in measure.partials()))
-    spread = partials.select(F.inline(F.array(*slices)), *partials.columns[len(finest) :])
+    spread = rows.select(F.inline(F.array(*slices)), *parts)
     for total in (name for name, level in levels.items() if not level):
         neutral = rows.sparkSession.range(1, numPartitions=1).select(F.lit(total).alias(label))
         spread = spread.unionByName(neutral, allowMissingColumns=True)
-    return spread.groupBy(label, *columns).agg(*(measure.combine() for measure in measures))
+    return spread.groupBy(label, *columns).agg(*merged).select(label, *columns, *map(Measure.from_parts, measures))

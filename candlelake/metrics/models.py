@@ -24,18 +24,22 @@ class Measure:
             return F.count("*").alias(self.output)
         return F.call_function(self.kind, F.col(self.column)).alias(self.output)
 
-    def partials(self) -> list[Column]:
-        """Aggregates over a fine group, from which ``combine`` gets the measure of any coarser one."""
+    def parts(self) -> dict[str, tuple[str, Column]]:
+        """The additive parts of the measure by name: the aggregate that merges each, and its value for one row."""
+        if self.kind == "count":
+            return {self.output: ("sum", F.lit(1))}
+        value = F.col(self.column)
         if self.kind == "avg":
-            return [F.sum(self.column).alias(f"{self.output}_sum"), F.count(self.column).alias(f"{self.output}_count")]
-        return [self.aggregate()]
+            return {self.output: ("sum", value), f"{self.output}_count": ("sum", value.isNotNull().cast("int"))}
+        return {self.output: (self.kind, value)}
 
-    def combine(self) -> Column:
-        if self.kind == "avg":
-            return F.try_divide(F.sum(f"{self.output}_sum"), F.sum(f"{self.output}_count")).alias(self.output)
+    def from_parts(self) -> Column:
+        """The measure of a group whose ``parts`` have been merged."""
         if self.kind == "count":
-            return F.coalesce(F.sum(self.output), F.lit(0)).alias(self.output)
-        return F.call_function(self.kind, F.col(self.output)).alias(self.output)
+            return F.coalesce(self.output, F.lit(0)).alias(self.output)
+        if self.kind == "avg":
+            return F.try_divide(self.output, f"{self.output}_count").alias(self.output)
+        return F.col(self.output)
 
 
 @dataclass(frozen=True)

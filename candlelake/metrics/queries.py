@@ -14,6 +14,7 @@ from candlelake.metrics.saved import answer_saved
 from candlelake.operators.joins import join_on_keys
 from candlelake.operators.ranking import top_per_group
 from candlelake.plans.silver import exported_bars, exported_listing
+from candlelake.session import materialize
 from candlelake.sources.export import read_table
 
 ALL_MEASURES = [f"{BARS.name}.{name}" for name in BARS.measures]
@@ -60,7 +61,7 @@ def metrics_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     grains = ("hour", "day", "week", "month", "quarter", "year")
     levels = {grain: {"period_start": period_start(F.col("hour"), GRAINS[grain])} for grain in grains}
     hour = period_start(F.col("time"), GRAINS["hour"]).alias("hour")
-    measured = measure_at_levels(exported_bars(spark, data_dir), BARS.measures.values(), [hour], levels, "grain")
+    measured = measure_at_levels(exported_bars(spark, data_dir), BARS.measures.values(), levels, "grain", [hour])
     return measured.withColumnRenamed("row_count", "bar_count")
 
 
@@ -69,7 +70,7 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     symbol, year = {"symbol": F.col("symbol")}, {"trade_year": F.col("trade_year")}
     levels = {"symbol_year": symbol | year, "symbol": symbol, "year": year, "total": {}}
     finest = ["symbol", F.year("time").alias("trade_year")]
-    measured = measure_at_levels(exported_bars(spark, data_dir), BARS.measures.values(), finest, levels, "group_level")
+    measured = measure_at_levels(exported_bars(spark, data_dir), BARS.measures.values(), levels, "group_level", finest)
     return measured.withColumnRenamed("row_count", "bar_count")
 
 
@@ -89,9 +90,8 @@ def top_symbols_by_volume(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume by closing price, and the share of its whole volume that this is."""
-    prices = _ask_bars(
-        spark, data_dir, measures=["Ohlcv.count", "Ohlcv.totalVolume"], dimensions=["Ohlcv.symbol", "Ohlcv.close"]
-    )
+    members = {"measures": ["Ohlcv.count", "Ohlcv.totalVolume"], "dimensions": ["Ohlcv.symbol", "Ohlcv.close"]}
+    prices = materialize(_ask_bars(spark, data_dir, **members))
     wholes = prices.groupBy("symbol").agg(F.sum("total_volume").alias("whole"))
     return join_on_keys(prices, wholes, ["symbol"]).select(
         *prices.columns, F.try_divide("total_volume", "whole").alias("volume_share")

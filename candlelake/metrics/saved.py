@@ -76,7 +76,7 @@ def answer_saved(saved: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame
 def _answer_model(model: Model, rows: DataFrame, requests: DataFrame, slicings: list[str]) -> DataFrame:
     levels = {slicing: {name: F.col(name) for name in slicing.split(",") if name} for slicing in slicings}
     dimensions = sorted({name for level in levels.values() for name in level})
-    measured = measure_at_levels(rows, model.measures.values(), dimensions, levels, "slicing")
+    measured = measure_at_levels(rows, model.measures.values(), levels, "slicing")
     outputs = [measure.output for measure in model.measures.values()]
     return measured.join(requests, "slicing").select(
         "request_id",

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.datasets import BAR_VALUES
@@ -23,13 +23,13 @@ def sound_trades(ticks: DataFrame) -> DataFrame:
 
 
 def sum_up_trades(trades: DataFrame, interval: str) -> DataFrame:
-    """Per symbol and period, the ``first`` and ``last`` of distinct trades, and their totals. Ids order equal times."""
+    """One bar per symbol and period, from trades without replays. Trades of the same time are ordered by their id."""
     trade = F.struct("time", "trade_id", "price")
     return trades.groupBy("symbol", period_start(F.col("time"), interval).alias("time")).agg(
-        F.min(trade).alias("first"),
-        F.max(trade).alias("last"),
+        F.min(trade)["price"].alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
+        F.max(trade)["price"].alias("close"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("trade_count"),
     )
@@ -43,36 +43,33 @@ def bars_from_trades(ticks: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """
     trades = sound_trades(ticks).select("trade_id", "symbol", "time", "price", "volume").distinct()
     steps = sum_up_trades(trades, f"{math.gcd(*map(step_minutes, intervals))}m")
-    return _by_period(steps, intervals).agg(
-        F.min("first")["price"].alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max("last")["price"].alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("trade_count").alias("trade_count"),
-    )
+    return _roll_up(steps, intervals, F.sum("trade_count").alias("trade_count"))
 
 
 def resample(bars: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """Roll deduplicated bars up to coarser ones. Missing values are passed over, also for open and close."""
-    time = F.col("time")
-    return _by_period(bars.where(time.isNotNull()), intervals).agg(
-        F.min_by("open", F.when(F.col("open").isNotNull(), time)).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", F.when(F.col("close").isNotNull(), time)).alias("close"),
-        F.sum("volume").alias("volume"),
-        F.count("*").alias("bar_count"),
-    )
+    return _roll_up(bars.where(F.col("time").isNotNull()), intervals, F.count("*").alias("bar_count"))
 
 
-def _by_period(rows: DataFrame, intervals: Sequence[str]) -> GroupedData:
-    """Group by ``bar_interval``, ``symbol`` and period, for all intervals in one pass."""
+def _roll_up(bars: DataFrame, intervals: Sequence[str], tally: Column) -> DataFrame:
+    """Bars per ``bar_interval``, ``symbol`` and period, for all intervals in one pass."""
+    time = F.col("time")
     periods = [
-        F.struct(F.lit(interval).alias("bar_interval"), period_start(F.col("time"), interval).alias("period"))
+        F.struct(F.lit(interval).alias("bar_interval"), period_start(time, interval).alias("period"))
         for interval in dict.fromkeys(intervals)
     ]
-    return rows.select("*", F.inline(F.array(*periods))).groupBy("bar_interval", "symbol", F.col("period").alias("time"))
+    return (
+        bars.select("*", F.inline(F.array(*periods)))
+        .groupBy("bar_interval", "symbol", F.col("period").alias("time"))
+        .agg(
+            F.min_by("open", F.when(F.col("open").isNotNull(), time)).alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", F.when(F.col("close").isNotNull(), time)).alias("close"),
+            F.sum("volume").alias("volume"),
+            tally,
+        )
+    )
 
 
 def last_bars(feed: DataFrame, start: date, end: date, count: int = PROVIDER_DEFAULT_COUNT) -> DataFrame:

@@ -17,7 +17,7 @@ from candlelake.plans.refresh import refresh_day
 from candlelake.plans.silver import BY_MONTH, exported_bars, rebuild_silver, replace_silver, stage_silver
 from candlelake.plans.validation import quarantine_bars
 from candlelake.session import materialize
-from candlelake.sources.bronze import append_bronze, landed_dates, read_bronze
+from candlelake.sources.bronze import append_bronze, read_bronze
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.export import LAST_WEEK, RUN_DATE, SOURCE, read_table, working_lake
 from candlelake.sources.manifests import manifest_items, read_manifest_files, readable_manifests
@@ -84,7 +84,7 @@ def ingest_ohlcv_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = second.items.select("run_id", "symbol", "ingest_date", F.col("status").alias("second_status")).join(
         first.items.select("run_id", "symbol", F.col("status").alias("first_status")), ["run_id", "symbol"]
     )
-    landed = read_bronze(spark, lake, OHLCV, landed_dates(spark, lake, OHLCV)).groupBy(*OHLCV.bronze_partition_by).count()
+    landed = read_bronze(spark, lake, OHLCV, requests.ingest_dates_of(runs)).groupBy(*OHLCV.bronze_partition_by).count()
     return join_on_keys(attempts, landed, OHLCV.bronze_partition_by, "left").select(
         "run_id", "symbol", "first_status", "second_status", F.coalesce("count", F.lit(0)).alias("row_count")
     )

@@ -1,4 +1,4 @@
-"""Housekeeping for Bronze bars. Every job writes a new copy and leaves its source as it is."""
+"""Housekeeping for Bronze. Every job writes a new copy and leaves its source as it is."""
 
 import logging
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from candlelake.datasets import OHLCV
+from candlelake.datasets import DATASETS, OHLCV, Dataset
 from candlelake.functions.times import from_nanos
 from candlelake.lake import Lake
 from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize
-from candlelake.sources.bronze import replace_bronze
+from candlelake.sources.bronze import archive_table, read_bronze, reopen_dates, replace_bronze
 from candlelake.sources.parquet import read_folder, write_folder
 
 log = logging.getLogger(__name__)
@@ -25,15 +25,30 @@ def read_nanosecond_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def rewrite_nanosecond_bars(legacy: DataFrame, target: Lake) -> int:
     """Land bars that have ``time_ns`` in a lake, with microsecond times. Returns the rows written."""
+    if target.archive is not None:
+        days = [day for (day,) in legacy.select("ingest_date").distinct().collect()]
+        reopen_dates(legacy.sparkSession, target, OHLCV, days)
     return replace_bronze(legacy.select(from_nanos(F.col("time_ns")).alias("time"), "*").drop("time_ns"), target, OHLCV)
 
 
-def compact(bronze: DataFrame, target: str) -> int:
+def archive_bronze(spark: SparkSession, lake: Lake, archive: str) -> dict[str, int]:
+    """Compact the declared columns of both Bronze tables into a new archive. Returns the rows per dataset.
+
+    A lake that is then given this archive reads the same rows, whether or not a retention policy has since taken
+    the folders of those ingest dates away.
+    """
+    return {
+        name: compact(read_bronze(spark, lake, dataset), archive_table(archive, dataset), dataset)
+        for name, dataset in DATASETS.items()
+    }
+
+
+def compact(bronze: DataFrame, target: str, dataset: Dataset = OHLCV) -> int:
     """Copy Bronze to a new folder with a few large files per ingest date, and check the copy's row counts.
 
-    Files are sorted by symbol and time, so that their statistics still let a scan skip to one symbol.
+    Files are sorted by the dataset's key, so that their statistics still let a scan skip to one symbol.
     """
-    written = write_folder(bronze, target, ["ingest_date"], sort_by=OHLCV.key)
+    written = write_folder(bronze, target, ["ingest_date"], sort_by=dataset.key)
     copy = read_folder(bronze.sparkSession, target, bronze.schema)
     balance = bronze.select("ingest_date", F.lit(1).alias("rows")).union(copy.select("ingest_date", F.lit(-1)))
     mismatch = balance.groupBy("ingest_date").agg(F.sum("rows").alias("missing")).where("missing != 0").first()

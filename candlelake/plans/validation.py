@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.datasets import BAR_VALUES, PRICES
@@ -15,6 +15,10 @@ log = logging.getLogger(__name__)
 
 SOUND = "ok"
 
+# The clean table and the quarantine are the two partitions of one stored table.
+_BOTH = "ohlcv_validated"
+_OUTLETS = ("ohlcv_clean", "ohlcv_quarantine")
+
 
 def verdict() -> Column:
     """The first rule that a bar breaks, or ``ok``."""
@@ -29,21 +33,32 @@ def verdict() -> Column:
     )
 
 
-def quarantine_bars(bars: DataFrame, lake: Lake) -> tuple[str, str]:
+def quarantine_bars(bars: DataFrame, lake: Lake) -> list[str]:
     """Write sound bars to ``ohlcv_clean`` and the others to ``ohlcv_quarantine``. Returns the two table names.
 
     The two are written in one pass and published together, so no reader finds a bar in both or in neither.
     """
-    spark, outlets = bars.sparkSession, ("clean", "quarantine")
-    judged = bars.withColumn("verdict", verdict())
-    routed = judged.withColumn("outlet", F.when(F.col("verdict") == SOUND, outlets[0]).otherwise(outlets[1]))
-    both = VersionedTable(spark, lake, "ohlcv_validated")
+    clean, quarantine = _OUTLETS
+    outlet = F.when(F.col("verdict") == SOUND, clean).otherwise(quarantine)
+    routed = bars.withColumn("verdict", verdict()).withColumn("outlet", outlet)
+    both = VersionedTable(bars.sparkSession, lake, _BOTH)
     version = both.stage(routed, ["outlet"], regroup=False)
     both.publish(version)
-
-    clean, quarantine = (f"{lake.silver_namespace}.ohlcv_{outlet}" for outlet in outlets)
-    columns = ", ".join(judged.columns)
-    for name, outlet in zip((clean, quarantine), outlets):
-        declare_view(spark, name, f"SELECT {columns} FROM {both.name} WHERE outlet = '{outlet}'")
     log.info("Wrote %d bars to %s and %s", version.rows_written, clean, quarantine)
-    return clean, quarantine
+    return _declare_outlets(both, lake)
+
+
+def attach_validated(spark: SparkSession, lake: Lake) -> None:
+    """Make the clean table and the quarantine available by name in this session, if the lake has them."""
+    both = VersionedTable(spark, lake, _BOTH)
+    if (version := both.current()) is not None:
+        both.attach(version)
+        _declare_outlets(both, lake)
+
+
+def _declare_outlets(both: VersionedTable, lake: Lake) -> list[str]:
+    columns = ", ".join(both.spark.table(both.name).drop("outlet").columns)
+    names = [f"{lake.silver_namespace}.{outlet}" for outlet in _OUTLETS]
+    for name, outlet in zip(names, _OUTLETS):
+        declare_view(both.spark, name, f"SELECT {columns} FROM {both.name} WHERE outlet = '{outlet}'")
+    return names

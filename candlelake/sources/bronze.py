@@ -37,19 +37,22 @@ def read_bronze(
 
 def archive_of(spark: SparkSession, lake: Lake, dataset: Dataset) -> str | None:
     """The path of a dataset's table in the lake's archive, if there is one."""
-    path = lake.archive and f"{lake.archive.rstrip('/')}/bronze_{dataset.name}.parquet"
+    path = lake.archive and archive_table(lake.archive, dataset)
     return path if path and files.exists(spark, path) else None
 
 
-def landed_dates(spark: SparkSession, lake: Lake, dataset: Dataset) -> list[str]:
-    """The ingest dates that have a folder in the lake."""
-    names = files.names_in(spark, lake.bronze_folder(dataset))
-    return [name.removeprefix(_DATE_FOLDER) for name in names if name.startswith(_DATE_FOLDER)]
+def archive_table(archive: str, dataset: Dataset) -> str:
+    return f"{archive.rstrip('/')}/bronze_{dataset.name}.parquet"
+
+
+def dates_in(spark: SparkSession, folder: str) -> list[str]:
+    """The ingest dates that have a subfolder."""
+    return [name.removeprefix(_DATE_FOLDER) for name in files.names_in(spark, folder) if name.startswith(_DATE_FOLDER)]
 
 
 def still_archived(spark: SparkSession, lake: Lake, dataset: Dataset) -> Column:
-    """Whether an archived row counts, which it does until its ingest date has a folder."""
-    return ~F.col("ingest_date").isin(landed_dates(spark, lake, dataset))
+    """Whether an archived row counts, which it does until its ingest date has a folder in the lake."""
+    return ~F.col("ingest_date").isin(dates_in(spark, lake.bronze_folder(dataset)))
 
 
 def reopen_dates(spark: SparkSession, lake: Lake, dataset: Dataset, ingest_dates: Sequence[str]) -> None:
@@ -58,7 +61,7 @@ def reopen_dates(spark: SparkSession, lake: Lake, dataset: Dataset, ingest_dates
     Each date appears in one step, so an interrupted copy hides nothing. All other dates stay where they are.
     """
     archive, folder = archive_of(spark, lake, dataset), lake.bronze_folder(dataset)
-    if archive is None or not (closed := set(ingest_dates) - set(landed_dates(spark, lake, dataset))):
+    if archive is None or not (closed := set(ingest_dates) - set(dates_in(spark, folder))):
         return
     stored_schema = spark.read.parquet(archive).schema
     extra_columns = [field for field in stored_schema if field.name not in dataset.bronze_schema.names]

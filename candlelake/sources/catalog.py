@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from candlelake.datasets import DATASETS, Dataset
 from candlelake.lake import Lake
 from candlelake.sources import files
-from candlelake.sources.bronze import archive_of, landed_dates
+from candlelake.sources.bronze import archive_of, dates_in
 
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
@@ -48,26 +48,19 @@ def register_bronze(spark: SparkSession, lake: Lake) -> None:
 
 
 def _register_dataset(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
-    """One table if all rows are landed or all are archived; else a table for each tier, and a view of both."""
+    """A table over the dataset's folder. With an archive, the name is a view of that table and the archive's."""
     name, schema, folder = lake.bronze_table(dataset), dataset.bronze_schema, lake.bronze_folder(dataset)
     archive = archive_of(spark, lake, dataset)
     if archive is None:
         declare_table(spark, name, folder, schema, dataset.bronze_partition_by)
         return
-    by_date = ["ingest_date"] if any("=" in entry for entry in files.names_in(spark, archive)) else []
-    landed = landed_dates(spark, lake, dataset)
-    if not landed:
-        declare_table(spark, name, archive, schema, by_date)
-        return
-    declare_table(spark, f"{name}_landed", folder, schema, dataset.bronze_partition_by)
-    declare_table(spark, f"{name}_archived", archive, schema, by_date)
-    columns = ", ".join(schema.names)
-    both = f"""
-        SELECT {columns} FROM {name}_landed
-        UNION ALL
-        SELECT {columns} FROM {name}_archived WHERE ingest_date NOT IN ({", ".join(map(_quoted, landed))})
-    """
-    declare_view(spark, name, both)
+    declare_table(spark, f"{name}_archived", archive, schema, ["ingest_date"] if dates_in(spark, archive) else [])
+    select = f"SELECT {', '.join(schema.names)}"
+    query = f"{select} FROM {name}_archived"
+    if landed := dates_in(spark, folder):
+        declare_table(spark, f"{name}_landed", folder, schema, dataset.bronze_partition_by)
+        query += f" WHERE ingest_date NOT IN ({', '.join(map(_quoted, landed))}) UNION ALL {select} FROM {name}_landed"
+    declare_view(spark, name, query)
 
 
 def _describe(spark: SparkSession, name: str) -> tuple[str | None, str]:

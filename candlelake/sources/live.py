@@ -182,7 +182,8 @@ def to_raw_table(records: Records, declared: StructType) -> pa.Table:
     Nanosecond times, which Spark cannot read, are floored to microseconds. A value that does not fit its
     declared type raises, which fails that request alone.
     """
-    frame = pd.DataFrame(records)
+    # As objects, whole numbers stay whole in a column that some records lack.
+    frame = records if isinstance(records, pd.DataFrame) else pd.DataFrame(records, dtype=object)
     columns = {}
     for column in to_arrow_schema(declared):
         values = pa.array(frame[column.name]) if column.name in frame and len(frame) else pa.nulls(len(frame))

@@ -87,20 +87,13 @@ def read_manifest_files(spark: SparkSession, lake: Lake, datasets: Iterable[Data
         if files.exists(spark, folder):
             with batched_listing(spark):
                 texts = spark.read.text(folder, wholetext=True)
-            found = found.union(_with_paths(texts)).union(_empty_documents(spark, folder))
+            found = found.union(_with_paths(texts))
+            if empty_files := TaskFolder(spark, folder).empty_files():
+                paths = spark.createDataFrame(pa.table({"path": [f"{folder}/{name}" for name in empty_files]}))
+                found = found.union(paths.select(_relative(F.col("path")), F.lit("")))
     return found
 
 
-def _empty_documents(spark: SparkSession, path: str) -> DataFrame:
-    folder = TaskFolder(spark, path)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"name": pa.array(folder.empty_files(), pa.string())})
-
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "name STRING")
-    return names.select(_relative(F.concat_ws("/", F.lit(path), "name")), F.lit(""))
-
-
 def stream_manifest_files(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """A dataset's manifests as a stream of ``(file_path, json_text)``."""
     files.make_folder(spark, lake.manifest_folder(dataset))

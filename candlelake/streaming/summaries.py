@@ -80,10 +80,8 @@ def follow_trades(
         trades = trades.dropDuplicates(["trade_id"])
     else:
         trades = trades.withWatermark("received_at", forget_after).dropDuplicates(["trade_id", "received_at"])
-    bars = sum_up_trades(trades, interval).withColumns(
-        {"open": F.col("first.price"), "close": F.col("last.price"), "day": F.col("time").cast("date")}
-    )
-    return tick_bars(interval).follow(bars.drop("first", "last"), lake, pace)
+    bars = sum_up_trades(trades, interval).withColumn("day", F.col("time").cast("date"))
+    return tick_bars(interval).follow(bars, lake, pace)
 
 
 def follow_ingest_errors(manifest_files: DataFrame, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:

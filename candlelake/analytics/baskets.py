@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from candlelake.analytics.daily import returns_of
 from candlelake.operators.correlation import correlate_within_groups
-from candlelake.operators.joins import join_on_keys
+from candlelake.operators.joins import salted_join
 
 
 def equal_weight_index(days: DataFrame, members: DataFrame, base_level: float = 100.0) -> DataFrame:
     """Each basket as an index that earns the mean return of its members every day."""
     so_far = Window.partitionBy("basket").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        join_on_keys(returns_of(days), members.select("basket", "symbol").distinct(), ["symbol"])
+        salted_join(returns_of(days), members.select("basket", "symbol").distinct(), "symbol", F.col("basket"))
         .groupBy("basket", "trade_date")
         .agg(F.count("*").alias("member_count"), (1 + F.avg("daily_return")).alias("factor"))
         .withColumn("index_level", base_level * F.product("factor").over(so_far))

@@ -8,7 +8,8 @@ DAILY_RETURNS_SQL = f"""
 SELECT *, lag(close) OVER history AS prev_close, (trade_date - lag(trade_date) OVER history)::INT AS gap_days,
        close / prev_close - 1 AS daily_return
 FROM (
-    SELECT symbol, time::DATE AS trade_date, last(close ORDER BY time) AS close, sum(coalesce(volume, 0))::BIGINT AS volume
+    SELECT symbol, time::DATE AS trade_date, last(close ORDER BY time) AS close,
+           sum(coalesce(volume, 0))::BIGINT AS volume
     FROM ({SILVER_BARS_SQL})
     WHERE time IS NOT NULL AND close > 0 AND isfinite(close)
     GROUP BY symbol, trade_date
@@ -30,7 +31,8 @@ SELECT symbol, trade_date, close, max(close) OVER weeks AS high_52w, min(close)
 FROM ({DAILY_RETURNS_SQL})
 WINDOW weeks AS (PARTITION BY symbol ORDER BY trade_date RANGE INTERVAL 363 DAY PRECEDING),
        earlier AS (
-           PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 363 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+           PARTITION BY symbol ORDER BY trade_date
+           RANGE BETWEEN INTERVAL 363 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
 
 DEEPEST_DRAWDOWN_SQL = f"""
 WITH days AS (

@@ -11,8 +11,10 @@ from candlelake.analytics.daily import history, with_returns
 DAYS_IN_52_WEEKS = 364
 
 
-def moving_statistics(days: DataFrame, average_days: tuple[int, ...] = (20, 50), volatility_days: int = 20) -> DataFrame:
-    """Moving averages of the close, and the standard deviation of the returns. Each is null until its window is full."""
+def moving_statistics(
+    days: DataFrame, average_days: tuple[int, ...] = (20, 50), volatility_days: int = 20
+) -> DataFrame:
+    """Moving averages of the close and the standard deviation of the returns, each null until its window is full."""
 
     def over_last(length: int, aggregate: Column, warm_up: int) -> Column:
         return F.when(F.row_number().over(history()) >= warm_up, aggregate.over(history().rowsBetween(1 - length, 0)))
@@ -98,7 +100,8 @@ def unusual_volume(days: DataFrame, lookback: int = 20, factor: float = 3.0) ->
 
 def latest_quotes(days: DataFrame, listing: DataFrame) -> DataFrame:
     """Each symbol's last day, with its company's name and its returns since the day and the year before."""
-    earlier_years = Window.partitionBy("symbol").orderBy(F.year("trade_date")).rangeBetween(Window.unboundedPreceding, -1)
+    by_year = Window.partitionBy("symbol").orderBy(F.year("trade_date"))
+    earlier_years = by_year.rangeBetween(Window.unboundedPreceding, -1)
     year_ends = (
         with_returns(days)
         .withColumn("next_date", F.lead("trade_date").over(history()))

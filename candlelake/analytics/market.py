@@ -54,13 +54,14 @@ def yearly_beta(days: DataFrame, min_days: int = 20) -> DataFrame:
 
 
 def closest_movers(days: DataFrame, year: int, count: int = 5, min_moves: int = 20) -> DataFrame:
-    """For each symbol that moved on at least ``min_moves`` days of a year, the peers that rose and fell most like it."""
+    """For each symbol with at least ``min_moves`` moves in a year, the peers that rose and fell most like it."""
     direction = F.signum(F.col("close") - F.col("prev_close")).cast("tinyint")
+    move = F.struct(F.dayofyear("trade_date").alias("day"), direction.alias("direction"))
     moves = materialize(
         with_returns(days)
         .where((F.year("trade_date") == year) & (direction != 0))
         .groupBy("symbol")
-        .agg(F.collect_list(F.struct(F.dayofyear("trade_date").alias("day"), direction.alias("direction"))).alias("moves"))
+        .agg(F.collect_list(move).alias("moves"))
         .where(F.size("moves") >= min_moves)
     )
     # Only the days on which something moved, 366 at most, become dimensions.

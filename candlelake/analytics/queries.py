@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.analytics import baskets, indicators, market
 from candlelake.analytics.daily import daily_closes, with_returns
-from candlelake.plans.silver import exported_bars, exported_listing
+from candlelake.plans.queries import exported_bars, exported_listing
 from candlelake.sources.export import RUN_DATE, read_table
 
 

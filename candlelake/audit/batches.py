@@ -17,6 +17,7 @@ from candlelake.sources.manifests import (
     OK,
     SKIPPED,
     count_items,
+    count_refusals,
     manifest_items,
     parse_manifests,
     readable_manifests,
@@ -58,7 +59,8 @@ def _bar_items(manifest_files: DataFrame, *statuses: str) -> DataFrame:
 
 def reconcile(manifest_files: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per batch and symbol, the rows that the manifest claims against the rows that Bronze holds."""
-    claims = _bar_items(manifest_files, OK).select("batch_id", "symbol", F.coalesce("row_count", F.lit(0)).alias("claimed"))
+    claimed = F.coalesce("row_count", F.lit(0)).alias("claimed")
+    claims = _bar_items(manifest_files, OK).select("batch_id", "symbol", claimed)
     found = bronze.select(F.col("_batch_id").alias("batch_id"), "symbol", F.lit(True).alias("found"))
     claimed_rows, found_rows = F.col("claimed_rows"), F.col("found_rows")
     verdict = (
@@ -82,7 +84,8 @@ def daily_health(manifest_files: DataFrame) -> DataFrame:
     ok, errors = F.col("ok_items"), F.col("error_items")
     return (
         readable_manifests(manifest_files)
-        .groupBy(F.col("created_at").substr(1, 10).alias("load_date"), "dataset", F.col("params.source").alias("source"))
+        .withColumns({"load_date": F.col("created_at").substr(1, 10), "source": F.col("params.source")})
+        .groupBy("load_date", "dataset", "source")
         .agg(
             F.count("*").alias("batch_count"),
             F.count_if(count_items(ERROR) > 0).alias("failed_batches"),
@@ -93,6 +96,23 @@ def daily_health(manifest_files: DataFrame) -> DataFrame:
     )
 
 
+def stops_by_pause(manifest_files: DataFrame) -> DataFrame:
+    """Per source and pause between calls, how often the rate limit stopped a batch, and after how few calls."""
+    calls, is_stopped = F.col("calls"), F.col("is_stopped")
+    return (
+        readable_manifests(manifest_files, OHLCV)
+        .select("params.*", count_items(OK, ERROR).alias("calls"), (count_refusals() > 0).alias("is_stopped"))
+        .groupBy("source", "sleep_seconds")
+        .agg(
+            F.count("*").alias("batch_count"),
+            F.sum(calls).alias("call_count"),
+            F.count_if(is_stopped).alias("stopped_batches"),
+            F.min(F.when(is_stopped, calls)).alias("earliest_stop"),
+        )
+        .withColumn("stops_per_call", F.try_divide("stopped_batches", "call_count"))
+    )
+
+
 def failure_streaks(manifest_files: DataFrame) -> DataFrame:
     """The symbols whose latest fetch failed, with the errors since their last success.
 
@@ -119,8 +139,9 @@ def failure_streaks(manifest_files: DataFrame) -> DataFrame:
 
 def loaded_intervals(manifest_files: DataFrame) -> DataFrame:
     """Each symbol's ``bar_interval``, as its latest load with rows had it. Bronze itself does not record intervals."""
-    loads = _bar_items(manifest_files, OK).where(F.col("row_count") > 0).withColumn("bar_interval", F.col("params.interval"))
-    return greatest_per_key(loads, ["symbol"], ["created_at", "file_path", "bar_interval"]).select("symbol", "bar_interval")
+    loads = _bar_items(manifest_files, OK).where(F.col("row_count") > 0).select("*", "params.interval")
+    latest = greatest_per_key(loads, ["symbol"], ["created_at", "file_path", "interval"])
+    return latest.select("symbol", F.col("interval").alias("bar_interval"))
 
 
 def cut_short(manifest_files: DataFrame, feed: DataFrame, cap: int = PROVIDER_DEFAULT_COUNT) -> DataFrame:
@@ -140,4 +161,5 @@ def cut_short(manifest_files: DataFrame, feed: DataFrame, cap: int = PROVIDER_DE
     asked_for = join_on_keys(feed, suspects.select(series).distinct(), series, "left_semi")
     times = asked_for.select(*series, "time").distinct()
     counted = count_in_ranges(suspects, times, series, date_text(F.col("time")), bounds, "available_bars")
-    return counted.where(F.col("available_bars") > cap).select("file_path", "item_pos", "symbol", *bounds, "available_bars")
+    truncated = counted.where(F.col("available_bars") > cap)
+    return truncated.select("file_path", "item_pos", "symbol", *bounds, "available_bars")

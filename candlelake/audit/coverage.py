@@ -61,7 +61,8 @@ def coverage(bronze: DataFrame, snapshots: DataFrame) -> DataFrame:
     newest_day = bronze.agg(F.max("time").cast("date")).scalar()
     last_listed, days_behind = F.col("last_listed"), F.col("days_behind")
     state = F.when(last_listed.isNull(), "unknown").when(last_listed == newest_snapshot, "listed").otherwise("delisted")
-    freshness = F.when(days_behind.isNull(), "never_loaded").when(days_behind > TRAILING_DAYS, "stale").otherwise("fresh")
+    is_stale = days_behind > TRAILING_DAYS
+    freshness = F.when(days_behind.isNull(), "never_loaded").when(is_stale, "stale").otherwise("fresh")
     return (
         loaded.join(listed, "symbol", "full")
         .select(

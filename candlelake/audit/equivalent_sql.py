@@ -1,6 +1,7 @@
 """What the exact audit reports return, stated independently in DuckDB's SQL. The tests compare the two."""
 
 from candlelake.plans.equivalent_sql import (
+    FETCH_REQUESTS_SQL,
     LATEST_BAR_FIRST,
     LATEST_NAME_FIRST,
     SILVER_BARS_SQL,
@@ -53,6 +54,60 @@ SELECT left(d.created_at, 10) AS load_date, d.dataset, d.source, count(DISTINCT
 FROM documents d LEFT JOIN items USING (file_path)
 GROUP BY 1, 2, 3"""
 
+STOPS_BY_PAUSE_SQL = f"""
+WITH {MANIFESTS}, batches AS (
+    SELECT d.source, d.sleep_seconds, count(*) FILTER (status IN ('ok', 'error')) AS calls,
+           count(*) FILTER (status = 'error' AND error_text ILIKE '%rate limit%') > 0 AS stopped
+    FROM documents d LEFT JOIN items USING (file_path)
+    WHERE d.dataset = 'ohlcv'
+    GROUP BY file_path, d.source, d.sleep_seconds
+)
+SELECT source, sleep_seconds, count(*) AS batch_count, sum(calls)::BIGINT AS call_count,
+       count(*) FILTER (stopped) AS stopped_batches, min(calls) FILTER (stopped) AS earliest_stop,
+       stopped_batches / nullif(call_count, 0) AS stops_per_call
+FROM batches
+GROUP BY source, sleep_seconds"""
+
+QUEUE_HAZARDS_SQL = f"""
+WITH held AS (
+    SELECT ingest_date, symbol, count(*) AS n, min(time)::DATE AS held_from, max(time)::DATE AS held_to
+    FROM bronze_ohlcv GROUP BY ALL
+), marked AS (
+    SELECT *, n IS NOT NULL AND NOT force_reload AS skipped,
+           EXISTS (
+               FROM generate_series(start_date, end_date, INTERVAL 1 DAY) days(day)
+               WHERE isodow(day) <= 5 AND (day BETWEEN held_from AND held_to) IS NOT TRUE) AS asks_for_more
+    FROM ({FETCH_REQUESTS_SQL}) JOIN ingest_runs USING (run_id) LEFT JOIN held USING (ingest_date, symbol)
+), owners AS (
+    SELECT ingest_date, symbol, last(run_id ORDER BY started_at, run_id) AS last_run_id
+    FROM marked WHERE NOT skipped GROUP BY ALL
+)
+SELECT run_id, symbol,
+       CASE WHEN end_date < start_date THEN 'reversed_range'
+            WHEN skipped THEN if(asks_for_more, 'skipped_backfill', NULL)
+            WHEN run_id <> last_run_id THEN 'overwritten'
+            WHEN held_from < start_date OR held_to > end_date THEN 'drops_bars' END AS hazard,
+       start_date, end_date, held_from, held_to, last_run_id
+FROM marked LEFT JOIN owners USING (ingest_date, symbol)
+WHERE hazard IS NOT NULL"""
+
+OBSERVED_INTERVALS_SQL = """
+WITH days AS (
+    SELECT symbol, time::DATE AS day,
+           CASE WHEN bool_and(time = date_trunc('day', time)) THEN '1D'
+                WHEN bool_or(time <> date_trunc('minute', time)) THEN 'irregular'
+                WHEN bool_and(minute(time) = 0) THEN '1H' WHEN bool_and(minute(time) % 30 = 0) THEN '30m'
+                WHEN bool_and(minute(time) % 15 = 0) THEN '15m' WHEN bool_and(minute(time) % 5 = 0) THEN '5m'
+                ELSE '1m' END AS bar_interval,
+           bool_or(time = date_trunc('day', time)) AS has_daily_bar
+    FROM bronze_ohlcv WHERE time IS NOT NULL GROUP BY symbol, day
+)
+SELECT symbol, bar_interval, count(*) AS day_count,
+       count(*) FILTER (has_daily_bar AND bar_interval <> '1D') AS mixed_days,
+       min(day) AS first_date, max(day) AS last_date
+FROM days
+GROUP BY symbol, bar_interval"""
+
 FAILURE_STREAKS_SQL = f"""
 WITH {MANIFESTS}, attempts AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY created_at NULLS FIRST, file_path, item_pos) AS turn
@@ -84,7 +139,8 @@ JOIN ({SILVER_BARS_SQL}) n ON p.symbol = n.symbol AND p.time IS NOT DISTINCT FRO
 
 _SIGHTINGS = f"""
 sightings AS (
-    SELECT *, row_number() OVER bar = 1 AS is_first, lag(close) OVER bar AS old_close, lag(volume) OVER bar AS old_volume,
+    SELECT *, row_number() OVER bar = 1 AS is_first,
+           lag(close) OVER bar AS old_close, lag(volume) OVER bar AS old_volume,
            concat_ws(',', if(open IS DISTINCT FROM lag(open) OVER bar, 'open', NULL),
                           if(high IS DISTINCT FROM lag(high) OVER bar, 'high', NULL),
                           if(low IS DISTINCT FROM lag(low) OVER bar, 'low', NULL),
@@ -107,7 +163,8 @@ WHERE NOT is_first AND changed_columns <> ''"""
 RELOAD_YIELD_SQL = f"""
 WITH {_SIGHTINGS}
 SELECT (try_strptime(left(_ingested_at, 10), '%Y-%m-%d')::DATE - time::DATE)::INT AS age_days,
-       count(*) FILTER (is_first) AS new_bars, count(*) FILTER (NOT is_first AND changed_columns <> '') AS restated_bars,
+       count(*) FILTER (is_first) AS new_bars,
+       count(*) FILTER (NOT is_first AND changed_columns <> '') AS restated_bars,
        count(*) FILTER (NOT is_first AND changed_columns = '') AS unchanged_bars
 FROM sightings
 GROUP BY age_days"""
@@ -133,7 +190,8 @@ WITH provider AS (
 ), compared AS (
     SELECT symbol, time,
            CASE WHEN s.symbol IS NULL THEN 'not_loaded' WHEN p.symbol IS NULL THEN 'withdrawn'
-                WHEN (s.open, s.high, s.low, s.close, s.volume) IS DISTINCT FROM (p.open, p.high, p.low, p.close, p.volume)
+                WHEN (s.open, s.high, s.low, s.close, s.volume)
+                     IS DISTINCT FROM (p.open, p.high, p.low, p.close, p.volume)
                 THEN 'changed' END AS drift,
            s.close AS silver_close, p.close AS feed_close, s.volume AS silver_volume, p.volume AS feed_volume
     FROM ({SILVER_BARS_SQL}) s FULL JOIN provider p USING (symbol, time)

@@ -110,8 +110,12 @@ def issuers(snapshots: DataFrame) -> DataFrame:
     linking = named.dropna(subset="name")
     hubs = linking.groupBy("name").agg(F.min("symbol").alias("hub"))
     roots = connected_components(join_on_keys(linking, hubs, ["name"]).select("symbol", "hub")).toDF("symbol", "issuer")
-    members = named.select("symbol").distinct().join(roots, "symbol", "left")
     followers = roots.groupBy("issuer").count()
-    return join_on_keys(members.withColumn("issuer", F.coalesce("issuer", "symbol")), followers, ["issuer"], "left").select(
-        "symbol", "issuer", (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
+    return (
+        named.select("symbol")
+        .distinct()
+        .join(roots, "symbol", "left")
+        .withColumn("issuer", F.coalesce("issuer", "symbol"))
+        .transform(join_on_keys, followers, ["issuer"], "left")
+        .select("symbol", "issuer", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
     )

@@ -1,9 +1,11 @@
-"""Cheap profiles from mergeable sketches, whose size does not depend on how many rows they have seen."""
+"""Cheap profiles of the bars, from aggregates and sketches whose size does not depend on how many rows they see."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.datasets import BAR_VALUES
+from candlelake.functions.intervals import step_minutes
+from candlelake.functions.times import midnight
 from candlelake.functions.values import is_finite
 
 # Distinct counts are exact up to 2 ** 14 values, and have a standard error of 0.8 percent beyond.
@@ -12,6 +14,9 @@ SKETCH_BITS = 14
 # Quantiles are off by at most a thousandth of the rows.
 QUANTILE_ACCURACY = 1000
 
+# The intervals at which providers offer bars of up to a day, from the finest.
+OFFERED_INTERVALS = ("1m", "5m", "15m", "30m", "1H", "1D")
+
 
 def volume_quantiles(bars: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Typical and extreme bar volumes per symbol. Each estimate is one of the symbol's own volumes."""
@@ -31,11 +36,9 @@ def distinct_bar_growth(bronze: DataFrame) -> DataFrame:
 
     Theta sketches keep the smallest hashes, so neither the order of the rows nor repeats change an estimate.
     """
-    days = (
-        bronze.dropna(subset="time")
-        .groupBy("ingest_date")
-        .agg(F.count("*").alias("row_count"), F.theta_sketch_agg(F.xxhash64("symbol", "time"), SKETCH_BITS).alias("bars"))
-    )
+    sketch = F.theta_sketch_agg(F.xxhash64("symbol", "time"), SKETCH_BITS)
+    timed = bronze.dropna(subset="time")
+    days = timed.groupBy("ingest_date").agg(F.count("*").alias("row_count"), sketch.alias("bars"))
     so_far = F.theta_union_agg("bars", SKETCH_BITS).over(Window.orderBy("ingest_date"))
     return days.select(
         "ingest_date",
@@ -45,6 +48,31 @@ def distinct_bar_growth(bronze: DataFrame) -> DataFrame:
     )
 
 
+def observed_intervals(bronze: DataFrame) -> DataFrame:
+    """Per symbol, the intervals that its days appear to have. Bronze does not record them, and Silver mixes them.
+
+    A day has the coarsest offered interval on whose boundaries all its bars start, or else is ``irregular``.
+    ``mixed_days`` have a daily bar beside intraday ones, so their volume is counted twice in every total.
+    """
+    time, names = F.col("time"), ("irregular", *OFFERED_INTERVALS)
+    micros = F.timestamp_diff("MICROSECOND", midnight(time), time)
+    # Each interval divides the next, so the number of them that a time fits is the place of the coarsest.
+    fits = sum((micros % (step_minutes(interval) * 60_000_000) == 0).cast("int") for interval in OFFERED_INTERVALS)
+    is_mixed = (F.col("finest") < F.col("coarsest")) & (F.col("coarsest") == len(OFFERED_INTERVALS))
+    return (
+        bronze.where(time.isNotNull())
+        .groupBy("symbol", time.cast("date").alias("day"))
+        .agg(F.min(fits).alias("finest"), F.max(fits).alias("coarsest"))
+        .groupBy("symbol", F.lit(list(names))[F.col("finest")].alias("bar_interval"))
+        .agg(
+            F.count("*").alias("day_count"),
+            F.count_if(is_mixed).alias("mixed_days"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
+    )
+
+
 def column_profiles(bronze: DataFrame) -> DataFrame:
     """Per ingest date and raw column: nulls, and the range, distinct count and median of its finite values."""
     profiles = F.array(*(_profile(name) for name in BAR_VALUES))

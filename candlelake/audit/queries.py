@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.audit import batches, coverage, listing, profiles, reloads, repairs
+from candlelake.audit import batches, coverage, listing, profiles, queue, reloads, repairs
 from candlelake.functions.times import parse_date
+from candlelake.plans.queries import exported_bars
 from candlelake.plans.schedule import TRAILING_DAYS, scheduled_load
-from candlelake.plans.silver import exported_bars
 from candlelake.sources.export import RUN_DATE, SOURCE, read_table, working_lake
 
 
@@ -28,6 +28,16 @@ def ingest_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.daily_health(read_table(spark, data_dir, "manifest_files"))
 
 
+def quota_stops_by_pause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pause between calls ran into the rate limit, as a guide to a safe one."""
+    return batches.stops_by_pause(read_table(spark, data_dir, "manifest_files"))
+
+
+def queue_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued requests that would be skipped by mistake, be overwritten, or drop bars that are already loaded."""
+    return queue.hazards(read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "bronze_ohlcv"))
+
+
 def failing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry backlog: symbols whose latest fetch failed, and for how long they have been failing."""
     return batches.failure_streaks(read_table(spark, data_dir, "manifest_files"))
@@ -132,6 +142,11 @@ def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.distinct_bar_growth(read_table(spark, data_dir, "bronze_ohlcv"))
 
 
+def infer_bar_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intervals at which each symbol has been loaded, and the days on which daily and intraday bars are mixed."""
+    return profiles.observed_intervals(read_table(spark, data_dir, "bronze_ohlcv"))
+
+
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of the raw columns, in which a shift in the provider's data shows."""
     return profiles.column_profiles(read_table(spark, data_dir, "bronze_ohlcv"))

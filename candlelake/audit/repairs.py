@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.datasets import RUN_SCHEMA
 from candlelake.operators.ranking import with_ordinal
 from candlelake.plans.requests import Load
-from candlelake.sources.export import SCHEMAS
 
 
 def repair_queue(findings: Mapping[str, DataFrame], intervals: DataFrame, load: Load, source: str) -> DataFrame:
@@ -37,4 +37,4 @@ def repair_queue(findings: Mapping[str, DataFrame], intervals: DataFrame, load:
         "force_reload": F.lit(True),
     }
     numbered = with_ordinal(symbols, ["symbol"], "number")
-    return numbered.withColumns(run | repair).select(*SCHEMAS["ingest_runs"].names, "reasons")
+    return numbered.withColumns(run | repair).select(*RUN_SCHEMA.names, "reasons")

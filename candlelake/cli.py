@@ -18,13 +18,12 @@ from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
 from candlelake.plans.refresh import refresh_day
 from candlelake.plans.requests import DEFAULT_SLEEP_SECONDS, Load, outcome_counts
 from candlelake.plans.schedule import EXCHANGE_ZONE
-from candlelake.plans.silver import TRADE_MONTH, read_silver, rebuild_silver
+from candlelake.plans.silver import TRADE_MONTH, copy_to_catalog, read_silver, rebuild_silver
 from candlelake.plans.sql import run_sql
 from candlelake.plans.validation import quarantine_bars
 from candlelake.reports import REPORTS, LakeTables
 from candlelake.session import build_session
 from candlelake.sources.baskets import VN30
-from candlelake.sources.bronze import read_bronze
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.live import LiveProvider
 from candlelake.sources.providers import Provider, TableProvider
@@ -87,6 +86,8 @@ def _register(spark: SparkSession, lake: Lake, options: Options) -> None:
 def _silver(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Rebuild a Silver table from all of Bronze."""
     print({"rows_written": rebuild_silver(spark, lake, DATASETS[options.dataset], options.partition_by)})
+    if options.copy_to:
+        copy_to_catalog(spark, lake, DATASETS[options.dataset], options.copy_to)
 
 
 def _follow(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -116,13 +117,7 @@ def _report(spark: SparkSession, lake: Lake, options: Options) -> None:
 
 def _compact(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Copy Bronze into a few large files per ingest date, which can serve as the lake's archive."""
-    print(upkeep.archive_bronze(spark, lake, options.target))
-
-
-def _expire(spark: SparkSession, lake: Lake, options: Options) -> None:
-    """Copy the Bronze bars without the old partitions that later loads have superseded."""
-    verdicts = upkeep.expire_superseded(read_bronze(spark, lake, OHLCV), options.target, options.keep_from.isoformat())
-    verdicts.groupBy("expired").count().show()
+    upkeep.archive_bronze(spark, lake, options.target, options.expire_before and options.expire_before.isoformat())
 
 
 def _migrate(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -132,7 +127,8 @@ def _migrate(spark: SparkSession, lake: Lake, options: Options) -> None:
 
 def _provider(spark: SparkSession, options: Options) -> Provider:
     if options.client:
-        return LiveProvider(options.source, [pkgutil.resolve_name(factory)() for factory in options.client])
+        clients = [pkgutil.resolve_name(factory)() for factory in options.client]
+        return LiveProvider(options.source, clients, answers_folder=options.keep_answers)
     tables = (spark.read.parquet(path) if path else None for path in (options.feed, options.listing))
     return TableProvider(options.source, *tables)
 
@@ -174,6 +170,7 @@ def _parser() -> Parser:
 
     silver = command(_silver, _dataset_option)
     silver.add_argument("--partition-by", nargs="+", choices=("symbol", TRADE_MONTH), help="a new layout for bars")
+    silver.add_argument("--copy-to", metavar="TABLE", help="also replace this table of an Iceberg catalog")
     follow = command(_follow, _dataset_option)
     follow.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
     command(_validate)
@@ -182,9 +179,9 @@ def _parser() -> Parser:
     command(_metrics, _output_options).add_argument("text")
     command(_report, _output_options).add_argument("name", choices=REPORTS)
 
-    command(_compact, _target_option)
-    expire = command(_expire, _target_option)
-    expire.add_argument("--keep-from", type=date.fromisoformat, required=True, help="keep all from this ingest date")
+    compact = command(_compact)
+    compact.add_argument("target", metavar="PATH", help="a new folder for the copy")
+    compact.add_argument("--expire-before", type=date.fromisoformat, help="leave out older, superseded partitions")
     command(_migrate).add_argument("legacy", metavar="PATH", help="the folder of the older bars")
     return parser
 
@@ -202,6 +199,7 @@ def _add_setting(
 def _provider_options(parser: Parser) -> None:
     _add_setting(parser, "source", "the provider's name, recorded with every row", required=True)
     parser.add_argument("--client", action="append", metavar="MODULE:FACTORY", help="a live client, one per API key")
+    parser.add_argument("--keep-answers", metavar="PATH", help="a folder from which a crashed load reuses its answers")
     parser.add_argument("--feed", metavar="PATH", help="without a client: the provider's Parquet table of bars")
     parser.add_argument("--listing", metavar="PATH", help="without a client: its Parquet table of companies")
 
@@ -226,10 +224,6 @@ def _dataset_option(parser: Parser) -> None:
     parser.add_argument("dataset", choices=DATASETS)
 
 
-def _target_option(parser: Parser) -> None:
-    parser.add_argument("target", metavar="PATH", help="a new folder for the copy")
-
-
 def _output_options(parser: Parser) -> None:
     parser.add_argument("--show", type=int, default=20, help="how many rows to print")
     parser.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder instead")

@@ -1,8 +1,20 @@
-"""The two datasets of the lake, price bars and the company listing, with their declared schemas."""
+"""Declared schemas: the lake's two datasets, price bars and the company listing, and the tables that jobs take."""
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 
 def schema_of(**types: DataType) -> StructType:
@@ -65,3 +77,32 @@ SYMBOLS = Dataset(
 )
 
 DATASETS = {dataset.name: dataset for dataset in (OHLCV, SYMBOLS)}
+
+# A queued load. ``symbols`` is a comma list as typed, and both ends of the range are included.
+RUN_SCHEMA = schema_of(
+    run_id=LongType(),
+    started_at=TimestampType(),
+    symbols=StringType(),
+    start_date=DateType(),
+    end_date=DateType(),
+    bar_interval=StringType(),
+    symbol_limit=IntegerType(),
+    force_reload=BooleanType(),
+    source=StringType(),
+    sleep_seconds=DoubleType(),
+)
+
+# A request that the provider turns down.
+FAILURE_SCHEMA = schema_of(run_id=LongType(), symbol=StringType(), is_quota=BooleanType(), message=StringType())
+
+MANIFEST_FILE_SCHEMA = schema_of(file_path=StringType(), json_text=StringType())
+
+# A single trade. A replay of it is equal in every column.
+TRADE_SCHEMA = schema_of(
+    trade_id=LongType(),
+    symbol=StringType(),
+    time=TimestampNTZType(),
+    price=DoubleType(),
+    volume=LongType(),
+    received_at=TimestampType(),
+)

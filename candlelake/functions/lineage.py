@@ -17,13 +17,15 @@ def ingested_at(instant: Column) -> Column:
     return F.format_string("%sT%02d:%02d:%02d.%06d+00:00", ingest_date(instant), *_clock_fields(instant), fraction)
 
 
-def batch_id(instant: Column, *identity: Column) -> Column:
+def batch_id(instant: Column, run_id: Column, nonce: str) -> Column:
     """An id such as ``20250630T090000Z-5a17c3e9``.
 
-    The suffix is a hash of ``identity`` and not a random draw, so a task that runs again gives the same id.
+    The suffix is the run's id under a mask that the ``nonce`` picks, and not a random draw. A task that runs again
+    thus gives the same id, and a queue of millions of runs that start in the same second has no two alike.
     """
     day = F.replace(ingest_date(instant), F.lit("-"))
-    suffix = F.xxhash64(*identity).bitwiseAND(0xFFFFFFFF)
+    mask = F.xxhash64(F.lit(nonce), F.shiftright(run_id.cast("long"), 32))
+    suffix = mask.bitwiseXOR(run_id).bitwiseAND(0xFFFFFFFF)
     return F.format_string("%sT%02d%02d%02dZ-%08x", day, *_clock_fields(instant), suffix)
 
 

@@ -37,6 +37,9 @@ class Lake:
     def manifest_folder(self, dataset: Dataset) -> str:
         return self.path("bronze", "_manifests", dataset.name)
 
+    def checkpoint(self, job: str) -> str:
+        return self.path("checkpoints", job)
+
     def bronze_table(self, dataset: Dataset) -> str:
         return f"{self.bronze_namespace}.{dataset.name}"
 

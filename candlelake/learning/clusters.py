@@ -41,7 +41,9 @@ def cluster(traits: DataFrame, groups: int = 4) -> DataFrame:
     spreads = traits.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in TRAITS)
     ).first()
-    standardised = [(F.col(name) - mean) / deviation for name, (mean, deviation, varies) in zip(TRAITS, spreads) if varies]
+    standardised = [
+        (F.col(name) - mean) / deviation for name, (mean, deviation, varies) in zip(TRAITS, spreads) if varies
+    ]
     if not standardised:
         return traits.withColumn("cluster_id", F.lit(0))
 

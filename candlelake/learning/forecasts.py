@@ -1,4 +1,4 @@
-"""Next-day forecasts. A model learns from the days before a cutoff, and is judged on the days from it on.
+"""Next-day forecasts. A model learns from the days before a cutoff, and is tested on the days from it on.
 
 Every feature of a day comes from strictly earlier days of its symbol, so no forecast can see what it forecasts.
 """
@@ -51,11 +51,11 @@ def forecast_volumes(days: DataFrame, cutoff: date) -> Forecast:
     else:
         predicted = _fitted_line(LinearRegression(labelCol="actual", regParam=1e-3, solver="normal"), training)
     rows = later.withColumn("predicted", predicted).drop("features")
-    return _judge(rows, F.col("actual"), F.col("predicted"), F.col("baseline"))
+    return _evaluated(rows, F.col("actual"), F.col("predicted"), F.col("baseline"))
 
 
 def forecast_large_moves(days: DataFrame, cutoff: date) -> Forecast:
-    """The chance of a large move, by logistic regression on recent moves. The baseline is the training period's share."""
+    """The chance of a large move, by logistic regression on recent moves. The baseline is their share in training."""
     ratio = F.col("close") / F.col("prev_close")
     outcomes = (
         with_returns(days)
@@ -70,7 +70,7 @@ def forecast_large_moves(days: DataFrame, cutoff: date) -> Forecast:
     else:
         probability = 1 / (1 + F.exp(-_fitted_line(LogisticRegression(regParam=1e-3, tol=1e-4), training)))
     rows = later.select("symbol", "trade_date", "large_move", probability.alias("probability"))
-    return _judge(rows, F.col("large_move").cast("double"), F.col("probability"), F.lit(share).cast("double"))
+    return _evaluated(rows, F.col("large_move").cast("double"), F.col("probability"), F.lit(share).cast("double"))
 
 
 def _cases(
@@ -100,7 +100,7 @@ def _fitted_line(regression: LinearRegression | LogisticRegression, training: Da
     return sum(terms, F.lit(model.intercept))
 
 
-def _judge(rows: DataFrame, actual: Column, predicted: Column, baseline: Column) -> Forecast:
+def _evaluated(rows: DataFrame, actual: Column, predicted: Column, baseline: Column) -> Forecast:
     errors = rows.agg(F.avg((predicted - actual) ** 2), F.avg((baseline - actual) ** 2)).first()
     log.info("Mean squared error on the later period: model %s, baseline %s", *errors)
     return Forecast(rows, *errors)

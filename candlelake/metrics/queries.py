@@ -13,7 +13,7 @@ from candlelake.metrics.requests import parse_request
 from candlelake.metrics.saved import answer_saved
 from candlelake.operators.joins import join_on_keys
 from candlelake.operators.ranking import top_per_group
-from candlelake.plans.silver import exported_bars, exported_listing
+from candlelake.plans.queries import exported_bars, exported_listing
 from candlelake.session import materialize
 from candlelake.sources.export import read_table
 
@@ -85,7 +85,8 @@ def top_symbols_by_volume(spark: SparkSession, data_dir: str, count: int = 5) ->
         filters=[{"member": "Ohlcv.time", "operator": "set"}],
     )
     leaders = top_per_group(monthly, ["time"], [F.desc_nulls_last("total_volume"), F.asc("symbol")], count)
-    return leaders.select(F.col("time").cast("date").alias("month_start"), "place", "symbol", "total_volume", "bar_count")
+    month_start = F.col("time").cast("date").alias("month_start")
+    return leaders.select(month_start, "place", "symbol", "total_volume", "bar_count")
 
 
 def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.operators.joins import join_on_keys
-from candlelake.session import ship_package
+from candlelake.operators.joins import salted_join, with_shards
+from candlelake.session import materialize, ship_package
 
 CELL_COLUMNS = {"group": "STRING", "id_a": "STRING", "id_b": "STRING", "shared": "BIGINT", "correlation": "DOUBLE"}
 
@@ -19,12 +19,10 @@ def correlate_within_groups(members: DataFrame, series: DataFrame, min_shared: i
     null if either series is constant over the shared steps.
     """
     ship_package(members.sparkSession)
-    members = members.select("group", "id").distinct()
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocked = with_shards(members.select("group", "id").distinct(), ["group"], F.col("id"), block_size)
+    blocked = materialize(blocked.withColumnsRenamed({"shard": "block", "shards": "blocks"}))
     tiles = (
-        join_on_keys(members, sizes, ["group"])
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .transform(join_on_keys, series, ["id"])
+        salted_join(series, blocked, "id", F.col("group"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("group", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
     )

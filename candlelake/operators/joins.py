@@ -1,6 +1,7 @@
 """Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from candlelake.functions.values import all_of
 MAX_LITERALS = 1000
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on_keys(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+) -> DataFrame:
     """Join on equally named keys as a grouping sees them: null matches null.
 
     This is also the way to join a per-key aggregate back to its rows. A plain equality would reuse the
@@ -19,10 +25,27 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     """
     twins = {key: f"_right_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
-    if how in ("right", "full"):
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def with_shards(rows: DataFrame, keys: Sequence[str], salt: Column, shard_size: int) -> DataFrame:
+    """Deal each key's rows out by a hash into ``shards`` of about ``shard_size``, and number each row's ``shard``."""
+    crowded = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("shards")).where(F.col("shards") > 1)
+    sized = join_on_keys(rows, crowded, keys, "left").fillna({"shards": 1})
+    return sized.withColumn("shard", F.pmod(F.xxhash64(salt), F.col("shards")))
+
+
+def salted_join(rows: DataFrame, users: DataFrame, key: str, salt: Column, shard_size: int = 256) -> DataFrame:
+    """Give each of the ``users`` a copy of the ``rows`` of its key, of which there is a bounded amount.
+
+    The work of such a join is its output, which adaptive execution cannot see coming. So a popular key's users
+    are dealt out into shards, and the shards over a fixed number of tasks that it does not merge again.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = with_shards(users, [key], salt, shard_size).drop("shards")
+    copies = rows.join(sharded.select(key, "shard").distinct(), key)
+    spread = sharded.repartition(tasks, key, "shard").hint("shuffle_hash")
+    return copies.join(spread, [key, "shard"]).drop("shard")
 
 
 def prune_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.operators.joins import join_on_keys
+from candlelake.operators.joins import with_shards
 from candlelake.operators.ranking import top_per_group
 from candlelake.session import materialize, ship_package
 
@@ -61,10 +61,7 @@ def _split(vectors: DataFrame, pivots: np.ndarray, total: int, cell_size: int, s
     by_hash = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(cells))
     by_pivots = _pivot_cells(pivots, cells, np.random.default_rng(seed))
     placed = vectors.select("*", F.posexplode(F.array_append(by_pivots, by_hash)).alias("split", "cell"))
-    crowded = placed.groupBy("split", "cell").count().where(F.col("count") > 2 * cell_size)
-    shards = F.coalesce(F.ceil(F.col("count") / (2 * cell_size)), F.lit(1))
-    shard = F.pmod(F.xxhash64("id", "split", F.lit(seed)), shards)
-    return join_on_keys(placed, crowded, ["split", "cell"], "left").withColumn("shard", shard).drop("count")
+    return with_shards(placed, ["split", "cell"], F.struct("id", "split", F.lit(seed)), 2 * cell_size)
 
 
 def _pivot_cells(pivots: np.ndarray, cells: int, random: np.random.Generator) -> Column:

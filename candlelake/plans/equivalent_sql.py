@@ -175,7 +175,8 @@ SELECT n.*,
             WHEN (n.open, n.high, n.low, n.close, n.volume) IS DISTINCT FROM (o.open, o.high, o.low, o.close, o.volume)
             THEN 'restated'
             WHEN n.ingested_at <> o.ingested_at THEN 'reloaded' ELSE 'kept' END AS outcome
-FROM ({SILVER_BARS_SQL}) n LEFT JOIN ({_EARLIER_BARS}) o ON n.symbol = o.symbol AND n.time IS NOT DISTINCT FROM o.time"""
+FROM ({SILVER_BARS_SQL}) n
+LEFT JOIN ({_EARLIER_BARS}) o ON n.symbol = o.symbol AND n.time IS NOT DISTINCT FROM o.time"""
 
 SILVER_AFTER_REFRESH_SQL = f"""
 WITH bars AS (

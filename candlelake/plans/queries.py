@@ -14,14 +14,13 @@ from candlelake.plans import bars, requests, schedule, sql, upkeep
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
 from candlelake.plans.merge import KEPT, merge_into_silver
 from candlelake.plans.refresh import refresh_day
-from candlelake.plans.silver import BY_MONTH, exported_bars, rebuild_silver, replace_silver, stage_silver
+from candlelake.plans.silver import BY_MONTH, latest_values, rebuild_silver, replace_silver, stage_silver
 from candlelake.plans.validation import quarantine_bars
-from candlelake.session import materialize
-from candlelake.sources.bronze import append_bronze, read_bronze
+from candlelake.session import batched_listing, materialize
+from candlelake.sources.bronze import append_bronze, archive_table, read_bronze
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.export import LAST_WEEK, RUN_DATE, SOURCE, read_table, working_lake
 from candlelake.sources.manifests import manifest_items, read_manifest_files, readable_manifests
-from candlelake.sources.parquet import batched_listing
 from candlelake.sources.providers import TableProvider
 
 YEAR_BACKFILL = requests.Load(
@@ -29,6 +28,16 @@ YEAR_BACKFILL = requests.Load(
 )
 
 
+def exported_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver bars of an export, derived on the fly."""
+    return latest_values(read_table(spark, data_dir, "bronze_ohlcv"), OHLCV)
+
+
+def exported_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver listing of an export, derived on the fly."""
+    return latest_values(read_table(spark, data_dir, "bronze_symbols"), SYMBOLS)
+
+
 def exported_provider(spark: SparkSession, data_dir: str, with_faults: bool = False) -> TableProvider:
     """The provider of the export's bar feed. Its faults belong to the queued runs and to no other load."""
     faults = read_table(spark, data_dir, "feed_faults") if with_faults else None
@@ -44,7 +53,8 @@ def plan_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the queue: per run, how many symbols would load, be skipped, fail or stay untried."""
     runs = read_table(spark, data_dir, "ingest_runs")
-    bronze = read_table(spark, data_dir, "bronze_ohlcv").where(F.col("ingest_date").isin(requests.ingest_dates_of(runs)))
+    days = requests.ingest_dates_of(runs)
+    bronze = read_table(spark, data_dir, "bronze_ohlcv").where(F.col("ingest_date").isin(days))
     marked = requests.mark_loaded(requests.plan_requests(runs), bronze)
     return requests.report_runs(runs, requests.settle(marked, read_table(spark, data_dir, "feed_faults")))
 
@@ -110,7 +120,8 @@ def backfill_baskets(spark: SparkSession, data_dir: str, load: requests.Load = Y
 def ingest_symbols(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the provider's listing as the day's snapshot, and return all Bronze listing rows afterwards."""
     lake, companies = working_lake(spark, data_dir), read_table(spark, data_dir, "feed_listing")
-    ingest_listing(spark, lake, TableProvider(SOURCE, companies=companies), schedule.scheduled_load(run_date).started_at)
+    started_at = schedule.scheduled_load(run_date).started_at
+    ingest_listing(spark, lake, TableProvider(SOURCE, companies=companies), started_at)
     return read_bronze(spark, lake, SYMBOLS, extra_columns=[companies.schema["board"]])
 
 
@@ -178,7 +189,8 @@ def merge_silver_ohlcv(spark: SparkSession, data_dir: str, later_from: str = LAS
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the scheduled day, and return the Silver bars with their company names."""
     lake = working_lake(spark, data_dir)
-    provider = TableProvider(SOURCE, read_table(spark, data_dir, "feed_bars"), read_table(spark, data_dir, "feed_listing"))
+    feed, companies = read_table(spark, data_dir, "feed_bars"), read_table(spark, data_dir, "feed_listing")
+    provider = TableProvider(SOURCE, feed, companies)
     refresh_day(spark, lake, provider, run_date, read_table(spark, data_dir, "basket_members")).raise_failures()
     names = spark.table(lake.silver_table(SYMBOLS)).select("symbol", "organ_name")
     return spark.table(lake.silver_table(OHLCV)).join(names, "symbol", "left")
@@ -242,7 +254,7 @@ def rewrite_legacy_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact Bronze, and return the figures of each load in the copy, with its ingest date's number of files."""
-    target = working_lake(spark).path("compacted", OHLCV.name)
+    target = archive_table(working_lake(spark).path("archive"), OHLCV)
     upkeep.compact(read_table(spark, data_dir, "bronze_ohlcv"), target)
     copy = spark.read.schema(OHLCV.bronze_schema).parquet(target)
     file_counts = copy.groupBy("ingest_date").agg(F.count_distinct("_metadata.file_path").alias("files_in_date"))
@@ -256,5 +268,5 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_superseded_partitions(spark: SparkSession, data_dir: str, keep_from: str = LAST_WEEK) -> DataFrame:
     """Copy Bronze without the old partitions that later loads have superseded, and return each partition's verdict."""
-    target = working_lake(spark).bronze_folder(OHLCV)
+    target = archive_table(working_lake(spark).path("archive"), OHLCV)
     return upkeep.expire_superseded(read_table(spark, data_dir, "bronze_ohlcv"), target, keep_from)

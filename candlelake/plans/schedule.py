@@ -44,7 +44,12 @@ def run_windows(feed: DataFrame, members: DataFrame, first: date, last: date) ->
     days = (
         feed.where((F.col("bar_interval") == INTERVAL) & reached)
         .groupBy("symbol", F.col("time").cast("date").alias("day"))
-        .agg(F.count("*").alias("bars"), F.min("time").alias("first"), F.max("time").alias("last"), F.sum("volume").alias("volume"))
+        .agg(
+            F.count("*").alias("bars"),
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.sum("volume").alias("volume"),
+        )
         .join(members.select("symbol").distinct(), "symbol", "left_semi")
     )
     runs = run_dates(F.greatest("day", F.lit(first)), F.least(F.date_add("day", TRAILING_DAYS), F.lit(last)))

@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.datasets import OHLCV, SYMBOLS, Dataset
+from candlelake.datasets import Dataset
 from candlelake.lake import Lake
 from candlelake.operators.ranking import greatest_per_key
 from candlelake.sources.bronze import read_bronze
-from candlelake.sources.export import read_table
 from candlelake.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -40,16 +39,6 @@ def latest_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     return greatest_per_key(bronze, dataset.key, dataset.precedence).select(*dataset.key, *dataset.values)
 
 
-def exported_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver bars of an export, derived on the fly."""
-    return latest_values(read_table(spark, data_dir, "bronze_ohlcv"), OHLCV)
-
-
-def exported_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver listing of an export, derived on the fly."""
-    return latest_values(read_table(spark, data_dir, "bronze_symbols"), SYMBOLS)
-
-
 def silver_rows(bronze: DataFrame, dataset: Dataset, partition_by: Sequence[str] = ()) -> DataFrame:
     """The winning rows as they are stored.
 
@@ -98,9 +87,9 @@ def rebuild_silver(spark: SparkSession, lake: Lake, dataset: Dataset, partition_
     return replace_silver(read_bronze(spark, lake, dataset), lake, dataset, partition_by)
 
 
-def copy_to_catalog(spark: SparkSession, lake: Lake, dataset: Dataset, table: str, table_format: str = "iceberg") -> None:
+def copy_to_catalog(spark: SparkSession, lake: Lake, dataset: Dataset, table: str, using: str = "iceberg") -> None:
     """Replace a table of a transactional catalog with the current Silver table, for engines that read from there."""
-    writer = read_silver(spark, lake, dataset).writeTo(table).using(table_format)
+    writer = read_silver(spark, lake, dataset).writeTo(table).using(using)
     if dataset.silver_partition_by:
         writer = writer.partitionedBy(*dataset.silver_partition_by)
     writer.createOrReplace()

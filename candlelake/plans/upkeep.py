@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from candlelake.datasets import DATASETS, OHLCV, Dataset
+from candlelake.datasets import OHLCV, SYMBOLS, Dataset
 from candlelake.functions.times import from_nanos
 from candlelake.lake import Lake
 from candlelake.operators.joins import join_on_keys
@@ -31,16 +31,17 @@ def rewrite_nanosecond_bars(legacy: DataFrame, target: Lake) -> int:
     return replace_bronze(legacy.select(from_nanos(F.col("time_ns")).alias("time"), "*").drop("time_ns"), target, OHLCV)
 
 
-def archive_bronze(spark: SparkSession, lake: Lake, archive: str) -> dict[str, int]:
-    """Compact the declared columns of both Bronze tables into a new archive. Returns the rows per dataset.
+def archive_bronze(spark: SparkSession, lake: Lake, archive: str, keep_from: str | None = None) -> None:
+    """Compact the declared columns of both Bronze tables into a new archive.
 
     A lake that is then given this archive reads the same rows, whether or not a retention policy has since taken
-    the folders of those ingest dates away.
+    the folders of those ingest dates away. With ``keep_from``, older bar partitions that are superseded are left out.
     """
-    return {
-        name: compact(read_bronze(spark, lake, dataset), archive_table(archive, dataset), dataset)
-        for name, dataset in DATASETS.items()
-    }
+    compact(read_bronze(spark, lake, SYMBOLS), archive_table(archive, SYMBOLS), SYMBOLS)
+    if keep_from is None:
+        compact(read_bronze(spark, lake, OHLCV), archive_table(archive, OHLCV))
+    else:
+        expire_superseded(read_bronze(spark, lake, OHLCV), archive_table(archive, OHLCV), keep_from)
 
 
 def compact(bronze: DataFrame, target: str, dataset: Dataset = OHLCV) -> int:
@@ -74,9 +75,13 @@ def partition_liveness(bronze: DataFrame, keep_from: str) -> DataFrame:
 
 
 def expire_superseded(bronze: DataFrame, target: str, keep_from: str) -> DataFrame:
-    """Copy Bronze to a new folder without its expired partitions, which Silver does not need. Returns the verdicts."""
+    """Write a compacted copy of Bronze without its expired partitions, which Silver does not need.
+
+    Returns the verdicts of ``partition_liveness``.
+    """
     partition = OHLCV.bronze_partition_by
     verdicts = materialize(partition_liveness(bronze, keep_from))
     kept = join_on_keys(bronze, verdicts.where("expired").select(*partition), partition, "left_anti")
-    log.info("Kept %d rows in %s", write_folder(kept, target, partition), target)
+    written = write_folder(kept, target, ["ingest_date"], sort_by=OHLCV.key)
+    log.info("Kept %d rows in %s", written, target)
     return verdicts

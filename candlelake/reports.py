@@ -49,6 +49,7 @@ class LakeTables:
 
 REPORTS: dict[str, Callable[[LakeTables], DataFrame]] = {
     "health": lambda tables: batches.daily_health(tables.manifest_files),
+    "pauses": lambda tables: batches.stops_by_pause(tables.manifest_files),
     "failing": lambda tables: batches.failure_streaks(tables.manifest_files),
     "reconcile": lambda tables: batches.reconcile(tables.manifest_files, tables.bronze),
     "coverage": lambda tables: coverage.coverage(tables.bronze, tables.snapshots),
@@ -57,6 +58,7 @@ REPORTS: dict[str, Callable[[LakeTables], DataFrame]] = {
     "reload-yield": lambda tables: reloads.yield_by_age(tables.bronze),
     "sources": lambda tables: reloads.compare_sources(tables.bronze),
     "profile": lambda tables: profiles.column_profiles(tables.bronze),
+    "intervals": lambda tables: profiles.observed_intervals(tables.bronze),
     "growth": lambda tables: profiles.distinct_bar_growth(tables.bronze),
     "names": lambda tables: listing.name_history(tables.snapshots),
     "listing-changes": lambda tables: listing.snapshot_changes(tables.snapshots),

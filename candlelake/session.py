@@ -1,11 +1,10 @@
 """Session defaults, and the shared scratch space in which jobs keep intermediate results."""
 
 import io
-import secrets
 import tempfile
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +24,50 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. No result depends on them, so any other session will do."""
-    return SparkSession.builder.appName("candlelake").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("candlelake").config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+    for key, value in _listing_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session has set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``overridden``, but leaves alone the settings that the session has made itself."""
+    return overridden(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folder trees in one job with a few tasks per core, instead of a task for each folder."""
+    return tuned(spark, _listing_settings(spark))
+
+
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * core_count(spark)),
+    }
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once. One that grows on demand is taken to be as wide as its shuffles."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -95,7 +95,6 @@ def _conform(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
     Without this, a load with whole-number prices would make files that the declared schema cannot read.
     """
-    given = {field.name: field.dataType for field in rows.schema}
-    absent = {name: F.lit(None) for name in dataset.raw_schema.names if name not in given}
-    mistyped = [field for field in dataset.bronze_schema if given.get(field.name) != field.dataType]
-    return rows.withColumns({field.name: absent.get(field.name, F.col(field.name)).cast(field.dataType) for field in mistyped})
+    complete = rows.withColumns({name: F.lit(None) for name in dataset.raw_schema.names if name not in rows.columns})
+    mistyped = (field for field in dataset.bronze_schema if complete.schema[field.name].dataType != field.dataType)
+    return complete.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in mistyped})

@@ -29,15 +29,17 @@ def declare_table(spark: SparkSession, name: str, path: str, schema: StructType,
     if kind and location not in (declared_at, unquote(declared_at)):
         spark.sql(f"DROP {kind} {name}")
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {_quoted(location)}")
+    storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) {storage}")
     spark.sql(f"MSCK REPAIR TABLE {name} ADD PARTITIONS" if partition_by else f"REFRESH TABLE {name}")
 
 
 def declare_view(spark: SparkSession, name: str, query: str) -> None:
-    """Let a name stand for a query, in place of the view or external table that it stood for."""
-    if _describe(spark, name)[0] == "TABLE":
+    """Let a name stand for a query. A view is altered and not replaced, so that its name never goes missing."""
+    kind, _ = _describe(spark, name)
+    if kind == "TABLE":
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
 
 
 def register_bronze(spark: SparkSession, lake: Lake) -> None:

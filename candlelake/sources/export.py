@@ -9,17 +9,9 @@ import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import IntegerType, LongType, StringType
 
+from candlelake import datasets
 from candlelake.datasets import BAR_TYPES, LISTING_TYPES, OHLCV, SYMBOLS, schema_of
 from candlelake.lake import Lake
 from candlelake.session import shared_folder
@@ -38,31 +30,13 @@ SCHEMAS = {
     "legacy_ohlcv": schema_of(
         time_ns=LongType(), **{field.name: field.dataType for field in OHLCV.bronze_schema if field.name != "time"}
     ),
-    "manifest_files": schema_of(file_path=StringType(), json_text=StringType()),
+    "manifest_files": datasets.MANIFEST_FILE_SCHEMA,
     "feed_bars": schema_of(symbol=StringType(), bar_interval=StringType(), **BAR_TYPES, match_count=LongType()),
     "feed_listing": schema_of(**LISTING_TYPES, board=StringType()),
-    "feed_faults": schema_of(run_id=LongType(), symbol=StringType(), is_quota=BooleanType(), message=StringType()),
-    "ingest_runs": schema_of(
-        run_id=LongType(),
-        started_at=TimestampType(),
-        symbols=StringType(),
-        start_date=DateType(),
-        end_date=DateType(),
-        bar_interval=StringType(),
-        symbol_limit=IntegerType(),
-        force_reload=BooleanType(),
-        source=StringType(),
-        sleep_seconds=DoubleType(),
-    ),
+    "feed_faults": datasets.FAILURE_SCHEMA,
+    "ingest_runs": datasets.RUN_SCHEMA,
     "basket_members": schema_of(basket=StringType(), pos=IntegerType(), symbol=StringType()),
-    "trade_ticks": schema_of(
-        trade_id=LongType(),
-        symbol=StringType(),
-        time=TimestampNTZType(),
-        price=DoubleType(),
-        volume=LongType(),
-        received_at=TimestampType(),
-    ),
+    "trade_ticks": datasets.TRADE_SCHEMA,
     "metric_requests": schema_of(request_id=LongType(), json_text=StringType()),
 }
 

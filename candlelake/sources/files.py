@@ -11,9 +11,18 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _configuration(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_configuration(spark)), location
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """A filesystem setting, whether it comes from the session or from the cluster's configuration files."""
+    return _configuration(spark).get(name)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -23,9 +23,11 @@ from candlelake.sources.task_folder import TaskFolder
 
 Records = pd.DataFrame | Sequence[Mapping[str, Any]]
 
+# ``called_at`` is null for a request that needed no call of its own.
 CALL_SCHEMA = schema_of(
     run_id=LongType(),
     symbol=StringType(),
+    answer_id=StringType(),
     lane=IntegerType(),
     called_at=DoubleType(),
     row_count=LongType(),
@@ -33,6 +35,8 @@ CALL_SCHEMA = schema_of(
     message=StringType(),
 )
 
+_ARGUMENTS = ("symbol", "start_date", "end_date", "bar_interval", "row_budget")
+
 INTERRUPTED = "the task was lost while this call was under way"
 REVERSED_RANGE = "the range ends before it starts"
 
@@ -67,28 +71,35 @@ class LiveProvider:
 
     The quota belongs to an API key, so each of the ``clients`` gets one lane: a task that works through whole
     runs in list order, pauses between calls, and gives up a run when the provider reports a rate limit.
-    ``extra_columns`` types further raw columns; any others are kept as text.
+    Requests for the same bars share one answer. ``extra_columns`` types further raw columns; any others are kept
+    as text.
+
+    A long backfill takes hours and lands only at its end. Give it an ``answers_folder`` of its own, and it picks
+    up the answers that it already has if the application has to be started again.
     """
 
     name: str
     clients: Sequence[Client]
     extra_columns: StructType = field(default_factory=StructType)
+    answers_folder: str | None = None
     clock: Clock = field(default_factory=Clock)
 
     def fetch(self, requests: DataFrame) -> "LiveDelivery":
         spark = requests.sparkSession
-        staging = scratch_folder(spark)
-        lane = _Lane(self, TaskFolder(spark, f"{staging}/receipts"), TaskFolder(spark, f"{staging}/answers"))
+        if spark.conf.get("spark.speculation", "false") == "true":
+            raise RuntimeError("turn spark.speculation off: two copies of a lane would call at twice the pace")
+        answers = TaskFolder(spark, self.answers_folder or scratch_folder(spark))
+        lane = _Lane(self, TaskFolder(spark, scratch_folder(spark)), answers)
         # An answer without rows gives the folder a schema even if every call fails.
-        lane.store_answer("none", {"run_id": None, "symbol": None}, [])
-        lanes = len(self.clients)
+        lane.store_answer("none", [])
+        lanes, answer_id = len(self.clients), F.sha2(F.to_json(F.struct(*_ARGUMENTS)), 224)
         calls = (
             requests.repartitionById(lanes, F.pmod(F.hash("run_id"), F.lit(lanes)))
             .sortWithinPartitions("started_at", "run_id", "pos")
-            .select("run_id", "pos", "symbol", "start_date", "end_date", "bar_interval", "row_budget", "sleep_seconds")
+            .select("run_id", "pos", *_ARGUMENTS, "sleep_seconds", answer_id.alias("answer_id"))
             .mapInArrow(lane.work_through, CALL_SCHEMA)
         )
-        return LiveDelivery(materialize(calls), lane.answers.path)
+        return LiveDelivery(materialize(calls), answers.path)
 
     def listing(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(to_raw_table(self.clients[0].listing(), SYMBOLS.raw_schema))
@@ -110,10 +121,9 @@ class LiveDelivery:
 
     def bars(self, requests: DataFrame, carry: list[str]) -> DataFrame:
         answers = requests.sparkSession.read.parquet(self.answers_folder, mergeSchema=True)
-        wanted = requests.select(
-            F.col("run_id").alias("_run_id"), F.col("symbol").alias("_symbol"), F.struct(*carry).alias("_request")
-        )
-        matched = answers.join(wanted, ["_run_id", "_symbol"]).drop("_run_id", "_symbol")
+        answered = requests.join(self.calls.select("run_id", "symbol", "answer_id"), ["run_id", "symbol"])
+        wanted = answered.select(F.col("answer_id").alias("_answer_id"), F.struct(*carry).alias("_request"))
+        matched = answers.join(wanted, "_answer_id").drop("_answer_id")
         return matched.withColumns({name: F.col("_request")[name] for name in carry}).drop("_request")
 
 
@@ -143,36 +153,36 @@ class _Lane:
 
     def _answer_once(self, request: dict[str, Any]) -> dict[str, Any]:
         name, lane = f"{request['run_id']}-{request['pos']}", TaskContext.get().partitionId()
-        call = {"run_id": request["run_id"], "symbol": request["symbol"], "lane": lane, "is_quota": False}
+        call = {key: request[key] for key in ("run_id", "symbol", "answer_id")} | {"lane": lane, "is_quota": False}
         if request["row_budget"] is None:
             return call | {"message": REVERSED_RANGE}
         receipt = self.receipts.get(name)
         if receipt is None:
+            if answer := self.answers.get(f"{request['answer_id']}.parquet"):
+                return call | {"row_count": pq.read_metadata(pa.BufferReader(answer)).num_rows}
             self.provider.clock.sleep(self.owed_pause)
             call["called_at"] = self.provider.clock.now()
             self.receipts.put(name, json.dumps(call | {"message": INTERRUPTED}).encode())
-            receipt = json.dumps(call | self._call(self.provider.clients[lane], name, request)).encode()
+            receipt = json.dumps(call | self._call(self.provider.clients[lane], request)).encode()
             self.receipts.put(name, receipt)
         self.owed_pause = max(0.0, request["sleep_seconds"])
         return json.loads(receipt)
 
-    def _call(self, client: Client, name: str, request: dict[str, Any]) -> dict[str, Any]:
-        arguments = [request[key] for key in ("symbol", "start_date", "end_date", "bar_interval", "row_budget")]
+    def _call(self, client: Client, request: dict[str, Any]) -> dict[str, Any]:
         try:
-            return {"row_count": self.store_answer(name, request, client.bars(*arguments))}
+            records = client.bars(*(request[key] for key in _ARGUMENTS))
+            return {"row_count": self.store_answer(request["answer_id"], records)}
         except (QuotaExceeded, SystemExit) as refusal:
             # Some vendor libraries report a rate limit by exiting the process.
             return {"is_quota": True, "message": str(refusal)}
         except Exception as failure:
             return {"message": str(failure)}
 
-    def store_answer(self, name: str, request: dict[str, Any], records: Records) -> int:
+    def store_answer(self, answer_id: str, records: Records) -> int:
         table = to_raw_table(records, StructType([*OHLCV.raw_schema, *self.provider.extra_columns]))
-        table = table.append_column("_run_id", pa.repeat(pa.scalar(request["run_id"], pa.int64()), len(table)))
-        table = table.append_column("_symbol", pa.repeat(pa.scalar(request["symbol"], pa.string()), len(table)))
         content = pa.BufferOutputStream()
-        pq.write_table(table, content)
-        self.answers.put(f"{name}.parquet", content.getvalue().to_pybytes())
+        pq.write_table(table.append_column("_answer_id", pa.repeat(answer_id, len(table))), content)
+        self.answers.put(f"{answer_id}.parquet", content.getvalue().to_pybytes())
         return len(table)
 
 

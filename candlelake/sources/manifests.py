@@ -1,16 +1,16 @@
 """Manifests: the JSON audit document that every batch leaves, with its parameters and a result per symbol."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.datasets import DATASETS, Dataset
+from candlelake.datasets import DATASETS, MANIFEST_FILE_SCHEMA, Dataset
 from candlelake.lake import Lake
+from candlelake.session import batched_listing
 from candlelake.sources import files
-from candlelake.sources.export import SCHEMAS
-from candlelake.sources.parquet import batched_listing, no_rows
+from candlelake.sources.parquet import no_rows
 from candlelake.sources.task_folder import TaskFolder
 
 OK, SKIPPED, ERROR = "ok", "skipped", "error"
@@ -18,6 +18,9 @@ OK, SKIPPED, ERROR = "ok", "skipped", "error"
 # The one item of a listing batch.
 WHOLE_LISTING = "__all__"
 
+# How providers word a refusal for lack of quota.
+QUOTA_WORDS = "rate limit"
+
 DOCUMENT_SCHEMA = """
     dataset STRING,
     batch_id STRING,
@@ -82,7 +85,7 @@ def _documents(batches: DataFrame, items: DataFrame, dataset: Dataset, items_per
 
 def read_manifest_files(spark: SparkSession, lake: Lake, datasets: Iterable[Dataset] = DATASETS.values()) -> DataFrame:
     """The lake's manifests, empty files included, as ``(file_path, json_text)`` with paths relative to Bronze."""
-    found = no_rows(spark, SCHEMAS["manifest_files"])
+    found = no_rows(spark, MANIFEST_FILE_SCHEMA)
     for folder in map(lake.manifest_folder, datasets):
         if files.exists(spark, folder):
             with batched_listing(spark):
@@ -148,5 +151,13 @@ def manifest_items(documents: DataFrame) -> DataFrame:
 
 def count_items(*statuses: str) -> Column:
     """How many of a document's items have one of the statuses."""
-    matching = F.filter("items", lambda item: item["status"].isin(*statuses))
-    return F.coalesce(F.array_size(matching), F.lit(0)).cast("long")
+    return _count_where(lambda item: item["status"].isin(*statuses))
+
+
+def count_refusals() -> Column:
+    """How many of a document's items failed on the rate limit."""
+    return _count_where(lambda item: (item["status"] == ERROR) & F.lower(item["error"]).contains(QUOTA_WORDS))
+
+
+def _count_where(test: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.array_size(F.filter("items", test)), F.lit(0)).cast("long")

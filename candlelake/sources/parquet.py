@@ -1,14 +1,13 @@
 """Reading and writing partitioned Parquet folders."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlelake.session import tuned
+from candlelake.session import batched_listing, tuned
 from candlelake.sources import files
 
 # Small partitions cost time per file and not per byte, so their writing is spread over all cores.
@@ -18,17 +17,6 @@ _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List folder trees in one job with a few tasks per core, instead of a task for each folder."""
-    return tuned(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
-        },
-    )
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
@@ -47,7 +35,7 @@ def read_folder(
         return no_rows(spark, schema)
     options = {} if subfolders is None else {"basePath": path}
     with batched_listing(spark):
-        return spark.read.schema(schema).options(**options).parquet(*present).to(schema)
+        return spark.read.schema(schema).options(**options).parquet(*present).to(schema.toNullable())
 
 
 def write_folder(
@@ -72,11 +60,8 @@ def write_folder(
     rows = rows.observe(written, F.count("*").alias("rows"))
     if sort_by:
         rows = rows.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by]))
-    writer = rows.write.mode(mode).options(compression="snappy", partitionOverwriteMode="dynamic")
-    if files.is_mounted(rows.sparkSession, path):
-        writer = writer.options(**_NO_CHECKSUM_FILES)
     with tuned(rows.sparkSession, _ALL_CORES if partition_by and regroup else {}):
-        writer.partitionBy(*partition_by).parquet(path)
+        _writer(rows, path, partition_by, mode).parquet(path, compression="snappy")
     return written.get["rows"]
 
 
@@ -87,5 +72,11 @@ def empty_partitions(partitions: DataFrame, path: str) -> None:
     with an underscore and is therefore passed over by every reader of the folder.
     """
     markers = partitions.distinct().withColumn("emptied", F.lit(True))
-    writer = markers.write.mode("overwrite").partitionBy(*partitions.columns)
-    writer.option("partitionOverwriteMode", "dynamic").option("mapreduce.output.basename", "_emptied").json(path)
+    writer = _writer(markers, path, partitions.columns, "overwrite").option("mapreduce.output.basename", "_emptied")
+    with tuned(partitions.sparkSession, _ALL_CORES):
+        writer.json(path)
+
+
+def _writer(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
+    options = _NO_CHECKSUM_FILES if files.is_mounted(rows.sparkSession, path) else {}
+    return rows.write.mode(mode).partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", **options)

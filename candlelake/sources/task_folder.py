@@ -1,8 +1,8 @@
 """Files with names of their own, which Spark's writers cannot make, written from inside tasks."""
 
-import re
 import secrets
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -10,6 +10,21 @@ from pyspark.sql import SparkSession
 from candlelake.session import ship_package
 from candlelake.sources import files
 
+# Hadoop's settings for an S3-compatible store, with Arrow's names for them.
+_S3_OPTIONS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
+
+
+def s3_options(spark: SparkSession) -> dict[str, str]:
+    """What Arrow needs to reach the object store that the session is set up for."""
+    settings = {option: files.setting(spark, name) for name, option in _S3_OPTIONS.items()}
+    return {option: value for option, value in settings.items() if value}
+
 
 class TaskFolder:
     """A handle on a shared folder that can be sent to executors. Tasks reach the folder through Arrow."""
@@ -18,11 +33,15 @@ class TaskFolder:
         ship_package(spark)
         files.make_folder(spark, path)
         self.path = path
-        self._uri = re.sub(r"^s3[an]:", "s3:", files.uri(spark, path))
+        self._uri = files.uri(spark, path)
+        self._s3_options = s3_options(spark) if self._uri.startswith("s3a://") else None
 
     @cached_property
     def _opened(self) -> fs.FileSystem:
-        filesystem, folder = fs.FileSystem.from_uri(self._uri)
+        if self._s3_options is None:
+            filesystem, folder = fs.FileSystem.from_uri(self._uri)
+        else:
+            filesystem, folder = fs.S3FileSystem(**self._s3_options), unquote(self._uri.removeprefix("s3a://"))
         return fs.SubTreeFileSystem(folder, filesystem)
 
     def put(self, name: str, content: bytes) -> None:

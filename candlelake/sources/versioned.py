@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlelake.lake import Lake
+from candlelake.session import batched_listing
 from candlelake.sources import files
 from candlelake.sources.catalog import create_namespace, declare_table, declare_view
 from candlelake.sources.parquet import write_folder
@@ -56,19 +57,27 @@ class VersionedTable:
         return Version(label, rows.schema.toNullable().toDDL(), list(partition_by), written)
 
     def publish(self, version: Version) -> None:
-        """Switch readers to a staged version."""
+        """Check that a staged version reads back whole, and switch readers to it.
+
+        The version before stays in the catalog, for the queries that are under way.
+        """
+        stored = self._declare(version)
+        with batched_listing(self.spark):
+            found = self.spark.table(stored).count()
+        if found != version.rows_written:
+            raise RuntimeError(f"{self.path_of(version)} holds {found} rows instead of {version.rows_written}")
+
         earlier = files.names_in(self.spark, self._records)
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        record = json.dumps(asdict(version)).encode()
-        files.write_bytes(self.spark, f"{self._records}/{number:010d}-{version.label}.json", record)
-        self.attach(version)
+        number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
+        files.write_bytes(self.spark, f"{self._records}/{number:010d}.json", json.dumps(asdict(version)).encode())
+        self._show(stored)
+        if len(earlier) > 1:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name(self._recorded(earlier[-2]))}")
 
     def current(self) -> Version | None:
         """The last published version, if there is one."""
         records = files.names_in(self.spark, self._records)
-        if not records:
-            return None
-        return Version(**json.loads(files.read_bytes(self.spark, f"{self._records}/{records[-1]}")))
+        return self._recorded(records[-1]) if records else None
 
     def published(self) -> Version:
         """The last published version, which must exist."""
@@ -78,13 +87,26 @@ class VersionedTable:
 
     def attach(self, version: Version) -> None:
         """Point the table's name in this session's catalog at a version, as its files are now."""
-        create_namespace(self.spark, self._lake.silver_namespace, self._lake.path("silver"))
-        stored = f"{self.name}_{version.label}"
-        declare_table(self.spark, stored, self.path_of(version), version.schema, version.partition_by)
-        declare_view(self.spark, self.name, f"SELECT {', '.join(self._visible_columns)} FROM {stored}")
+        self._show(self._declare(version))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and never published versions, for a retention policy to act on."""
         current = self.current()
         labels = files.names_in(self.spark, self._folder)
         return [f"{self._folder}/{label}" for label in labels if current is None or label != current.label]
+
+    def _declare(self, version: Version) -> str:
+        stored = self._stored_name(version)
+        create_namespace(self.spark, self._lake.silver_namespace, self._lake.path("silver"))
+        declare_table(self.spark, stored, self.path_of(version), version.schema, version.partition_by)
+        return stored
+
+    def _show(self, stored: str) -> None:
+        declare_view(self.spark, self.name, f"SELECT {', '.join(self._visible_columns)} FROM {stored}")
+
+    def _recorded(self, record: str) -> Version:
+        return Version(**json.loads(files.read_bytes(self.spark, f"{self._records}/{record}")))
+
+    def _stored_name(self, version: Version) -> str:
+        """The name of the external table over a version's folder."""
+        return f"{self.name}_{version.label}"

@@ -17,11 +17,8 @@ from candlelake.lake import Lake
 from candlelake.plans.bars import sound_trades, sum_up_trades
 from candlelake.session import materialized
 from candlelake.sources.keyed import KeyedTable
-from candlelake.sources.manifests import ERROR, OK, count_items, readable_manifests
-from candlelake.streaming.runner import CATCH_UP, Pace, run
-
-# How providers word a refusal for lack of quota.
-QUOTA_WORDS = "rate limit"
+from candlelake.sources.manifests import ERROR, OK, count_items, count_refusals, readable_manifests
+from candlelake.streaming.runner import CATCH_UP, Pace, run, state_settings
 
 
 @dataclass(frozen=True)
@@ -41,7 +38,7 @@ class SummaryTable:
             with materialized(portion) as changed:
                 self._stored(groups.sparkSession, lake).upsert(changed)
 
-        return run(groups, upsert, lake, self.name, pace)
+        return run(groups, upsert, lake.checkpoint(self.name), pace, state_settings(groups.sparkSession, pace))
 
     def _stored(self, spark: SparkSession, lake: Lake) -> KeyedTable:
         schema = StructType.fromDDL(f"{self.columns}, day DATE")
@@ -91,11 +88,7 @@ def follow_ingest_errors(manifest_files: DataFrame, lake: Lake, pace: Pace = CAT
     facts then counts each document once, and each failed symbol once per hour.
     """
     errors = F.filter(F.coalesce("items", F.array()), lambda item: item["status"] == ERROR)
-    counts = {
-        "attempts": count_items(OK, ERROR),
-        "error_items": count_items(ERROR),
-        "quota_errors": F.size(F.filter(errors, lambda item: F.lower(item["error"]).contains(QUOTA_WORDS))),
-    }
+    counts = {"attempts": count_items(OK, ERROR), "error_items": count_items(ERROR), "quota_errors": count_refusals()}
     documents = readable_manifests(manifest_files, OHLCV).select(
         F.col("created_at").substr(1, 13).alias("load_hour"),
         F.struct("file_path", *(count.alias(name) for name, count in counts.items())).alias("document"),

@@ -78,7 +78,11 @@ def _spoiled(chance: random.Random, row: Record) -> list[Record]:
 
 
 def _bronze_bars(chance: random.Random, history: list[Record]) -> list[Record]:
-    rows = [bar("VOID", None), bar("VOID", None, "2025-06-24", None, volume=None), bar("ONE", "2025-06-24", "2025-06-25")]
+    rows = [
+        bar("VOID", None),
+        bar("VOID", None, "2025-06-24", None, volume=None),
+        bar("ONE", "2025-06-24", "2025-06-25"),
+    ]
     for symbol in dict.fromkeys(row["symbol"] for row in history):
         loads = [(lineage("2025-06-07"), 600)]
         for day in (day for day in LOAD_DAYS if chance.random() < 0.75):
@@ -168,7 +172,8 @@ def _ticks(chance: random.Random) -> list[Record]:
         {
             "trade_id": trade_id,
             "symbol": chance.choice(("AAA", "aaa", "ZIDX0")),
-            "time": chance.choice(starts) + timedelta(minutes=5 * chance.randrange(12), microseconds=-chance.randrange(2)),
+            "time": chance.choice(starts)
+            + timedelta(minutes=5 * chance.randrange(12), microseconds=-chance.randrange(2)),
             "price": chance.choice(BAD_PRICES) if chance.random() < 0.1 else round(chance.uniform(9, 11), 2),
             "volume": chance.choice((None, 0, -1, *range(100, 1500, 100))),
             "received_at": utc("2025-06-28T00:00"),

@@ -43,7 +43,9 @@ def _same(one: object, other: object) -> bool:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, object]]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    """Names and types. The name that an engine gives the elements of a list is left out."""
+    types = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

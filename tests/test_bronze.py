@@ -60,7 +60,8 @@ def test_known_columns_get_their_types_and_others_are_kept(spark, lake):
     loose = bars(spark, bar("BBB", "2025-06-09")).withColumns({"close": F.lit(100), "venue": F.lit("X")}).drop("low")
     replace_bronze(loose, lake, OHLCV)
     rows = read_bronze(spark, lake, OHLCV, extra_columns=[StructField("venue", StringType())])
-    assert rows_of(rows.select("symbol", "close", "low", "venue")) == [("AAA", 10.5, 10.5, None), ("BBB", 100, None, "X")]
+    found = rows_of(rows.select("symbol", "close", "low", "venue"))
+    assert found == [("AAA", 10.5, 10.5, None), ("BBB", 100, None, "X")]
 
 
 def test_a_failed_write_leaves_the_partition_as_it_was(spark, lake):
@@ -123,12 +124,11 @@ def test_an_interrupted_copy_hides_no_archived_row(spark, archived_lake, monkeyp
 
 
 def test_a_compacted_copy_serves_as_an_archive_with_the_same_rows(spark, lake, awkward_export, tmp_path):
-    counts = upkeep.archive_bronze(spark, replace(lake, archive=awkward_export), str(tmp_path / "compacted"))
+    upkeep.archive_bronze(spark, replace(lake, archive=awkward_export), str(tmp_path / "compacted"))
     successor = replace(lake, archive=str(tmp_path / "compacted"))
     register_bronze(spark, successor)
     for dataset in (OHLCV, SYMBOLS):
         original = read_table(spark, awkward_export, f"bronze_{dataset.name}")
-        assert counts[dataset.name] == original.count()
         assert_same_table(read_bronze(spark, successor, dataset), original)
         assert_same_table(spark.table(successor.bronze_table(dataset)), original)
 

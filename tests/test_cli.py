@@ -45,10 +45,11 @@ def test_sql_and_metrics_agree_after_any_way_of_building_silver(spark, filled, t
     assert f"|{count} " in capsys.readouterr().out
 
 
-def test_upkeep_writes_copies(filled, tmp_path):
-    filled("compact", tmp_path / "archive")
-    filled("expire", tmp_path / "kept", "--keep-from", "2025-06-23")
-    assert 0 < len(data_files(str(tmp_path / "archive"))) < len(data_files(str(tmp_path / "kept")))
+def test_an_archive_is_smaller_without_superseded_partitions(spark, filled, tmp_path):
+    filled("compact", tmp_path / "whole")
+    filled("compact", tmp_path / "live", "--expire-before", "2025-07-01")
+    whole, live = (spark.read.parquet(f"{tmp_path}/{name}/bronze_ohlcv.parquet").count() for name in ("whole", "live"))
+    assert 0 < live < whole
 
 
 def test_settings_come_from_the_environment_and_a_rate_limit_shows_in_the_status(spark, lake, tmp_path, monkeypatch):

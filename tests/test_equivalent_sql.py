@@ -49,6 +49,9 @@ STATEMENTS = {
     audit.read_manifests: audit_sql.MANIFEST_ITEMS_SQL,
     audit.reconcile_manifests: audit_sql.CLAIMED_AGAINST_FOUND_SQL,
     audit.ingest_health_daily: audit_sql.DAILY_HEALTH_SQL,
+    audit.quota_stops_by_pause: audit_sql.STOPS_BY_PAUSE_SQL,
+    audit.queue_hazards: audit_sql.QUEUE_HAZARDS_SQL,
+    audit.infer_bar_intervals: audit_sql.OBSERVED_INTERVALS_SQL,
     audit.failing_symbols: audit_sql.FAILURE_STREAKS_SQL,
     audit.truncated_loads: audit_sql.TRUNCATED_LOADS_SQL,
     audit.silver_as_of: audit_sql.PAST_SILVER_SQL,

@@ -71,7 +71,8 @@ def test_distinct_bars(spark, sketched):
 
 def test_repeated_rows_change_no_distinct_estimate(spark, crowded_export):
     bronze = read_table(spark, crowded_export, "bronze_ohlcv")
-    once, twice = (distinct_bar_growth(rows).drop("row_count") for rows in (bronze, bronze.union(bronze).repartition(7)))
+    doubled = bronze.union(bronze).repartition(7)
+    once, twice = (distinct_bar_growth(rows).drop("row_count") for rows in (bronze, doubled))
     assert_same_table(twice, once)
 
 

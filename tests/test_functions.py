@@ -98,15 +98,21 @@ def test_lineage_is_in_utc_with_a_fixed_width(value):
     instant = F.lit(utc("2025-07-01T00:00:05"))
     assert value(lineage.ingest_date(instant)) == "2025-07-01"
     assert value(lineage.ingested_at(instant)) == "2025-07-01T00:00:05.000000+00:00"
-    assert value(lineage.batch_ingest_date(lineage.batch_id(instant, F.lit(1)))) == "2025-07-01"
+    assert value(lineage.batch_ingest_date(lineage.batch_id(instant, F.lit(1), "a"))) == "2025-07-01"
 
 
-def test_a_batch_id_follows_from_its_identity(value):
-    first, again, other = (value(lineage.batch_id(F.lit(utc("2025-06-30T09:00")), F.lit(run))) for run in (1, 1, 2))
+def test_a_batch_id_changes_only_with_its_nonce(value):
+    started_at = F.lit(utc("2025-06-30T09:00"))
+    first, again, other = (value(lineage.batch_id(started_at, F.lit(1), nonce)) for nonce in "aab")
     assert re.fullmatch("20250630T090000Z-[0-9a-f]{8}", first)
     assert first == again != other
 
 
+def test_runs_of_the_same_second_never_share_a_batch_id(spark):
+    batch_id = lineage.batch_id(F.lit(utc("2025-06-30T09:00")), F.col("id"), "a")
+    assert spark.range(10**10, 10**10 + 500_000).select(batch_id).distinct().count() == 500_000
+
+
 @pytest.mark.parametrize(("name", "expected"), [(" CÔNG \t ty ", "công ty"), (" \t", None), (None, None)])
 def test_plain_names(value, name, expected):
     assert value(plain_name(F.lit(name).cast("string"))) == expected

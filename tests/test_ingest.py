@@ -145,7 +145,8 @@ def test_broken_manifests_are_set_aside_with_their_text(spark, lake, provider):
     for name, text in broken.items():
         whole.with_name(name).write_text(text)
     items = flatten_manifests(read_manifest_files(spark, lake), lake.path("quarantine"))
-    assert rows_of(items.select("status", "symbol", "row_count")) == [("ok", "__all__", 2), *[("unreadable", None, None)] * 2]
+    unreadable = ("unreadable", None, None)
+    assert rows_of(items.select("status", "symbol", "row_count")) == [("ok", "__all__", 2), unreadable, unreadable]
     set_aside = rows_of(spark.read.parquet(lake.path("quarantine")))
     assert set_aside == [(f"_manifests/symbols/{name}", text) for name, text in broken.items()]
 
@@ -169,7 +170,9 @@ def test_running_the_day_again_changes_nothing(spark, lake, provider):
     assert_same_table(spark.table(lake.silver_table(OHLCV)), bars)
 
 
-@pytest.mark.parametrize(("missing", "failed", "spared"), [("companies", "symbols", "ohlcv"), ("feed", "ohlcv", "symbols")])
+@pytest.mark.parametrize(
+    ("missing", "failed", "spared"), [("companies", "symbols", "ohlcv"), ("feed", "ohlcv", "symbols")]
+)
 def test_a_failed_ingest_holds_back_only_what_depends_on_it(spark, lake, provider, missing, failed, spared):
     report = refresh_day(spark, lake, replace(provider, **{missing: None}), date(2025, 6, 30), "A")
     assert list(report.failures) == [f"ingest_{failed}"]

@@ -61,7 +61,8 @@ def test_volume_forecasts_beat_the_day_before(spark, market):
 
 def test_chances_of_large_moves_beat_a_constant(spark, market):
     rows = queries.predict_large_moves(spark, market).toArrow()
-    assert_same_table(rows.drop_columns("probability"), run_duckdb(CASES_SQL, market).drop_columns(["actual", "baseline"]))
+    cases = run_duckdb(CASES_SQL, market).drop_columns(["actual", "baseline"])
+    assert_same_table(rows.drop_columns("probability"), cases)
     rows, report = rows.to_pandas(), forecast_large_moves(exported_days(spark, market), queries.LAST_QUARTER)
     assert rows.probability.between(0, 1).all()
     assert report.model_error == pytest.approx(((rows.probability - rows.large_move) ** 2).mean())
@@ -94,7 +95,9 @@ def test_clusters_explain_most_of_the_spread(spark, market):
     assert ((points - means.loc[rows.cluster_id].to_numpy()) ** 2).to_numpy().sum() <= (points**2).to_numpy().sum() / 2
 
 
-@pytest.mark.parametrize(("liquidities", "clusters"), [([], 0), ([1, 1], 1), ([1, 1, 5], 2), ([1] * 300 + [2, 3, 4], 4)])
+@pytest.mark.parametrize(
+    ("liquidities", "clusters"), [([], 0), ([1, 1], 1), ([1, 1, 5], 2), ([1] * 300 + [2, 3, 4], 4)]
+)
 def test_there_are_as_many_clusters_as_the_points_allow(spark, liquidities, clusters):
     traits = frame(spark, "liquidity DOUBLE, typical_move DOUBLE", [(liquidity, 0.1) for liquidity in liquidities])
     assert rows_of(cluster(traits).select("cluster_id").distinct()) == list(zip(range(clusters)))

@@ -10,13 +10,16 @@ from candlelake.analytics import queries as analytics
 from candlelake.audit import queries as audit
 from candlelake.metrics import queries as metrics
 from candlelake.metrics.answers import ask
-from candlelake.operators.joins import join_on_keys
+from candlelake.operators.joins import join_on_keys, salted_join
 from candlelake.plans import queries as plans
 from candlelake.plans.ingest import ingest_queue
 from candlelake.plans.requests import plan_requests
 from candlelake.plans.silver import replace_silver
+from candlelake.session import overridden
+from candlelake.sources.bronze import append_bronze
 from candlelake.sources.parquet import write_folder
-from tests.rows import bar, data_files, run, settings, table
+from candlelake.streaming.silver import follow_bronze
+from tests.rows import bar, data_files, run, table
 
 # How often each query may scan a table, and how often it may shuffle.
 BUDGETS = {
@@ -53,7 +56,7 @@ SMALL_TASKS = {
 def plan_of(spark, capsys):
     def explain(rows):
         capsys.readouterr()
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -69,7 +72,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("query", BUDGETS)
 def test_scans_and_shuffles_stay_within_budget(spark, awkward_export, plan_of, query):
-    with settings(spark, NO_BROADCASTS):
+    with overridden(spark, NO_BROADCASTS):
         plan = plan_of(query(spark, awkward_export))
     scans, shuffles = BUDGETS[query]
     assert plan.count("FileScan") <= scans and plan.count("Exchange") <= shuffles
@@ -101,18 +104,35 @@ def test_a_small_load_reads_only_its_part_of_the_feed(spark, awkward_export, pla
 
 
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, skewed, plan_of):
-    with settings(spark, NO_BROADCASTS | SMALL_TASKS):
+    with overridden(spark, NO_BROADCASTS | SMALL_TASKS):
         joined = join_on_keys(skewed, skewed.groupBy("key").count(), ["key"])
         assert len(joined.toArrow()) == 300_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_copies_of_a_popular_key_are_made_by_many_tasks(spark, skewed):
+    with overridden(spark, SMALL_TASKS):
+        copies = salted_join(skewed.select("key").distinct(), skewed, "key", F.col("value"))
+        shares = [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 300_000 and max(shares) < 30_000
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, skewed, tmp_path):
-    with settings(spark, SMALL_TASKS):
+    with overridden(spark, SMALL_TASKS):
         assert write_folder(skewed, str(tmp_path / "table"), ["key"]) == 300_000
     assert len(data_files(str(tmp_path / "table" / "key=hot"))) >= 4
 
 
+def test_a_stream_does_not_list_with_a_task_per_folder(spark, lake):
+    append_bronze(table(spark, "bronze_ohlcv", [bar(f"S{number}", "2025-06-02") for number in range(60)]), lake, OHLCV)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    query = follow_bronze(spark.newSession(), lake, OHLCV)
+    jobs = {*tracker.getJobIdsForGroup(None), *tracker.getJobIdsForGroup(query.runId)} - earlier
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 20
+
+
 def test_a_longer_queue_takes_no_more_jobs(spark, lake, awkward_export):
     def jobs(count, started):
         runs = table(spark, "ingest_runs", [run(number, f"AAA,S{number}", started) for number in range(count)])

@@ -3,9 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from candlelake.session import materialize, materialized, shared_folder, tuned
+from candlelake.session import materialize, materialized, overridden, shared_folder, tuned
 from candlelake.sources import files
-from tests.rows import settings
+from candlelake.sources.task_folder import s3_options
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -29,7 +29,7 @@ def test_a_block_removes_its_own_table_and_nothing_else(spark):
 
 def test_tuning_yields_to_the_session_and_leaves_no_trace(spark):
     chosen, unset = "spark.sql.files.maxRecordsPerFile", "spark.sql.files.minPartitionNum"
-    with settings(spark, {chosen: "7"}), tuned(spark, {chosen: "1", unset: "2"}):
+    with overridden(spark, {chosen: "7"}), tuned(spark, {chosen: "1", unset: "2"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("7", "2")
     assert spark.conf.get(unset, None) is None
 
@@ -40,3 +40,11 @@ def test_a_control_file_is_never_written_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.write_bytes(spark, path, b"second")
     assert files.read_bytes(spark, path) == b"first"
+
+
+def test_tasks_use_the_object_store_of_the_session(spark):
+    # The address and the keys are made up for the test.
+    store = {"fs.s3a.endpoint": "http://store.invalid:9000", "fs.s3a.access.key": "user", "fs.s3a.secret.key": "word"}
+    with overridden(spark, store):
+        options = s3_options(spark)
+    assert options == {"endpoint_override": "http://store.invalid:9000", "access_key": "user", "secret_key": "word"}

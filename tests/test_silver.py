@@ -25,7 +25,7 @@ from candlelake.sources.parquet import empty_partitions
 from tests.compare import assert_same_table, rows_of
 from tests.rows import at, bar, company, data_files, lineage, table
 
-STORED = [bar("A", "2025-04-01"), bar("A", "2025-06-02"), bar("A", "2025-06-03"), bar("A", None), bar("B", "2025-04-01")]
+STORED = [*(bar("A", time) for time in ("2025-04-01", "2025-06-02", "2025-06-03", None)), bar("B", "2025-04-01")]
 LANDED = [
     bar("A", "2025-06-02", "2025-06-11", None),
     bar("A", "2025-06-03", "2025-06-09", 99.0),
@@ -84,6 +84,21 @@ def test_readers_see_a_version_only_once_it_is_published(spark, lake):
     assert len(silver_table(spark, lake, OHLCV).unused_folders()) == 2
 
 
+def test_a_version_that_lacks_rows_is_not_published(spark, lake):
+    replace_silver(bars(spark, STORED), lake, OHLCV)
+    staged = stage_silver(bars(spark, LANDED), lake, OHLCV)
+    with pytest.raises(RuntimeError, match="holds 4 rows instead of 5"):
+        silver_table(spark, lake, OHLCV).publish(replace(staged, rows_written=5))
+    assert_same_table(read_silver(spark, lake, OHLCV), rebuilt(spark, STORED))
+
+
+def test_old_versions_leave_the_catalog_but_keep_their_files(spark, lake):
+    for _ in range(4):
+        replace_silver(bars(spark, STORED[:1]), lake, OHLCV)
+    assert len(spark.catalog.listTables(lake.silver_namespace, "ohlcv_v*")) == 2
+    assert len(data_files(lake.root)) == 4
+
+
 def test_a_rebuild_keeps_the_layout(spark, lake):
     rebuild_silver(spark, lake, OHLCV, BY_MONTH)
     assert rebuild_silver(spark, lake, OHLCV) == 0

@@ -1,16 +1,19 @@
 """Run the lake's jobs from a shell or a scheduler."""
 
 import argparse
+import json
 import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.datasets import DATASETS, OHLCV
+from candlelake.datasets import DATASETS, OHLCV, TRADE_SCHEMA
+from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.metrics.answers import ask
 from candlelake.plans import upkeep
@@ -26,9 +29,11 @@ from candlelake.session import build_session
 from candlelake.sources.baskets import VN30
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.live import LiveProvider
+from candlelake.sources.manifests import stream_manifest_files
 from candlelake.sources.providers import Provider, TableProvider
-from candlelake.streaming.runner import Pace
-from candlelake.streaming.silver import follow_bronze
+from candlelake.streaming.runner import Pace, stream_parquet
+from candlelake.streaming.silver import follow_bronze, follow_monthly_metrics
+from candlelake.streaming.summaries import follow_ingest_errors, follow_trades
 
 # The exit status of a load that a rate limit stopped: the conventional one for "try again later".
 RATE_LIMITED = 75
@@ -38,25 +43,30 @@ Parser = argparse.ArgumentParser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status."""
-    options = _parser().parse_args(arguments)
+    """Run one command, and return its exit status. Results go to standard output, and progress to the log."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlelake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    if options.lake is None and options.command is not _query:
+        parser.error("name the lake with --lake or $CANDLELAKE_LAKE")
     lake = Lake(options.lake, options.bronze_namespace, options.silver_namespace, options.archive)
-    return options.command(spark, lake, options) or 0
+    try:
+        return options.command(SparkSession.getActiveSession() or build_session(), lake, options) or 0
+    except UsageError as problem:
+        parser.exit(2, f"{parser.prog}: error: {problem}\n")
 
 
 def _symbols(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Load the company listing into Bronze."""
-    print(ingest_listing(spark, lake, _provider(spark, options)))
+    _print(ingest_listing(spark, lake, _provider(spark, options)))
 
 
 def _ohlcv(spark: SparkSession, lake: Lake, options: Options) -> int:
     """Load price bars into Bronze. Run it again to resume after a rate limit."""
     load = Load(options.start, options.end, options.interval, options.limit, options.force, options.sleep)
     report = ingest_bars(spark, lake, _provider(spark, options), _chosen_symbols(spark, options), load)
-    print(report)
+    _print(report)
     return RATE_LIMITED if report.rate_limited else 0
 
 
@@ -64,7 +74,7 @@ def _queue(spark: SparkSession, lake: Lake, options: Options) -> int:
     """Load a whole table of queued runs into Bronze."""
     result = ingest_queue(spark, lake, _provider(spark, options), spark.read.parquet(options.runs))
     counts = result.items.agg(*outcome_counts()).first()
-    print({"rows_written": result.rows_written, **counts.asDict()})
+    _print({"rows_written": result.rows_written, **counts.asDict()})
     return RATE_LIMITED if counts.rate_limited else 0
 
 
@@ -73,7 +83,7 @@ def _refresh(spark: SparkSession, lake: Lake, options: Options) -> int:
     now = datetime.now(ZoneInfo(EXCHANGE_ZONE))
     provider, symbols = _provider(spark, options), _chosen_symbols(spark, options)
     report = refresh_day(spark, lake, provider, options.date or now.date(), symbols, options.sleep, now)
-    print(report)
+    _print(report.results)
     report.raise_failures()
     return RATE_LIMITED if report.results["ingest_ohlcv"].rate_limited else 0
 
@@ -85,19 +95,32 @@ def _register(spark: SparkSession, lake: Lake, options: Options) -> None:
 
 def _silver(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Rebuild a Silver table from all of Bronze."""
-    print({"rows_written": rebuild_silver(spark, lake, DATASETS[options.dataset], options.partition_by)})
+    _print({"rows_written": rebuild_silver(spark, lake, DATASETS[options.dataset], options.partition_by)})
     if options.copy_to:
         copy_to_catalog(spark, lake, DATASETS[options.dataset], options.copy_to)
 
 
 def _follow(spark: SparkSession, lake: Lake, options: Options) -> None:
-    """Merge the Bronze files that have landed since the last time into a Silver table."""
-    follow_bronze(spark, lake, DATASETS[options.dataset], Pace(options.every)).awaitTermination()
+    """Bring a Silver table, the monthly measures or the hourly failure counts up to date with what has landed."""
+    pace = Pace(options.every)
+    if options.table == "monthly":
+        query = follow_monthly_metrics(spark, lake, pace)
+    elif options.table == "errors":
+        query = follow_ingest_errors(stream_manifest_files(spark, lake, OHLCV), lake, pace)
+    else:
+        query = follow_bronze(spark, lake, DATASETS[options.table], pace)
+    query.awaitTermination()
+
+
+def _trades(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Build intraday bars from the Parquet files of single trades that land in a folder."""
+    ticks = stream_parquet(spark, options.inbox, TRADE_SCHEMA)
+    follow_trades(ticks, lake, options.interval, Pace(options.every), options.forget_after).awaitTermination()
 
 
 def _validate(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Split the Silver bars into a clean table and a quarantine."""
-    print(quarantine_bars(read_silver(spark, lake, OHLCV), lake))
+    _print({"tables": quarantine_bars(read_silver(spark, lake, OHLCV), lake)})
 
 
 def _sql(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -115,6 +138,16 @@ def _report(spark: SparkSession, lake: Lake, options: Options) -> None:
     _deliver(REPORTS[options.name](LakeTables(spark, lake)), options)
 
 
+def _query(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Run one of a package's queries on an export, a folder of flat tables. It needs no lake."""
+    package, _, name = options.name.partition(".")
+    try:
+        query = pkgutil.resolve_name(f"candlelake.{package}.queries:{name or package}")
+    except (ImportError, AttributeError, ValueError) as problem:
+        raise UsageError(f"unknown query {options.name!r}") from problem
+    _deliver(query(spark, options.export), options)
+
+
 def _compact(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Copy Bronze into a few large files per ingest date, which can serve as the lake's archive."""
     upkeep.archive_bronze(spark, lake, options.target, options.expire_before and options.expire_before.isoformat())
@@ -122,7 +155,7 @@ def _compact(spark: SparkSession, lake: Lake, options: Options) -> None:
 
 def _migrate(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Land older Bronze bars that have nanosecond times, which Spark cannot read as times."""
-    print({"rows_written": upkeep.rewrite_nanosecond_bars(upkeep.read_nanosecond_bronze(spark, options.legacy), lake)})
+    _print({"rows_written": upkeep.rewrite_nanosecond_bars(upkeep.read_nanosecond_bronze(spark, options.legacy), lake)})
 
 
 def _provider(spark: SparkSession, options: Options) -> Provider:
@@ -139,6 +172,10 @@ def _chosen_symbols(spark: SparkSession, options: Options) -> str | tuple[str, .
     return VN30 if options.vn30 else options.symbols
 
 
+def _print(result: object) -> None:
+    print(json.dumps(result, default=asdict))
+
+
 def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -148,7 +185,7 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 def _parser() -> Parser:
     parser = Parser(prog="candlelake", description=__doc__)
-    _add_setting(parser, "lake", "root folder or URI of the lake", required=True)
+    _add_setting(parser, "lake", "root folder or URI of the lake")
     _add_setting(parser, "archive", "a read-only folder with earlier Bronze rows")
     _add_setting(parser, "bronze-namespace", "the SQL schema of the Bronze tables", default="bronze")
     _add_setting(parser, "silver-namespace", "the SQL schema of the Silver tables", default="silver")
@@ -168,16 +205,23 @@ def _parser() -> Parser:
     refresh.add_argument("--date", type=date.fromisoformat, help="the end of the trailing window; today by default")
     command(_register)
 
-    silver = command(_silver, _dataset_option)
+    silver = command(_silver)
+    silver.add_argument("dataset", choices=DATASETS)
     silver.add_argument("--partition-by", nargs="+", choices=("symbol", TRADE_MONTH), help="a new layout for bars")
     silver.add_argument("--copy-to", metavar="TABLE", help="also replace this table of an Iceberg catalog")
-    follow = command(_follow, _dataset_option)
-    follow.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
+    command(_follow, _pace_option).add_argument("table", choices=(*DATASETS, "monthly", "errors"))
+    trades = command(_trades, _pace_option)
+    trades.add_argument("inbox", metavar="PATH", help="the folder in which the trades land")
+    trades.add_argument("--interval", default="15m", help="such as 1m, 15m or 1H")
+    trades.add_argument("--forget-after", help="for a feed in order of arrival, keep trade ids only this long")
     command(_validate)
 
     command(_sql, _output_options).add_argument("text")
     command(_metrics, _output_options).add_argument("text")
     command(_report, _output_options).add_argument("name", choices=REPORTS)
+    query = command(_query, _output_options)
+    query.add_argument("name", metavar="PACKAGE.QUERY", help="such as audit.plan_repairs")
+    query.add_argument("export", metavar="PATH")
 
     compact = command(_compact)
     compact.add_argument("target", metavar="PATH", help="a new folder for the copy")
@@ -220,8 +264,8 @@ def _range_options(parser: Parser) -> None:
     parser.add_argument("--force", action="store_true", help="also load the symbols that today already has")
 
 
-def _dataset_option(parser: Parser) -> None:
-    parser.add_argument("dataset", choices=DATASETS)
+def _pace_option(parser: Parser) -> None:
+    parser.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
 
 
 def _output_options(parser: Parser) -> None:

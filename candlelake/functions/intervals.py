@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from candlelake.errors import UsageError
 from candlelake.functions.text import strip_space
 from candlelake.functions.times import midnight
 
@@ -28,7 +29,7 @@ def step_minutes(interval: str) -> int:
     match = re.fullmatch(r"([0-9]+)([mHD])", interval)
     minutes = int(match[1]) * _UNIT_MINUTES[match[2]] if match else 0
     if not 0 < minutes <= MINUTES_PER_DAY:
-        raise ValueError(f"unknown interval {interval!r}: use minutes (15m), hours (1H), 1D, 1W, 1M, 3M or 12M")
+        raise UsageError(f"unknown interval {interval!r}: use minutes (15m), hours (1H), 1D, 1W, 1M, 3M or 12M")
     return minutes
 
 

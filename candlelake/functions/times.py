@@ -10,8 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_date(day: Column | date) -> Column:
+    """The date of a column, or a date literal. That goes by way of text, as ``lit`` fails before the year 1000."""
+    return F.lit(day.isoformat() if isinstance(day, date) else day).cast("date")
+
+
 def midnight(day: Column | date) -> Column:
-    return F.lit(day).cast("date").cast("timestamp_ntz")
+    return as_date(day).cast("timestamp_ntz")
 
 
 def date_text(time: Column) -> Column:
@@ -26,7 +31,7 @@ def parse_date(text: Column) -> Column:
 
 def within_dates(time: Column, start: Column | date, end: Column | date) -> Column:
     """Whether a time lies from ``start`` to the end of ``end``, in a form that reaches the Parquet scan."""
-    return (time >= midnight(start)) & (time < midnight(F.date_add(F.lit(end), 1)))
+    return (time >= midnight(start)) & (time < midnight(F.date_add(as_date(end), 1)))
 
 
 def from_micros(micros: Column) -> Column:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
 
+from candlelake.errors import UsageError
 from candlelake.functions.intervals import GRAINS
 from candlelake.metrics.models import MODELS, Dimension, Measure, Model
 
@@ -36,8 +37,8 @@ OPERATORS = {
 }
 
 
-class RequestError(ValueError):
-    """A request that cannot be answered. The message says why."""
+class RequestError(UsageError):
+    """A metric request that cannot be answered."""
 
 
 @dataclass(frozen=True)

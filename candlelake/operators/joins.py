@@ -73,7 +73,8 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> D
 
 
 def _literal_test(wanted: DataFrame, name: str) -> Column | None:
-    values = [row[0] for row in wanted.select(name).distinct().limit(MAX_LITERALS + 1).collect()]
+    texts = wanted.select(name).distinct().limit(MAX_LITERALS + 1).select(F.col(name).cast("string"))
+    values = [text for (text,) in texts.collect()]
     if len(values) > MAX_LITERALS:
         return None
     listed = F.col(name).isin([value for value in values if value is not None])

@@ -1,6 +1,7 @@
 """The lake's jobs, run on an export. Each takes the export's folder and returns what the job leaves or finds.
 
-The default dates are those of an export taken on ``RUN_DATE``, before that day's scheduled run.
+The jobs run in a new working lake whose archive is the export's Bronze, so they write what they change and copy no
+history. The default dates are those of an export taken on ``RUN_DATE``, before that day's scheduled run.
 """
 
 from datetime import UTC, date, datetime

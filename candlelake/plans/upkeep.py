@@ -11,7 +11,7 @@ from candlelake.functions.times import from_nanos
 from candlelake.lake import Lake
 from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize
-from candlelake.sources.bronze import archive_table, read_bronze, reopen_dates, replace_bronze
+from candlelake.sources.bronze import archive_table, read_whole_bronze, reopen_dates, replace_bronze
 from candlelake.sources.parquet import read_folder, write_folder
 
 log = logging.getLogger(__name__)
@@ -32,16 +32,16 @@ def rewrite_nanosecond_bars(legacy: DataFrame, target: Lake) -> int:
 
 
 def archive_bronze(spark: SparkSession, lake: Lake, archive: str, keep_from: str | None = None) -> None:
-    """Compact the declared columns of both Bronze tables into a new archive.
+    """Compact both Bronze tables into a new archive.
 
     A lake that is then given this archive reads the same rows, whether or not a retention policy has since taken
     the folders of those ingest dates away. With ``keep_from``, older bar partitions that are superseded are left out.
     """
-    compact(read_bronze(spark, lake, SYMBOLS), archive_table(archive, SYMBOLS), SYMBOLS)
+    compact(read_whole_bronze(spark, lake, SYMBOLS), archive_table(archive, SYMBOLS), SYMBOLS)
     if keep_from is None:
-        compact(read_bronze(spark, lake, OHLCV), archive_table(archive, OHLCV))
+        compact(read_whole_bronze(spark, lake, OHLCV), archive_table(archive, OHLCV))
     else:
-        expire_superseded(read_bronze(spark, lake, OHLCV), archive_table(archive, OHLCV), keep_from)
+        expire_superseded(read_whole_bronze(spark, lake, OHLCV), archive_table(archive, OHLCV), keep_from)
 
 
 def compact(bronze: DataFrame, target: str, dataset: Dataset = OHLCV) -> int:
@@ -64,12 +64,19 @@ def partition_liveness(bronze: DataFrame, keep_from: str) -> DataFrame:
 
     A partition expires if it has no live row and its ingest date is before ``keep_from``.
     """
-    loads = bronze.groupBy("symbol", "time", "ingest_date", "_ingested_at").count()
-    is_live = F.col("_ingested_at") == F.max("_ingested_at").over(Window.partitionBy(*OHLCV.key))
+    partition = OHLCV.bronze_partition_by
+    recency = F.rank().over(Window.partitionBy(*OHLCV.key).orderBy(F.desc("_ingested_at")))
+    live = (
+        bronze.groupBy(*OHLCV.key, "ingest_date", "_ingested_at")
+        .agg(F.count("*").alias("live"))
+        .withColumn("recency", recency)
+        .where(F.col("recency") == 1)
+    )
     return (
-        loads.withColumn("live", F.when(is_live, F.col("count")).otherwise(0))
-        .groupBy(*OHLCV.bronze_partition_by)
-        .agg(F.sum("count").alias("row_count"), F.sum("live").alias("live_rows"))
+        bronze.select(*partition, F.lit(1).alias("rows"), F.lit(0).alias("live"))
+        .unionByName(live.select(*partition, F.lit(0).alias("rows"), "live"))
+        .groupBy(*partition)
+        .agg(F.sum("rows").alias("row_count"), F.sum("live").alias("live_rows"))
         .withColumn("expired", (F.col("live_rows") == 0) & (F.col("ingest_date") < keep_from))
     )
 

@@ -13,6 +13,8 @@ from candlelake.learning import clusters, suspects
 from candlelake.plans.silver import read_silver
 from candlelake.sources.bronze import read_bronze
 from candlelake.sources.manifests import read_manifest_files
+from candlelake.streaming.silver import MonthlyMetrics
+from candlelake.streaming.summaries import HOURLY_ERRORS
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,6 +51,7 @@ class LakeTables:
 
 REPORTS: dict[str, Callable[[LakeTables], DataFrame]] = {
     "health": lambda tables: batches.daily_health(tables.manifest_files),
+    "errors": lambda tables: HOURLY_ERRORS.read(tables.spark, tables.lake),
     "pauses": lambda tables: batches.stops_by_pause(tables.manifest_files),
     "failing": lambda tables: batches.failure_streaks(tables.manifest_files),
     "reconcile": lambda tables: batches.reconcile(tables.manifest_files, tables.bronze),
@@ -65,6 +68,7 @@ REPORTS: dict[str, Callable[[LakeTables], DataFrame]] = {
     "issuers": lambda tables: listing.issuers(tables.snapshots),
     "suspects": lambda tables: suspects.rank_suspects(tables.bars),
     "liquidity": lambda tables: profiles.volume_quantiles(tables.bars),
+    "monthly": lambda tables: MonthlyMetrics(tables.spark, tables.lake).read(),
     "quotes": lambda tables: indicators.latest_quotes(tables.days, tables.listing),
     "returns": lambda tables: daily.with_returns(tables.days),
     "moving-averages": lambda tables: indicators.moving_statistics(tables.days),

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlelake.errors import UsageError
 from candlelake.sources import files
 
 DEFAULT_SETTINGS = {
@@ -76,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared is None:
         if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can read and write")
+            raise UsageError("set spark.checkpoint.dir to a folder that all executors can read and write")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="candlelake-"))
         shared = context.getCheckpointDir()
     return shared.rstrip("/")

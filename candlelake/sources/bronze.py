@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from candlelake.datasets import Dataset
 from candlelake.lake import Lake
 from candlelake.sources import files
-from candlelake.sources.parquet import empty_partitions, read_folder, write_folder
+from candlelake.sources.parquet import empty_partitions, read_folder, stored_schema, write_folder
 
 _DATE_FOLDER = "ingest_date="
 
@@ -35,6 +35,17 @@ def read_bronze(
     return rows if ingest_dates is None else rows.where(F.col("ingest_date").isin(list(ingest_dates)))
 
 
+def read_whole_bronze(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
+    """Read Bronze with every raw column that any load has brought, which takes a look at each file's footer."""
+    tiers = filter(None, (archive_of(spark, lake, dataset), lake.bronze_folder(dataset)))
+    return read_bronze(spark, lake, dataset, extra_columns=_undeclared_columns(spark, dataset, tiers))
+
+
+def _undeclared_columns(spark: SparkSession, dataset: Dataset, paths: Iterable[str]) -> list[StructField]:
+    found = {field.name: field for path in paths for field in stored_schema(spark, path)}
+    return [field for name, field in found.items() if name not in dataset.bronze_schema.names]
+
+
 def archive_of(spark: SparkSession, lake: Lake, dataset: Dataset) -> str | None:
     """The path of a dataset's table in the lake's archive, if there is one."""
     path = lake.archive and archive_table(lake.archive, dataset)
@@ -63,9 +74,7 @@ def reopen_dates(spark: SparkSession, lake: Lake, dataset: Dataset, ingest_dates
     archive, folder = archive_of(spark, lake, dataset), lake.bronze_folder(dataset)
     if archive is None or not (closed := set(ingest_dates) - set(dates_in(spark, folder))):
         return
-    stored_schema = spark.read.parquet(archive).schema
-    extra_columns = [field for field in stored_schema if field.name not in dataset.bronze_schema.names]
-    rows = read_bronze(spark, lake, dataset, sorted(closed), extra_columns)
+    rows = read_bronze(spark, lake, dataset, sorted(closed), _undeclared_columns(spark, dataset, [archive]))
     with files.working_folder(spark, lake.path("bronze", "_reopening")) as draft:
         write_folder(rows, draft, dataset.bronze_partition_by)
         files.make_folder(spark, folder)

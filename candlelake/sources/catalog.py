@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from candlelake.datasets import DATASETS, Dataset
+from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.sources import files
 from candlelake.sources.bronze import archive_of, dates_in
@@ -71,7 +72,7 @@ def _describe(spark: SparkSession, name: str) -> tuple[str | None, str]:
         return None, ""
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
     if details["type"] not in ("EXTERNAL", "VIEW"):
-        raise ValueError(f"{name} exists and is not an external table; give the lake other namespaces")
+        raise UsageError(f"{name} exists and is not an external table; give the lake other namespaces")
     return ("VIEW", "") if details["type"] == "VIEW" else ("TABLE", details["location"])
 
 

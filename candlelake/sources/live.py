@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from candlelake.datasets import OHLCV, SYMBOLS, schema_of
+from candlelake.errors import UsageError
 from candlelake.session import materialize, scratch_folder
 from candlelake.sources.task_folder import TaskFolder
 
@@ -87,7 +88,7 @@ class LiveProvider:
     def fetch(self, requests: DataFrame) -> "LiveDelivery":
         spark = requests.sparkSession
         if spark.conf.get("spark.speculation", "false") == "true":
-            raise RuntimeError("turn spark.speculation off: two copies of a lane would call at twice the pace")
+            raise UsageError("turn spark.speculation off: two copies of a lane would call at twice the pace")
         answers = TaskFolder(spark, self.answers_folder or scratch_folder(spark))
         lane = _Lane(self, TaskFolder(spark, scratch_folder(spark)), answers)
         # An answer without rows gives the folder a schema even if every call fails.

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_folder(
@@ -38,6 +39,17 @@ def read_folder(
         return spark.read.schema(schema).options(**options).parquet(*present).to(schema.toNullable())
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of all files under a path, of which there are none if it is absent or has no files."""
+    try:
+        with batched_listing(spark):
+            return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True).schema
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return StructType()
+
+
 def write_folder(
     rows: DataFrame,
     path: str,

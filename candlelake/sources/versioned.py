@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.session import batched_listing
 from candlelake.sources import files
@@ -82,7 +83,7 @@ class VersionedTable:
     def published(self) -> Version:
         """The last published version, which must exist."""
         if (version := self.current()) is None:
-            raise LookupError(f"{self.name} has not been built yet")
+            raise UsageError(f"{self.name} has not been built yet")
         return version
 
     def attach(self, version: Version) -> None:

@@ -27,7 +27,7 @@ def _replay_bronze(bronze: DataFrame, lake: Lake, dataset: Dataset, follow: Call
     """Deliver the oldest ingest dates, then the newest, and those in between last, in a folder per ingest date."""
     day = F.col("ingest_date")
     for portion in (day < WEEK_BEFORE_LAST, day >= LAST_WEEK, (day >= WEEK_BEFORE_LAST) & (day < LAST_WEEK)):
-        write_folder(bronze.where(portion), lake.bronze_folder(dataset), ["ingest_date"], mode="append")
+        write_folder(bronze.where(portion), lake.bronze_folder(dataset), ["ingest_date"], mode="append", regroup=False)
         follow()
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -13,10 +14,17 @@ from candlelake import OHLCV, SYMBOLS
 from candlelake.plans import upkeep
 from candlelake.plans.silver import silver_rows
 from candlelake.sources import files
-from candlelake.sources.bronze import append_bronze, empty_bronze, read_bronze, reopen_dates, replace_bronze
+from candlelake.sources.bronze import (
+    append_bronze,
+    empty_bronze,
+    read_bronze,
+    read_whole_bronze,
+    reopen_dates,
+    replace_bronze,
+)
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.export import read_table
-from candlelake.sources.parquet import read_folder
+from candlelake.sources.parquet import read_folder, write_folder
 from tests.compare import assert_same_table, rows_of
 from tests.rows import at, bar, data_files, table, write_export
 
@@ -72,6 +80,19 @@ def test_a_failed_write_leaves_the_partition_as_it_was(spark, lake):
     assert_same_table(read_bronze(spark, lake, OHLCV), rows)
 
 
+@pytest.mark.parametrize(("mode", "regroup"), [("append", False), ("overwrite", False), ("overwrite", True)])
+def test_tasks_that_die_half_way_neither_double_rows_nor_count_them_twice(spark, tmp_path, mode, regroup):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = spark.range(0, 1000, numPartitions=3).withColumn("part", F.col("id") % 2)
+    flaky, path = rows.mapInArrow(die_on_first_attempt, rows.schema), str(tmp_path / "table")
+    assert write_folder(flaky, path, ["part"], mode=mode, regroup=regroup) == 1000
+    assert_same_table(read_folder(spark, path, rows.schema), rows)
+
+
 def test_a_new_lake_is_empty(spark, lake):
     register_bronze(spark, lake)
     for dataset, width in ((OHLCV, 12), (SYMBOLS, 6)):
@@ -133,6 +154,16 @@ def test_a_compacted_copy_serves_as_an_archive_with_the_same_rows(spark, lake, a
         assert_same_table(spark.table(successor.bronze_table(dataset)), original)
 
 
+def test_extra_raw_columns_survive_the_way_into_an_archive_and_back(spark, lake, tmp_path):
+    replace_bronze(bars(spark, *ARCHIVED), lake, OHLCV)
+    replace_bronze(bars(spark, bar("BBB", "2025-06-09")).withColumn("venue", F.lit("X")), lake, OHLCV)
+    upkeep.archive_bronze(spark, lake, str(tmp_path / "archive"))
+    successor = replace(lake, root=str(tmp_path / "successor"), archive=str(tmp_path / "archive"))
+    reopen_dates(spark, successor, OHLCV, ["2025-06-10"])
+    rows = read_whole_bronze(spark, successor, OHLCV).select("symbol", "venue")
+    assert rows_of(rows) == [("0007", None), ("AAA", None), ("AAA", None), ("BBB", "X")]
+
+
 def test_compaction_does_not_write_over_an_existing_folder(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         upkeep.compact(bars(spark, *ARCHIVED), str(tmp_path))

@@ -1,10 +1,15 @@
+import json
+
 import pytest
 from pyspark import cloudpickle
 
 from candlelake.cli import RATE_LIMITED, main
+from candlelake.plans.bars import bars_from_trades
 from candlelake.reports import REPORTS
+from candlelake.sources.export import read_table
+from candlelake.streaming.summaries import tick_bars
 from tests import clients
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of
 from tests.rows import data_files
 
 RANGE = ("--start", "2024-01-01", "--end", "2025-06-30")
@@ -23,6 +28,8 @@ def filled(spark, awkward_export, tmp_path_factory):
     command("queue", f"{awkward_export}/ingest_runs.parquet", "--source", "FEEDA", *feed)
     command("ohlcv", "--symbols", "aaa, bbb", *RANGE, "--source", "FEEDB", *feed)
     command("refresh", "--baskets", f"{awkward_export}/basket_members.parquet", "--source", "FEEDA", *feed)
+    command("follow", "monthly")
+    command("follow", "errors")
     return command
 
 
@@ -52,6 +59,37 @@ def test_an_archive_is_smaller_without_superseded_partitions(spark, filled, tmp_
     assert 0 < live < whole
 
 
+def test_trades_become_bars(spark, lake, awkward_export):
+    assert main(["--lake", lake.root, "trades", f"{awkward_export}/trade_ticks.parquet", "--interval", "1H"]) == 0
+    expected = bars_from_trades(read_table(spark, awkward_export, "trade_ticks"), ["1H"]).drop("bar_interval")
+    assert_same_table(tick_bars("1H").read(spark, lake), expected)
+
+
+def test_a_query_on_an_export_needs_no_lake(spark, awkward_export, capsys):
+    assert main(["query", "audit.price_adjustments", awkward_export]) == 0
+    assert "|CCC " in capsys.readouterr().out
+
+
+def test_results_are_printed_as_json(spark, lake, tmp_path, capsys):
+    assert main(["--lake", lake.root, "migrate", str(tmp_path / "nothing")]) == 0
+    assert json.loads(capsys.readouterr().out) == {"rows_written": 0}
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["metrics", '{"measures": ["Ohlcv.median"]}'], "unknown member 'Ohlcv.median'"),
+        (["report", "quotes"], "silver.ohlcv has not been built yet"),
+        (["symbols", "--source", "FEEDA"], "provider FEEDA has no listing"),
+        (["query", "audit", "export"], "unknown query 'audit'"),
+    ],
+)
+def test_mistakes_get_one_line(spark, lake, capsys, arguments, message):
+    with pytest.raises(SystemExit, match="2"):
+        main(["--lake", lake.root, *arguments])
+    assert capsys.readouterr().err == f"candlelake: error: {message}\n"
+
+
 def test_settings_come_from_the_environment_and_a_rate_limit_shows_in_the_status(spark, lake, tmp_path, monkeypatch):
     cloudpickle.register_pickle_by_value(clients)
     client = clients.ScriptedClient(tmp_path / "calls")

@@ -86,6 +86,10 @@ def test_forced_loads_replace_and_empty_partitions(spark, lake, provider):
     assert rows_per_symbol(spark, lake) == {"A": 1, "B": 2}
 
 
+def test_a_range_may_be_open_at_both_ends(spark, lake, provider):
+    assert ingest_bars(spark, lake, provider, "A", replace(LOAD, start=date.min, end=date.max)).rows_written == 4
+
+
 def test_a_limit_takes_the_heads_of_all_baskets(spark, lake, provider):
     baskets = frame(spark, "pos INT, symbol STRING", [(1, "E"), (2, "A"), (3, "B"), (1, "D"), (2, "E")])
     report = ingest_bars(spark, lake, provider, baskets, replace(LOAD, limit=3))

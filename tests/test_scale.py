@@ -10,14 +10,14 @@ from candlelake.analytics import queries as analytics
 from candlelake.audit import queries as audit
 from candlelake.metrics import queries as metrics
 from candlelake.metrics.answers import ask
-from candlelake.operators.joins import join_on_keys, salted_join
+from candlelake.operators.joins import join_on_keys, restrict_to, salted_join
 from candlelake.plans import queries as plans
 from candlelake.plans.ingest import ingest_queue
 from candlelake.plans.requests import plan_requests
 from candlelake.plans.silver import replace_silver
 from candlelake.session import overridden
 from candlelake.sources.bronze import append_bronze
-from candlelake.sources.parquet import write_folder
+from candlelake.sources.parquet import read_folder, write_folder
 from candlelake.streaming.silver import follow_bronze
 from tests.rows import bar, data_files, run, table
 
@@ -97,6 +97,14 @@ def test_a_request_for_one_symbol_reads_one_silver_partition(spark, lake, plan_o
     assert re.search(r"PartitionFilters: \[[^\]]*= A\)", plan) and "ReadSchema: struct<volume:bigint>" in plan
 
 
+def test_a_few_wanted_months_prune_the_folders_that_are_read(spark, tmp_path, plan_of):
+    months = spark.range(1, 13).withColumn("month", F.make_date(F.lit(2025), "id", F.lit(1)))
+    write_folder(months, str(tmp_path / "table"), ["month"])
+    stored = read_folder(spark, str(tmp_path / "table"), months.schema)
+    restricted = restrict_to(stored, months.where("id <= 2"), ["month"])
+    assert restricted.count() == 2 and re.search(r"PartitionFilters: \[month#\d+ IN", plan_of(restricted))
+
+
 def test_a_small_load_reads_only_its_part_of_the_feed(spark, awkward_export, plan_of):
     requests = plan_requests(table(spark, "ingest_runs", [run(1, "AAA,BBB")]))
     plan = plan_of(plans.exported_provider(spark, awkward_export).fetch(requests).bars(requests, ["symbol"]))
@@ -138,6 +146,7 @@ def test_a_longer_queue_takes_no_more_jobs(spark, lake, awkward_export):
         runs = table(spark, "ingest_runs", [run(number, f"AAA,S{number}", started) for number in range(count)])
         spark.sparkContext.setJobGroup(started, "ingest")
         ingest_queue(spark, lake, plans.exported_provider(spark, awkward_export), runs)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(started))
 
     assert jobs(300, "2025-07-01T09:00") <= jobs(2, "2025-06-30T09:00") + 3

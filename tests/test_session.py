@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from candlelake import UsageError
 from candlelake.session import materialize, materialized, overridden, shared_folder, tuned
 from candlelake.sources import files
 from candlelake.sources.task_folder import s3_options
@@ -15,7 +16,7 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(UsageError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 

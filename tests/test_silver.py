@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from candlelake import OHLCV, SYMBOLS
+from candlelake import OHLCV, SYMBOLS, UsageError
 from candlelake.plans.merge import merge_into_silver
 from candlelake.plans.silver import (
     BY_MONTH,
@@ -71,7 +71,7 @@ def test_the_bar_table_has_a_partition_per_symbol(spark, lake):
 
 
 def test_readers_see_a_version_only_once_it_is_published(spark, lake):
-    with pytest.raises(LookupError, match="has not been built"):
+    with pytest.raises(UsageError, match="has not been built"):
         read_silver(spark, lake, OHLCV)
     replace_silver(bars(spark, STORED), lake, OHLCV)
     running_query = spark.table(lake.silver_table(OHLCV))

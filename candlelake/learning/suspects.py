@@ -2,13 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.analytics.daily import history
 from candlelake.datasets import BAR_VALUES, PRICES
 from candlelake.functions.values import is_price
-from candlelake.operators.joins import join_on_keys
 from candlelake.operators.ranking import with_ordinal
 from candlelake.plans.validation import SOUND, verdict
 from candlelake.session import materialize
@@ -19,87 +18,102 @@ NEIGHBOUR_DAYS = 3
 # The least spread assumed for each trait, in log units, so that a symbol that hardly moves is not always suspect.
 SPREAD_FLOORS = {"level": 0.01, "gap": 0.005, "span": 0.02, "size": 0.5}
 
-# A symbol's habits are quantiles, which may be off by one part in this many of its bars.
-HABIT_ACCURACY = 200
+# A symbol's habits are quantiles, which may be off by one part in this many of its days.
+HABIT_ACCURACY = 1000
 
 
 def rank_suspects(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     """The Silver bars that score at least ``threshold``, with a ``reason``, and ``place`` 1 for the most suspect.
 
     Four traits are measured on a log scale: the close's distance from the expected close, the gap with which a day
-    opens, the span of the bar's own prices, and its volume. A score is the largest of their distances from the
-    symbol's median, in units of the symbol's usual spread. A gap counts only between days from different loads,
-    where it means that one of them was adjusted and the other not. A bar that breaks a validation rule scores at
-    least the threshold.
+    opens, the span of the bar's own prices, and its volume. A score is the largest of their distances from what is
+    usual for the symbol, in units of its usual spread. A gap counts only between days from different loads, where
+    it means that one of them was adjusted and the other not. A bar that breaks a validation rule scores at least
+    the threshold.
     """
     dated = materialize(bars.select("symbol", "time", *BAR_VALUES, F.xxhash64("ingested_at").alias("load")))
     dated = dated.withColumn("trade_date", F.col("time").cast("date"))
-    described = dated.join(_surroundings(dated), ["symbol", "trade_date"], "left").withColumns(_traits())
-    shown = ["symbol", "time", *BAR_VALUES, "expected_close"]
-    traits = materialize(described.select(*shown, "at_seam", *SPREAD_FLOORS))
-    habits = traits.groupBy("symbol").agg(
-        *(F.percentile_approx(name, [0.5, 0.9], HABIT_ACCURACY).alias(f"usual_{name}") for name in SPREAD_FLOORS)
-    )
-    decades = F.col("level") / math.log(10)
+    decades, at_seam = _level() / math.log(10), F.col("at_seam")
     is_unit_slip = (decades > 0.5) & (F.abs(decades - F.rint(decades)) < 0.1)
-    price_reason = F.when(is_unit_slip, "unit_slip").when(F.col("at_seam"), "half_adjusted").otherwise("price_jump")
+    price_reason = F.when(is_unit_slip, "unit_slip").when(at_seam, "half_adjusted").otherwise("price_jump")
+    seam_gap = F.when(at_seam & (F.col("time") == F.col("opens_at")), F.col("gap"))
     findings = [
-        _finding(F.greatest(_distance("level"), F.when(F.col("at_seam"), _distance("gap"))), price_reason),
-        _finding(_distance("span"), F.lit("wide_range")),
-        _finding(F.abs(_distance("size")), F.lit("odd_volume")),
+        _finding(F.greatest(_distance("level", _level()), _distance("gap", seam_gap)), price_reason),
+        _finding(_distance("span", _span()), F.lit("wide_range")),
+        _finding(F.abs(_distance("size", _log("volume"))), F.lit("odd_volume")),
         _finding(F.when(verdict() != SOUND, float(threshold)), verdict()),
     ]
-    suspects = (
-        join_on_keys(traits, habits, ["symbol"])
-        .select(*shown, F.inline(F.array(F.greatest(*findings))))
+    suspects = materialize(
+        dated.join(_with_habits(_days(dated)), ["symbol", "trade_date"], "left")
+        .select("symbol", "time", *BAR_VALUES, "expected_close", F.inline(F.array(F.greatest(*findings))))
         .where(F.col("score") >= threshold)
     )
     ranked = with_ordinal(suspects.withColumn("innocence", -F.col("score")), ["innocence", "symbol", "time"], "place")
     return ranked.select("place", *suspects.columns)
 
 
-def _surroundings(bars: DataFrame) -> DataFrame:
-    """Per symbol and day, the ``expected_close``, the opening gap, and whether the day before is from another load."""
+def _days(bars: DataFrame) -> DataFrame:
+    """Per symbol and day, a summary of its bars, the ``expected_close``, the opening ``gap``, and ``at_seam``.
+
+    A day is at a seam if the day before is from another load.
+    """
     days = (
         bars.where(F.col("time").isNotNull() & is_price(F.col("close")))
+        .withColumns({"span": _span(), "size": _log("volume")})
         .groupBy("symbol", "trade_date")
         .agg(
             F.min("time").alias("opens_at"),
-            F.min_by(_log("open"), "time").alias("log_open"),
+            F.min_by("open", "time").alias("open"),
             F.max_by("close", "time").alias("close"),
             F.max_by("load", "time").alias("load"),
+            *(F.avg(trait).alias(f"mean_{trait}") for trait in ("span", "size")),
+            *(F.max(trait).alias(f"peak_{trait}") for trait in ("span", "size")),
         )
     )
-    closes = {back: F.lag("close", back).over(history()) for back in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if back}
-    # The nearer of the last two closes counts, so that the day after a mistake is not blamed for it.
-    gap = F.least(*(F.abs(F.col("log_open") - F.log(closes[back])) for back in (1, 2)))
-    return days.withColumn("around", F.sort_array(F.array_compact(F.array(*closes.values())))).select(
-        "symbol",
-        "trade_date",
-        "opens_at",
-        gap.alias("opening_gap"),
-        (F.lag("load").over(history()) != F.col("load")).alias("at_seam"),
-        F.get("around", F.floor(F.size("around") / 2).cast("int")).alias("expected_close"),
-    )
+    offsets = [back for back in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if back]
+    closes = {back: F.lag("close", back).over(history()) for back in offsets}
+    return days.withColumns(
+        {
+            # The nearer of the last two closes counts, so that the day after a mistake is not blamed for it.
+            "gap": F.least(*(F.abs(_log("open") - F.log(closes[back])) for back in (1, 2))),
+            "at_seam": F.lag("load").over(history()) != F.col("load"),
+            "around": F.sort_array(F.array_compact(F.array(*closes.values()))),
+        }
+    ).withColumn("expected_close", F.get("around", F.floor(F.size("around") / 2).cast("int")))
+
+
+def _with_habits(days: DataFrame) -> DataFrame:
+    """Add each trait's ``usual`` value, that of the symbol's median day, and the ``high`` one of every tenth day."""
+    means_and_peaks = {
+        "level": (_level(), _level()),
+        "gap": ("gap", "gap"),
+        "span": ("mean_span", "peak_span"),
+        "size": ("mean_size", "peak_size"),
+    }
+    all_days, habits = Window.partitionBy("symbol"), {}
+    for trait, (mean, peak) in means_and_peaks.items():
+        habits[f"usual_{trait}"] = F.percentile_approx(mean, 0.5, HABIT_ACCURACY).over(all_days)
+        habits[f"high_{trait}"] = F.percentile_approx(peak, 0.9, HABIT_ACCURACY).over(all_days)
+    surroundings = ("opens_at", "expected_close", "gap", "at_seam")
+    return days.withColumns(habits).select("symbol", "trade_date", *surroundings, *habits)
 
 
 def _log(name: str) -> Column:
     return F.when(is_price(F.col(name)), F.log(name))
 
 
-def _traits() -> dict[str, Column]:
-    prices = [_log(name) for name in PRICES]
-    return {
-        "level": F.abs(_log("close") - _log("expected_close")),
-        "gap": F.when(F.col("time") == F.col("opens_at"), F.col("opening_gap")),
-        "span": F.greatest(*prices) - F.least(*prices),
-        "size": _log("volume"),
-    }
+def _level() -> Column:
+    return F.abs(_log("close") - _log("expected_close"))
+
+
+def _span() -> Column:
+    prices = [F.when(is_price(F.col(name)), F.col(name)) for name in PRICES]
+    return F.log(F.greatest(*prices) / F.least(*prices))
 
 
-def _distance(trait: str) -> Column:
-    median, high = F.col(f"usual_{trait}")[0], F.col(f"usual_{trait}")[1]
-    return (F.col(trait) - median) / F.greatest(high - median, F.lit(SPREAD_FLOORS[trait]))
+def _distance(trait: str, value: Column) -> Column:
+    usual, high = F.col(f"usual_{trait}"), F.col(f"high_{trait}")
+    return (value - usual) / F.greatest(high - usual, F.lit(SPREAD_FLOORS[trait]))
 
 
 def _finding(score: Column, reason: Column) -> Column:

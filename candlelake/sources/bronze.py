@@ -1,4 +1,8 @@
-"""The Bronze layer: rows as the provider gave them, plus lineage, in one replaceable partition per load."""
+"""The Bronze layer: rows as the provider gave them, plus lineage, in one replaceable partition per load.
+
+In a lake with an archive, a folder hides the archived rows of its ingest date. So call ``reopen_dates`` before writing
+only a part of a date, as the ingest jobs do.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from candlelake.datasets import Dataset
+from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.sources import files
 from candlelake.sources.parquet import empty_partitions, read_folder, stored_schema, write_folder
@@ -48,8 +53,12 @@ def _undeclared_columns(spark: SparkSession, dataset: Dataset, paths: Iterable[s
 
 def archive_of(spark: SparkSession, lake: Lake, dataset: Dataset) -> str | None:
     """The path of a dataset's table in the lake's archive, if there is one."""
-    path = lake.archive and archive_table(lake.archive, dataset)
-    return path if path and files.exists(spark, path) else None
+    if lake.archive is None:
+        return None
+    if not files.exists(spark, lake.archive):
+        raise UsageError(f"the archive {lake.archive} does not exist")
+    path = archive_table(lake.archive, dataset)
+    return path if files.exists(spark, path) else None
 
 
 def archive_table(archive: str, dataset: Dataset) -> str:

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from candlelake import OHLCV, SYMBOLS
+from candlelake import OHLCV, SYMBOLS, UsageError
 from candlelake.plans import upkeep
 from candlelake.plans.silver import silver_rows
 from candlelake.sources import files
@@ -134,6 +134,11 @@ def test_changing_an_archived_date_copies_that_date_alone(spark, archived_lake):
     assert len(data_files(archived_lake.root)) == 2
 
 
+def test_a_mistyped_archive_is_not_taken_for_an_empty_one(spark, archived_lake):
+    with pytest.raises(UsageError, match="does not exist"):
+        read_bronze(spark, replace(archived_lake, archive=f"{archived_lake.archive}s"), OHLCV)
+
+
 def test_an_interrupted_copy_hides_no_archived_row(spark, archived_lake, monkeypatch):
     def crash(*_):
         raise OSError("stopped")

@@ -1,15 +1,19 @@
 """Files with names of their own, which Spark's writers cannot make, written from inside tasks."""
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 from candlelake.session import ship_package
 from candlelake.sources import files
 
+_BUFFER_BYTES = 1 << 16
+
 # Hadoop's settings for an S3-compatible store, with Arrow's names for them.
 _S3_OPTIONS = {
     "fs.s3a.endpoint": "endpoint_override",
@@ -44,17 +48,26 @@ class TaskFolder:
             filesystem, folder = fs.S3FileSystem(**self._s3_options), unquote(self._uri.removeprefix("s3a://"))
         return fs.SubTreeFileSystem(folder, filesystem)
 
-    def put(self, name: str, content: bytes) -> None:
-        """Store a file whole or not at all, so that a lost task leaves no half-written file in sight."""
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
+        """A file that appears whole or not at all, so that a lost task leaves no half-written file in sight."""
         draft = f".draft-{secrets.token_hex(8)}"
-        with self._opened.open_output_stream(draft) as stream:
-            stream.write(content)
+        with self._opened.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
         self._opened.move(draft, name)
 
+    def reading(self, name: str) -> NativeFile:
+        """The bytes of a file as they are stored."""
+        return self._opened.open_input_stream(name, compression=None)
+
+    def put(self, name: str, content: bytes) -> None:
+        with self.writing(name) as stream:
+            stream.write(content)
+
     def get(self, name: str) -> bytes | None:
         """The content of a file, or ``None`` if there is none of that name."""
         try:
-            with self._opened.open_input_stream(name) as stream:
+            with self.reading(name) as stream:
                 return stream.read()
         except FileNotFoundError:
             return None

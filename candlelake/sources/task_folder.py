@@ -52,7 +52,7 @@ class TaskFolder:
     def writing(self, name: str) -> Iterator[NativeFile]:
         """A file that appears whole or not at all, so that a lost task leaves no half-written file in sight."""
         draft = f".draft-{secrets.token_hex(8)}"
-        with self._opened.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+        with self._opened.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             yield stream
         self._opened.move(draft, name)
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.corpus import WHITE_SPACE, by_row_key, keep_rows, whole_text
+from candlelake.llm.corpus import WHITE_SPACE, by_row_key, keep_rows, sieved, whole_text
 from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize
 
@@ -28,25 +28,28 @@ def exact_duplicates(
     members like any other, and a null text is empty. Texts of any length are compared whole. Other columns are
     ignored, and an empty table gives no rows.
 
-    Only texts whose hash is shared are kept for comparison. Both groupings are reduced before their shuffles, and
-    adaptive execution splits a large group in both joins.
+    Only texts whose hash may be shared are shuffled and compared. Both groupings are reduced before their shuffles,
+    and adaptive execution splits a large group in both joins.
     """
     length = F.length(whole_text()) if prefer_longest else F.lit(0)
     texts = docs.select("doc_id", length.alias("length"), normalise(whole_text()).cast("binary").alias("content"))
     hashed = texts.withColumn("hash", content_hash(F.col("content")))
     shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    described = sieved(hashed, shared, "hash").withColumns(
+        {"text_sha256": F.sha2("content", 256), "content": F.when(F.col("suspect"), F.col("content"))}
+    )
     rows = materialize(
-        join_on_keys(hashed, shared, ["hash"], "left").select(
+        join_on_keys(described, shared.hint("merge"), ["hash"], "left").select(
             "hash",
             F.when(F.isnotnull("count"), F.col("content")).alias("content"),
-            F.sha2("content", 256).alias("text_sha256"),
+            "text_sha256",
             _claim().alias("claim"),
         )
     )
     alone = rows.where(F.isnull("content")).withColumns({"winner": F.col("claim"), "group_size": F.lit(1)})
     copies = rows.where(F.isnotnull("content"))
     groups = copies.groupBy("hash", "content").agg(F.min("claim").alias("winner"), F.count("*").alias("group_size"))
-    return alone.unionByName(join_on_keys(copies, groups, ["hash", "content"])).select(
+    return alone.unionByName(join_on_keys(copies, groups.hint("merge"), ["hash", "content"])).select(
         "claim.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -67,4 +70,4 @@ def _claim() -> Column:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    return keep_rows(docs, exact_duplicates(by_row_key(docs)).where("kept").select("doc_id"))
+    return keep_rows(docs, exact_duplicates(by_row_key(docs)).select("doc_id", "kept"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.corpus import by_row_key, row_key, whole_text
+from candlelake.llm.corpus import by_row_key, keyed_rows, sieved, whole_text
 from candlelake.llm.randomness import looking_random, with_p_values
 from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize
@@ -25,7 +25,12 @@ RANDOM = Kind("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 # Spans that start at the same place are listed in this order.
 KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Kind(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Kind("access", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", r"[0-9a-f]{24,}"),
     RANDOM,
@@ -75,7 +80,8 @@ def _matches(docs: DataFrame) -> DataFrame:
 def _located(scanned: DataFrame) -> DataFrame:
     """A row per secret with its position. Secrets are ASCII, so they have as many bytes as characters."""
     so_far = Window.partitionBy("serial", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    matches = scanned.select("serial", F.posexplode("matches").alias("place", "each")).select("serial", "place", "each.*")
+    listed = scanned.select("serial", F.posexplode("matches").alias("place", "each"))
+    matches = listed.select("serial", "place", "each.*")
     ends = matches.withColumns({"end": F.sum("characters").over(so_far), "end_byte": F.sum("bytes").over(so_far)})
     size = F.length("secret")
     secrets = ends.where(size >= F.col("min_length"))
@@ -88,8 +94,9 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", false_discovery_ra
     A text without secrets, also a null one, stays as it is. Where a text changes, ``n_chars`` follows, if there is one.
     """
     found = find_secrets(by_row_key(docs), false_discovery_rate).where(F.size("spans") > 0)
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    marked = join_on_keys(rows, materialize(found.toDF("key", "spans").distinct()), ["key"], "left")
+    found = materialize(found.toDF("key", "spans").distinct())
+    rows = sieved(keyed_rows(docs), found, "key")
+    marked = join_on_keys(rows.where("suspect"), found, ["key"], "left")
     content = F.make_valid_utf8(F.col("row.text").cast("string")).cast("binary")
     # Passing through a list converts the text once, and not once for every span.
     clean = F.transform(F.array(content), lambda text: _without(text, F.col("spans"), marker))[0]
@@ -97,7 +104,8 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", false_discovery_ra
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
     cleaned = marked.withColumn("clean", F.when(F.isnotnull("spans"), clean))
-    return cleaned.select(F.when(F.isnull("clean"), F.col("row")).otherwise(changed).alias("row")).select("row.*")
+    cleaned = cleaned.select(F.when(F.isnull("clean"), F.col("row")).otherwise(changed).alias("row"))
+    return rows.where("NOT suspect").select("row.*").union(cleaned.select("row.*"))
 
 
 def _without(content: Column, spans: Column, marker: str) -> Column:
@@ -106,4 +114,5 @@ def _without(content: Column, spans: Column, marker: str) -> Column:
     ends = F.array_prepend(F.array_sort(spans["end_byte"]), F.lit(0).cast("long"))
     gaps = F.zip_with(ends, starts, lambda low, high: F.struct(low.alias("low"), (high - low).alias("size")))
     kept = F.filter(gaps, lambda gap, place: (gap["size"] > 0) | (place == 0) | (place == F.size(spans)))
-    return F.array_join(F.transform(kept, lambda gap: content.substr(gap["low"] + 1, gap["size"]).cast("string")), marker)
+    parts = F.transform(kept, lambda gap: content.substr(gap["low"] + 1, gap["size"]).cast("string"))
+    return F.array_join(parts, marker)

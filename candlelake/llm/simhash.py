@@ -50,7 +50,7 @@ def near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int = 2) -> DataFrame:
     """One whole row of each component of ``near_duplicates``: the one with the smallest id, a null id last."""
     components = near_duplicates(by_row_key(docs), shingle_length, max_distance)
-    return keep_rows(docs, components.select("component_id"))
+    return keep_rows(docs, components.select("doc_id", F.col("doc_id") == F.col("component_id")))
 
 
 def _fingerprints(text: Column, shingle_length: int) -> Column:

@@ -27,7 +27,9 @@ def require_byte_level(vocabulary: Vocabulary) -> None:
         raise UsageError("this is not a plain byte-level vocabulary")
 
 
-def encode_texts(rows: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def encode_texts(
+    rows: pa.RecordBatch, vocabulary: Vocabulary
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of the rows, each with the ids of its ``text`` column end to end, and their offsets."""
     parts = list(arrays.text_slices(rows, _BYTES_AT_ONCE))
     words, bounds = zip(*(_words(part["text"], _word_openers(vocabulary)) for part in parts))

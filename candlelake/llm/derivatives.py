@@ -1,4 +1,4 @@
-"""Derivatives of a web crawl: for each response a metadata record (WAT) and a plain-text record (WET) that link to it."""
+"""Derivatives of a web crawl: for each response a linked metadata record (WAT) and plain-text record (WET)."""
 
 import json
 from collections.abc import Iterator

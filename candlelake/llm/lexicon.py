@@ -77,7 +77,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _plain_form(character: str) -> int:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return 0
     return ord(character.lower()[0]) if category[0] in "LMN" or character in SUBSTITUTES else _SPACE
 

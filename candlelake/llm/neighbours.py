@@ -68,7 +68,8 @@ class VectorIndex:
         first_search = _probing(self._quantizer, count, margin, -1)
         first = materialize(_nearest(self._visit(queries.withColumn("radius", F.lit(near)), first_search), count))
         radii = first.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), "radius")
-        unsettled = materialize(queries.join(radii, "vec_id", "left").fillna({"radius": bits}).where(f"radius > {near}"))
+        widened = queries.join(radii, "vec_id", "left").fillna({"radius": bits})
+        unsettled = materialize(widened.where(F.col("radius") > near))
         second = self._visit(unsettled, _probing(self._quantizer, count, margin, near))
         return _nearest(first.drop("rank").unionByName(second), count).drop("radius")
 

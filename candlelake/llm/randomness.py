@@ -152,6 +152,7 @@ def looking_random(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     within = Window.partitionBy(*family)
     share = F.sum("tokens").over(within.orderBy(F.desc("surprise"))) / F.sum("tokens").over(within)
     passes = F.pow(10.0, -F.col("surprise") / _STEPS_PER_DECADE) <= false_discovery_rate * share
-    bars = histogram.withColumn("bar", F.when(passes, F.col("surprise"))).groupBy(*family).agg(F.min("bar").alias("bar"))
+    passing = histogram.withColumn("bar", F.when(passes, F.col("surprise")))
+    bars = passing.groupBy(*family).agg(F.min("bar").alias("bar"))
     judged = graded.join(F.broadcast(bars), family)
     return judged.where(F.isnull("bar") | (F.col("surprise") < F.col("bar"))).select(*tested.columns)

@@ -217,7 +217,8 @@ def _distinct_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     parts = []
     for pieces in arrays.slices(pa.table({"start": starts, "length": lengths}), lengths, _BYTES_AT_ONCE):
         firsts, sizes = (column.to_numpy() for column in pieces.columns)
-        parts.append(arrays.binary_array(data[arrays.ranges(firsts, sizes)], arrays.offsets_of(sizes)).dictionary_encode())
+        strings = arrays.binary_array(data[arrays.ranges(firsts, sizes)], arrays.offsets_of(sizes))
+        parts.append(strings.dictionary_encode())
     encoded = pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.binary())).unify_dictionaries().combine_chunks()
     return encoded.dictionary, encoded.indices.to_numpy()
 

@@ -52,7 +52,7 @@ def maximal_repeats(strings: pa.Array, copies: np.ndarray, min_length: int) -> O
 
 
 def _possible_starts(data: np.ndarray, offsets: np.ndarray, before: np.ndarray, width: int) -> np.ndarray:
-    """The suffixes worth sorting. Where all that begin alike follow the same byte, their subtree has no maximal repeat."""
+    """The suffixes worth sorting. If all that begin alike follow one byte, their subtree has no maximal repeat."""
     starts = ranges(offsets[:-1], np.diff(offsets) - width + 1)
     hashes = window_hashes(data, width)
     starts = starts[np.argsort(hashes[starts])]

@@ -110,7 +110,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (names[number] for batch in batches for number in batch["id"].to_pylist()):
             with source.reading(name) as stream:
-                content = gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else io.BufferedReader(stream)
+                content = gzip.open(stream) if name.endswith(".gz") else io.BufferedReader(stream)
                 yield from as_batches(_parse_file(content, name))
 
     return spark.range(len(names), numPartitions=max(len(names), 1)).mapInArrow(read, RECORD_SCHEMA)

@@ -126,7 +126,7 @@ class Page:
 
 
 def _unescaped(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _plain(text: str) -> str:

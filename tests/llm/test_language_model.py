@@ -65,7 +65,8 @@ def test_the_query_counts_words_exactly_and_compresses_unseen_text(spark, corpus
         return zlib.crc32(str(doc_id).encode()) % 5 != 1
 
     scores = language_model_scores(spark, corpus_dir).collect()
-    assert_close([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scores], unigram_rows(corpus, is_training))
+    baseline = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scores]
+    assert_close(baseline, unigram_rows(corpus, is_training))
     assert all(row.held_out != is_training(row.doc_id) for row in scores)
     assert {row.train_tokens for row in scores} == {sum(row.n_tokens for row in scores if not row.held_out)}
     unseen = sorted(row.bits_per_byte for row in scores if row.held_out)
@@ -92,7 +93,7 @@ def test_the_sums_do_not_depend_on_how_much_is_broadcast(awkward, broadcast_unit
 
 def test_text_unlike_the_training_text_costs_more(spark):
     rows = [(1, prose(1, 3000)), (2, prose(2, 100)), (3, prose(2, 100)[::-1])]
-    costs = {row.doc_id: row.bits_per_byte for row in code_lengths(as_documents(spark, rows), F.col("doc_id") == 1).collect()}
+    costs = dict(code_lengths(as_documents(spark, rows), F.col("doc_id") == 1).drop("score").collect())
     assert 2 * costs[2] < costs[3]
 
 

@@ -17,19 +17,21 @@ def test_the_query_finds_nine_in_ten_true_neighbours_with_exact_scores(spark, co
     ids, vectors = table["vec_id"].to_pylist(), np.array(table["embedding"].to_pylist())
     units = dict(zip(ids, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
     queries = [each for each in ids if each % 50 == 0]
-    true = {(one, other) for one in queries for other in sorted(set(ids) - {one}, key=lambda x: -units[x] @ units[one])[:5]}
+    nearest = {one: sorted(set(ids) - {one}, key=lambda other: -units[other] @ units[one])[:5] for one in queries}
+    true = {(one, other) for one in queries for other in nearest[one]}
 
     found = sorted(nearest_embeddings(spark, corpus_dir).collect())
     assert [row[:2] for row in found] == [(query, rank) for query in queries for rank in range(1, 6)]
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert [row.score for row in found] == pytest.approx([units[row.query_id] @ units[row.vec_id] for row in found], 1e-12)
+    assert all(row.score == pytest.approx(units[row.query_id] @ units[row.vec_id], 1e-12) for row in found)
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(true)
 
 
 @pytest.mark.parametrize(("width", "spread", "shift"), [(200, 0.2, 0), (16, 3, 4)])
 def test_recall_holds_over_many_shards_with_a_third_of_the_rows_alike(spark, width, spread, shift):
     draw = np.random.default_rng(0)
-    vectors = shift + draw.normal(size=(30, width))[draw.integers(30, size=1500)] + spread * draw.normal(size=(1500, width))
+    centres = shift + draw.normal(size=(30, width))
+    vectors = centres[draw.integers(30, size=1500)] + spread * draw.normal(size=(1500, width))
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(pa.table({"vec_id": np.arange(1500), "embedding": list(vectors)}))
     assert VectorIndex(rows, sample_size=300, shard_size=200).recall(rows.where("vec_id % 5 = 0"), 5) >= 0.95

@@ -101,7 +101,8 @@ def test_fragments_cover_each_window_once_and_equal_windows_share_an_anchor():
     draw = random.Random(0)
     texts = [bytes(draw.choices(b"ab", k=size)) for size in (0, 11, 12, 70_000, 0, 13, 5)]
     data, offsets = flat_bytes(pa.array(texts))
-    anchors = [(start + step, anchor) for start, size, anchor in zip(*fragments(data, offsets, 12)) for step in range(size)]
+    runs = zip(*fragments(data, offsets, 12))
+    anchors = [(start + step, anchor) for start, size, anchor in runs for step in range(size)]
     assert [at for at, _ in anchors] == [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - 11)]
     by_content = {(data[at : at + 12].tobytes(), anchor) for at, anchor in anchors}
     assert len(by_content) == len(dict(by_content))

@@ -24,7 +24,7 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE0" * 2
 KEY = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=32))
 LEAKS = [
     (20, f'🙂 é token = "{HEX}" and {ACCESS}, {ACCESS[:-1]} {HEX[:23]}'),
-    (21, "PassWord:abcdef secret=abcde token=token =abcdefg API_KEY' : 'a.b/c+d=' toKen=abcdefgh"),
+    (21, "PassWord:abcdef secret=abcde token=token =abcdefg API_KEY' : 'a.b/c+d=' to\u212aen=abcdefgh"),
     (21, f"{HEX}{ACCESS}{HEX}"),
     (None, f"apikey={ACCESS}"),
     (22, f"é {KEY}== and ThisIsJustAVeryLongClassName2 or keitlichenlichkeitbeung"),
@@ -101,7 +101,7 @@ def test_each_length_has_a_threshold_of_its_own_and_copies_count_once(spark):
 def test_redaction_covers_each_stretch_once_and_changes_nothing_else(spark):
     cleaned = [
         f'🙂 é token = "#" and #, {ACCESS[:-1]} {HEX[:23]}',
-        "PassWord:# secret=abcde token=token =abcdefg API_KEY' : '#' toKen=abcdefgh",
+        "PassWord:# secret=abcde token=token =abcdefg API_KEY' : '#' to\u212aen=abcdefgh",
         "#",
         "apikey=#",
         "é # and ThisIsJustAVeryLongClassName2 or keitlichenlichkeitbeung",

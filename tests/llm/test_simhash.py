@@ -57,8 +57,9 @@ def test_the_grid_misses_no_pair(spark, distance, segments, tile_size):
     draw = random.Random(0)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(8))]
     bits = [*range(8), 31, 32, 62, 63]
-    prints = {signed(centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(0, 3)))) for centre in centres * 40}
-    expected = [pair for pair in combinations(sorted(prints), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
+    flips = (sum(1 << bit for bit in draw.sample(bits, draw.randint(0, 3))) for _ in range(400))
+    prints = {signed(centre ^ flip) for centre, flip in zip(centres * 40, flips)}
+    expected = [(a, b) for a, b in combinations(sorted(prints), 2) if ((a ^ b) % 2**64).bit_count() <= distance]
     table = spark.createDataFrame([(each,) for each in prints], "fingerprint long")
     assert bag(close_pairs(table, distance, segments, tile_size)) == bag(expected)
 
@@ -66,7 +67,8 @@ def test_the_grid_misses_no_pair(spark, distance, segments, tile_size):
 def test_dropping_keeps_one_whole_row_of_each_component(awkward):
     groups = {group for *_, group in components(AWKWARD)}
     kept = drop_near_duplicates(awkward).collect()
-    assert bag(row[:1] for row in kept) == bag([min((AWKWARD[at][0] for at in group), key=id_order)] for group in groups)
+    least_ids = [min((AWKWARD[member][0] for member in group), key=id_order) for group in groups]
+    assert bag(row[:1] for row in kept) == bag(zip(least_ids))
     assert bag(kept) <= bag(awkward)
 
 

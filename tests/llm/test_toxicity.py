@@ -20,7 +20,7 @@ LEXICON = Lexicon({"silly goose": 3.0, "toad": 2.0, "nincompoop*": 2.0}, ("cane
     [
         ("You TOAD, toad!", ["toad", "toad"]),
         ("t0@d 70ad", ["toad", "toad"]),
-        ("ТОАD ｔｏａｄ to​ad 𝐭𝐨𝐚𝐝", ["toad"] * 4),
+        ("ТОАD ｔｏａｄ to\u200bad 𝐭𝐨𝐚𝐝", ["toad"] * 4),
         ("$1l1y \n-- g00s3", ["silly goose"]),
         ("slily goose, toads, atoad, töad", []),
         ("nincompoopery", ["nincompoop*"]),
@@ -69,7 +69,8 @@ def test_terms_and_their_exceptions_are_learned(spark):
 def test_awkward_rows(spark):
     toxic = [(20, "toad!"), (20, "toad!"), (None, prose(1, 20_000) + " toad" * 40)]
     docs = as_documents(spark, AWKWARD + toxic)
-    assert bag(toxicity_scores(docs, LEXICON)) == bag((doc_id, LEXICON.score(text or "")) for doc_id, text in AWKWARD + toxic)
+    expected = [(doc_id, LEXICON.score(text or "")) for doc_id, text in AWKWARD + toxic]
+    assert bag(toxicity_scores(docs, LEXICON)) == bag(expected)
     assert bag(drop_toxic(docs, LEXICON)) == bag(as_documents(spark, AWKWARD))
 
 

@@ -45,7 +45,7 @@ AWKWARD: list[Row] = [
     (None, prose(5, 40)),
     (None, prose(5, 40)),
     (None, None),
-    (-9, "ΟΔΟΣ İstanbul é ǅ ß 漢字かな 🙂 a b  c\n  d\x85e\x1cf\x00g  it's 12 345 END "),
+    (-9, "ΟΔΟΣ İstanbul e\u0301 ǅ ß 漢字かな 🙂 a\u00a0b \u2003c\n \u00a0d\x85e\x1cf\x00g  it's 12 345 END "),
     (10, " a  <|endoftext|> b<|endoftext|>\n <|startoftext|>c <b> \n\n  d\r\n"),
     (11, "a" * 5_000),
     (12, "ab" * 300 + "a" * 70 + "\x00" * 80),

@@ -16,6 +16,8 @@ from candlelake.metrics.models import Measure
 from candlelake.metrics.requests import Filter, MetricRequest, parse_request
 from candlelake.plans.silver import read_silver
 
+DIRECTIONS = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
+
 _COMPARISONS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 
 
@@ -27,7 +29,7 @@ def ask(spark: SparkSession, lake: Lake, request: str | Mapping[str, Any]) -> Da
 
 def answer(silver: DataFrame, request: MetricRequest) -> DataFrame:
     """One row per combination of the request's dimensions, or exactly one if it has none."""
-    rows = silver.where(all_of(map(_condition, request.filters)))
+    rows = silver.where(all_of(map(_as_expression, request.filters)))
     slices = [
         period_start(F.col(dimension.column), GRAINS[grain]).alias(dimension.column) if grain else dimension.column
         for dimension, grain in request.dimensions.items()
@@ -37,22 +39,22 @@ def answer(silver: DataFrame, request: MetricRequest) -> DataFrame:
     else:
         result = rows.select(*slices).distinct()
     if request.order or request.limit is not None:
-        # The dimensions break ties, so that a limit always cuts at the same row.
-        ties = {dimension.column: "asc" for dimension in request.dimensions if dimension.column not in request.order}
-        sort = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
-        keys = [sort[direction](name) for name, direction in {**request.order, **ties}.items()]
+        keys = [DIRECTIONS[direction](name) for name, direction in request.full_order.items()]
         result = result.orderBy(*keys) if keys else result
     return result if request.limit is None else result.limit(request.limit)
 
 
-def _condition(test: Filter) -> Column:
-    """The filter as an expression. A null passes no test but ``notSet``."""
-    column = F.col(test.dimension.column)
+def _as_expression(test: Filter) -> Column:
     values = [
         F.lit(value.isoformat()).cast("timestamp_ntz") if isinstance(value, datetime) else F.lit(value)
         for value in test.values
     ]
-    match test.operator:
+    return condition(test.operator, F.col(test.dimension.column), values)
+
+
+def condition(name: str, column: Column, values: list[Column]) -> Column:
+    """The test that a filter operator stands for. A null passes none but ``notSet``."""
+    match name:
         case "equals":
             return column.isin(values)
         case "notEquals":
@@ -65,7 +67,7 @@ def _condition(test: Filter) -> Column:
             return column.isNotNull()
         case "notSet":
             return column.isNull()
-    return _COMPARISONS[test.operator](column, values[0])
+    return _COMPARISONS[name](column, values[0])
 
 
 def measure_at_levels(
@@ -81,8 +83,27 @@ def measure_at_levels(
     the level's name. A level without columns is a grand total, which has its row even if ``rows`` is empty.
     Where all levels follow from a coarse ``finest`` grouping, only its groups are repeated per level, not the rows.
     """
+    columns = dict.fromkeys(name for level in levels.values() for name in level)
+    groups = parts_at_levels(rows, measures, levels, label, finest)
+    return groups.select(label, *columns, *map(Measure.from_parts, measures))
+
+
+def merged_parts(measures: Collection[Measure]) -> list[Column]:
+    """The aggregates that merge the parts of the measures over several rows or groups."""
+    parts = (part for measure in measures for part in measure.parts().items())
+    return [F.call_function(function, F.col(name)).alias(name) for name, (function, _) in parts]
+
+
+def parts_at_levels(
+    rows: DataFrame,
+    measures: Collection[Measure],
+    levels: Mapping[str, Mapping[str, Column]],
+    label: str,
+    finest: Sequence[str | Column] = (),
+) -> DataFrame:
+    """Like ``measure_at_levels``, but with the parts of the measures, so that groups can be merged further."""
     parts = {name: part for measure in measures for name, part in measure.parts().items()}
-    merged = [F.call_function(function, F.col(name)).alias(name) for name, (function, _) in parts.items()]
+    merged = merged_parts(measures)
     rows = rows.withColumns({name: value for name, (_, value) in parts.items()})
     if finest:
         rows = rows.groupBy(*finest).agg(*merged)
@@ -96,4 +117,4 @@ def measure_at_levels(
     for total in (name for name, level in levels.items() if not level):
         neutral = rows.sparkSession.range(1, numPartitions=1).select(F.lit(total).alias(label))
         spread = spread.unionByName(neutral, allowMissingColumns=True)
-    return spread.groupBy(label, *columns).agg(*merged).select(label, *columns, *map(Measure.from_parts, measures))
+    return spread.groupBy(label, *columns).agg(*merged)

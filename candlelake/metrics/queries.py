@@ -15,7 +15,7 @@ from candlelake.operators.joins import join_on_keys
 from candlelake.operators.ranking import top_per_group
 from candlelake.plans.queries import exported_bars, exported_listing
 from candlelake.session import materialize
-from candlelake.sources.export import read_table
+from candlelake.sources.export import read_table, working_lake
 
 ALL_MEASURES = [f"{BARS.name}.{name}" for name in BARS.measures]
 
@@ -33,9 +33,10 @@ def _ask_bars(spark: SparkSession, data_dir: str, **request: Any) -> DataFrame:
 
 
 def answer_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all saved requests. An invalid one gets a single ``rejected`` row, and its reason is logged."""
+    """Answer all saved requests. An invalid one gets a single ``rejected`` row, and its reason is stored in a table."""
     silver = {BARS.name: exported_bars(spark, data_dir), COMPANIES.name: exported_listing(spark, data_dir)}
-    return answer_saved(read_table(spark, data_dir, "metric_requests"), silver).drop("reason")
+    rejections = working_lake(spark).path("quarantine", "metric_requests")
+    return answer_saved(read_table(spark, data_dir, "metric_requests"), silver, rejections).drop("reason")
 
 
 def metrics_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ class MetricRequest:
     limit: int | None
 
     @property
-    def is_plain(self) -> bool:
-        """Whether the request has nothing but measures and exact dimensions."""
-        return not (self.filters or any(self.dimensions.values()) or self.limit is not None)
+    def full_order(self) -> dict[str, str]:
+        """The direction per output column. The dimensions break ties, so that a limit always cuts at the same row."""
+        return {**self.order, **{each.column: "asc" for each in self.dimensions if each.column not in self.order}}
 
 
 def parse_request(request: str | Mapping[str, Any] | None) -> MetricRequest:

@@ -1,19 +1,25 @@
-"""Answering a whole table of saved requests with one pass over each Silver table."""
+"""Answering a whole table of saved requests with one pass over each Silver table.
 
+The requests stay data. Silver is summed up once for each set of columns that some request slices or filters by, and
+each request is joined to its set. So neither the plan nor the number of jobs grows with the number of requests.
+"""
+
+import json
 import logging
 from collections.abc import Mapping
-from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlelake.metrics.answers import measure_at_levels
-from candlelake.metrics.models import MODELS, Model
-from candlelake.metrics.requests import RequestError, parse_request
+from candlelake.functions.intervals import GRAINS, period_start
+from candlelake.metrics.answers import DIRECTIONS, condition, merged_parts, parts_at_levels
+from candlelake.metrics.models import MODELS, Dimension, Model
+from candlelake.metrics.requests import OPERATORS, RequestError, parse_request
+from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize, ship_package
-from candlelake.sources.parquet import no_rows
+from candlelake.sources.parquet import no_rows, write_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,64 +29,133 @@ ANSWER_SCHEMA = """
     row_count BIGINT, total_volume BIGINT, avg_close DOUBLE, max_close DOUBLE, min_close DOUBLE
 """
 
-LOGGED_REJECTIONS = 20
+# ``detail`` lists the columns that a request needs, with commas. It is ``refined`` if it has a filter or a grain.
+_REVIEW_SCHEMA = """
+    reason STRING, model STRING, detail STRING, slices ARRAY<STRING>, outputs ARRAY<STRING>, refined BOOLEAN,
+    grain STRING, filters ARRAY<STRUCT<name: STRING, operator: STRING, texts: ARRAY<STRING>>>,
+    sort_keys ARRAY<STRUCT<priority: INT, name: STRING, direction: STRING>>, row_limit DOUBLE
+"""
+_TYPES = {"string": "string", "number": "double", "time": "timestamp_ntz"}
 
+# A request's rows are cut to its limit in so many shares first, so that they never all meet in one task.
+_SHARES = 256
 
-def review_requests(saved: DataFrame) -> DataFrame:
-    """For each ``(request_id, json_text)``, the ``reason`` why it is rejected, or else what it asks for.
 
-    That is its ``model``, its ``slicing`` (the dimension columns, comma-separated) and its measures' ``outputs``.
-    """
+def review_requests(saved: DataFrame) -> DataFrame:
+    """For each ``(request_id, json_text)``, the ``reason`` why it is rejected, or else what it asks for."""
     ship_package(saved.sparkSession)
 
-    @F.pandas_udf("model STRING, slicing STRING, outputs ARRAY<STRING>, reason STRING")
-    def review(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_review(text) for text in texts], columns=["model", "slicing", "outputs", "reason"])
+    @F.pandas_udf("string")
+    def review(texts: pd.Series) -> pd.Series:
+        return pd.Series([json.dumps(_review(text)) for text in texts], dtype="string")
 
-    return saved.select("request_id", review("json_text").alias("review")).select("request_id", "review.*")
+    reviews = saved.select("request_id", F.from_json(review("json_text"), _REVIEW_SCHEMA).alias("review"))
+    return reviews.select("request_id", "review.*")
 
 
-def _review(text: str | None) -> tuple[Any, ...]:
+def _review(text: str | None) -> dict[str, object]:
     try:
         request = parse_request(text)
     except RequestError as problem:
-        return None, None, None, str(problem)
-    if not request.is_plain:
-        return None, None, None, "a request with filters, a granularity or a limit has to be asked on its own"
-    slicing = ",".join(sorted(dimension.column for dimension in request.dimensions))
-    return request.model.name, slicing, [measure.output for measure in request.measures], None
-
-
-def answer_saved(saved: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
+        return {"reason": str(problem)}
+    slices, grain = [each.column for each in request.dimensions], next(filter(None, request.dimensions.values()), None)
+    sort_keys = enumerate(request.full_order.items() if request.limit is not None else ())
+    return {
+        "model": request.model.name,
+        "detail": ",".join(sorted({*slices, *(test.dimension.column for test in request.filters)})),
+        "slices": slices,
+        "outputs": [measure.output for measure in request.measures],
+        "refined": bool(request.filters or grain),
+        "grain": grain,
+        "filters": [
+            {"name": test.dimension.column, "operator": test.operator, "texts": list(map(str, test.values))}
+            for test in request.filters
+        ],
+        "sort_keys": [{"priority": place, "name": name, "direction": way} for place, (name, way) in sort_keys],
+        "row_limit": request.limit,
+    }
+
+
+def answer_saved(saved: DataFrame, silver: Mapping[str, DataFrame], rejections: str | None = None) -> DataFrame:
     """The answers to all requests in ``ANSWER_SCHEMA``, given each model's Silver rows by the model's name.
 
-    Members that a request does not name are null. A rejected request has one row, with its reason.
+    Members that a request does not name are null. A rejected request has one row, with its reason. If ``rejections``
+    names a new folder, every ``(request_id, reason)`` is stored there too.
     """
     reviewed = materialize(review_requests(saved))
     rejected = reviewed.where(F.col("reason").isNotNull()).select("request_id", "reason")
-    for request_id, reason in rejected.take(LOGGED_REJECTIONS):
-        log.warning("Request %s is rejected: %s", request_id, reason)
-
-    parts = [rejected.withColumn("status", F.lit("rejected"))]
-    # However many requests there are, a model has only as many slicings as its dimensions have subsets.
-    for name, slicings in reviewed.dropna(subset="model").groupBy("model").agg(F.collect_set("slicing")).collect():
-        requests = reviewed.where(F.col("model") == name)
-        parts.append(_answer_model(MODELS[name], silver[name], requests, sorted(slicings)))
+    if rejections is not None and (count := write_folder(rejected, rejections)):
+        log.warning("%d requests are rejected; the reasons are in %s", count, rejections)
 
     answers = no_rows(saved.sparkSession, StructType.fromDDL(ANSWER_SCHEMA))
-    for part in parts:
-        answers = answers.unionByName(part, allowMissingColumns=True)
+    answers = answers.unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
+    # However many requests there are, a model has only so many sets of columns and so many sort keys.
+    keyed = reviewed.dropna(subset="model").withColumn("key", F.explode_outer("sort_keys"))
+    needs = (F.collect_set("detail"), F.collect_set("key"), F.bool_or("refined"), F.count("row_limit"))
+    for name, details, sort_keys, any_refined, limits in keyed.groupBy("model").agg(*needs).collect():
+        model, requests = MODELS[name], reviewed.where(F.col("model") == name)
+        rows = _answer_model(model, silver[name], requests, sorted(details), any_refined)
+        rows = _within_limits(rows, sorted(sort_keys)) if limits else rows
+        answers = answers.unionByName(rows.drop("sort_keys", "row_limit"), allowMissingColumns=True)
     return answers
 
 
-def _answer_model(model: Model, rows: DataFrame, requests: DataFrame, slicings: list[str]) -> DataFrame:
-    levels = {slicing: {name: F.col(name) for name in slicing.split(",") if name} for slicing in slicings}
-    dimensions = sorted({name for level in levels.values() for name in level})
-    measured = measure_at_levels(rows, model.measures.values(), levels, "slicing")
-    outputs = [measure.output for measure in model.measures.values()]
-    return measured.join(requests, "slicing").select(
+def _answer_model(model: Model, rows: DataFrame, requests: DataFrame, details: list[str], refine: bool) -> DataFrame:
+    levels = {detail: {name: F.col(name) for name in detail.split(",") if name} for detail in details}
+    used = [each for each in model.dimensions.values() if any(each.column in level for level in levels.values())]
+    measures = model.measures.values()
+    groups = join_on_keys(parts_at_levels(rows, measures, levels, "detail"), requests, ["detail"])
+    if refine:
+        refined = _refined(groups.where("refined"), requests.where("refined"), model, used)
+        groups = groups.where("NOT refined").select(refined.columns).union(refined)
+    return groups.select(
         "request_id",
+        "sort_keys",
+        "row_limit",
         F.lit("ok").alias("status"),
-        *dimensions,
-        *(F.when(F.array_contains("outputs", name), F.col(name)).alias(name) for name in outputs),
+        *(dimension.column for dimension in used),
+        *(F.when(F.array_contains("outputs", each.output), each.from_parts()).alias(each.output) for each in measures),
     )
+
+
+def _refined(groups: DataFrame, requests: DataFrame, model: Model, dimensions: list[Dimension]) -> DataFrame:
+    """Filter each request's groups and merge them into its slices. A total keeps its row even if nothing passes."""
+
+    def sliced(dimension: Dimension) -> Column:
+        value, grains = F.col(dimension.column), GRAINS if dimension.kind == "time" else {}
+        periods = (F.when(F.col("grain") == grain, period_start(value, unit)) for grain, unit in grains.items())
+        return F.when(F.array_contains("slices", dimension.column), F.coalesce(*periods, value)).alias(dimension.column)
+
+    passing = groups.where(F.forall("filters", lambda test: F.coalesce(*(_passes(test, each) for each in dimensions))))
+    with_totals = passing.unionByName(requests.where(F.size("slices") == 0), allowMissingColumns=True)
+    by_slice = with_totals.groupBy("request_id", "outputs", "sort_keys", "row_limit", *map(sliced, dimensions))
+    return by_slice.agg(*merged_parts(model.measures.values()))
+
+
+def _passes(test: Column, dimension: Dimension) -> Column:
+    """Whether a group passes a filter, or null if the filter is on another dimension."""
+    column, values = F.col(dimension.column), test["texts"].cast(f"array<{_TYPES[dimension.kind]}>")
+
+    def holds(operator: str, count: int | None) -> Column:
+        if count is not None:
+            return condition(operator, column, [values[place] for place in range(count)])
+        quantifier = F.forall if operator == "notEquals" else F.exists
+        return quantifier(values, lambda value: condition(operator, column, [value]))
+
+    suitable = {name: count for name, (count, kinds) in OPERATORS.items() if dimension.kind in kinds}
+    cases = (F.when(test["operator"] == name, holds(name, count)) for name, count in suitable.items())
+    return F.when(test["name"] == dimension.column, F.coalesce(*cases))
+
+
+def _within_limits(rows: DataFrame, sort_keys: list[tuple[int, str, str]]) -> DataFrame:
+    """Keep the first rows of the requests that have a limit. A sort key is null for the requests that lack it."""
+    order = [F.col("request_id")]
+    for priority, name, direction in sort_keys:
+        key = F.get("sort_keys", priority)
+        applies = (key["name"] == name) & (key["direction"] == direction)
+        order.append(DIRECTIONS[direction](F.when(applies, F.col(name))))
+    limited = rows.where(F.isnotnull("row_limit"))
+    for share in ([F.pmod(F.xxhash64(*rows.columns), _SHARES)], []):
+        place = F.row_number().over(Window.partitionBy("request_id", *share).orderBy(*order))
+        limited = limited.withColumn("place", place).where(F.col("place") <= F.col("row_limit")).drop("place")
+    return rows.where(F.isnull("row_limit")).union(limited)

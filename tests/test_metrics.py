@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.compute as pc
 import pytest
 
 from candlelake import OHLCV, SYMBOLS
@@ -8,7 +9,7 @@ from candlelake.metrics.queries import metric_rollup
 from candlelake.metrics.requests import RequestError, parse_request
 from candlelake.metrics.saved import answer_saved
 from candlelake.plans.silver import latest_values, replace_silver
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of
 from tests.rows import at, bar, company, table, write_export
 
 BARS = [
@@ -48,21 +49,21 @@ def test_requests_are_answered_from_the_published_tables(spark, lake):
     assert rows_of(names) == [("X", 2), ("Y", 1)]
 
 
-@pytest.mark.parametrize(
-    ("request_body", "count"),
-    [
-        (where("symbol", "equals", "AAA", "ccc"), 2),
-        (where("symbol", "contains", "b"), 1),
-        (where("close", "notEquals", 10), 2),
-        (where("close", "gt", "20"), 1),
-        (where("close", "gte", 99), 0),
-        (where("close", "lte", 20), 2),
-        (where("time", "lt", "2025-02-03"), 1),
-        (where("time", "inDateRange", "2025-01-01", "2025-01-31"), 1),
-        (where("time", "set"), 3),
-        (where("close", "notSet"), 1),
-    ],
-)
+FILTERS = [
+    (where("symbol", "equals", "AAA", "ccc"), 2),
+    (where("symbol", "contains", "b"), 1),
+    (where("close", "notEquals", 10), 2),
+    (where("close", "gt", "20"), 1),
+    (where("close", "gte", 99), 0),
+    (where("close", "lte", 20), 2),
+    (where("time", "lt", "2025-02-03"), 1),
+    (where("time", "inDateRange", "2025-01-01", "2025-01-31"), 1),
+    (where("time", "set"), 3),
+    (where("close", "notSet"), 1),
+]
+
+
+@pytest.mark.parametrize(("request_body", "count"), FILTERS)
 def test_filters_apply_to_the_winning_rows(silver, request_body, count):
     assert rows_of(answer(silver, parse_request(request_body))) == [(count,)]
 
@@ -110,6 +111,32 @@ def test_a_rejected_request_does_not_hold_up_the_other_saved_ones(spark, silver)
     ]
 
 
+def test_every_rejection_is_stored_with_its_reason(spark, silver, tmp_path):
+    requests = saved(spark, *({"measures": [f"Ohlcv.m{number}"]} for number in range(100)))
+    answer_saved(requests, {"Ohlcv": silver}, str(tmp_path / "reasons"))
+    reasons = rows_of(spark.read.parquet(str(tmp_path / "reasons")))
+    assert reasons == [(number, f"unknown member 'Ohlcv.m{number}'") for number in range(100)]
+
+
+def test_saved_requests_get_the_rows_that_they_get_when_asked_alone(spark, silver):
+    by_symbol, monthly = {"dimensions": ["Ohlcv.symbol"]}, {"dimension": "Ohlcv.time", "granularity": "month"}
+    bodies = [
+        *(body for body, _ in FILTERS),
+        where("close", "notEquals", 10, 60) | by_symbol,
+        {"measures": ["Ohlcv.avgClose"], "timeDimensions": [monthly]},
+        counting(timeDimensions=[monthly | {"dateRange": ["2025-02-01", "2025-02-28"]}], **by_symbol, limit=1),
+        counting(**by_symbol, order={"Ohlcv.count": "asc"}, limit=1),
+        {"measures": ["Ohlcv.maxClose"], "order": {"Ohlcv.maxClose": "desc"}, "limit": 2} | by_symbol,
+        {"dimensions": ["Ohlcv.close", "Ohlcv.symbol"], "limit": 3},
+        counting(limit=0),
+        counting(**by_symbol),
+    ]
+    together = answer_saved(saved(spark, *bodies), {"Ohlcv": silver}).toArrow()
+    for number, body in enumerate(bodies):
+        alone = answer(silver, parse_request(body))
+        assert_same_table(together.filter(pc.field("request_id") == number).select(alone.columns), alone)
+
+
 def test_totals_have_their_row_even_without_bars(spark, silver, tmp_path):
     answers = answer_saved(saved(spark, counting(), counting(dimensions=["Ohlcv.time"])), {"Ohlcv": silver.limit(0)})
     assert rows_of(answers.select("request_id", "row_count")) == [(0, 0)]

@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlelake.operators.joins import with_shards
 from candlelake.operators.ranking import top_per_group
 from candlelake.session import materialize, ship_package
+from candlelake.sources.parquet import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +36,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, tolerance: float = 0.025,
     ship_package(vectors.sparkSession)
     vectors = materialize(vectors)
     total = vectors.count()
-    if total <= cell_size:
-        return _best(_search_cells(vectors.withColumn("cell", F.lit(0)), ["cell"], count), count)
+    if total < 2:
+        return _best(no_rows(vectors.sparkSession, StructType.fromDDL(PAIR_SCHEMA)), count)
 
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(2 * SAMPLE_SIZE).toArrow()
     probes, pivots = sample[: len(sample) // 2], _matrix(sample["vector"][len(sample) // 2 :])

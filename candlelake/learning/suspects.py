@@ -9,12 +9,14 @@ from candlelake.analytics.daily import history
 from candlelake.datasets import BAR_VALUES, PRICES
 from candlelake.functions.values import is_price
 from candlelake.operators.ranking import with_ordinal
-from candlelake.plans.validation import SOUND, verdict
 from candlelake.session import materialize
 
 # A bar's expected close is the median close of this many days to either side of its own.
 NEIGHBOUR_DAYS = 3
 
+# A change of level, in log units, that no exchange allows from one day to the next, and one that no split brings about.
+JUMP, IMPOSSIBLE_JUMP = math.log(1.3), math.log(50)
+
 # The least spread assumed for each trait, in log units, so that a symbol that hardly moves is not always suspect.
 SPREAD_FLOORS = {"level": 0.01, "gap": 0.005, "span": 0.02, "size": 0.5}
 
@@ -28,20 +30,21 @@ def rank_suspects(bars: DataFrame, threshold: float = 6.0) -> DataFrame:
     Four traits are measured on a log scale: the close's distance from the expected close, the gap with which a day
     opens, the span of the bar's own prices, and its volume. A score is the largest of their distances from what is
     usual for the symbol, in units of its usual spread. A gap counts only between days from different loads, where
-    it means that one of them was adjusted and the other not. A bar that breaks a validation rule scores at least
-    the threshold.
+    it means that one of them was adjusted and the other not. Days that stand at a wrong level together, for however
+    long, are first put back at the right one, so they are all suspect and their sound neighbours are not. Missing and
+    impossible values are left to validation.
     """
     dated = materialize(bars.select("symbol", "time", *BAR_VALUES, F.xxhash64("ingested_at").alias("load")))
     dated = dated.withColumn("trade_date", F.col("time").cast("date"))
     decades, at_seam = _level() / math.log(10), F.col("at_seam")
     is_unit_slip = (decades > 0.5) & (F.abs(decades - F.rint(decades)) < 0.1)
-    price_reason = F.when(is_unit_slip, "unit_slip").when(at_seam, "half_adjusted").otherwise("price_jump")
+    is_rescaled = at_seam | (F.col("shift") != 0)
+    price_reason = F.when(is_unit_slip, "unit_slip").when(is_rescaled, "half_adjusted").otherwise("price_jump")
     seam_gap = F.when(at_seam & (F.col("time") == F.col("opens_at")), F.col("gap"))
     findings = [
         _finding(F.greatest(_distance("level", _level()), _distance("gap", seam_gap)), price_reason),
         _finding(_distance("span", _span()), F.lit("wide_range")),
         _finding(F.abs(_distance("size", _log("volume"))), F.lit("odd_volume")),
-        _finding(F.when(verdict() != SOUND, float(threshold)), verdict()),
     ]
     suspects = materialize(
         dated.join(_with_habits(_days(dated)), ["symbol", "trade_date"], "left")
@@ -70,18 +73,41 @@ def _days(bars: DataFrame) -> DataFrame:
             *(F.max(trait).alias(f"peak_{trait}") for trait in ("span", "size")),
         )
     )
+    days = _levelled(days.withColumn("at_seam", F.lag("load").over(history()) != F.col("load")))
     offsets = [back for back in range(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS + 1) if back]
     closes = {back: F.lag("close", back).over(history()) for back in offsets}
     return days.withColumns(
         {
             # The nearer of the last two closes counts, so that the day after a mistake is not blamed for it.
             "gap": F.least(*(F.abs(_log("open") - F.log(closes[back])) for back in (1, 2))),
-            "at_seam": F.lag("load").over(history()) != F.col("load"),
             "around": F.sort_array(F.array_compact(F.array(*closes.values()))),
         }
     ).withColumn("expected_close", F.get("around", F.floor(F.size("around") / 2).cast("int")))
 
 
+def _levelled(days: DataFrame) -> DataFrame:
+    """Undo the stretches that are off by a power of ten, and then those of a load that is off by any factor."""
+    step = _log("close") - F.lag(_log("close")).over(history())
+    whole_decades = F.rint(step / math.log(10)) * math.log(10)
+    days = _without_excursions(days, F.when(F.abs(step - whole_decades) < JUMP, whole_decades))
+    return _without_excursions(days, F.when(F.col("at_seam") & (F.abs(step) > JUMP), step))
+
+
+def _without_excursions(days: DataFrame, jump: Column) -> DataFrame:
+    """Add up the jumps to a level, and put a day back at the usual one if it has that on both sides or is far off."""
+    level, shift = F.col("level"), F.col("shift")
+    days = days.withColumn("jump", F.zeroifnull(jump)).withColumn("level", F.sum("jump").over(history()))
+    all_days = Window.partitionBy("symbol")
+    days = days.withColumn("shift", level - F.percentile_approx(level, 0.5, HABIT_ACCURACY).over(all_days))
+    usual_day = F.when(F.abs(shift) <= JUMP, F.col("trade_date"))
+    enclosed = F.col("trade_date").between(F.min(usual_day).over(all_days), F.max(usual_day).over(all_days))
+    is_off = (F.abs(shift) > IMPOSSIBLE_JUMP) | (enclosed & (F.abs(shift) > JUMP))
+    days = days.withColumn("shift", F.when(is_off, shift).otherwise(0))
+    prices = {name: F.col(name) * F.exp(-shift) for name in ("open", "close")}
+    # The jump back at the end of a stretch is explained, and is not held against the day after it.
+    return days.withColumns({**prices, "at_seam": F.col("at_seam") & (F.lag(shift).over(history()) == 0)})
+
+
 def _with_habits(days: DataFrame) -> DataFrame:
     """Add each trait's ``usual`` value, that of the symbol's median day, and the ``high`` one of every tenth day."""
     means_and_peaks = {
@@ -94,7 +120,7 @@ def _with_habits(days: DataFrame) -> DataFrame:
     for trait, (mean, peak) in means_and_peaks.items():
         habits[f"usual_{trait}"] = F.percentile_approx(mean, 0.5, HABIT_ACCURACY).over(all_days)
         habits[f"high_{trait}"] = F.percentile_approx(peak, 0.9, HABIT_ACCURACY).over(all_days)
-    surroundings = ("opens_at", "expected_close", "gap", "at_seam")
+    surroundings = ("opens_at", "expected_close", "gap", "at_seam", "shift")
     return days.withColumns(habits).select("symbol", "trade_date", *surroundings, *habits)
 
 

@@ -103,13 +103,26 @@ def test_there_are_as_many_clusters_as_the_points_allow(spark, liquidities, clus
     assert rows_of(cluster(traits).select("cluster_id").distinct()) == list(zip(range(clusters)))
 
 
-def test_planted_mistakes_lead_the_ranking(spark, tmp_path):
-    rows = market_rows()
+def reloaded(symbol, first, last, factor, columns=("open", "high", "low", "close")):
+    chosen = (row for row in market_rows() if row["symbol"] == symbol and at(first) <= row["time"] <= at(last))
+    return [row | {name: row[name] * factor for name in columns} | {"_ingested_at": "2025-07"} for row in chosen]
+
+
+def test_a_long_slip_is_flagged_whole_and_its_neighbours_are_not(spark, tmp_path):
+    slips = [
+        ("S01", "2025-02-03", "2025-02-28", 1000),
+        ("S01", "2025-03-05", "2025-03-18", 1000),
+        ("S02", "2025-06-02", "2025-06-30", 0.001),
+        ("S03", "2025-01-06", "2025-01-31", 0.5),
+    ]
+    rows = market_rows() + [row for slip in slips for row in reloaded(*slip)]
+    ranked = queries.score_suspect_bars(spark, write_export(tmp_path, bronze_ohlcv=rows))
+    expected = [(symbol, at(str(day)), factor != 0.5) for symbol, *span, factor in slips for day in weekdays(*span)]
+    assert rows_of(ranked.select("symbol", "time", F.col("reason") == "unit_slip")) == expected
 
-    def reloaded(symbol, first, last, factor, columns=("open", "high", "low", "close")):
-        chosen = (row for row in rows if row["symbol"] == symbol and at(first) <= row["time"] <= at(last))
-        return [row | {name: row[name] * factor for name in columns} | {"_ingested_at": "2025-07"} for row in chosen]
 
+def test_planted_mistakes_make_up_the_ranking(spark, tmp_path):
+    rows = market_rows()
     rows += reloaded("S01", "2025-02-12", "2025-02-12", 1000)
     rows += reloaded("S02", "2025-03-03", "2025-06-30", 0.5)
     rows += reloaded("S04", "2025-04-09", "2025-04-09", 2, ["high"])
@@ -117,10 +130,9 @@ def test_planted_mistakes_lead_the_ranking(spark, tmp_path):
     ranked = queries.score_suspect_bars(spark, write_export(tmp_path, bronze_ohlcv=rows))
     found = rows_of(ranked.select("place", "symbol", "time", "reason"))
     assert [row[0] for row in found] == list(range(1, len(found) + 1))
-    assert {row[1:] for row in found[:4]} == {
+    assert {row[1:] for row in found} == {
         ("S01", at("2025-02-12"), "unit_slip"),
         ("S02", at("2025-03-03"), "half_adjusted"),
         ("S04", at("2025-04-09"), "wide_range"),
         ("S06", at("2025-05-14"), "odd_volume"),
     }
-    assert sorted(row[3] for row in found[4:]) == ["bad_price", "missing_value", "negative_volume", "no_time"]

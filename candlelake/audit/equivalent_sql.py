@@ -182,7 +182,7 @@ FROM latest a JOIN latest b USING (symbol, time)
 WHERE a._source < b._source
 GROUP BY ALL"""
 
-FEED_DRIFT_SQL = f"""
+_BESIDE_THE_FEED = f"""
 WITH provider AS (
     FROM feed_bars WHERE bar_interval = '1D'
     QUALIFY row_number() OVER (
@@ -196,16 +196,30 @@ WITH provider AS (
            s.close AS silver_close, p.close AS feed_close, s.volume AS silver_volume, p.volume AS feed_volume
     FROM ({SILVER_BARS_SQL}) s FULL JOIN provider p USING (symbol, time)
 )
-FROM compared WHERE drift IS NOT NULL AND time = date_trunc('day', time) AND time >= '2024-01-01'"""
+FROM compared WHERE time = date_trunc('day', time) AND time >= '2024-01-01'"""
+
+FEED_DRIFT_SQL = f"FROM ({_BESIDE_THE_FEED}) WHERE drift IS NOT NULL"
 
 ADJUSTED_HISTORIES_SQL = f"""
-SELECT symbol, count(*) AS bar_count, min(time)::DATE AS first_date, max(time)::DATE AS last_date,
-       median(feed_close / silver_close) AS factor
-FROM ({FEED_DRIFT_SQL})
-WHERE feed_close > 0 AND isfinite(feed_close) AND silver_close > 0 AND isfinite(silver_close)
-  AND abs(feed_close / silver_close - 1) > 0.005
-GROUP BY symbol
-HAVING bar_count >= 20"""
+WITH ratios AS (
+    SELECT symbol, time, feed_close / silver_close AS ratio, min(time) OVER (PARTITION BY symbol) AS history_start
+    FROM ({_BESIDE_THE_FEED})
+    WHERE feed_close > 0 AND isfinite(feed_close) AND silver_close > 0 AND isfinite(silver_close)
+), run_starts AS (
+    SELECT symbol, time AS run_start FROM ratios
+    QUALIFY coalesce(abs(ratio / lag(ratio) OVER (PARTITION BY symbol ORDER BY time) - 1) > 0.005, true)
+), lasting AS (
+    SELECT r.symbol, time, ratio FROM ratios r ASOF JOIN run_starts s ON r.symbol = s.symbol AND time >= run_start
+    QUALIFY count(*) OVER (PARTITION BY r.symbol, run_start) >= if(run_start = history_start, 2, 5)
+), stretch_starts AS (
+    SELECT symbol, time AS stretch_start FROM lasting
+    QUALIFY coalesce(abs(ratio / lag(ratio) OVER (PARTITION BY symbol ORDER BY time) - 1) > 0.005, true)
+)
+SELECT l.symbol, count(*) AS bar_count, stretch_start::DATE AS first_date, max(time)::DATE AS last_date,
+       median(ratio) AS factor
+FROM lasting l ASOF JOIN stretch_starts s ON l.symbol = s.symbol AND time >= stretch_start
+GROUP BY l.symbol, stretch_start
+HAVING abs(factor - 1) > 0.005"""
 
 MISSED_LOADS_SQL = """
 WITH due AS (
@@ -247,14 +261,26 @@ WITH {MANIFESTS}, intervals AS (
     SELECT symbol, run_date, 'missed' FROM ({MISSED_LOADS_SQL}) WHERE made_up_on IS NULL
     UNION ALL
     SELECT symbol, try_strptime(range_start, '%Y-%m-%d')::DATE, 'truncated' FROM ({TRUNCATED_LOADS_SQL})
+), doubts AS (
+    SELECT symbol, coalesce(known, '1D') AS bar_interval,
+           count(since) < count(*) AS undated, min(since) AS doubted_from,
+           string_agg(DISTINCT reason, ',' ORDER BY reason) AS reasons
+    FROM needs LEFT JOIN intervals USING (symbol)
+    WHERE symbol = upper(symbol) AND NOT regexp_matches(symbol, '^$|,|^{WHITE_SPACE}|{WHITE_SPACE}$')
+    GROUP BY symbol, known
+), outstanding AS (
+    SELECT symbol, time, open, high, low, close, volume FROM feed_bars JOIN doubts USING (symbol, bar_interval)
+    WHERE (undated OR time >= doubted_from) AND time < '2025-07-01'
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, time ORDER BY open DESC, high DESC, low DESC, close DESC, volume DESC) = 1
+    EXCEPT
+    SELECT symbol, time, open, high, low, close, volume FROM ({SILVER_BARS_SQL})
 )
 SELECT row_number() OVER (ORDER BY symbol) AS run_id, TIMESTAMPTZ '2025-06-30 08:30:00+00' AS started_at,
-       symbol AS symbols, least(min(since), DATE '2025-06-25') AS start_date, DATE '2025-06-30' AS end_date,
-       coalesce(known, '1D') AS bar_interval, 0 AS symbol_limit, true AS force_reload, 'FEEDA' AS source,
-       3::DOUBLE AS sleep_seconds, string_agg(DISTINCT reason, ',' ORDER BY reason) AS reasons
-FROM needs LEFT JOIN intervals USING (symbol)
-WHERE symbol IS NOT NULL AND since IS NOT NULL
-GROUP BY symbol, known"""
+       symbol AS symbols, least(first_day, DATE '2025-06-25') AS start_date, DATE '2025-06-30' AS end_date,
+       bar_interval, 0 AS symbol_limit, true AS force_reload, 'FEEDA' AS source, 3::DOUBLE AS sleep_seconds, reasons
+FROM doubts LEFT JOIN (SELECT symbol, min(time)::DATE AS first_day FROM outstanding GROUP BY symbol) USING (symbol)
+WHERE undated OR first_day IS NOT NULL"""
 
 SYMBOL_COVERAGE_SQL = """
 WITH loaded AS (

@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlelake.audit import batches, coverage, listing, profiles, queue, reloads, repairs
-from candlelake.functions.times import parse_date
 from candlelake.plans.queries import exported_bars
-from candlelake.plans.schedule import TRAILING_DAYS, scheduled_load
+from candlelake.plans.schedule import scheduled_load
 from candlelake.sources.export import RUN_DATE, SOURCE, read_table, working_lake
 
+# The first day of the provider's history.
+FEED_START = date(2024, 1, 1)
+
 
 def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All manifests as one flat table of items, with broken documents set aside."""
@@ -68,15 +69,16 @@ def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloads.compare_sources(read_table(spark, data_dir, "bronze_ohlcv"))
 
 
-def silver_feed_drift(spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1)) -> DataFrame:
+def silver_feed_drift(spark: SparkSession, data_dir: str, since: date = FEED_START) -> DataFrame:
     """The daily bars on which Silver and the provider no longer agree, from the start of the provider's history."""
     feed = read_table(spark, data_dir, "feed_bars")
     return reloads.drift_from_feed(read_table(spark, data_dir, "bronze_ohlcv"), feed, since)
 
 
 def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols whose history the provider has rescaled since it was loaded, and by what factor."""
-    return reloads.adjusted_histories(silver_feed_drift(spark, data_dir))
+    """The stretches of history that the provider has rescaled since they were loaded, and by what factor."""
+    bronze, feed = read_table(spark, data_dir, "bronze_ohlcv"), read_table(spark, data_dir, "feed_bars")
+    return reloads.adjusted_histories(reloads.compare_with_feed(bronze, feed, FEED_START))
 
 
 def missed_scheduled_loads(
@@ -99,16 +101,12 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_repairs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A queue of forced loads that makes up for gaps, missed runs, failures, cut-short loads and adjustments."""
-    failing_window = F.date_sub(parse_date(F.col("failing_since").substr(1, 10)), TRAILING_DAYS)
-    findings = {
-        "adjusted": price_adjustments(spark, data_dir).select("symbol", "first_date"),
-        "failing": failing_symbols(spark, data_dir).select("symbol", failing_window),
-        "gap": missing_sessions(spark, data_dir).select("symbol", "gap_start"),
-        "missed": missed_scheduled_loads(spark, data_dir).where("made_up_on IS NULL").select("symbol", "run_date"),
-        "truncated": truncated_loads(spark, data_dir).select("symbol", parse_date(F.col("range_start"))),
-    }
-    intervals = batches.loaded_intervals(read_table(spark, data_dir, "manifest_files"))
-    return repairs.repair_queue(findings, intervals, scheduled_load(run_date), SOURCE)
+    bronze, feed = read_table(spark, data_dir, "bronze_ohlcv"), read_table(spark, data_dir, "feed_bars")
+    documents = read_table(spark, data_dir, "manifest_files")
+    missed = missed_scheduled_loads(spark, data_dir).where("made_up_on IS NULL").select("symbol", "run_date")
+    findings = repairs.audit_findings(bronze, documents, feed, FEED_START) | {"missed": missed}
+    intervals = batches.loaded_intervals(documents)
+    return repairs.repair_queue(findings, intervals, bronze, feed, scheduled_load(run_date), SOURCE)
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,12 @@ def compare_sources(bronze: DataFrame) -> DataFrame:
 
 
 def drift_from_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFrame:
-    """The daily bars from ``since`` on that only Silver has, that only the provider has, or that differ.
+    """The daily bars from ``since`` on that only Silver has, that only the provider has, or that differ."""
+    return compare_with_feed(bronze, feed, since).where(F.col("drift").isNotNull())
+
+
+def compare_with_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFrame:
+    """Silver's and the provider's daily bars from ``since`` on, side by side, with their ``drift`` if there is any.
 
     Both sides are deduplicated and matched in the same aggregation, which takes one shuffle.
     """
@@ -115,7 +120,6 @@ def drift_from_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFram
         .where(is_daily)
         .groupBy(*OHLCV.key)
         .agg(F.max(ours).alias("ours"), F.max(theirs).alias("theirs"))
-        .where(drift.isNotNull())
         .select(
             *OHLCV.key,
             drift.alias("drift"),
@@ -127,21 +131,34 @@ def drift_from_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFram
     )
 
 
-def adjusted_histories(drift: DataFrame, min_bars: int = 20, min_change: float = 0.005) -> DataFrame:
-    """From ``drift_from_feed``, the symbols whose past closes the provider has rescaled, as after a split or dividend.
+def adjusted_histories(compared: DataFrame, min_change: float = 0.005, steady_days: int = 5) -> DataFrame:
+    """From ``compare_with_feed``, the stretches of past closes that the provider has rescaled, as after a split.
 
-    ``factor`` is the median ratio of the provider's close to Silver's, over the days on which the two differ by
-    more than ``min_change``. A symbol with fewer than ``min_bars`` such days has only had corrections.
+    Over a stretch the ratio of the provider's close to Silver's is steady, and differs from 1 by over ``min_change``;
+    its ``factor`` is the median ratio. Two splits thus give two stretches. Corrections differ from day to day, so a
+    ratio counts once it has lasted ``steady_days``, or two days from the start of the history. Those that do not last
+    are passed over, and interrupt no stretch.
     """
-    ratio = F.try_divide("feed_close", "silver_close")
+    priced = compared.where(is_price(F.col("feed_close")) & is_price(F.col("silver_close")))
+    runs = _steady_runs(priced.withColumn("ratio", F.col("feed_close") / F.col("silver_close")), min_change)
+    length = F.count("*").over(Window.partitionBy("symbol", "run"))
+    lasts = length >= F.when(F.col("run") == 0, 2).otherwise(steady_days)
     return (
-        drift.where(is_price(F.col("feed_close")) & is_price(F.col("silver_close")) & (F.abs(ratio - 1) > min_change))
-        .groupBy("symbol")
+        _steady_runs(runs.withColumn("lasts", lasts).where("lasts"), min_change)
+        .groupBy("symbol", "run")
         .agg(
             F.count("*").alias("bar_count"),
             F.min("time").cast("date").alias("first_date"),
             F.max("time").cast("date").alias("last_date"),
-            F.median(ratio).alias("factor"),
+            F.median("ratio").alias("factor"),
         )
-        .where(F.col("bar_count") >= min_bars)
+        .where(F.abs(F.col("factor") - 1) > min_change)
+        .drop("run")
     )
+
+
+def _steady_runs(days: DataFrame, min_change: float) -> DataFrame:
+    """Number each symbol's runs from 0. A run ends where the ``ratio`` changes by more than rounding would."""
+    history = Window.partitionBy("symbol").orderBy("time")
+    jumps = F.abs(F.try_divide("ratio", F.lag("ratio").over(history)) - 1) > min_change
+    return days.withColumn("jumps", jumps).withColumn("run", F.count_if("jumps").over(history))

@@ -1,40 +1,76 @@
 """From the findings of the audits to a queue of loads that repairs them."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.datasets import RUN_SCHEMA
-from candlelake.operators.ranking import with_ordinal
+from candlelake.audit import batches, coverage, reloads
+from candlelake.datasets import BAR_VALUES, OHLCV, RUN_SCHEMA
+from candlelake.functions.text import symbol_list
+from candlelake.functions.times import parse_date
+from candlelake.operators.joins import join_on_keys
+from candlelake.operators.ranking import greatest_per_key, with_ordinal
 from candlelake.plans.requests import Load
+from candlelake.plans.schedule import TRAILING_DAYS
+from candlelake.plans.silver import latest_values
+from candlelake.session import materialize
 
 
-def repair_queue(findings: Mapping[str, DataFrame], intervals: DataFrame, load: Load, source: str) -> DataFrame:
-    """One forced run per symbol with a finding, ready for ``ingest_queue``, with the ``reasons`` for it.
+def audit_findings(bronze: DataFrame, manifest_files: DataFrame, feed: DataFrame, since: date) -> dict[str, DataFrame]:
+    """Adjusted histories from ``since`` on, failing symbols, gaps and cut-short loads, for ``repair_queue``."""
+    failing_window = F.date_sub(parse_date(F.col("failing_since").substr(1, 10)), TRAILING_DAYS)
+    adjusted = reloads.adjusted_histories(reloads.compare_with_feed(bronze, feed, since))
+    return {
+        "adjusted": adjusted.select("symbol", "first_date"),
+        "failing": batches.failure_streaks(manifest_files).select("symbol", failing_window),
+        "gap": coverage.session_gaps(bronze).select("symbol", "gap_start"),
+        "truncated": batches.cut_short(manifest_files, feed).select("symbol", parse_date(F.col("range_start"))),
+    }
+
+
+def repair_queue(
+    findings: Mapping[str, DataFrame], intervals: DataFrame, bronze: DataFrame, feed: DataFrame, load: Load, source: str
+) -> DataFrame:
+    """One forced run per symbol that the ``feed`` can repair, ready for ``ingest_queue``, with the ``reasons`` for it.
 
-    ``findings`` maps each reason to rows of a symbol and the first date to load again; ``intervals`` has the
-    ``bar_interval`` of the symbols that are known. A forced run replaces what its day has loaded so far, so each
-    run covers all of its symbol's findings and the range of the day's regular ``load`` as well.
+    ``findings`` maps each reason to rows of a symbol and the first date in doubt; ``intervals`` has the
+    ``bar_interval`` of the symbols that are known. A run starts at the first bar from that date on that the feed has
+    and Silver lacks or has otherwise. Without such a bar there is no run, so a plan that has been carried out does not
+    come back. A finding without a date cannot be ruled out in this way, and always gets its run. A forced run replaces
+    what its day has loaded so far, so each covers the range of the day's regular ``load`` as well. Symbols that a typed
+    list cannot spell, such as lower-case ones, get no run.
     """
+    run, day = load.as_run(source), F.col("time").cast("date")
     needs = reduce(
         DataFrame.union,
         (rows.toDF("symbol", "since").withColumn("reason", F.lit(reason)) for reason, rows in findings.items()),
     )
-    symbols = (
-        needs.dropna()
+    symbols = materialize(
+        needs.where(symbol_list(F.col("symbol"), F.lit(0)) == F.array("symbol"))
         .groupBy("symbol")
-        .agg(F.min("since").alias("since"), F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("reasons"))
+        .agg(
+            F.when(F.bool_and(F.isnotnull("since")), F.min("since")).alias("since"),
+            F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("reasons"),
+        )
         .join(intervals, "symbol", "left")
+        .fillna({"bar_interval": load.interval})
     )
-    run = load.as_run(source)
+    in_doubt = join_on_keys(feed, symbols, ["symbol", "bar_interval"])
+    in_doubt = in_doubt.where(day.between(F.coalesce("since", day), run["end_date"]))
+    offered = greatest_per_key(in_doubt, OHLCV.key, BAR_VALUES)
+    held = latest_values(bronze.join(symbols, "symbol", "left_semi"), OHLCV)
+    lacking = join_on_keys(offered, held, offered.columns, "left_anti")
+    outstanding = lacking.groupBy("symbol").agg(F.min(day).alias("first"))
+    wanted = symbols.join(outstanding, "symbol", "left").where(F.isnotnull("first") | F.isnull("since"))
     repair = {
         "run_id": F.col("number"),
         "symbols": F.col("symbol"),
-        "start_date": F.least("since", run["start_date"]),
-        "bar_interval": F.coalesce("bar_interval", run["bar_interval"]),
+        "start_date": F.least("first", run["start_date"]),
+        "bar_interval": F.col("bar_interval"),
         "force_reload": F.lit(True),
     }
-    numbered = with_ordinal(symbols, ["symbol"], "number")
+    numbered = with_ordinal(materialize(wanted), ["symbol"], "number")
     return numbered.withColumns(run | repair).select(*RUN_SCHEMA.names, "reasons")

@@ -6,7 +6,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -18,15 +18,17 @@ from candlelake.lake import Lake
 from candlelake.metrics.answers import ask
 from candlelake.plans import upkeep
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
+from candlelake.plans.periods import PeriodProvider
 from candlelake.plans.refresh import refresh_day
-from candlelake.plans.requests import DEFAULT_SLEEP_SECONDS, Load, outcome_counts
+from candlelake.plans.requests import DEFAULT_SLEEP_SECONDS, Load
+from candlelake.plans.retraction import retract_bars
 from candlelake.plans.schedule import EXCHANGE_ZONE
-from candlelake.plans.silver import TRADE_MONTH, copy_to_catalog, read_silver, rebuild_silver
+from candlelake.plans.silver import FOR_MERGING, copy_to_catalog, read_silver, rebuild_silver
 from candlelake.plans.sql import run_sql
 from candlelake.plans.validation import quarantine_bars
 from candlelake.reports import REPORTS, LakeTables
 from candlelake.session import build_session
-from candlelake.sources.baskets import VN30
+from candlelake.sources.baskets import VN30, whole_market
 from candlelake.sources.catalog import register_bronze
 from candlelake.sources.live import LiveProvider
 from candlelake.sources.manifests import stream_manifest_files
@@ -59,13 +61,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _symbols(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Load the company listing into Bronze."""
-    _print(ingest_listing(spark, lake, _provider(spark, options)))
+    _print(ingest_listing(spark, lake, _provider(spark, options), ingest_date=options.ingest_date))
 
 
 def _ohlcv(spark: SparkSession, lake: Lake, options: Options) -> int:
-    """Load price bars into Bronze. Run it again to resume after a rate limit."""
+    """Load price bars into Bronze. Run it again to resume after a rate limit or a crash."""
     load = Load(options.start, options.end, options.interval, options.limit, options.force, options.sleep)
-    report = ingest_bars(spark, lake, _provider(spark, options), _chosen_symbols(spark, options), load)
+    load, provider = replace(load, ingest_date=options.ingest_date), _provider(spark, options)
+    report = ingest_bars(spark, lake, provider, _chosen_symbols(spark, provider, options), load)
     _print(report)
     return RATE_LIMITED if report.rate_limited else 0
 
@@ -73,19 +76,25 @@ def _ohlcv(spark: SparkSession, lake: Lake, options: Options) -> int:
 def _queue(spark: SparkSession, lake: Lake, options: Options) -> int:
     """Load a whole table of queued runs into Bronze."""
     result = ingest_queue(spark, lake, _provider(spark, options), spark.read.parquet(options.runs))
-    counts = result.items.agg(*outcome_counts()).first()
-    _print({"rows_written": result.rows_written, **counts.asDict()})
-    return RATE_LIMITED if counts.rate_limited else 0
+    _print({"rows_written": result.rows_written, **result.counts})
+    return RATE_LIMITED if result.counts["rate_limited"] else 0
 
 
 def _refresh(spark: SparkSession, lake: Lake, options: Options) -> int:
-    """Run the scheduled day: both loads, registration and both Silver builds."""
+    """Run the scheduled day: both loads, registration and both Silver builds. After a failure, run what is left."""
     now = datetime.now(ZoneInfo(EXCHANGE_ZONE))
-    provider, symbols = _provider(spark, options), _chosen_symbols(spark, options)
+    provider = _provider(spark, options)
+    symbols = _chosen_symbols(spark, provider, options)
     report = refresh_day(spark, lake, provider, options.date or now.date(), symbols, options.sleep, now)
     _print(report.results)
     report.raise_failures()
-    return RATE_LIMITED if report.results["ingest_ohlcv"].rate_limited else 0
+    loaded = report.results.get("ingest_ohlcv")
+    return RATE_LIMITED if loaded and loaded.rate_limited else 0
+
+
+def _retract(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Move the bars of a distrusted source to the quarantine, and let Silver fall back to the other loads."""
+    _print(retract_bars(spark, lake, options.source))
 
 
 def _register(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -115,7 +124,7 @@ def _follow(spark: SparkSession, lake: Lake, options: Options) -> None:
 def _trades(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Build intraday bars from the Parquet files of single trades that land in a folder."""
     ticks = stream_parquet(spark, options.inbox, TRADE_SCHEMA)
-    follow_trades(ticks, lake, options.interval, Pace(options.every), options.forget_after).awaitTermination()
+    follow_trades(ticks, lake, options.interval, Pace(options.every)).awaitTermination()
 
 
 def _validate(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -135,7 +144,7 @@ def _metrics(spark: SparkSession, lake: Lake, options: Options) -> None:
 
 def _report(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Run an audit of the lake, or an analysis of its Silver tables."""
-    _deliver(REPORTS[options.name](LakeTables(spark, lake)), options)
+    _deliver(REPORTS[options.name](LakeTables(spark, lake, options.feed, options.runs, options.source)), options)
 
 
 def _query(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -160,13 +169,16 @@ def _migrate(spark: SparkSession, lake: Lake, options: Options) -> None:
 
 def _provider(spark: SparkSession, options: Options) -> Provider:
     if options.client:
-        clients = [pkgutil.resolve_name(factory)() for factory in options.client]
-        return LiveProvider(options.source, clients, answers_folder=options.keep_answers)
-    tables = (spark.read.parquet(path) if path else None for path in (options.feed, options.listing))
-    return TableProvider(options.source, *tables)
+        provider = LiveProvider(options.source, [pkgutil.resolve_name(factory)() for factory in options.client])
+    else:
+        tables = (spark.read.parquet(path) if path else None for path in (options.feed, options.listing))
+        provider = TableProvider(options.source, *tables)
+    return PeriodProvider(provider) if options.roll_up else provider
 
 
-def _chosen_symbols(spark: SparkSession, options: Options) -> str | tuple[str, ...] | DataFrame:
+def _chosen_symbols(spark: SparkSession, provider: Provider, options: Options) -> str | tuple[str, ...] | DataFrame:
+    if options.market:
+        return whole_market(provider.listing(spark))
     if options.baskets:
         return spark.read.parquet(options.baskets)
     return VN30 if options.vn30 else options.symbols
@@ -198,27 +210,31 @@ def _parser() -> Parser:
             add_options(subparser)
         return subparser
 
-    command(_symbols, _provider_options)
-    command(_ohlcv, _provider_options, _symbol_options, _range_options)
+    command(_symbols, _provider_options, _date_option)
+    command(_ohlcv, _provider_options, _symbol_options, _range_options, _date_option)
     command(_queue, _provider_options).add_argument("runs", metavar="PATH", help="a Parquet table of runs")
     refresh = command(_refresh, _provider_options, _symbol_options)
     refresh.add_argument("--date", type=date.fromisoformat, help="the end of the trailing window; today by default")
     command(_register)
+    command(_retract).add_argument("source", help="the provider's name, as recorded with its rows")
 
     silver = command(_silver)
     silver.add_argument("dataset", choices=DATASETS)
-    silver.add_argument("--partition-by", nargs="+", choices=("symbol", TRADE_MONTH), help="a new layout for bars")
+    silver.add_argument("--partition-by", nargs="+", choices=("symbol", *FOR_MERGING), help="a new layout for bars")
     silver.add_argument("--copy-to", metavar="TABLE", help="also replace this table of an Iceberg catalog")
     command(_follow, _pace_option).add_argument("table", choices=(*DATASETS, "monthly", "errors"))
     trades = command(_trades, _pace_option)
     trades.add_argument("inbox", metavar="PATH", help="the folder in which the trades land")
     trades.add_argument("--interval", default="15m", help="such as 1m, 15m or 1H")
-    trades.add_argument("--forget-after", help="for a feed in order of arrival, keep trade ids only this long")
     command(_validate)
 
     command(_sql, _output_options).add_argument("text")
     command(_metrics, _output_options).add_argument("text")
-    command(_report, _output_options).add_argument("name", choices=REPORTS)
+    report = command(_report, _output_options)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--feed", metavar="PATH", help="for drift, adjustments and repairs: the provider's bars")
+    report.add_argument("--runs", metavar="PATH", help="for hazards: a Parquet table of queued runs")
+    _add_setting(report, "source", "for repairs: the provider's name")
     query = command(_query, _output_options)
     query.add_argument("name", metavar="PACKAGE.QUERY", help="such as audit.plan_repairs")
     query.add_argument("export", metavar="PATH")
@@ -243,7 +259,7 @@ def _add_setting(
 def _provider_options(parser: Parser) -> None:
     _add_setting(parser, "source", "the provider's name, recorded with every row", required=True)
     parser.add_argument("--client", action="append", metavar="MODULE:FACTORY", help="a live client, one per API key")
-    parser.add_argument("--keep-answers", metavar="PATH", help="a folder from which a crashed load reuses its answers")
+    parser.add_argument("--roll-up", action="store_true", help="make weekly and monthly bars from its daily ones")
     parser.add_argument("--feed", metavar="PATH", help="without a client: the provider's Parquet table of bars")
     parser.add_argument("--listing", metavar="PATH", help="without a client: its Parquet table of companies")
 
@@ -253,6 +269,7 @@ def _symbol_options(parser: Parser) -> None:
     choice.add_argument("--symbols", help="a comma list")
     choice.add_argument("--baskets", metavar="PATH", help="a Parquet table with pos and symbol")
     choice.add_argument("--vn30", action="store_true", help="the members of the VN30 index")
+    choice.add_argument("--market", action="store_true", help="every company in the provider's listing")
     _add_setting(parser, "sleep", "seconds between live calls", default=DEFAULT_SLEEP_SECONDS, convert=float)
 
 
@@ -264,6 +281,10 @@ def _range_options(parser: Parser) -> None:
     parser.add_argument("--force", action="store_true", help="also load the symbols that today already has")
 
 
+def _date_option(parser: Parser) -> None:
+    parser.add_argument("--ingest-date", type=date.fromisoformat, help="land under this date instead of today's in UTC")
+
+
 def _pace_option(parser: Parser) -> None:
     parser.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
 

@@ -18,13 +18,13 @@ SPARE_BARS = 20
 # The calendar grains of a dashboard, as intervals.
 GRAINS = {"minute": "1m", "hour": "1H", "day": "1D", "week": "1W", "month": "1M", "quarter": "3M", "year": "12M"}
 
-_CALENDAR_UNITS = {"1W": "week", "1M": "month", "3M": "quarter", "12M": "year"}
+CALENDAR_UNITS = {"1W": "week", "1M": "month", "3M": "quarter", "12M": "year"}
 _UNIT_MINUTES = {"m": 1, "H": 60, "D": MINUTES_PER_DAY}
 
 
 def step_minutes(interval: str) -> int:
     """The length in minutes of an interval of up to a day. Longer intervals are made of whole days."""
-    if interval in _CALENDAR_UNITS:
+    if interval in CALENDAR_UNITS:
         return MINUTES_PER_DAY
     match = re.fullmatch(r"([0-9]+)([mHD])", interval)
     minutes = int(match[1]) * _UNIT_MINUTES[match[2]] if match else 0
@@ -35,8 +35,8 @@ def step_minutes(interval: str) -> int:
 
 def period_start(time: Column, interval: str) -> Column:
     """The start of the period that holds ``time``. Periods are aligned to midnight, and weeks start on Monday."""
-    if interval in _CALENDAR_UNITS:
-        return midnight(F.trunc(time.cast("date"), _CALENDAR_UNITS[interval]))
+    if interval in CALENDAR_UNITS:
+        return midnight(F.trunc(time.cast("date"), CALENDAR_UNITS[interval]))
     step = step_minutes(interval)
     if step == MINUTES_PER_DAY:
         return midnight(time)

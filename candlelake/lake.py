@@ -14,8 +14,12 @@ class Lake:
         bronze/ohlcv/ingest_date=D/symbol=S/     raw bars, one folder per load
         bronze/symbols/ingest_date=D/            raw listing snapshots
         bronze/_manifests/DATASET/BATCH.json     one audit document per batch
+        bronze/_answers/LOAD/ATTEMPT/            a live provider's answers, from which a killed load resumes
         silver/TABLE/                            deduplicated tables
         summaries/TABLE/                         tables that streams keep up to date
+        facts/TABLE/                             the distinct facts behind them
+        quarantine/ohlcv/                        the bars of retracted sources
+        runs/DATE/ATTEMPT/STEP.json              how each step of a scheduled day ended
         checkpoints/JOB/                         where each stream has got to
 
     A lake may start from an ``archive``: a folder with earlier Bronze rows in the large tables

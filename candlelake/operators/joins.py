@@ -48,34 +48,19 @@ def salted_join(rows: DataFrame, users: DataFrame, key: str, salt: Column, shard
     return copies.join(spread, [key, "shard"]).drop("shard")
 
 
-def prune_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Let the scan of ``rows`` skip folders and row groups that ``wanted`` has no use for. Other rows may remain.
-
-    A column with up to ``MAX_LITERALS`` wanted values becomes a literal filter; one with more is not filtered.
-    """
-    tests = (_literal_test(wanted, name) for name in columns)
-    return rows.where(all_of(test for test in tests if test is not None))
-
-
 def restrict_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly the rows whose values in ``columns`` occur together in ``wanted``.
 
-    The first column prunes the scan as in ``prune_to``, and a semi-join decides whatever that leaves open.
+    A semi-join decides, and the first column prunes the scan as in ``prune_to``.
     """
-    if not columns:
-        return rows
-    test = _literal_test(wanted, columns[0])
-    if test is not None:
-        rows = rows.where(test)
-    if test is not None and len(columns) == 1:
-        return rows
-    return join_on_keys(rows, wanted.select(*columns).distinct(), columns, "left_semi")
+    return join_on_keys(prune_to(rows, wanted, columns[0]), wanted.select(*columns).distinct(), columns, "left_semi")
 
 
-def _literal_test(wanted: DataFrame, name: str) -> Column | None:
+def prune_to(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """Tell the scan of ``rows`` the wanted values of a column, if they are few. A join has to follow in any case."""
     texts = wanted.select(name).distinct().limit(MAX_LITERALS + 1).select(F.col(name).cast("string"))
     values = [text for (text,) in texts.collect()]
     if len(values) > MAX_LITERALS:
-        return None
+        return rows
     listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.col(name).isNull() if None in values else listed
+    return rows.where(listed | F.col(name).isNull() if None in values else listed)

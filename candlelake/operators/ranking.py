@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,11 @@ def with_ordinal(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     The rows are sorted into ranges and numbered within each. Only the sizes of the ranges are added up centrally.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranges.groupBy("_range").count()
-    offsets = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.join(offsets, "_range").withColumn(name, F.col("_offset") + place).drop("_range", "_offset")
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    serials = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialize(ranges.withColumns(serials))
+    extents = sorted(numbered.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    indices, firsts, sizes = np.array(extents, np.int64).reshape(-1, 3).T
+    shifts = np.zeros(indices.max(initial=0) + 1, np.int64)
+    shifts[indices] = 1 + np.cumsum(sizes) - sizes - firsts
+    return numbered.withColumn(name, F.col(name) + F.lit(shifts)[F.col("_range")]).drop("_range")

@@ -61,17 +61,22 @@ def _roll_up(bars: DataFrame, intervals: Sequence[str], tally: Column) -> DataFr
     return (
         bars.select("*", F.inline(F.array(*periods)))
         .groupBy("bar_interval", "symbol", F.col("period").alias("time"))
-        .agg(
-            F.min_by("open", F.when(F.col("open").isNotNull(), time)).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", F.when(F.col("close").isNotNull(), time)).alias("close"),
-            F.sum("volume").alias("volume"),
-            tally,
-        )
+        .agg(*rolled_up_values(), tally)
     )
 
 
+def rolled_up_values() -> list[Column]:
+    """The aggregates that make one bar of several with distinct times."""
+    time = F.col("time")
+    return [
+        F.min_by("open", F.when(F.col("open").isNotNull(), time)).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), time)).alias("close"),
+        F.sum("volume").alias("volume"),
+    ]
+
+
 def last_bars(feed: DataFrame, start: date, end: date, count: int = PROVIDER_DEFAULT_COUNT) -> DataFrame:
     """The last ``count`` bars of each series within a date range, with ``place`` 1 for the newest."""
     newest_first = [F.desc_nulls_last(name) for name in ("time", *BAR_VALUES)]

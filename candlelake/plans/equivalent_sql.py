@@ -282,3 +282,55 @@ SELECT ingest_date, symbol, count(*) AS row_count, count(*) FILTER (is_live) AS
        live_rows = 0 AND ingest_date < '2025-06-23' AS expired
 FROM (SELECT *, rank() OVER (PARTITION BY symbol, time ORDER BY _ingested_at DESC) = 1 AS is_live FROM bronze_ohlcv)
 GROUP BY ingest_date, symbol"""
+
+PERIOD_BARS_SQL = """
+WITH days AS (
+    FROM feed_bars
+    WHERE bar_interval = '1D' AND time::DATE BETWEEN '2024-01-01' AND '2025-06-27'
+      AND symbol IN (SELECT symbol FROM basket_members)
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, time
+        ORDER BY open DESC, high DESC, low DESC, close DESC, volume DESC, match_count DESC) = 1
+), periods AS (
+    SELECT '1W' AS asked, date_trunc('week', time)::TIMESTAMP AS period, * FROM days
+    UNION ALL
+    SELECT '1M', date_trunc('month', time)::TIMESTAMP, * FROM days
+)
+SELECT asked AS bar_interval, symbol, period AS time,
+       first(open ORDER BY periods.time) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY periods.time) FILTER (close IS NOT NULL) AS close,
+       sum(volume)::BIGINT AS volume, sum(match_count)::BIGINT AS match_count,
+       '2025-06-30T12:00:00.000000+00:00' AS _ingested_at, 'FEEDA' AS _source, '20250630T120000Z-' AS _batch_id,
+       symbol AS _symbol, '2025-06-27' AS ingest_date
+FROM periods GROUP BY asked, symbol, period"""
+
+STEP_OUTCOMES_SQL = """
+WITH new_bars AS (
+    SELECT symbol, time FROM feed_bars
+    WHERE bar_interval = '1D' AND time::DATE BETWEEN '2025-06-25' AND '2025-06-30'
+      AND symbol IN (SELECT symbol FROM basket_members)
+      AND symbol NOT IN (SELECT symbol FROM bronze_ohlcv WHERE ingest_date = '2025-06-30')
+), bars AS (
+    SELECT symbol, time FROM bronze_ohlcv UNION ALL FROM new_bars
+), listed AS (
+    SELECT symbol FROM bronze_symbols WHERE ingest_date <> '2025-06-30' UNION ALL SELECT symbol FROM feed_listing
+)
+SELECT 1 AS attempt, 'ingest_ohlcv' AS step, 'ok' AS status, count(*) AS row_count FROM new_bars
+UNION ALL SELECT 1, 'silver_ohlcv', 'ok', count(*) FROM (SELECT DISTINCT * FROM bars)
+UNION ALL SELECT 1, 'ingest_symbols', 'failed', NULL
+UNION ALL SELECT 1, unnest(['register', 'silver_symbols']), 'blocked', NULL
+UNION ALL SELECT 2, unnest(['ingest_ohlcv', 'silver_ohlcv']), 'kept', NULL
+UNION ALL SELECT 2, 'ingest_symbols', 'ok', count(*) FROM feed_listing
+UNION ALL SELECT 2, 'silver_symbols', 'ok', count(*) FROM (SELECT DISTINCT * FROM listed)
+UNION ALL SELECT 2, 'register', 'ok', (SELECT count(*) FROM bars) + (SELECT count(*) FROM listed)"""
+
+RETRACTED_BARS_SQL = f"""
+SELECT r.symbol, r.time, retracted_rows,
+       CASE WHEN n.symbol IS NULL THEN 'removed' WHEN o.source <> 'FEEDB' THEN 'kept'
+            WHEN (o.open, o.high, o.low, o.close, o.volume) IS DISTINCT FROM (n.open, n.high, n.low, n.close, n.volume)
+            THEN 'restated' ELSE 'confirmed' END AS outcome,
+       n.open, n.high, n.low, n.close, n.volume, n.source, n.ingested_at
+FROM (SELECT symbol, time, count(*) AS retracted_rows FROM bronze_ohlcv WHERE _source = 'FEEDB' GROUP BY ALL) r
+JOIN ({SILVER_BARS_SQL}) o ON o.symbol = r.symbol AND o.time IS NOT DISTINCT FROM r.time
+LEFT JOIN ({winning_bars("(FROM bronze_ohlcv WHERE _source <> 'FEEDB')")}) n
+       ON n.symbol = r.symbol AND n.time IS NOT DISTINCT FROM r.time"""

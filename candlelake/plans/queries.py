@@ -4,18 +4,23 @@ The jobs run in a new working lake whose archive is the export's Bronze, so they
 history. The default dates are those of an export taken on ``RUN_DATE``, before that day's scheduled run.
 """
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.datasets import DATASETS, OHLCV, SYMBOLS
+from candlelake.datasets import BAR_VALUES, DATASETS, OHLCV, SYMBOLS
+from candlelake.functions.values import fields_differ
 from candlelake.operators.joins import join_on_keys
 from candlelake.plans import bars, requests, schedule, sql, upkeep
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
 from candlelake.plans.merge import KEPT, merge_into_silver
-from candlelake.plans.refresh import refresh_day
-from candlelake.plans.silver import BY_MONTH, latest_values, rebuild_silver, replace_silver, stage_silver
+from candlelake.plans.periods import PeriodProvider
+from candlelake.plans.refresh import read_run_log, refresh_day
+from candlelake.plans.retraction import read_retracted, retract_bars
+from candlelake.plans.silver import FOR_MERGING, latest_values, rebuild_silver, replace_silver, stage_silver
 from candlelake.plans.validation import quarantine_bars
 from candlelake.session import batched_listing, materialize
 from candlelake.sources.bronze import append_bronze, archive_table, read_bronze
@@ -27,6 +32,7 @@ from candlelake.sources.providers import TableProvider
 YEAR_BACKFILL = requests.Load(
     date(2024, 1, 1), date(2024, 12, 31), force=True, started_at=datetime(2025, 6, 30, 12, tzinfo=UTC)
 )
+PERIOD_HISTORY = replace(YEAR_BACKFILL, end=date(2025, 6, 27), force=False, ingest_date=date(2025, 6, 27))
 
 
 def exported_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +46,10 @@ def exported_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exported_provider(spark: SparkSession, data_dir: str, with_faults: bool = False) -> TableProvider:
-    """The provider of the export's bar feed. Its faults belong to the queued runs and to no other load."""
+    """The provider of the export's bars and listing. Its faults belong to the queued runs and to no other load."""
     faults = read_table(spark, data_dir, "feed_faults") if with_faults else None
-    return TableProvider(SOURCE, feed=read_table(spark, data_dir, "feed_bars"), refusals=faults)
+    feed, companies = read_table(spark, data_dir, "feed_bars"), read_table(spark, data_dir, "feed_listing")
+    return TableProvider(SOURCE, feed, companies, faults)
 
 
 def plan_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +125,19 @@ def backfill_baskets(spark: SparkSession, data_dir: str, load: requests.Load = Y
     )
 
 
+def ingest_period_bars(spark: SparkSession, data_dir: str, load: requests.Load = PERIOD_HISTORY) -> DataFrame:
+    """Load the baskets' weekly and monthly bars, rolled up from daily ones, each into a lake of its own."""
+    daily, members = exported_provider(spark, data_dir), read_table(spark, data_dir, "basket_members")
+
+    def landed(interval: str) -> DataFrame:
+        lake = working_lake(spark)
+        ingest_bars(spark, lake, PeriodProvider(daily), members, replace(load, interval=interval))
+        rows = read_bronze(spark, lake, OHLCV, extra_columns=[daily.feed.schema["match_count"]])
+        return rows.select(F.lit(interval).alias("bar_interval"), "symbol", *rows.drop("symbol").columns)
+
+    return reduce(DataFrame.union, map(landed, ("1W", "1M")))
+
+
 def ingest_symbols(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the provider's listing as the day's snapshot, and return all Bronze listing rows afterwards."""
     lake, companies = working_lake(spark, data_dir), read_table(spark, data_dir, "feed_listing")
@@ -182,21 +202,51 @@ def merge_silver_ohlcv(spark: SparkSession, data_dir: str, later_from: str = LAS
     """Merge the ingest dates from ``later_from`` into a Silver table of the earlier ones, with each bar's outcome."""
     lake = working_lake(spark, data_dir)
     bronze, is_later = read_bronze(spark, lake, OHLCV), F.col("ingest_date") >= later_from
-    replace_silver(bronze.where(~is_later), lake, OHLCV, BY_MONTH)
+    replace_silver(bronze.where(~is_later), lake, OHLCV, FOR_MERGING)
     changes = merge_into_silver(bronze.where(is_later), lake, OHLCV).changes
     return join_on_keys(spark.table(lake.silver_table(OHLCV)), changes, OHLCV.key, "left").fillna({"outcome": KEPT})
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the scheduled day, and return the Silver bars with their company names."""
-    lake = working_lake(spark, data_dir)
-    feed, companies = read_table(spark, data_dir, "feed_bars"), read_table(spark, data_dir, "feed_listing")
-    provider = TableProvider(SOURCE, feed, companies)
+    lake, provider = working_lake(spark, data_dir), exported_provider(spark, data_dir)
     refresh_day(spark, lake, provider, run_date, read_table(spark, data_dir, "basket_members")).raise_failures()
     names = spark.table(lake.silver_table(SYMBOLS)).select("symbol", "organ_name")
     return spark.table(lake.silver_table(OHLCV)).join(names, "symbol", "left")
 
 
+def refresh_run_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A recovery drill: the log of a scheduled day whose listing cannot be fetched, and of its second attempt."""
+    lake, provider = working_lake(spark, data_dir), exported_provider(spark, data_dir)
+    members = read_table(spark, data_dir, "basket_members")
+    refresh_day(spark, lake, replace(provider, companies=None), run_date, members)
+    refresh_day(spark, lake, provider, run_date, members).raise_failures()
+    return read_run_log(spark, lake).select("attempt", "step", "status", "row_count", "started_at", "ended_at")
+
+
+def retract_source(spark: SparkSession, data_dir: str, source: str = "FEEDB") -> DataFrame:
+    """Retract a source's bars, and return what has become of each bar that it had delivered."""
+    lake = working_lake(spark, data_dir)
+
+    def silver(name: str) -> DataFrame:
+        table = spark.table(lake.silver_table(OHLCV))
+        return table.select(*OHLCV.key, F.struct(*table.drop(*OHLCV.key).columns).alias(name))
+
+    rebuild_silver(spark, lake, OHLCV)
+    before = silver("old")
+    retract_bars(spark, lake, source)
+    retracted = read_retracted(spark, lake).groupBy(*OHLCV.key).agg(F.count("*").alias("retracted_rows"))
+    old, new = F.col("old"), F.col("new")
+    outcome = (
+        F.when(new.isNull(), "removed")
+        .when(old["source"] != source, "kept")
+        .when(fields_differ(old, new, BAR_VALUES), "restated")
+        .otherwise("confirmed")
+    )
+    both = join_on_keys(join_on_keys(retracted, before, OHLCV.key), silver("new"), OHLCV.key, "left")
+    return both.select(*retracted.columns, outcome.alias("outcome"), "new.*")
+
+
 def scheduled_run_windows(
     spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = RUN_DATE
 ) -> DataFrame:
@@ -214,12 +264,15 @@ def bronze_count_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_bars(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first check of Silver, in SQL: the newest bars of the whole market."""
     lake = working_lake(spark, data_dir)
+    rebuild_silver(spark, lake, OHLCV, partition_by=())
     return sql.run_sql(spark, lake, sql.in_namespaces(sql.NEWEST_BARS, lake), count=count)
 
 
 def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw against refined rows per company, in SQL across both layers."""
     lake = working_lake(spark, data_dir)
+    for dataset in DATASETS.values():
+        rebuild_silver(spark, lake, dataset, partition_by=())
     return sql.run_sql(spark, lake, sql.in_namespaces(sql.RAW_AGAINST_REFINED, lake))
 
 

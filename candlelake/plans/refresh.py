@@ -1,43 +1,56 @@
 """The scheduled day from end to end, as one Spark application."""
 
+import json
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlelake.datasets import OHLCV, SYMBOLS
 from candlelake.lake import Lake
-from candlelake.plans.ingest import ingest_bars, ingest_listing
+from candlelake.plans.ingest import BatchReport, ingest_bars, ingest_listing
 from candlelake.plans.requests import DEFAULT_SLEEP_SECONDS
 from candlelake.plans.schedule import scheduled_load
 from candlelake.plans.silver import rebuild_silver
+from candlelake.session import batched_listing
+from candlelake.sources import files
 from candlelake.sources.baskets import VN30
 from candlelake.sources.catalog import register_bronze
+from candlelake.sources.parquet import count_rows, no_rows
 from candlelake.sources.providers import Provider
 
 log = logging.getLogger(__name__)
 
+# The steps of the day, each with those that it needs.
+NEEDS = {
+    "ingest_symbols": (),
+    "ingest_ohlcv": (),
+    "register": ("ingest_symbols", "ingest_ohlcv"),
+    "silver_symbols": ("ingest_symbols",),
+    "silver_ohlcv": ("ingest_ohlcv",),
+}
+
+LOG_SCHEMA = """
+    run_date DATE, attempt INT, step STRING, status STRING, row_count BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP,
+    finished BOOLEAN, error STRING
+"""
+
 
 @dataclass
 class RefreshReport:
-    """What each step returned, which steps failed, and which were held back by a failed one."""
+    """What each step returned, which failed, which a failure held back, and which an earlier attempt had finished."""
 
+    attempt: int
     results: dict[str, Any] = field(default_factory=dict)
     failures: dict[str, Exception] = field(default_factory=dict)
     blocked: list[str] = field(default_factory=list)
-
-    def attempt(self, step: str, action: Callable[[], Any], after: tuple[str, ...] = ()) -> None:
-        if any(earlier not in self.results for earlier in after):
-            self.blocked.append(step)
-            return
-        try:
-            self.results[step] = action()
-        except Exception as failure:
-            log.exception("Step %s failed", step)
-            self.failures[step] = failure
+    kept: list[str] = field(default_factory=list)
 
     def raise_failures(self) -> None:
         if self.failures:
@@ -55,15 +68,81 @@ def refresh_day(
 ) -> RefreshReport:
     """Land the listing and the trailing window, register Bronze, and rebuild both Silver tables.
 
-    A failed ingest holds back only the steps that depend on it. Symbols that the day already has are skipped,
-    so running the day again completes it. The rows are stamped ``started_at``, by default the scheduled time.
+    A step starts as soon as those it needs have ended, and a failure holds back only the steps that need it. Every
+    outcome is logged in the lake. After an attempt that left steps unfinished, the next runs only those and the ones
+    that need them; after a complete one it runs the whole day again, skipping the symbols that it already has. The rows
+    are stamped ``started_at``, by default the scheduled time.
     """
     load = scheduled_load(run_date, sleep_seconds, started_at)
-    report = RefreshReport()
-    report.attempt("ingest_symbols", lambda: ingest_listing(spark, lake, provider, load.started_at))
-    report.attempt("ingest_ohlcv", lambda: ingest_bars(spark, lake, provider, symbols, load))
-    report.attempt("register_bronze", lambda: register_bronze(spark, lake), after=("ingest_symbols", "ingest_ohlcv"))
-    report.attempt("silver_symbols", lambda: rebuild_silver(spark, lake, SYMBOLS), after=("ingest_symbols",))
-    report.attempt("silver_ohlcv", lambda: rebuild_silver(spark, lake, OHLCV), after=("ingest_ohlcv",))
+    actions = {
+        "ingest_symbols": lambda: ingest_listing(spark, lake, provider, load.started_at),
+        "ingest_ohlcv": lambda: ingest_bars(spark, lake, provider, symbols, load),
+        "register": lambda: _register(spark, lake, load.landing_date),
+        "silver_symbols": lambda: rebuild_silver(spark, lake, SYMBOLS),
+        "silver_ohlcv": lambda: rebuild_silver(spark, lake, OHLCV),
+    }
+    folder = lake.path("runs", run_date.isoformat())
+    attempts, finished = _last_attempt(spark, folder)
+    report = RefreshReport(attempts + 1)
+    for step, needs in NEEDS.items():
+        if step in finished and set(needs) <= set(report.kept) and finished != NEEDS.keys():
+            report.kept.append(step)
+
+    def perform(step: str, needed: list[Future]) -> None:
+        wait(needed)
+        entry = {"run_date": run_date, "attempt": report.attempt, "step": step} | _outcome(step, actions[step], report)
+        text = json.dumps(entry, default=lambda moment: moment.isoformat())
+        files.write_bytes(spark, f"{folder}/{report.attempt:04d}/{step}.json", text.encode())
+
+    futures = {}
+    with ThreadPoolExecutor(len(NEEDS)) as threads:
+        for step, needs in NEEDS.items():
+            task = inheritable_thread_target(spark)(perform)
+            futures[step] = threads.submit(task, step, [futures[name] for name in needs])
+    for future in futures.values():
+        future.result()
     log.info("Refresh of %s: %s", run_date, report)
     return report
+
+
+def read_run_log(spark: SparkSession, lake: Lake) -> DataFrame:
+    """A row of ``LOG_SCHEMA`` for each step of each attempt. A step that was killed has none."""
+    if not files.exists(spark, lake.path("runs")):
+        return no_rows(spark, StructType.fromDDL(LOG_SCHEMA))
+    return spark.read.json(lake.path("runs"), LOG_SCHEMA, recursiveFileLookup=True)
+
+
+def _last_attempt(spark: SparkSession, folder: str) -> tuple[int, set[str]]:
+    """The number of the day's last attempt, and the steps that were finished after it."""
+    last = max(files.names_in(spark, folder), key=int, default="0")
+    paths = (f"{folder}/{last}/{name}" for name in files.names_in(spark, f"{folder}/{last}"))
+    entries = (json.loads(files.read_bytes(spark, path)) for path in paths)
+    return int(last), {entry["step"] for entry in entries if entry["finished"]}
+
+
+def _outcome(step: str, action: Callable[[], BatchReport | int], report: RefreshReport) -> dict[str, Any]:
+    """Run a step if it is due, and note the result. A load that a rate limit stopped has succeeded but not finished."""
+    if step in report.kept:
+        return {"status": "kept", "finished": True}
+    if any(name not in report.results and name not in report.kept for name in NEEDS[step]):
+        report.blocked.append(step)
+        return {"status": "blocked", "finished": False}
+    started_at = datetime.now(UTC)
+    try:
+        report.results[step] = result = action()
+        is_load = isinstance(result, BatchReport)
+        rows, stopped = (result.rows_written, result.rate_limited) if is_load else (result, False)
+        outcome = {"status": "ok", "row_count": rows, "finished": not stopped}
+    except Exception as failure:
+        log.exception("Step %s failed", step)
+        report.failures[step] = failure
+        outcome = {"status": "failed", "finished": False, "error": str(failure)}
+    return outcome | {"started_at": started_at, "ended_at": datetime.now(UTC)}
+
+
+def _register(spark: SparkSession, lake: Lake, ingest_date: str) -> int:
+    """Add the day's partitions, and count the rows that SQL then sees in Bronze."""
+    register_bronze(spark, lake, [ingest_date])
+    bars, listing = (spark.table(lake.bronze_table(dataset)).select() for dataset in (OHLCV, SYMBOLS))
+    with batched_listing(spark):
+        return count_rows(bars.union(listing))

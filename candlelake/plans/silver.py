@@ -11,16 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.datasets import Dataset
+from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.operators.ranking import greatest_per_key
-from candlelake.sources.bronze import read_bronze
+from candlelake.sources.bronze import has_bronze, note_archive, read_bronze
 from candlelake.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# The layout for a bar table that is merged into: a daily load touches every symbol, but only a month or two.
-TRADE_MONTH = "trade_month"
-BY_MONTH = (TRADE_MONTH,)
+# The layout for a bar table that is merged into. A daily load touches every symbol but only a month or two, and a
+# backfill touches every month but only the buckets of its symbols.
+TRADE_MONTH, SYMBOL_BUCKET = "trade_month", "symbol_bucket"
+FOR_MERGING = (TRADE_MONTH, SYMBOL_BUCKET)
+SYMBOL_BUCKETS = 16
 
 STORED_LINEAGE = {"_source": "source", "_ingested_at": "ingested_at", "_batch_id": "batch_id"}
 
@@ -29,9 +32,13 @@ def trade_month() -> Column:
     return F.trunc(F.col("time").cast("date"), "month").alias(TRADE_MONTH)
 
 
+def symbol_bucket() -> Column:
+    return F.pmod(F.xxhash64("symbol"), SYMBOL_BUCKETS).cast("int").alias(SYMBOL_BUCKET)
+
+
 def layout_columns(partition_by: Sequence[str]) -> list[Column]:
     """The columns that a table needs, besides its own, to be partitioned that way."""
-    return [trade_month()] if TRADE_MONTH in partition_by else []
+    return [column() for name, column in zip(FOR_MERGING, (trade_month, symbol_bucket)) if name in partition_by]
 
 
 def latest_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
@@ -79,8 +86,12 @@ def replace_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, partition_by
 def rebuild_silver(spark: SparkSession, lake: Lake, dataset: Dataset, partition_by: Sequence[str] | None = None) -> int:
     """Rebuild the Silver table from all of the lake's Bronze. Returns the rows written.
 
-    The table keeps the layout it has, unless ``partition_by`` asks for another.
+    The table keeps the layout it has, unless ``partition_by`` asks for another. Without any Bronze, not even an empty
+    table, nothing is built and the published table stays.
     """
+    if not has_bronze(spark, lake, dataset):
+        raise UsageError(f"there is no Bronze at {lake.bronze_folder(dataset)} to build Silver from")
+    note_archive(spark, lake)
     current = silver_table(spark, lake, dataset).current()
     if partition_by is None and current is not None:
         partition_by = current.partition_by

@@ -1,15 +1,20 @@
-"""The audits and analyses that need nothing but a lake, by the names under which the command line offers them."""
+"""The audits and analyses of a lake, by the names under which the command line offers them."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.analytics import daily, indicators, market
-from candlelake.audit import batches, coverage, listing, profiles, reloads
+from candlelake.audit import batches, coverage, listing, profiles, queue, reloads, repairs
 from candlelake.datasets import OHLCV, SYMBOLS
+from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.learning import clusters, suspects
+from candlelake.plans.refresh import read_run_log
+from candlelake.plans.schedule import EXCHANGE_ZONE, scheduled_load
 from candlelake.plans.silver import read_silver
 from candlelake.sources.bronze import read_bronze
 from candlelake.sources.manifests import read_manifest_files
@@ -19,10 +24,24 @@ from candlelake.streaming.summaries import HOURLY_ERRORS
 
 @dataclass(frozen=True, eq=False)
 class LakeTables:
-    """A lake's tables, in the forms that the functions of ``audit``, ``analytics`` and ``learning`` take."""
+    """A lake's tables, in the forms that the functions of ``audit``, ``analytics`` and ``learning`` take.
+
+    Some audits also need the path of the provider's bars or of a queue of runs, or the provider's name.
+    """
 
     spark: SparkSession
     lake: Lake
+    feed_path: str | None = None
+    runs_path: str | None = None
+    source: str | None = None
+
+    @property
+    def feed(self) -> DataFrame:
+        return self.spark.read.parquet(_required(self.feed_path, "the provider's bars"))
+
+    @property
+    def runs(self) -> DataFrame:
+        return self.spark.read.parquet(_required(self.runs_path, "a queue of runs"))
 
     @property
     def bronze(self) -> DataFrame:
@@ -49,6 +68,24 @@ class LakeTables:
         return daily.daily_closes(self.bars)
 
 
+def _required(setting: str | None, meaning: str) -> str:
+    if setting is None:
+        raise UsageError(f"this report needs {meaning}")
+    return setting
+
+
+def _adjustments(tables: LakeTables) -> DataFrame:
+    return reloads.adjusted_histories(reloads.compare_with_feed(tables.bronze, tables.feed, date.min))
+
+
+def _repairs(tables: LakeTables) -> DataFrame:
+    bronze, documents, feed = tables.bronze, tables.manifest_files, tables.feed
+    now, source = datetime.now(ZoneInfo(EXCHANGE_ZONE)), _required(tables.source, "the provider's name")
+    findings = repairs.audit_findings(bronze, documents, feed, date.min)
+    load = scheduled_load(now.date(), started_at=now)
+    return repairs.repair_queue(findings, batches.loaded_intervals(documents), bronze, feed, load, source)
+
+
 REPORTS: dict[str, Callable[[LakeTables], DataFrame]] = {
     "health": lambda tables: batches.daily_health(tables.manifest_files),
     "errors": lambda tables: HOURLY_ERRORS.read(tables.spark, tables.lake),
@@ -57,6 +94,11 @@ REPORTS: dict[str, Callable[[LakeTables], DataFrame]] = {
     "reconcile": lambda tables: batches.reconcile(tables.manifest_files, tables.bronze),
     "coverage": lambda tables: coverage.coverage(tables.bronze, tables.snapshots),
     "gaps": lambda tables: coverage.session_gaps(tables.bronze),
+    "drift": lambda tables: reloads.drift_from_feed(tables.bronze, tables.feed, date.min),
+    "adjustments": _adjustments,
+    "repairs": _repairs,
+    "hazards": lambda tables: queue.hazards(tables.runs, tables.bronze),
+    "run-log": lambda tables: read_run_log(tables.spark, tables.lake),
     "revisions": lambda tables: reloads.revisions(tables.bronze),
     "reload-yield": lambda tables: reloads.yield_by_age(tables.bronze),
     "sources": lambda tables: reloads.compare_sources(tables.bronze),

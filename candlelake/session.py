@@ -2,7 +2,9 @@
 
 import io
 import tempfile
+import threading
 import zipfile
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -22,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_tuning = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. No result depends on them, so any other session will do."""
@@ -47,9 +52,26 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def tuned(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like ``overridden``, but leaves alone the settings that the session has made itself."""
-    return overridden(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``overridden``, but leaves alone the settings that the session has made itself.
+
+    Blocks of several threads may overlap. A setting lasts until the last of those that asked for it has ended.
+    """
+    with _tuning:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _tuning:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

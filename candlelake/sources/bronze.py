@@ -5,6 +5,7 @@ only a part of a date, as the ingest jobs do.
 """
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from candlelake.datasets import Dataset
 from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.sources import files
-from candlelake.sources.parquet import empty_partitions, read_folder, stored_schema, write_folder
+from candlelake.sources.parquet import empty_partitions, present, read_folder, stored_schema, write_folder
 
 _DATE_FOLDER = "ingest_date="
 
@@ -33,13 +34,24 @@ def read_bronze(
     """
     declared, raw_count = dataset.bronze_schema.fields, len(dataset.raw_schema)
     schema = StructType([*declared[:raw_count], *extra_columns, *declared[raw_count:]])
-    subfolders = None if ingest_dates is None else [_DATE_FOLDER + day for day in ingest_dates]
-    rows = read_folder(spark, lake.bronze_folder(dataset), schema, subfolders)
+    folder = lake.bronze_folder(dataset)
+    subfolders = None if ingest_dates is None else present(spark, folder, list(map(date_folder, ingest_dates)))
+    rows = with_empty_symbols(read_folder(spark, folder, schema, subfolders), dataset)
     if archive := archive_of(spark, lake, dataset):
         rows = rows.union(read_folder(spark, archive, schema).where(still_archived(spark, lake, dataset)))
     return rows if ingest_dates is None else rows.where(F.col("ingest_date").isin(list(ingest_dates)))
 
 
+def with_empty_symbols(landed: DataFrame, dataset: Dataset) -> DataFrame:
+    """Give back the empty symbol to the rows whose folder could not name it, and so reads as null."""
+    return landed.fillna("", list(dataset.bronze_partition_by[1:]))
+
+
+def has_bronze(spark: SparkSession, lake: Lake, dataset: Dataset) -> bool:
+    """Whether the dataset has a folder or an archived table, be it one without rows."""
+    return archive_of(spark, lake, dataset) is not None or files.exists(spark, lake.bronze_folder(dataset))
+
+
 def read_whole_bronze(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """Read Bronze with every raw column that any load has brought, which takes a look at each file's footer."""
     tiers = filter(None, (archive_of(spark, lake, dataset), lake.bronze_folder(dataset)))
@@ -54,6 +66,8 @@ def _undeclared_columns(spark: SparkSession, dataset: Dataset, paths: Iterable[s
 def archive_of(spark: SparkSession, lake: Lake, dataset: Dataset) -> str | None:
     """The path of a dataset's table in the lake's archive, if there is one."""
     if lake.archive is None:
+        if noted := files.names_in(spark, _archive_notes(lake)):
+            raise UsageError(f"part of this lake lies in an archive; name it: {', '.join(map(unquote, noted))}")
         return None
     if not files.exists(spark, lake.archive):
         raise UsageError(f"the archive {lake.archive} does not exist")
@@ -61,10 +75,24 @@ def archive_of(spark: SparkSession, lake: Lake, dataset: Dataset) -> str | None:
     return path if files.exists(spark, path) else None
 
 
+def note_archive(spark: SparkSession, lake: Lake) -> None:
+    """Record that the lake relies on an archive, so that a job that is not given one stops and loses no history."""
+    if lake.archive is not None and files.exists(spark, lake.archive):
+        files.make_folder(spark, f"{_archive_notes(lake)}/{quote(files.qualified(spark, lake.archive), safe='')[:200]}")
+
+
+def _archive_notes(lake: Lake) -> str:
+    return lake.path("bronze", "_archives")
+
+
 def archive_table(archive: str, dataset: Dataset) -> str:
     return f"{archive.rstrip('/')}/bronze_{dataset.name}.parquet"
 
 
+def date_folder(ingest_date: str) -> str:
+    return _DATE_FOLDER + ingest_date
+
+
 def dates_in(spark: SparkSession, folder: str) -> list[str]:
     """The ingest dates that have a subfolder."""
     return [name.removeprefix(_DATE_FOLDER) for name in files.names_in(spark, folder) if name.startswith(_DATE_FOLDER)]
@@ -81,9 +109,11 @@ def reopen_dates(spark: SparkSession, lake: Lake, dataset: Dataset, ingest_dates
     Each date appears in one step, so an interrupted copy hides nothing. All other dates stay where they are.
     """
     archive, folder = archive_of(spark, lake, dataset), lake.bronze_folder(dataset)
+    note_archive(spark, lake)
     if archive is None or not (closed := set(ingest_dates) - set(dates_in(spark, folder))):
         return
-    rows = read_bronze(spark, lake, dataset, sorted(closed), _undeclared_columns(spark, dataset, [archive]))
+    holders = [f"{archive}/{date_folder(day)}" for day in closed] if dates_in(spark, archive) else [archive]
+    rows = read_bronze(spark, lake, dataset, sorted(closed), _undeclared_columns(spark, dataset, holders))
     with files.working_folder(spark, lake.path("bronze", "_reopening")) as draft:
         write_folder(rows, draft, dataset.bronze_partition_by)
         files.make_folder(spark, folder)

@@ -1,7 +1,11 @@
-"""Names in Spark's catalog for the folders of a lake. All tables are external, so no statement here touches data."""
+"""Names in Spark's catalog for the folders of a lake. All tables are external, so no statement here touches data.
+
+Declaring what is declared already changes nothing, and issues no statement but a description.
+"""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -11,71 +15,133 @@ from candlelake.datasets import DATASETS, Dataset
 from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.sources import files
-from candlelake.sources.bronze import archive_of, dates_in
+from candlelake.sources.bronze import archive_of, date_folder, dates_in
+from candlelake.sources.parquet import NULL_PARTITION, partition_folders, partition_values
 
+# The table property that says how many ingest dates a Bronze table had when it was last synced, and the last of them.
+_SYNCED = "synced_dates"
 
-def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(files.qualified(spark, folder))}")
+_PARTITIONS_PER_STATEMENT = 1000
 
 
-def declare_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-    """Declare a Parquet table over ``path`` if absent, and add the partitions that have landed since.
+def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(files.qualified(spark, folder))}")
 
-    No partition is ever dropped. A name that stands for another path is pointed at this one.
-    """
-    location = files.qualified(spark, path)
-    if not files.exists(spark, location):
-        files.make_folder(spark, location)
-    kind, declared_at = _describe(spark, name)
-    if kind and location not in (declared_at, unquote(declared_at)):
-        spark.sql(f"DROP {kind} {name}")
+
+def declare_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]) -> bool:
+    """Let a name stand for a Parquet table over ``path``, and say whether it is new and so has no partitions yet."""
+    if lies_at(spark, name, path):
+        return False
+    forget(spark, name)
+    if not files.exists(spark, path):
+        files.make_folder(spark, path)
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) {storage}")
-    spark.sql(f"MSCK REPAIR TABLE {name} ADD PARTITIONS" if partition_by else f"REFRESH TABLE {name}")
+    location = _quoted(files.qualified(spark, path))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
+    return True
 
 
-def declare_view(spark: SparkSession, name: str, query: str) -> None:
-    """Let a name stand for a query. A view is altered and not replaced, so that its name never goes missing."""
-    kind, _ = _describe(spark, name)
-    if kind == "TABLE":
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
+def add_partitions(spark: SparkSession, name: str, locations: Mapping[str, str]) -> None:
+    """Add the partitions that a table lacks. Each is given by its folder's name, such as ``a=1/b=2``, and its place."""
+    clauses = []
+    for folder, location in locations.items():
+        values = (f"{key} = {_quoted(text) if text else 'NULL'}" for key, text in partition_values(folder).items())
+        clauses.append(f"PARTITION ({', '.join(values)}) LOCATION {_quoted(location)}")
+    for first in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+        some = clauses[first : first + _PARTITIONS_PER_STATEMENT]
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(some)}")
 
 
-def register_bronze(spark: SparkSession, lake: Lake) -> None:
-    """Make both Bronze tables, with everything that has landed so far, available to SQL. Safe to run again."""
-    create_namespace(spark, lake.bronze_namespace, lake.path("bronze"))
-    for dataset in DATASETS.values():
-        _register_dataset(spark, lake, dataset)
+def declare_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let a name stand for a query. A view is altered and not replaced, so that its name never goes missing."""
+    if (present := describe(spark, name).get("view_text")) is None:
+        forget(spark, name)
+    if present != query:
+        spark.sql(f"{'ALTER' if present else 'CREATE'} VIEW {name} AS {query}")
 
 
-def _register_dataset(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
-    """A table over the dataset's folder. With an archive, the name is a view of that table and the archive's."""
-    name, schema, folder = lake.bronze_table(dataset), dataset.bronze_schema, lake.bronze_folder(dataset)
-    archive = archive_of(spark, lake, dataset)
-    if archive is None:
-        declare_table(spark, name, folder, schema, dataset.bronze_partition_by)
-        return
-    declare_table(spark, f"{name}_archived", archive, schema, ["ingest_date"] if dates_in(spark, archive) else [])
-    select = f"SELECT {', '.join(schema.names)}"
-    query = f"{select} FROM {name}_archived"
-    if landed := dates_in(spark, folder):
-        declare_table(spark, f"{name}_landed", folder, schema, dataset.bronze_partition_by)
-        query += f" WHERE ingest_date NOT IN ({', '.join(map(_quoted, landed))}) UNION ALL {select} FROM {name}_landed"
-    declare_view(spark, name, query)
+def forget(spark: SparkSession, name: str) -> None:
+    if details := describe(spark, name):
+        spark.sql(f"DROP {'VIEW' if details['type'] == 'VIEW' else 'TABLE'} {name}")
 
 
-def _describe(spark: SparkSession, name: str) -> tuple[str | None, str]:
-    """Whether a name is that of a ``TABLE``, of a ``VIEW`` or free, and where a table lies."""
+def describe(spark: SparkSession, name: str) -> dict[str, Any]:
+    """What the catalog knows of an external table or a view, which is nothing if the name is free."""
     if not spark.catalog.tableExists(name):
-        return None, ""
+        return {}
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
     if details["type"] not in ("EXTERNAL", "VIEW"):
         raise UsageError(f"{name} exists and is not an external table; give the lake other namespaces")
-    return ("VIEW", "") if details["type"] == "VIEW" else ("TABLE", details["location"])
+    return details
+
+
+def lies_at(spark: SparkSession, name: str, path: str) -> bool:
+    location = describe(spark, name).get("location", "")
+    return files.qualified(spark, path) in (location, unquote(location))
+
+
+def select_list(columns: Sequence[str], never_null: Collection[str]) -> str:
+    """The columns of a view. Those that are ``never_null`` get back the empty text that a folder cannot name."""
+    return ", ".join(f"coalesce({name}, '') AS {name}" if name in never_null else name for name in columns)
+
+
+def register_bronze(spark: SparkSession, lake: Lake, ingest_dates: Collection[str] | None = None) -> None:
+    """Make both Bronze tables available to SQL, with everything that has landed. No partition is ever dropped.
+
+    With ``ingest_dates``, a table that is registered already has only those dates listed, and any that are new to it.
+    """
+    create_namespace(spark, lake.bronze_namespace, lake.path("bronze"))
+    for dataset in DATASETS.values():
+        _register_dataset(spark, lake, dataset, ingest_dates)
+
+
+def sync_registered(spark: SparkSession, lake: Lake, dataset: Dataset, ingest_dates: Collection[str]) -> None:
+    """Show SQL what a load has added to some dates, if the catalog has the dataset's folder as a table."""
+    name, folder = lake.bronze_table(dataset), lake.bronze_folder(dataset)
+    if lies_at(spark, name, folder) or lies_at(spark, f"{name}_landed", folder):
+        _register_dataset(spark, lake, dataset, ingest_dates)
+
+
+def _register_dataset(spark: SparkSession, lake: Lake, dataset: Dataset, changed: Collection[str] | None) -> None:
+    """A table over the dataset's folder. With an archive or an empty symbol, the name is a view of that table."""
+    name, schema, folder = lake.bronze_table(dataset), dataset.bronze_schema, lake.bronze_folder(dataset)
+    archive, landed = archive_of(spark, lake, dataset), dates_in(spark, folder)
+    is_view = archive is not None or lies_at(spark, f"{name}_landed", folder)
+    if not is_view and not _sync(spark, name, folder, dataset, landed, changed):
+        return
+    queries = []
+    if archive is not None:
+        by_date = ["ingest_date"] if dates_in(spark, archive) else []
+        if declare_table(spark, f"{name}_archived", archive, schema, by_date) and by_date:
+            spark.sql(f"MSCK REPAIR TABLE {name}_archived ADD PARTITIONS")
+        hidden = f" WHERE ingest_date NOT IN ({', '.join(map(_quoted, landed))})" if landed else ""
+        queries.append(f"SELECT {', '.join(schema.names)} FROM {name}_archived{hidden}")
+    if landed or archive is None:
+        _sync(spark, f"{name}_landed", folder, dataset, landed, changed)
+        queries.append(f"SELECT {select_list(schema.names, dataset.bronze_partition_by[1:])} FROM {name}_landed")
+    declare_view(spark, name, " UNION ALL ".join(queries))
+
+
+def _sync(
+    spark: SparkSession, table: str, folder: str, dataset: Dataset, landed: list[str], changed: Collection[str] | None
+) -> bool:
+    """Declare a Bronze table, add the partitions of its changed and new dates, and say whether a symbol is empty."""
+    declare_table(spark, table, folder, dataset.bronze_schema, dataset.bronze_partition_by)
+    count, _, last = describe(spark, table).get("table_properties", {}).get(_SYNCED, "0").partition(" ")
+    if changed is None or sum(day <= last for day in landed) != int(count):
+        changed = landed
+    days = (date_folder(day) for day in landed if day in changed or day > last)
+    inner = dataset.bronze_partition_by[1:]
+    names = [f"{day}/{name}".rstrip("/") for day in days for name in partition_folders(spark, f"{folder}/{day}", inner)]
+    root, state = files.qualified(spark, folder), f"{len(landed)} {max(landed, default='')}"
+    add_partitions(spark, table, {name: f"{root}/{name}" for name in names})
+    if state != f"{count} {last}":
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_SYNCED} = {_quoted(state)})")
+    spark.catalog.refreshTable(table)
+    return any(name.endswith(NULL_PARTITION) for name in names)
 
 
 def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"

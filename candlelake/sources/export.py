@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from candlelake import datasets
 from candlelake.datasets import BAR_TYPES, LISTING_TYPES, OHLCV, SYMBOLS, schema_of
 from candlelake.lake import Lake
-from candlelake.session import shared_folder
+from candlelake.session import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def working_lake(spark: SparkSession, archive: str | None = None) -> Lake:
-    """A new lake in the shared folder: empty, or with an export as its archive of Bronze.
+    """A new lake that lasts until the application ends: empty, or with an export as its archive of Bronze.
 
     In a catalog that other applications share it gets namespaces of its own, so it never takes over their names.
     """
     label = secrets.token_hex(8)
     suffix = "" if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" else f"_{label}"
-    lake = Lake(f"{shared_folder(spark)}/lake-{label}", f"bronze{suffix}", f"silver{suffix}", archive)
+    lake = Lake(scratch_folder(spark), f"bronze{suffix}", f"silver{suffix}", archive)
     log.info("Working in %s", lake)
     return lake

@@ -62,7 +62,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    # The paths cross from the JVM as one text, since a call for each would take longer than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listed.split("\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

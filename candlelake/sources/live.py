@@ -24,13 +24,14 @@ from candlelake.sources.task_folder import TaskFolder
 
 Records = pd.DataFrame | Sequence[Mapping[str, Any]]
 
-# ``called_at`` is null for a request that needed no call of its own.
+# ``called_at``, and ``free_at`` when the lane may call again, are null for a request that needed no call of its own.
 CALL_SCHEMA = schema_of(
     run_id=LongType(),
     symbol=StringType(),
     answer_id=StringType(),
     lane=IntegerType(),
     called_at=DoubleType(),
+    free_at=DoubleType(),
     row_count=LongType(),
     is_quota=BooleanType(),
     message=StringType(),
@@ -70,37 +71,44 @@ class Clock:
 class LiveProvider:
     """Calls a provider at the pace its quota allows, and at most once for each request.
 
-    The quota belongs to an API key, so each of the ``clients`` gets one lane: a task that works through whole
-    runs in list order, pauses between calls, and gives up a run when the provider reports a rate limit.
-    Requests for the same bars share one answer. ``extra_columns`` types further raw columns; any others are kept
-    as text.
+    The quota belongs to an API key, so each of the ``clients`` gets one lane: a task that works through its share of
+    every list and pauses between calls. When the provider reports a rate limit, the lane gives up that run and waits
+    ``quota_seconds`` before its next call. Requests for the same bars share one answer. ``extra_columns`` types further
+    raw columns; any others are kept as text.
 
-    A long backfill takes hours and lands only at its end. Give it an ``answers_folder`` of its own, and it picks
-    up the answers that it already has if the application has to be started again.
+    Each answer is stored as it comes, and a long list lands after every ``calls_per_portion`` calls of each key. So a
+    load that is killed loses at most the calls that were under way.
     """
 
     name: str
     clients: Sequence[Client]
     extra_columns: StructType = field(default_factory=StructType)
-    answers_folder: str | None = None
+    quota_seconds: float = 60.0
+    calls_per_portion: int = 200
     clock: Clock = field(default_factory=Clock)
+    _free_at: dict[int, float] = field(default_factory=dict, init=False, repr=False)
 
-    def fetch(self, requests: DataFrame) -> "LiveDelivery":
+    @property
+    def portion_size(self) -> int:
+        return self.calls_per_portion * len(self.clients)
+
+    def fetch(self, requests: DataFrame, keep_in: str | None = None) -> "LiveDelivery":
         spark = requests.sparkSession
         if spark.conf.get("spark.speculation", "false") == "true":
             raise UsageError("turn spark.speculation off: two copies of a lane would call at twice the pace")
-        answers = TaskFolder(spark, self.answers_folder or scratch_folder(spark))
-        lane = _Lane(self, TaskFolder(spark, scratch_folder(spark)), answers)
+        answers = TaskFolder(spark, keep_in or scratch_folder(spark))
+        lane = _Lane(self, TaskFolder(spark, scratch_folder(spark)), answers, dict(self._free_at))
         # An answer without rows gives the folder a schema even if every call fails.
         lane.store_answer("none", [])
         lanes, answer_id = len(self.clients), F.sha2(F.to_json(F.struct(*_ARGUMENTS)), 224)
-        calls = (
-            requests.repartitionById(lanes, F.pmod(F.hash("run_id"), F.lit(lanes)))
+        calls = materialize(
+            requests.repartitionById(lanes, F.pmod(F.hash("run_id").cast("long") + F.col("pos"), lanes).cast("int"))
             .sortWithinPartitions("started_at", "run_id", "pos")
             .select("run_id", "pos", *_ARGUMENTS, "sleep_seconds", answer_id.alias("answer_id"))
             .mapInArrow(lane.work_through, CALL_SCHEMA)
         )
-        return LiveDelivery(materialize(calls), answers.path)
+        self._free_at.update(calls.groupBy("lane").max("free_at").dropna().collect())
+        return LiveDelivery(calls, answers.path)
 
     def listing(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(to_raw_table(self.clients[0].listing(), SYMBOLS.raw_schema))
@@ -140,7 +148,7 @@ class _Lane:
     provider: LiveProvider
     receipts: TaskFolder
     answers: TaskFolder
-    owed_pause: float = 0.0
+    free_at: dict[int, float]
 
     def work_through(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stopped_run = None
@@ -161,13 +169,16 @@ class _Lane:
         if receipt is None:
             if answer := self.answers.get(f"{request['answer_id']}.parquet"):
                 return call | {"row_count": pq.read_metadata(pa.BufferReader(answer)).num_rows}
-            self.provider.clock.sleep(self.owed_pause)
-            call["called_at"] = self.provider.clock.now()
+            clock, pause = self.provider.clock, max(0.0, request["sleep_seconds"])
+            clock.sleep(max(0.0, self.free_at.get(lane, 0.0) - clock.now()))
+            call |= {"called_at": clock.now(), "free_at": clock.now() + pause}
             self.receipts.put(name, json.dumps(call | {"message": INTERRUPTED}).encode())
-            receipt = json.dumps(call | self._call(self.provider.clients[lane], request)).encode()
-            self.receipts.put(name, receipt)
-        self.owed_pause = max(0.0, request["sleep_seconds"])
-        return json.loads(receipt)
+            call |= self._call(self.provider.clients[lane], request)
+            call["free_at"] = clock.now() + max(pause, self.provider.quota_seconds if call["is_quota"] else 0.0)
+            self.receipts.put(name, receipt := json.dumps(call).encode())
+        call = json.loads(receipt)
+        self.free_at[lane] = call["free_at"]
+        return call
 
     def _call(self, client: Client, request: dict[str, Any]) -> dict[str, Any]:
         try:

@@ -1,6 +1,10 @@
 """Manifests: the JSON audit document that every batch leaves, with its parameters and a result per symbol."""
 
+import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,7 +14,7 @@ from candlelake.datasets import DATASETS, MANIFEST_FILE_SCHEMA, Dataset
 from candlelake.lake import Lake
 from candlelake.session import batched_listing
 from candlelake.sources import files
-from candlelake.sources.parquet import no_rows
+from candlelake.sources.parquet import FILES_OF_ANY_AGE, no_rows
 from candlelake.sources.task_folder import TaskFolder
 
 OK, SKIPPED, ERROR = "ok", "skipped", "error"
@@ -25,62 +29,48 @@ DOCUMENT_SCHEMA = """
     dataset STRING,
     batch_id STRING,
     created_at STRING,
-    params STRUCT<start: STRING, `end`: STRING, `interval`: STRING, source: STRING, sleep_seconds: DOUBLE>,
+    params STRUCT<
+        start: STRING, `end`: STRING, `interval`: STRING, source: STRING, sleep_seconds: DOUBLE, ingest_date: STRING
+    >,
     summary STRUCT<total: BIGINT, ok: BIGINT, error: BIGINT, `rows`: BIGINT>,
-    items_before INT,
     items ARRAY<STRUCT<symbol: STRING, `rows`: BIGINT, status: STRING, error: STRING>>
 """
 
-# A larger batch goes on in BATCH.1.json, BATCH.2.json and so on, which bounds what one task has to assemble.
-ITEMS_PER_DOCUMENT = 100_000
 
+def write_manifests(batches: DataFrame, items: DataFrame, lake: Lake, dataset: Dataset) -> None:
+    """Write ``BATCH.json`` for every batch, also for one without items.
 
-def write_manifests(
-    batches: DataFrame, items: DataFrame, lake: Lake, dataset: Dataset, items_per_document: int = ITEMS_PER_DOCUMENT
-) -> None:
-    """Write ``BATCH.json`` for every batch, also for one without items. The executors write the files.
-
-    ``batches`` has ``batch_id``, ``created_at`` and the struct ``params``. ``items`` has ``batch_id``, ``pos``
-    (1, 2, ... within the batch), ``symbol``, ``status``, ``row_count`` and ``error_text``.
+    ``batches`` has ``batch_id``, ``created_at`` and the struct ``params``. ``items`` has ``batch_id``, ``pos``,
+    ``symbol``, ``status``, ``row_count`` and ``error_text``. The executors stream the sorted items into the files and
+    add up the summary on the way, so a batch of any size is one document and is never held in memory.
     """
     folder = TaskFolder(batches.sparkSession, lake.manifest_folder(dataset))
 
-    def store(documents: Iterator[Row]) -> None:
-        for document in documents:
-            folder.put(document.file_name, document.json_text.encode())
-
-    _documents(batches, items, dataset, items_per_document).foreachPartition(store)
-
-
-def _documents(batches: DataFrame, items: DataFrame, dataset: Dataset, items_per_document: int) -> DataFrame:
-    item = F.struct("symbol", F.col("row_count").alias("rows"), "status", F.col("error_text").alias("error"))
-    pages = items.groupBy("batch_id", F.floor((F.col("pos") - 1) / items_per_document).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("pos", item.alias("item"))))["item"].alias("items")
-    )
-    totals = items.groupBy("batch_id").agg(
-        F.count("*").alias("total"),
-        F.count_if(F.col("status") == OK).alias("ok"),
-        F.count_if(F.col("status") == ERROR).alias("error"),
-        F.sum("row_count").alias("rows"),
-    )
-    later_page = F.nullif(F.col("page"), F.lit(0))
-    document = F.struct(
-        F.lit(dataset.name).alias("dataset"),
-        "batch_id",
-        "created_at",
-        "params",
-        F.struct(*(F.coalesce(name, F.lit(0)).alias(name) for name in totals.columns[1:])).alias("summary"),
-        (later_page * items_per_document).alias("items_before"),
-        F.coalesce("items", F.array()).alias("items"),
-    )
-    return (
-        batches.join(totals, "batch_id", "left")
-        .join(pages, "batch_id", "left")
-        .select(
-            F.concat_ws(".", "batch_id", later_page, F.lit("json")).alias("file_name"),
-            F.ltrim(F.to_json(document, {"pretty": "true", "ignoreNullFields": "true"})).alias("json_text"),
-        )
-    )
+    def store(lines: Iterator[Row]) -> None:
+        for batch_id, document in groupby(lines, attrgetter("batch_id")):
+            with folder.writing(f"{batch_id}.json") as stream:
+                for part in _document_parts(document):
+                    stream.write(part.encode())
+
+    def as_json(*fields: Column | str) -> Column:
+        return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("text")
+
+    head = as_json(F.lit(dataset.name).alias("dataset"), "batch_id", "created_at", "params")
+    heads = batches.select("batch_id", head)
+    item = as_json("symbol", F.col("row_count").alias("rows"), "status", F.col("error_text").alias("error"))
+    lines = items.select("batch_id", "pos", "status", "row_count", item).unionByName(heads, allowMissingColumns=True)
+    lines.repartition("batch_id").sortWithinPartitions("batch_id", F.asc_nulls_first("pos")).foreachPartition(store)
+
+
+def _document_parts(lines: Iterator[Row]) -> Iterator[str]:
+    """The text of a manifest, from a row for its head followed by one for each item."""
+    yield f'{next(lines).text.removesuffix("}")},\n "items": ['
+    summary = Counter()
+    for item in lines:
+        yield f"{',' if summary else ''}\n  {item.text}"
+        summary.update({"total": 1, item.status: 1, "rows": item.row_count or 0})
+    totals = {name: summary[name] for name in ("total", OK, ERROR, "rows")}
+    yield f'\n ],\n "summary": {json.dumps(totals)}}}\n'
 
 
 def read_manifest_files(spark: SparkSession, lake: Lake, datasets: Iterable[Dataset] = DATASETS.values()) -> DataFrame:
@@ -100,7 +90,8 @@ def read_manifest_files(spark: SparkSession, lake: Lake, datasets: Iterable[Data
 def stream_manifest_files(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """A dataset's manifests as a stream of ``(file_path, json_text)``."""
     files.make_folder(spark, lake.manifest_folder(dataset))
-    return _with_paths(spark.readStream.schema("value STRING").text(lake.manifest_folder(dataset), wholetext=True))
+    reader = spark.readStream.schema("value STRING").options(**FILES_OF_ANY_AGE)
+    return _with_paths(reader.text(lake.manifest_folder(dataset), wholetext=True))
 
 
 def _with_paths(texts: DataFrame) -> DataFrame:
@@ -140,13 +131,13 @@ def manifest_items(documents: DataFrame) -> DataFrame:
     items = documents.select("*", F.posexplode("items").alias("_index", "_item"))
     return items.withColumns(
         {
-            "item_pos": F.coalesce("items_before", F.lit(0)) + F.col("_index") + 1,
+            "item_pos": F.col("_index") + 1,
             "symbol": F.col("_item.symbol"),
             "status": F.col("_item.status"),
             "row_count": F.col("_item.rows"),
             "error_text": F.col("_item.error"),
         }
-    ).drop("items", "items_before", "_index", "_item")
+    ).drop("items", "_index", "_item")
 
 
 def count_items(*statuses: str) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -11,6 +12,12 @@ from pyspark.sql.types import StructType
 from candlelake.session import batched_listing, tuned
 from candlelake.sources import files
 
+# What Spark writes in a folder's name for a null value, and for an empty text too.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# By default a stream passes over files a week older than the newest that it has seen, as restored ones may be.
+FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
+
 # Small partitions cost time per file and not per byte, so their writing is spread over all cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
@@ -26,17 +33,36 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_folder(
     spark: SparkSession, path: str, schema: StructType, subfolders: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a folder, or only some of its partitions, with a declared schema. An absent folder has no rows.
+    """Read a folder, which has no rows if it is absent, or some of its partitions, which must exist.
 
-    The schema also types the partition columns, so a symbol such as ``0007`` stays text.
+    The declared schema also types the partition columns, so a symbol such as ``0007`` stays text.
     """
-    wanted = [path] if subfolders is None else [f"{path}/{name}" for name in subfolders]
-    present = [folder for folder in wanted if files.exists(spark, folder)]
-    if not present:
+    wanted = [f"{path}/{name}" for name in (present(spark, path, [""]) if subfolders is None else subfolders)]
+    if not wanted:
         return no_rows(spark, schema)
     options = {} if subfolders is None else {"basePath": path}
     with batched_listing(spark):
-        return spark.read.schema(schema).options(**options).parquet(*present).to(schema.toNullable())
+        return spark.read.schema(schema).options(**options).parquet(*wanted).to(schema.toNullable())
+
+
+def present(spark: SparkSession, path: str, subfolders: Sequence[str]) -> list[str]:
+    return [name for name in subfolders if files.exists(spark, f"{path}/{name}")]
+
+
+def partition_folders(spark: SparkSession, path: str, partition_by: Sequence[str]) -> list[str]:
+    """The partitions under a folder, with names such as ``a=1/b=2``. Without columns there is one, with no name."""
+    if not partition_by:
+        return [""]
+    outer = (name for name in files.names_in(spark, path) if name.startswith(f"{partition_by[0]}="))
+    inner = partition_by[1:]
+    nested = (f"{name}/{rest}" for name in outer for rest in partition_folders(spark, f"{path}/{name}", inner))
+    return [name.rstrip("/") for name in nested]
+
+
+def partition_values(folder: str) -> dict[str, str]:
+    """The values in a partition's name, as text by column. Null is the empty text."""
+    parts = (part.partition("=") for part in folder.split("/") if part)
+    return {column: "" if value == NULL_PARTITION else unquote(value) for column, _, value in parts}
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -77,6 +103,13 @@ def write_folder(
     return written.get["rows"]
 
 
+def count_rows(rows: DataFrame) -> int:
+    """Count in the tasks of the scan itself, without the shuffle and second job that an aggregate takes."""
+    seen = Observation()
+    rows.select().observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return seen.get["rows"]
+
+
 def empty_partitions(partitions: DataFrame, path: str) -> None:
     """Leave the partitions named by the rows of ``partitions`` without data, all in one job.
 

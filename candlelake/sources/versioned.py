@@ -1,84 +1,101 @@
-"""Tables that are replaced as a whole while readers go on reading them."""
+"""Tables that are replaced, wholly or partition by partition, while readers go on reading them."""
 
 import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from candlelake.errors import UsageError
 from candlelake.lake import Lake
-from candlelake.session import batched_listing
-from candlelake.sources import files
-from candlelake.sources.catalog import create_namespace, declare_table, declare_view
-from candlelake.sources.parquet import write_folder
+from candlelake.operators.joins import join_on_keys
+from candlelake.sources import catalog, files
+from candlelake.sources.parquet import count_rows, partition_folders, partition_values, read_folder, write_folder
 
 
 @dataclass(frozen=True)
 class Version:
-    """One completely written copy of a table."""
+    """One complete state of a table. ``partitions`` names, for each partition's folder, the version that wrote it."""
 
+    number: int
     label: str
     columns: str
     partition_by: list[str]
+    partitions: dict[str, str]
     rows_written: int
+    made_from: int | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def text_partition_columns(self) -> list[str]:
+        """Spark writes an empty text as the folder of null, so these columns must have no nulls of their own."""
+        return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows fall in, judged by those partition columns that they have."""
+        known = [name for name in self.partition_by if name in rows.columns]
+        values = rows.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in known))
+        wanted = set(map(tuple, values.distinct().collect()))
+        return [folder for folder in self.partitions if tuple(map(partition_values(folder).get, known)) in wanted]
+
 
-class VersionedTable:
-    """A Silver table whose name is a view of its last published version.
+class VersionedFolder:
+    """A Parquet table whose files never change.
 
-    Each version is written to a new folder, and counts only once a small record of it appears under
-    ``_published``. A job that stops before that leaves a folder that nobody reads, and a new session finds the
-    current version from those records alone.
+    Each version writes its partitions to a new folder, and counts only once a record of it appears under
+    ``_published``. A job that stops before that leaves a folder that nobody reads. Of two jobs that start from the
+    same version, the second to publish fails.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, name: str, visible_columns: Sequence[str] = ("*",)):
-        self.spark = spark
-        self.name = f"{lake.silver_namespace}.{name}"
-        self._lake = lake
-        self._folder = lake.path("silver", name)
-        self._records = f"{self._folder}/_published"
-        self._visible_columns = visible_columns
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.name = spark, folder
+        self._folder = folder
+        self._records = f"{folder}/_published"
 
-    def path_of(self, version: Version) -> str:
-        return f"{self._folder}/{version.label}"
+    def read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its partitions. No other folder is listed."""
+        chosen = version.partitions if partitions is None else partitions
+        rows = read_folder(self.spark, self._folder, version.schema, [_place(version, name) for name in chosen])
+        return rows.fillna("", version.text_partition_columns)
 
     def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), regroup: bool = True
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        regroup: bool = True,
+        base: Version | None = None,
+        replacing: Collection[str] = (),
     ) -> Version:
-        """Write a new version, which no reader sees yet."""
-        label = f"v{secrets.token_hex(8)}"
+        """Write a new version, which no reader sees yet. It keeps the partitions of ``base`` but for those replaced."""
+        previous, label = base or self.current(), f"version={secrets.token_hex(8)}"
         written = write_folder(rows, f"{self._folder}/{label}", partition_by, sort_by, regroup=regroup)
-        return Version(label, rows.schema.toNullable().toDDL(), list(partition_by), written)
+        kept = {name: base.partitions[name] for name in base.partitions.keys() - replacing} if base else {}
+        own = dict.fromkeys(partition_folders(self.spark, f"{self._folder}/{label}", partition_by), label)
+        number = previous.number + 1 if previous else 1
+        return Version(number, label, rows.schema.toNullable().toDDL(), list(partition_by), kept | own, written)
+
+    def stage_changes(self, base: Version, keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> Version:
+        """Stage ``base`` with ``rows`` in place of those of the ``keys``, which also say what partitions to write."""
+        touched = base.partitions_of(keys)
+        others = join_on_keys(self.read(base, touched), keys.select(*key), key, "left_anti")
+        content = others.union(rows.select(others.columns))
+        return self.stage(content, base.partition_by, key, base=base, replacing=touched)
 
     def publish(self, version: Version) -> None:
-        """Check that a staged version reads back whole, and switch readers to it.
-
-        The version before stays in the catalog, for the queries that are under way.
-        """
-        stored = self._declare(version)
-        with batched_listing(self.spark):
-            found = self.spark.table(stored).count()
-        if found != version.rows_written:
-            raise RuntimeError(f"{self.path_of(version)} holds {found} rows instead of {version.rows_written}")
-
-        earlier = files.names_in(self.spark, self._records)
-        number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
-        files.write_bytes(self.spark, f"{self._records}/{number:010d}.json", json.dumps(asdict(version)).encode())
-        self._show(stored)
-        if len(earlier) > 1:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name(self._recorded(earlier[-2]))}")
+        """Switch readers to a staged version."""
+        files.write_bytes(self.spark, self._record(version.number), json.dumps(asdict(version)).encode())
 
     def current(self) -> Version | None:
         """The last published version, if there is one."""
         records = files.names_in(self.spark, self._records)
-        return self._recorded(records[-1]) if records else None
+        return self.numbered(int(records[-1].removesuffix(".json"))) if records else None
 
     def published(self) -> Version:
         """The last published version, which must exist."""
@@ -86,28 +103,67 @@ class VersionedTable:
             raise UsageError(f"{self.name} has not been built yet")
         return version
 
-    def attach(self, version: Version) -> None:
-        """Point the table's name in this session's catalog at a version, as its files are now."""
-        self._show(self._declare(version))
+    def numbered(self, number: int) -> Version:
+        return Version(**json.loads(files.read_bytes(self.spark, self._record(number))))
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded and never published versions, for a retention policy to act on."""
-        current = self.current()
-        labels = files.names_in(self.spark, self._folder)
-        return [f"{self._folder}/{label}" for label in labels if current is None or label != current.label]
+        """The folders that the current version does not read, for a retention policy to act on."""
+        current, unused = self.current(), []
+        for label in files.names_in(self.spark, self._folder):
+            path = f"{self._folder}/{label}"
+            if current is None or label not in current.partitions.values():
+                unused.append(path)
+            else:
+                held = partition_folders(self.spark, path, current.partition_by)
+                unused += [f"{path}/{name}" for name in held if current.partitions.get(name) != label]
+        return unused
+
+    def _record(self, number: int) -> str:
+        return f"{self._records}/{number:010d}.json"
 
-    def _declare(self, version: Version) -> str:
-        stored = self._stored_name(version)
-        create_namespace(self.spark, self._lake.silver_namespace, self._lake.path("silver"))
-        declare_table(self.spark, stored, self.path_of(version), version.schema, version.partition_by)
-        return stored
 
-    def _show(self, stored: str) -> None:
-        declare_view(self.spark, self.name, f"SELECT {', '.join(self._visible_columns)} FROM {stored}")
+def _place(version: Version, partition: str) -> str:
+    return f"{version.partitions[partition]}/{partition}"
 
-    def _recorded(self, record: str) -> Version:
-        return Version(**json.loads(files.read_bytes(self.spark, f"{self._records}/{record}")))
+
+class VersionedTable(VersionedFolder):
+    """A Silver table, whose name is a view of its last published version."""
+
+    def __init__(self, spark: SparkSession, lake: Lake, name: str, visible_columns: Sequence[str] | None = None):
+        super().__init__(spark, lake.path("silver", name))
+        self.name = f"{lake.silver_namespace}.{name}"
+        self._lake, self._visible_columns = lake, visible_columns
+
+    def publish(self, version: Version) -> None:
+        """Check that what a staged version wrote reads back whole, and switch readers to it.
+
+        The version before stays in the catalog, for the queries that are under way.
+        """
+        path = f"{self._folder}/{version.label}"
+        found = count_rows(read_folder(self.spark, path, version.schema))
+        if found != version.rows_written:
+            raise RuntimeError(f"{path} holds {found} rows instead of {version.rows_written}")
+        super().publish(version)
+        self.attach(version)
+        if version.number > 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name(self.numbered(version.number - 2))}")
+
+    def attach(self, version: Version) -> None:
+        """Point the table's name in this session's catalog at a version, unless it stands for that one already."""
+        stored = self._stored_name(version)
+        columns = catalog.select_list(self._visible_columns or version.schema.names, version.text_partition_columns)
+        query = f"SELECT {columns} FROM {stored}"
+        if catalog.describe(self.spark, self.name).get("view_text") != query:
+            catalog.create_namespace(self.spark, self._lake.silver_namespace, self._lake.path("silver"))
+            path = f"{self._folder}/{version.label}"
+            catalog.declare_table(self.spark, stored, path, version.schema, version.partition_by)
+            catalog.add_partitions(self.spark, stored, self._locations(version))
+            catalog.declare_view(self.spark, self.name, query)
+
+    def _locations(self, version: Version) -> Mapping[str, str]:
+        folder = files.qualified(self.spark, self._folder)
+        return {name: f"{folder}/{_place(version, name)}" for name in version.partitions if name}
 
     def _stored_name(self, version: Version) -> str:
-        """The name of the external table over a version's folder."""
-        return f"{self.name}_{version.label}"
+        """The name of the external table over a version's folders."""
+        return f"{self.name}_v{version.label.removeprefix('version=')}"

@@ -1,48 +1,94 @@
 """Exact summaries of streams with replays and late arrivals: bars from trades, and failure counts from manifests.
 
-Spark's state store remembers what has been counted and the running totals, so a portion costs what it holds and
-not what came before it. The groups that it changes are upserted into a table with a partition per day.
+The streams keep no state. The distinct facts are stored by day and bucket instead, and a portion recomputes the groups
+that it touches from them. So a fact of any age still counts, and counts once.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlelake.datasets import OHLCV
+from candlelake.functions.intervals import period_start
 from candlelake.functions.times import parse_date
 from candlelake.lake import Lake
+from candlelake.operators.joins import join_on_keys
 from candlelake.plans.bars import sound_trades, sum_up_trades
 from candlelake.session import materialized
-from candlelake.sources.keyed import KeyedTable
 from candlelake.sources.manifests import ERROR, OK, count_items, count_refusals, readable_manifests
-from candlelake.streaming.runner import CATCH_UP, Pace, run, state_settings
+from candlelake.sources.parquet import NULL_PARTITION, no_rows, present, read_folder, write_folder
+from candlelake.sources.versioned import VersionedFolder
+from candlelake.streaming.runner import CATCH_UP, Pace, run
+
+BUCKETS = 16
+_LAYOUT = ("day", "bucket")
 
 
 @dataclass(frozen=True)
 class SummaryTable:
-    """Where a streaming aggregate is stored: one row per ``key``, in the partition of its ``day``."""
+    """A streaming aggregate with one row per ``key``, and the facts behind it.
+
+    Both are partitioned by the ``day`` of the key and a bucket of its first column. Facts carry their group's key.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...]
+    day: Callable[[], Column]
+    summarise: Callable[[DataFrame], DataFrame]
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
-        return self._stored(spark, lake).read().drop("day")
-
-    def follow(self, groups: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
-        def upsert(portion: DataFrame) -> None:
-            # The upsert reads its rows several times, and each time would run through the state store again.
-            with materialized(portion) as changed:
-                self._stored(groups.sparkSession, lake).upsert(changed)
-
-        return run(groups, upsert, lake.checkpoint(self.name), pace, state_settings(groups.sparkSession, pace))
-
-    def _stored(self, spark: SparkSession, lake: Lake) -> KeyedTable:
-        schema = StructType.fromDDL(f"{self.columns}, day DATE")
-        return KeyedTable(spark, lake.path("summaries", self.name), schema, self.key, ["day"])
+        table, schema = self._table(spark, lake), StructType.fromDDL(self.columns)
+        version = table.current()
+        return no_rows(spark, schema) if version is None else table.read(version).select(schema.names)
+
+    def follow(self, facts: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
+        def apply(portion: DataFrame) -> None:
+            with materialized(self._placed(portion.distinct())) as arrived:
+                self._update(arrived, lake)
+
+        return run(facts, apply, lake.checkpoint(self.name), pace)
+
+    def _update(self, arrived: DataFrame, lake: Lake) -> None:
+        """Store the facts that are new, then recompute every group that arrived. Doing so twice changes nothing."""
+        spark, folder = arrived.sparkSession, lake.path("facts", self.name)
+        places = arrived.select(*_LAYOUT).distinct().select(F.col("day").cast("string"), "bucket").collect()
+        touched = [f"day={day or NULL_PARTITION}/bucket={bucket}" for day, bucket in places]
+
+        def stored() -> DataFrame:
+            facts = read_folder(spark, folder, arrived.schema, present(spark, folder, touched))
+            return join_on_keys(facts, arrived.select(*self.key).distinct(), self.key, "left_semi")
+
+        if touched:
+            new = join_on_keys(arrived, stored(), arrived.columns, "left_anti")
+            write_folder(new, folder, _LAYOUT, self.key, mode="append")
+            table, groups = self._table(spark, lake), self._placed(self.summarise(stored()))
+            if base := table.current():
+                keys = arrived.select(*self.key, *_LAYOUT).distinct()
+                table.publish(table.stage_changes(base, keys, groups, self.key))
+            else:
+                table.publish(table.stage(groups, _LAYOUT, self.key))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"day": self.day(), "bucket": F.pmod(F.xxhash64(self.key[0]), BUCKETS).cast("int")})
+
+    def _table(self, spark: SparkSession, lake: Lake) -> VersionedFolder:
+        return VersionedFolder(spark, lake.path("summaries", self.name))
+
+
+def _count_by_hour(documents: DataFrame) -> DataFrame:
+    """A document's own counts ride on the first of its failed symbols."""
+    rows = documents.select("*", F.posexplode_outer("failed").alias("place", "symbol"))
+    is_first = F.zeroifnull("place") == 0
+    return rows.groupBy("load_hour").agg(
+        F.count_if(is_first).alias("batch_count"),
+        *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("attempts", "error_items", "quota_errors")),
+        F.count_distinct("symbol").alias("failed_symbols"),
+    )
 
 
 HOURLY_ERRORS = SummaryTable(
@@ -52,57 +98,39 @@ HOURLY_ERRORS = SummaryTable(
     failed_symbols BIGINT
     """,
     ("load_hour",),
+    lambda: parse_date(F.col("load_hour").substr(1, 10)),
+    _count_by_hour,
 )
 
 
 def tick_bars(interval: str) -> SummaryTable:
+    def summarise(trades: DataFrame) -> DataFrame:
+        return sum_up_trades(trades.withColumn("time", F.col("traded_at")), interval)
+
     columns = """
         symbol STRING, time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE,
         volume BIGINT, trade_count BIGINT
     """
-    return SummaryTable(f"tick_bars_{interval}", columns, ("symbol", "time"))
-
+    name = f"tick_bars_{interval}"
+    return SummaryTable(name, columns, ("symbol", "time"), lambda: F.col("time").cast("date"), summarise)
 
-def follow_trades(
-    ticks: DataFrame, lake: Lake, interval: str = "15m", pace: Pace = CATCH_UP, forget_after: str | None = None
-) -> StreamingQuery:
-    """Keep ``tick_bars`` current from a stream of single trades, in which a replayed trade counts once.
 
-    By default every trade id is remembered, which is exact for any order of delivery. A feed that delivers in the
-    order of ``received_at`` can have ids forgotten ``forget_after`` a delay such as ``1 hour``: what comes later
-    than that with an older ``received_at`` can only be a replay. A trade that is itself late still counts.
-    """
-    trades = sound_trades(ticks)
-    if forget_after is None:
-        trades = trades.dropDuplicates(["trade_id"])
-    else:
-        trades = trades.withWatermark("received_at", forget_after).dropDuplicates(["trade_id", "received_at"])
-    bars = sum_up_trades(trades, interval).withColumn("day", F.col("time").cast("date"))
-    return tick_bars(interval).follow(bars, lake, pace)
+def follow_trades(ticks: DataFrame, lake: Lake, interval: str = "15m", pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep ``tick_bars`` current from a stream of single trades, in which a replayed trade counts once."""
+    times = period_start(F.col("time"), interval).alias("time"), F.col("time").alias("traded_at")
+    trades = sound_trades(ticks).select("symbol", *times, "trade_id", "price", "volume")
+    return tick_bars(interval).follow(trades, lake, pace)
 
 
 def follow_ingest_errors(manifest_files: DataFrame, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ``HOURLY_ERRORS`` current from a stream of ``(file_path, json_text)``, passing over unreadable documents.
-
-    A document becomes one fact with its own counts and one for each symbol that failed in it. Dropping repeated
-    facts then counts each document once, and each failed symbol once per hour.
-    """
-    errors = F.filter(F.coalesce("items", F.array()), lambda item: item["status"] == ERROR)
-    counts = {"attempts": count_items(OK, ERROR), "error_items": count_items(ERROR), "quota_errors": count_refusals()}
+    """Keep ``HOURLY_ERRORS`` current from a stream of ``(file_path, json_text)``, passing over unreadable documents."""
+    errors = F.filter("items", lambda item: item["status"] == ERROR)
     documents = readable_manifests(manifest_files, OHLCV).select(
         F.col("created_at").substr(1, 13).alias("load_hour"),
-        F.struct("file_path", *(count.alias(name) for name, count in counts.items())).alias("document"),
-        F.array_append(F.array_compact(errors["symbol"]), F.lit(None).cast("string")).alias("failed"),
-    )
-    facts = documents.select("load_hour", "document", F.explode("failed").alias("symbol"))
-    hours = (
-        facts.withColumn("document", F.when(F.col("symbol").isNull(), F.col("document")))
-        .dropDuplicates()
-        .groupBy("load_hour")
-        .agg(
-            F.count("document").alias("batch_count"),
-            *(F.sum(F.col("document")[name]).alias(name) for name in counts),
-            F.count("symbol").alias("failed_symbols"),
-        )
+        "file_path",
+        count_items(OK, ERROR).alias("attempts"),
+        count_items(ERROR).alias("error_items"),
+        count_refusals().alias("quota_errors"),
+        F.array_distinct(errors["symbol"]).alias("failed"),
     )
-    return HOURLY_ERRORS.follow(hours.withColumn("day", parse_date(F.col("load_hour").substr(1, 10))), lake, pace)
+    return HOURLY_ERRORS.follow(documents, lake, pace)

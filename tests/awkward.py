@@ -8,8 +8,8 @@ from datetime import date, datetime, timedelta
 
 from tests.rows import Record, at, bar, company, fault, lineage, manifest, offer, prices, run, utc, weekdays
 
-# Symbols that differ only in case or leading zeros, and some that a folder name has to escape.
-WANDERING = ("AAA", "aaa", "BBB", "CCC", "0007", "7", "A B", "A/B=%41", "ZIDX0")
+# Symbols that differ only in case or leading zeros, some that a folder name has to escape, and an empty one.
+WANDERING = ("AAA", "aaa", "BBB", "CCC", "0007", "7", "A B", "A/B=%41", "ZIDX0", "")
 LOAD_DAYS = ("2025-06-10", "2025-06-16", "2025-06-17", "2025-06-23", "2025-06-27", "2025-06-30")
 BAD_PRICES = (None, math.nan, math.inf, -math.inf, 0.0, -5.0)
 

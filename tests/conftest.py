@@ -38,8 +38,13 @@ def lake(tmp_path: Path) -> Lake:
 
 
 @pytest.fixture(scope="session")
-def sample_export() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_export(data_dir: str) -> str:
+    return f"{data_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -34,8 +34,9 @@ def filled(spark, awkward_export, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_run_on_a_lake(spark, filled, tmp_path, name):
-    filled("report", name, "--output", tmp_path / "report")
+def test_reports_run_on_a_lake(spark, filled, awkward_export, tmp_path, name):
+    inputs = ("--feed", f"{awkward_export}/feed_bars.parquet", "--runs", f"{awkward_export}/ingest_runs.parquet")
+    filled("report", name, *inputs, "--source", "FEEDA", "--output", tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).isEmpty() == (name == "failing")
 
 
@@ -59,6 +60,16 @@ def test_an_archive_is_smaller_without_superseded_partitions(spark, filled, tmp_
     assert 0 < live < whole
 
 
+def test_the_weekly_bars_of_the_whole_market_are_loaded_and_retracted(spark, lake, awkward_export, capsys):
+    feed = ("--feed", f"{awkward_export}/feed_bars.parquet", "--listing", f"{awkward_export}/feed_listing.parquet")
+    weekly = ("--interval", "1W", "--roll-up", "--ingest-date", "2025-06-27")
+    assert main(["--lake", lake.root, "ohlcv", "--market", *RANGE, *weekly, "--source", "FEEDB", *feed]) == 0
+    assert {name.split("/")[2] for name in data_files(lake.root)} == {"ingest_date=2025-06-27"}
+    assert main(["--lake", lake.root, "retract", "FEEDB"]) == 0
+    loaded, retracted = map(json.loads, capsys.readouterr().out.splitlines())
+    assert loaded["requested"] == 2 and retracted["rows_retracted"] == loaded["rows_written"] > 0
+
+
 def test_trades_become_bars(spark, lake, awkward_export):
     assert main(["--lake", lake.root, "trades", f"{awkward_export}/trade_ticks.parquet", "--interval", "1H"]) == 0
     expected = bars_from_trades(read_table(spark, awkward_export, "trade_ticks"), ["1H"]).drop("bar_interval")

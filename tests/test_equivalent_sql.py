@@ -25,6 +25,7 @@ STATEMENTS = {
     plans.build_silver_restart: plans_sql.SILVER_ACROSS_RESTART_SQL,
     plans.merge_silver_ohlcv: plans_sql.MERGED_SILVER_SQL,
     plans.daily_refresh: plans_sql.SILVER_AFTER_REFRESH_SQL,
+    plans.retract_source: plans_sql.RETRACTED_BARS_SQL,
     plans.plan_fetch_requests: plans_sql.FETCH_REQUESTS_SQL,
     plans.batch_report: plans_sql.BATCH_REPORT_SQL,
     plans.scheduled_run_windows: plans_sql.RUN_WINDOWS_SQL,
@@ -89,6 +90,7 @@ STATEMENTS = {
 
 STATEMENTS_WITHOUT_SUFFIXES = {
     plans.ingest_ohlcv: plans_sql.BRONZE_BARS_AFTER_QUEUE_SQL,
+    plans.ingest_period_bars: plans_sql.PERIOD_BARS_SQL,
     plans.ingest_symbols: plans_sql.BRONZE_LISTING_AFTER_LOAD_SQL,
 }
 
@@ -104,6 +106,13 @@ def test_load_equals_its_sql_but_for_the_ends_of_batch_ids(spark, export, query)
     assert_same_table(loaded, run_duckdb(STATEMENTS_WITHOUT_SUFFIXES[query], export))
 
 
+def test_the_run_log_equals_its_sql_and_has_times_for_the_steps_that_ran(spark, export):
+    steps = plans.refresh_run_log(spark, export)
+    assert_same_table(steps.drop("started_at", "ended_at"), run_duckdb(plans_sql.STEP_OUTCOMES_SQL, export))
+    timed = set(rows_of(steps.select("status", F.col("started_at") <= F.col("ended_at"))))
+    assert timed == {("ok", True), ("failed", True), ("blocked", None), ("kept", None)}
+
+
 def test_compaction_equals_its_sql_and_leaves_one_file_per_small_date(spark, export):
     loads = plans.compact_bronze(spark, export)
     assert_same_table(loads.drop("files_in_date"), run_duckdb(plans_sql.COMPACTED_LOADS_SQL, export))

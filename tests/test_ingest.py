@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 
 from candlelake import OHLCV, SYMBOLS
 from candlelake.audit import queries as audit
-from candlelake.audit.batches import flatten_manifests, reconcile
-from candlelake.audit.reloads import adjusted_histories, drift_from_feed
+from candlelake.audit.batches import daily_health, flatten_manifests, reconcile
+from candlelake.audit.reloads import adjusted_histories, compare_with_feed
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
+from candlelake.plans.periods import PeriodProvider
 from candlelake.plans.queries import exported_provider
-from candlelake.plans.refresh import refresh_day
+from candlelake.plans.refresh import read_run_log, refresh_day
 from candlelake.plans.requests import Load
 from candlelake.sources.baskets import VN30
 from candlelake.sources.bronze import append_bronze, read_bronze
-from candlelake.sources.manifests import manifest_items, read_manifest_files, readable_manifests, write_manifests
+from candlelake.sources.manifests import read_manifest_files, write_manifests
 from candlelake.sources.providers import TableProvider
 from tests.compare import assert_same_table, rows_of
-from tests.rows import bar, company, data_files, fault, frame, offer, run, table, utc, write_export
+from tests.rows import at, bar, company, data_files, fault, frame, offer, run, table, utc, write_export
 
 LOAD = Load(date(2025, 6, 25), date(2025, 6, 30), started_at=utc("2025-06-30T09:00"))
 TIMES = ("2025-06-24", "2025-06-25", "2025-06-30T14:00", "2025-07-01", None)
@@ -124,7 +126,7 @@ def test_the_repair_queue_brings_in_an_adjusted_history(spark, lake, awkward_exp
     lake, provider = replace(lake, archive=awkward_export), exported_provider(spark, awkward_export)
 
     def adjusted():
-        drift = drift_from_feed(read_bronze(spark, lake, OHLCV), provider.feed, date(2024, 1, 1))
+        drift = compare_with_feed(read_bronze(spark, lake, OHLCV), provider.feed, date(2024, 1, 1))
         return rows_of(adjusted_histories(drift).select("symbol", "factor"))
 
     assert adjusted() == [("CCC", 0.5)]
@@ -132,14 +134,50 @@ def test_the_repair_queue_brings_in_an_adjusted_history(spark, lake, awkward_exp
     assert adjusted() == []
 
 
-def test_a_large_batch_goes_on_in_further_documents(spark, lake):
+def test_a_batch_of_any_size_is_one_document(spark, lake):
     batch = frame(spark, "batch_id STRING, created_at STRING", [("b", "now")]).withColumn("params", F.struct(F.lit(1)))
-    columns = "batch_id STRING, pos INT, symbol STRING, status STRING, row_count BIGINT, error_text STRING"
-    items = frame(spark, columns, [("b", pos, f"S{pos}", "ok", 10, None) for pos in (5, 3, 1, 2, 4)])
-    write_manifests(batch, items, lake, OHLCV, items_per_document=2)
-    assert {path.name for path in Path(lake.manifest_folder(OHLCV)).iterdir()} == {"b.json", "b.1.json", "b.2.json"}
-    stored = manifest_items(readable_manifests(read_manifest_files(spark, lake)))
-    assert rows_of(stored.select("item_pos", "symbol", "summary.rows")) == [(n, f"S{n}", 50) for n in range(1, 6)]
+    item = ("'b' batch_id", "id pos", "string(id) symbol", "'ok' status", "2 row_count", "NULL error_text")
+    write_manifests(batch, spark.range(100_001, 0, -1).selectExpr(*item), lake, OHLCV)
+    (path,) = Path(lake.manifest_folder(OHLCV)).iterdir()
+    document = json.loads(path.read_bytes())
+    assert [int(item["symbol"]) for item in document["items"]] == list(range(1, 100_002))
+    assert document["summary"] == {"total": 100_001, "ok": 100_001, "error": 0, "rows": 200_002}
+    assert daily_health(read_manifest_files(spark, lake)).first().batch_count == 1
+
+
+def test_a_load_in_portions_stops_where_a_whole_one_does(spark, lake, provider):
+    stopping = replace(refusing(spark, provider, fault(0, "C", True)), portion_size=2)
+    report = ingest_bars(spark, lake, stopping, "A,B,C,D,E", LOAD)
+    assert (report.rows_written, report.requested, report.untried_count, report.rate_limited) == (4, 5, 2, True)
+    assert [item["status"] for item in manifest_of(report)["items"]] == ["ok", "ok", "error"]
+
+
+@pytest.mark.parametrize(
+    ("interval", "expected"),
+    [
+        ("1W", [("2025-05-26", 2, 3, 2, 3, 200, 14), ("2025-06-02", 5, 5, 5, 5, 100, 14)]),
+        ("1M", [("2025-05-01", 2, 3, 2, 3, 200, 14), ("2025-06-01", 5, 5, 5, 5, 100, 14)]),
+        ("1H", [("2025-06-02T09:00", 8, 8, 8, 8, 100, 7)]),
+    ],
+)
+def test_daily_bars_are_rolled_up_and_land_under_a_given_date(spark, lake, interval, expected):
+    closes = [("05-28", 9.0), ("05-29", 1.0), ("05-29", 2.0), ("05-30", 3.0), ("06-03", 5.0), ("06-04", 9.0)]
+    feed = [offer("A", f"2025-{day}", close) for day, close in closes] + [offer("A", "2025-06-02", None, volume=None)]
+    feed += [offer("A", None), offer("A", "2025-06-02T09:00", 8.0, bar_interval="1H")]
+    load = replace(LOAD, start=date(2025, 5, 29), end=date(2025, 6, 3), interval=interval, ingest_date=date(2025, 6, 3))
+    provider = PeriodProvider(TableProvider("FEEDA", table(spark, "feed_bars", feed)))
+    report = ingest_bars(spark, lake, provider, "A,B", load)
+    landed = spark.read.parquet(f"{lake.bronze_folder(OHLCV)}/ingest_date=2025-06-03/symbol=A")
+    bars = rows_of(landed.select(*OHLCV.raw_schema.names, "match_count", "_ingested_at"))
+    assert bars == [(at(time), *values, "2025-06-30T09:00:00.000000+00:00") for time, *values in expected]
+    assert [item["rows"] for item in manifest_of(report)["items"]] == [len(expected), 0]
+    assert manifest_of(report)["params"].items() >= {("interval", interval), ("ingest_date", "2025-06-03")}
+
+
+def test_a_listing_lands_under_a_given_date_with_its_true_load_time(spark, lake, provider):
+    ingest_listing(spark, lake, provider, LOAD.started_at, date(2025, 6, 3))
+    stamps = read_bronze(spark, lake, SYMBOLS).select("ingest_date", "_ingested_at").distinct()
+    assert rows_of(stamps) == [("2025-06-03", "2025-06-30T09:00:00.000000+00:00")]
 
 
 def test_broken_manifests_are_set_aside_with_their_text(spark, lake, provider):
@@ -180,7 +218,32 @@ def test_running_the_day_again_changes_nothing(spark, lake, provider):
 def test_a_failed_ingest_holds_back_only_what_depends_on_it(spark, lake, provider, missing, failed, spared):
     report = refresh_day(spark, lake, replace(provider, **{missing: None}), date(2025, 6, 30), "A")
     assert list(report.failures) == [f"ingest_{failed}"]
-    assert set(report.blocked) == {"register_bronze", f"silver_{failed}"}
+    assert set(report.blocked) == {"register", f"silver_{failed}"}
     assert report.results[f"silver_{spared}"] == 2
     with pytest.raises(ExceptionGroup):
         report.raise_failures()
+
+
+def test_the_bars_reach_silver_while_the_listing_is_still_being_fetched(spark, lake, provider):
+    class SlowListing(TableProvider):
+        def listing(self, spark):
+            for _ in range(600):
+                if list(Path(lake.path("runs")).rglob("silver_ohlcv.json")):
+                    return self.companies
+                time.sleep(0.1)
+            raise TimeoutError
+
+    slow = SlowListing("FEEDA", provider.feed, provider.companies)
+    refresh_day(spark, lake, slow, date(2025, 6, 30), "A").raise_failures()
+
+
+def test_a_day_that_a_rate_limit_stopped_reruns_the_bars_and_what_needs_them(spark, lake, provider):
+    refresh_day(spark, lake, refusing(spark, provider, fault(0, "B", True)), date(2025, 6, 30), "A,B")
+    refresh_day(spark, lake, provider, date(2025, 6, 30), "A,B")
+    assert rows_of(read_run_log(spark, lake).where("attempt = 2").select("step", "status", "row_count")) == [
+        ("ingest_ohlcv", "ok", 2),
+        ("ingest_symbols", "kept", None),
+        ("register", "ok", 6),
+        ("silver_ohlcv", "ok", 4),
+        ("silver_symbols", "kept", None),
+    ]

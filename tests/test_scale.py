@@ -1,6 +1,9 @@
 """Properties of the physical plans, on which the behaviour at scale depends."""
 
 import re
+import secrets
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,16 +13,20 @@ from candlelake.analytics import queries as analytics
 from candlelake.audit import queries as audit
 from candlelake.metrics import queries as metrics
 from candlelake.metrics.answers import ask
-from candlelake.operators.joins import join_on_keys, restrict_to, salted_join
+from candlelake.operators.joins import MAX_LITERALS, join_on_keys, restrict_to, salted_join
 from candlelake.plans import queries as plans
 from candlelake.plans.ingest import ingest_queue
+from candlelake.plans.refresh import refresh_day
 from candlelake.plans.requests import plan_requests
 from candlelake.plans.silver import replace_silver
 from candlelake.session import overridden
+from candlelake.sources import providers
 from candlelake.sources.bronze import append_bronze
+from candlelake.sources.export import read_table
 from candlelake.sources.parquet import read_folder, write_folder
+from candlelake.sources.providers import TableProvider
 from candlelake.streaming.silver import follow_bronze
-from tests.rows import bar, data_files, run, table
+from tests.rows import bar, data_files, offer, run, table
 
 # How often each query may scan a table, and how often it may shuffle.
 BUDGETS = {
@@ -111,6 +118,14 @@ def test_a_small_load_reads_only_its_part_of_the_feed(spark, awkward_export, pla
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time.*In\(symbol", plan)
 
 
+def test_a_long_list_tallies_only_its_own_symbols(spark, monkeypatch):
+    monkeypatch.setattr(providers, "count_in_ranges", lambda requests, tallied, *_: tallied)
+    symbols = [f"S{number}" for number in range(MAX_LITERALS + 1)]
+    feed = table(spark, "feed_bars", [offer(name, "2025-06-26") for name in ("X", *symbols)])
+    requests = plan_requests(table(spark, "ingest_runs", [run(1, ",".join(symbols))]))
+    assert TableProvider("FEEDA", feed).fetch(requests).with_row_counts(requests).count() == len(symbols)
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, skewed, plan_of):
     with overridden(spark, NO_BROADCASTS | SMALL_TASKS):
         joined = join_on_keys(skewed, skewed.groupBy("key").count(), ["key"])
@@ -141,12 +156,24 @@ def test_a_stream_does_not_list_with_a_task_per_folder(spark, lake):
     assert max(stage.numTasks for stage in stages if stage) < 20
 
 
+def jobs_of(spark, action):
+    group = secrets.token_hex(4)
+    spark.sparkContext.setJobGroup(group, "counted")
+    action()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def test_a_longer_queue_takes_no_more_jobs(spark, lake, awkward_export):
     def jobs(count, started):
         runs = table(spark, "ingest_runs", [run(number, f"AAA,S{number}", started) for number in range(count)])
-        spark.sparkContext.setJobGroup(started, "ingest")
-        ingest_queue(spark, lake, plans.exported_provider(spark, awkward_export), runs)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(started))
+        return jobs_of(spark, lambda: ingest_queue(spark, lake, plans.exported_provider(spark, awkward_export), runs))
 
     assert jobs(300, "2025-07-01T09:00") <= jobs(2, "2025-06-30T09:00") + 3
+
+
+def test_the_scheduled_day_stays_within_its_budget_of_jobs(spark, lake, awkward_export):
+    lake, provider = replace(lake, archive=awkward_export), plans.exported_provider(spark, awkward_export)
+    members = read_table(spark, awkward_export, "basket_members")
+    jobs = jobs_of(spark, lambda: refresh_day(spark, lake, provider, date(2025, 6, 30), members).raise_failures())
+    assert 20 < jobs <= 45

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from candlelake import OHLCV, SYMBOLS, UsageError
+from candlelake.metrics.answers import ask
 from candlelake.plans.merge import merge_into_silver
 from candlelake.plans.silver import (
-    BY_MONTH,
+    FOR_MERGING,
+    TRADE_MONTH,
     latest_values,
     read_silver,
     rebuild_silver,
@@ -19,11 +21,11 @@ from candlelake.plans.silver import (
 )
 from candlelake.plans.sql import run_sql
 from candlelake.plans.validation import quarantine_bars
-from candlelake.sources import keyed
+from candlelake.sources import files
 from candlelake.sources.bronze import append_bronze
-from candlelake.sources.parquet import empty_partitions
+from candlelake.sources.catalog import register_bronze
 from tests.compare import assert_same_table, rows_of
-from tests.rows import at, bar, company, data_files, lineage, table
+from tests.rows import at, bar, company, data_files, lineage, table, write_export
 
 STORED = [*(bar("A", time) for time in ("2025-04-01", "2025-06-02", "2025-06-03", None)), bar("B", "2025-04-01")]
 LANDED = [
@@ -99,27 +101,51 @@ def test_old_versions_leave_the_catalog_but_keep_their_files(spark, lake):
     assert len(data_files(lake.root)) == 4
 
 
+def test_a_rebuild_that_cannot_see_all_of_bronze_leaves_silver_as_it_is(spark, lake, tmp_path):
+    replace_silver(bars(spark, STORED), lake, OHLCV)
+    with pytest.raises(UsageError, match="no Bronze"):
+        rebuild_silver(spark, lake, OHLCV)
+    rebuild_silver(spark, replace(lake, archive=write_export(tmp_path / "older", bronze_ohlcv=STORED)), OHLCV)
+    append_bronze(bars(spark, LANDED), lake, OHLCV)
+    with pytest.raises(UsageError, match="lies in an archive.*older"):
+        rebuild_silver(spark, lake, OHLCV)
+    assert_same_table(read_silver(spark, lake, OHLCV), rebuilt(spark, STORED))
+
+
 def test_a_rebuild_keeps_the_layout(spark, lake):
-    rebuild_silver(spark, lake, OHLCV, BY_MONTH)
+    register_bronze(spark, lake)
+    rebuild_silver(spark, lake, OHLCV, FOR_MERGING)
     assert rebuild_silver(spark, lake, OHLCV) == 0
-    assert silver_table(spark, lake, OHLCV).published().partition_by == list(BY_MONTH)
+    assert silver_table(spark, lake, OHLCV).published().partition_by == list(FOR_MERGING)
 
 
-@pytest.mark.parametrize(("layout", "untouched"), [(["symbol"], 1), (BY_MONTH, 1), ([*BY_MONTH, "symbol"], 2)])
-def test_a_merge_equals_a_rebuild_and_rewrites_only_what_it_touches(spark, lake, layout, untouched):
+@pytest.mark.parametrize(("layout", "written"), [(["symbol"], 5), ([TRADE_MONTH], 4), (FOR_MERGING, 4), ([], 6)])
+def test_a_merge_equals_a_rebuild_and_writes_only_what_it_changes(spark, lake, layout, written):
     replace_silver(bars(spark, STORED), lake, OHLCV, layout)
     before = data_files(lake.root)
-    assert rows_of(merge_into_silver(bars(spark, LANDED), lake, OHLCV).changes) == [
+    result = merge_into_silver(bars(spark, LANDED + STORED), lake, OHLCV)
+    assert result.rows_written == written
+    assert rows_of(result.changes) == [
         ("0007", at("2025-06-04"), "inserted"),
         ("A", None, "reloaded"),
         ("A", at("2025-06-02"), "restated"),
     ]
-    assert len(before.items() & data_files(lake.root).items()) == untouched
+    after = data_files(lake.root)
+    assert before.items() <= after.items()
     for again in (LANDED, []):
-        assert merge_into_silver(bars(spark, again), lake, OHLCV).changes.isEmpty()
+        result = merge_into_silver(bars(spark, again), lake, OHLCV)
+        assert result.rows_written == 0 and result.changes.isEmpty() and data_files(lake.root) == after
         assert_same_table(spark.table(lake.silver_table(OHLCV)), rebuilt(spark, STORED + LANDED))
 
 
+def test_the_backfill_of_one_symbol_rewrites_a_small_part_of_the_table(spark, lake):
+    months = ("2025-04-01", "2025-05-01")
+    replace_silver(bars(spark, [bar(f"S{n}", time) for n in range(2000) for time in months]), lake, OHLCV, FOR_MERGING)
+    backfill = bars(spark, [bar("S0", time, "2025-06-11") for time in months])
+    assert merge_into_silver(backfill, lake, OHLCV).rows_written < 400
+    assert len(silver_table(spark, lake, OHLCV).unused_folders()) == len(months)
+
+
 def test_a_merged_listing_keeps_delisted_companies(spark, lake):
     replace_silver(table(spark, "bronze_symbols", [company("A", "Old"), company("B", "Gone")]), lake, SYMBOLS)
     result = merge_into_silver(table(spark, "bronze_symbols", [company("A", None, "2025-06-11")]), lake, SYMBOLS)
@@ -127,19 +153,40 @@ def test_a_merged_listing_keeps_delisted_companies(spark, lake):
     assert rows_of(read_silver(spark, lake, SYMBOLS).select("symbol", "organ_name")) == [("A", None), ("B", "Gone")]
 
 
-def test_the_next_merge_restores_partitions_that_a_crash_lost(spark, lake, monkeypatch):
-    def lose_partitions(content, path, partition_by, sort_by):
-        empty_partitions(content.select(*partition_by), path)
+def test_readers_have_the_old_table_until_a_merge_is_complete(spark, lake, monkeypatch):
+    def crash(*_):
         raise OSError("stopped")
 
-    replace_silver(bars(spark, STORED), lake, OHLCV, BY_MONTH)
+    replace_silver(bars(spark, STORED), lake, OHLCV, FOR_MERGING)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(keyed, "overwrite_partitions", lose_partitions)
+        patch.setattr(files, "rename", crash)
         merge_into_silver(bars(spark, LANDED), lake, OHLCV)
-    later = [bar("A", "2025-06-02", "2025-06-12", 12.0)]
-    for records in (later, []):
-        merge_into_silver(bars(spark, records), lake, OHLCV)
-        assert_same_table(read_silver(spark, lake, OHLCV), rebuilt(spark, STORED + LANDED + later))
+    running_query = read_silver(spark, in_another_catalog(lake), OHLCV)
+    merge_into_silver(bars(spark, LANDED), lake, OHLCV)
+    assert_same_table(running_query, rebuilt(spark, STORED))
+    assert_same_table(read_silver(spark, in_another_catalog(lake), OHLCV), rebuilt(spark, STORED + LANDED))
+
+
+def test_of_two_writers_that_start_together_the_second_fails(spark, lake):
+    late = stage_silver(bars(spark, LANDED), lake, OHLCV)
+    replace_silver(bars(spark, STORED), lake, OHLCV)
+    with pytest.raises(FileExistsError):
+        silver_table(spark, lake, OHLCV).publish(late)
+
+
+@pytest.mark.parametrize("archived", [False, True])
+def test_only_the_first_statement_and_new_data_change_the_catalog(spark, lake, tmp_path, monkeypatch, archived):
+    lake = replace(lake, archive=write_export(tmp_path / "older")) if archived else lake
+    append_bronze(bars(spark, STORED), lake, OHLCV)
+    rebuild_silver(spark, lake, OHLCV)
+    count, statements, sql = f"SELECT count(*) FROM {lake.bronze_table(OHLCV)}", [], spark.sql
+    run_sql(spark, lake, count)
+    monkeypatch.setattr(spark, "sql", lambda text, **options: statements.append(text) or sql(text, **options))
+    assert run_sql(spark, lake, count).first()[0] == ask(spark, lake, {"measures": ["Ohlcv.count"]}).first()[0] == 5
+    assert {text.split()[0] for text in statements} == {"DESCRIBE", "SELECT"}
+    for records, total in ((LANDED[:1], 6), (LANDED[1:2], 7)):
+        append_bronze(bars(spark, records), lake, OHLCV)
+        assert run_sql(spark, lake, count).first()[0] == total
 
 
 def test_sql_finds_every_table_of_a_lake_that_another_application_built(spark, lake):

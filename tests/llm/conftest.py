@@ -8,8 +8,13 @@ from tests.llm.texts import AWKWARD, Row, as_documents
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def corpus_dir(data_dir: str) -> str:
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR does not name the tokenizer files")
 
 
 @pytest.fixture(scope="session")

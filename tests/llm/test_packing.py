@@ -13,6 +13,8 @@ from candlelake.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, packed_sequ
 from candlelake.llm.vocabulary import Vocabulary
 from tests.llm.texts import AWKWARD, as_documents, bag
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 @pytest.fixture(scope="module")
 def vocabulary():

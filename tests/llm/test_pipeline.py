@@ -1,8 +1,12 @@
+import pytest
+
 import corpus_pipeline
 from candlelake.llm.corpus import read_table
 from candlelake.session import materialize
 from tests.llm.texts import AWKWARD, as_documents, bag, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir):
     labelled = read_table(spark, corpus_dir, "documents").join(read_table(spark, corpus_dir, "labels"), "doc_id")

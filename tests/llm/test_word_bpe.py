@@ -10,6 +10,8 @@ from candlelake.llm.vocabulary import Vocabulary
 from candlelake.llm.word_bpe import decode, encode
 from tests.llm.texts import AWKWARD, as_documents, bag
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -34,12 +36,14 @@ def test_the_query_agrees_with_the_library(spark, vocabulary, corpus_dir, corpus
 @pytest.mark.parametrize("block_words", [1 << 23, 100])
 def test_awkward_rows_agree_with_the_library(awkward, vocabulary, block_words):
     found = decode(encode(awkward, vocabulary, block_words), vocabulary).collect()
-    assert bag((row.doc_id, bytes(row.packed_ids), row.decoded) for row in found) == bag(by_the_library(vocabulary, AWKWARD))
+    rows = [(row.doc_id, bytes(row.packed_ids), row.decoded) for row in found]
+    assert bag(rows) == bag(by_the_library(vocabulary, AWKWARD))
 
 
 def test_readable_decoding_restores_the_words(spark, vocabulary):
     text = "déjà vu 漢字 🙂 unbelievablewordiness"
-    assert decode(encode(as_documents(spark, [(1, text)]), vocabulary), vocabulary, readable=True).first().decoded == text
+    encoded = encode(as_documents(spark, [(1, text)]), vocabulary)
+    assert decode(encoded, vocabulary, readable=True).first().decoded == text
 
 
 def test_decoding_passes_over_null_and_unknown_ids_and_keeps_other_columns(spark, vocabulary):

@@ -70,7 +70,8 @@ class RepeatIndex:
         self._texts = _in_blocks(docs, block_bytes)
         total_bytes = self._texts.agg(F.sum("size")).first()[0] or 0
         buckets = max(math.ceil(total_bytes / block_bytes), core_count(docs.sparkSession))
-        anchors = self._texts.groupBy("block").applyInArrow(lambda rows: _anchors(rows, min_length, buckets), _ANCHORS)
+        blocks = self._texts.groupBy("block")
+        anchors = blocks.applyInArrow(lambda rows: _anchors(rows.sort_by("row"), min_length, buckets), _ANCHORS)
         routes = anchors.groupBy("bucket").applyInArrow(lambda rows: _routes(rows, buckets, rare, crowd), _ROUTES)
         entries = self._beside_texts(routes, lambda rows, told: _entries(rows, told, min_length, buckets), _ENTRIES)
         entries = store_by_block(entries)
@@ -79,7 +80,9 @@ class RepeatIndex:
         self._findings = reports.unionByName(entries.select("block", "entry", "positions"), allowMissingColumns=True)
 
     def _beside_texts(self, parcels: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        return self._texts.groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(step, schema)
+        """Run a step on each block. Positions count through its texts in their stored order, so that is restored."""
+        both = self._texts.groupBy("block").cogroup(parcels.groupBy("block"))
+        return both.applyInArrow(lambda texts, told: step(texts.sort_by("row"), told), schema)
 
     def deduplicated(self) -> DataFrame:
         """``(doc_id, n_bytes, removed, kept)`` for every row, without the repeats that a smaller id has too.
@@ -104,10 +107,11 @@ class RepeatIndex:
 def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in numbered(part for batch in batches for part in arrays.text_slices(batch, block_bytes)):
-            yield rows.append_column("block", pa.repeat(block, len(rows)))
+            places = [pa.repeat(block, len(rows)), np.arange(len(rows))]
+            yield pa.record_batch([*rows.columns, *places], [*rows.column_names, "block", "row"])
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    blocks = texts.mapInArrow(number, "doc_id long, text binary, block long")
+    blocks = texts.mapInArrow(number, "doc_id long, text binary, block long, row long")
     return store_by_block(blocks.withColumn("size", F.octet_length("text")))
 
 

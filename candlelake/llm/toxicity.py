@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from candlelake.llm.arrays import text_slices
@@ -18,10 +18,10 @@ from candlelake.session import materialize, ship_package
 THRESHOLD = 0.5
 
 # The beginnings of words that are tried as terms too, so that one term can cover a word's inflections.
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = range(4, 9)
 _MIN_DOCUMENTS = 3
 _MIN_LIFT = 8
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -56,28 +56,29 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms, their weights and further exceptions from ``labels`` with the columns ``doc_id`` and ``toxic``.
 
-    At most ``sample_size`` labelled documents take part, chosen by a hash of their ids. Of the words and stems that
-    are much commoner in toxic ones, the ``max_terms`` most significant are weighed by a logistic regression, which
-    drops those that merely keep bad company. A term with a neighbour that it has in clean documents alone becomes an
-    exception. Labels with a null id or value are ignored; of repeated ids, the greatest label and text count. Without
-    both toxic and clean examples the lexicon is empty, and rejects nothing.
+    At most ``sample_size`` labelled documents take part, chosen by a hash of their ids, and copies count once. Of the
+    words and stems that are much denser in toxic text, the ``max_terms`` most significant are weighed by a logistic
+    regression, which drops those that merely keep bad company. A term with a neighbour that it has in clean documents
+    alone becomes an exception. Labels with a null id or value are ignored; of repeated ids, the greatest label and text
+    count. Without both toxic and clean words the lexicon is empty, and rejects nothing.
     """
     ship_package(docs.sparkSession)
     sample = materialize(_labelled_sample(docs, labels, sample_size))
-    toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not (toxic and clean):
+    words = dict(sample.groupBy("toxic").agg(F.sum(F.regexp_count("text", F.lit(" ")) - 1)).collect())
+    if not (words.get(True) and words.get(False)):
         return Lexicon({}, tuple(exceptions))
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    lift = (in_toxic / toxic) / ((in_clean + 0.5) / clean)
-    telling = _document_counts(sample, _words_and_stems).where((in_toxic >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
-    terms = dict.fromkeys(_leading(telling, in_toxic * F.log(lift), max_terms), 0.0)
+    toxic, clean = F.col("toxic_documents"), F.col("clean_documents")
+    lift = (F.col("toxic_occurrences") / words[True]) / ((F.col("clean_occurrences") + 0.5) / words[False])
+    telling = _phrase_counts(sample, _words_and_stems).where((toxic >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
+    terms = dict.fromkeys(_most_specific(_leading(telling, toxic * F.log(lift), max_terms)), 0.0)
     unexcused = Lexicon(terms, tuple(exceptions))
-    phrases = _document_counts(sample, lambda folded: _phrases_around(unexcused, folded))
-    harmless = _leading(phrases.where((in_clean >= _MIN_DOCUMENTS) & (in_toxic == 0)), in_clean, max_terms)
-    candidates = Lexicon(terms, (*exceptions, *harmless))
+    phrases = _phrase_counts(sample, lambda folded: _phrases_around(unexcused, folded))
+    harmless = _leading(phrases.where((clean >= _MIN_DOCUMENTS) & (toxic == 0)), clean, max_terms)
+    candidates = Lexicon(terms, (*exceptions, *(row.phrase for row in harmless)))
     weights, bias = _fit(_features(sample, candidates), len(terms))
-    kept = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
-    return Lexicon(kept, candidates.exceptions, bias)
+    kept = Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0})
+    needed = (row.phrase for row in harmless if kept.matches(f" {row.phrase} "))
+    return Lexicon(kept.weights, (*exceptions, *needed), bias)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -90,45 +91,57 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(size)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(materialize(chosen)), "doc_id")
-    return greatest_per_key(texts, ["doc_id"], ["toxic", "text"]).withColumn("text", folded("text"))
+    by_id = greatest_per_key(texts, ["doc_id"], ["toxic", "text"]).withColumn("hash", F.xxhash64("text"))
+    return greatest_per_key(by_id, ["hash"], ["toxic", "doc_id", "text"]).withColumn("text", folded("text"))
 
 
-def _document_counts(sample: DataFrame, phrases_of: Callable[[str], set[str]]) -> DataFrame:
-    """``(phrase, in_toxic, in_clean)``: in how many documents of either kind each phrase is found."""
+def _phrase_counts(sample: DataFrame, phrases_of: Callable[[str], list[str]]) -> DataFrame:
+    """For each ``phrase``, its ``toxic_documents``, ``toxic_occurrences``, and the same in clean text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch, _BYTES_AT_ONCE)):
-            counts = {True: Counter(), False: Counter()}
-            for row in part.to_pylist():
-                counts[row["toxic"]].update(phrases_of(row["text"]))
-            for toxic, found in counts.items():
-                columns = [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
-                yield pa.record_batch([*columns, pa.repeat(toxic, len(found))], ["phrase", "documents", "toxic"])
-
-    counts, documents = sample.mapInArrow(count, "phrase string, documents long, toxic boolean"), F.col("documents")
-    in_toxic = F.sum(F.when(F.col("toxic"), documents).otherwise(0))
-    return counts.groupBy("phrase").agg(in_toxic.alias("in_toxic"), (F.sum(documents) - in_toxic).alias("in_clean"))
+            found = pa.array([phrases_of(text) for text in part["text"].to_pylist()], pa.list_(pa.string()))
+            rows = from_parcels(pa.table({"phrase": found, "toxic": part["toxic"], "row": np.arange(len(part))}))
+            groups = rows.group_by(["phrase", "toxic"], use_threads=False)
+            tallies = groups.aggregate([("row", "count_distinct"), ("row", "count")])
+            yield from tallies.rename_columns(["phrase", "toxic", "documents", "occurrences"]).to_batches()
+
+    sums = (
+        F.sum(F.when(F.col("toxic") == label, F.col(unit)).otherwise(0)).alias(f"{kind}_{unit}")
+        for kind, label in (("toxic", True), ("clean", False))
+        for unit in ("documents", "occurrences")
+    )
+    partial = sample.mapInArrow(count, "phrase string, toxic boolean, documents long, occurrences long")
+    return partial.groupBy("phrase").agg(*sums)
+
+
+def _leading(counts: DataFrame, merit: Column, limit: int) -> list[Row]:
+    """The best phrases. They are stored first, so that the candidates of all partitions meet in a task."""
+    return sorted(materialize(counts.orderBy(merit.desc(), "phrase").limit(limit)).collect())
 
 
-def _leading(counts: DataFrame, merit: Column, limit: int) -> list[str]:
-    """The best phrases. They are stored first, so that the candidates of all partitions meet in a task."""
-    return sorted(row.phrase for row in materialize(counts.orderBy(merit.desc(), "phrase").limit(limit)).collect())
+def _words_and_stems(folded: str) -> list[str]:
+    words = folded.split()
+    return words + [word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length]
 
 
-def _words_and_stems(folded: str) -> set[str]:
-    words = set(folded.split())
-    return words | {f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
+def _most_specific(candidates: list[Row]) -> list[str]:
+    """Leave out a stem if one word or longer stem has nearly all its toxic matches. It could only add false ones."""
+    matches = {row.phrase: row.toxic_occurrences for row in candidates}
+    pairs = ((term.removesuffix("*")[:length] + "*", term) for term in matches for length in _STEM_LENGTHS)
+    idle = {stem for stem, term in pairs if stem != term and matches[term] >= 0.9 * matches.get(stem, 0)}
+    return [term for term in matches if term not in idle]
 
 
-def _phrases_around(lexicon: Lexicon, folded: str) -> set[str]:
+def _phrases_around(lexicon: Lexicon, folded: str) -> list[str]:
     """Each matched word together with the word before it, and with the word after it."""
-    phrases = set()
+    phrases = []
     for _, start, end in lexicon.matches(folded):
         end = folded.index(" ", end - 1)
         if start > 0:
-            phrases.add(folded[folded.rindex(" ", 0, start) + 1 : end])
+            phrases.append(folded[folded.rindex(" ", 0, start) + 1 : end])
         if end + 1 < len(folded):
-            phrases.add(folded[start + 1 : folded.index(" ", end + 1)])
+            phrases.append(folded[start + 1 : folded.index(" ", end + 1)])
     return phrases
 
 

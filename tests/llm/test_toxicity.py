@@ -62,7 +62,7 @@ def test_terms_and_their_exceptions_are_learned(spark):
     labels = [(place, int(place < 60)) for place in range(401)] + [(None, 1), (0, 0), (70, None), (999, 1)]
     lexicon = learn_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert "cane toad" in lexicon.exceptions
-    verdicts = [lexicon.score(text(1000, phrase)) > 0.5 for phrase in ("t0ad", "ninnyness", "cane toad", "")]
+    verdicts = [lexicon.score(text(1000, phrase)) > 0.5 for phrase in ("t0ad", "ninnyness", "cane toad", "toady")]
     assert verdicts == [True, True, False, False]
 
 

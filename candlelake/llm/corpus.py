@@ -1,5 +1,7 @@
 """Tables of documents: reading them, naming their rows, and applying an operator's verdicts to them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used. Inside a lambda Spark would repeat it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether a row falls in one of the stable folds of ``doc_id``. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -13,6 +13,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.llm.corpus import computed_once
+
 _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
 
 # The kinds of character whose runs are counted. Words and identifiers change kind less often than keys do.
@@ -109,12 +111,15 @@ def _runs(token: Column, encoding: Column) -> Column:
 def _serial_correlation(token: Column, encoding: Column) -> Column:
     """The test that a character's place in the alphabet says nothing about that of the next."""
     symbols = F.length(encoding["alphabet"])
-    centred = F.transform(F.split(token, ""), lambda each: F.position(each, encoding["alphabet"]) - (symbols + 1) / 2)
 
-    def follow(state: Column, value: Column) -> Column:
-        return F.struct((state["total"] + state["last"] * value).alias("total"), value.alias("last"))
+    def sum_of_products(content: Column) -> Column:
+        def centred(place: Column) -> Column:
+            return F.position(content.substr(place, F.lit(1)).cast("string"), encoding["alphabet"]) - (symbols + 1) / 2
+
+        places = F.sequence(F.lit(2), F.length(content))
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + centred(place - 1) * centred(place))
 
-    products = F.aggregate(centred, F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("last")), follow)["total"]
+    products = computed_once(token.cast("binary"), sum_of_products)
     return 2 * _normal_tail(F.abs(products) / ((symbols * symbols - 1) / 12 * F.sqrt(F.length(token) - 1)))
 
 
@@ -132,8 +137,7 @@ def _normal_tail(z: Column) -> Column:
         beyond = F.exp(-value * value / 2) / (math.sqrt(2 * math.pi) * spread)
         return F.when(value >= 0, beyond).otherwise(1 - beyond)
 
-    # Passing through a list computes the statistic once, however often the formula uses it.
-    return F.transform(F.array(z), tail)[0]
+    return computed_once(z, tail)
 
 
 def looking_random(tested: DataFrame, false_discovery_rate: float) -> DataFrame:

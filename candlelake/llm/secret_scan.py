@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.corpus import by_row_key, keyed_rows, sieved, whole_text
+from candlelake.llm.corpus import by_row_key, computed_once, keyed_rows, sieved, whole_text
 from candlelake.llm.randomness import looking_random, with_p_values
 from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize
@@ -98,8 +98,7 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", false_discovery_ra
     rows = sieved(keyed_rows(docs), found, "key")
     marked = join_on_keys(rows.where("suspect"), found, ["key"], "left")
     content = F.make_valid_utf8(F.col("row.text").cast("string")).cast("binary")
-    # Passing through a list converts the text once, and not once for every span.
-    clean = F.transform(F.array(content), lambda text: _without(text, F.col("spans"), marker))[0]
+    clean = computed_once(content, lambda text: _without(text, F.col("spans"), marker))
     changed = F.col("row").withField("text", F.col("clean"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))

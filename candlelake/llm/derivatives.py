@@ -37,7 +37,7 @@ def derive(records: DataFrame, max_inflated_bytes: int = 128 << 20) -> DataFrame
 
 
 def describe(derived: DataFrame) -> DataFrame:
-    """Derived records with their links and digests as columns, and their blocks as text."""
+    """Derived records with their links and digests as columns, followed by all their headers and their text."""
     fields = {
         "record_type": "WARC-Type",
         "record_id": "WARC-Record-ID",
@@ -50,8 +50,8 @@ def describe(derived: DataFrame) -> DataFrame:
         "source_payload_digest": "Source-Payload-Digest",
     }
     columns = (f"fields['{name}'] AS {column}" for column, name in fields.items())
-    keyed = derived.selectExpr("map_from_entries(headers) AS fields", "CAST(block AS STRING) AS content", "problem")
-    return keyed.selectExpr(*columns, "content", "problem")
+    keyed = derived.selectExpr("headers", "map_from_entries(headers) AS fields", "block", "problem")
+    return keyed.selectExpr(*columns, "headers", "CAST(block AS STRING) AS content", "problem")
 
 
 def build_derivatives(spark: SparkSession, crawl: str, target: str) -> dict[str, int]:

@@ -80,13 +80,20 @@ def read_manifest_files(spark: SparkSession, lake: Lake, datasets: Iterable[Data
         if files.exists(spark, folder):
             with batched_listing(spark):
                 texts = spark.read.text(folder, wholetext=True)
-            found = found.union(_with_paths(texts))
-            if empty_files := TaskFolder(spark, folder).empty_files():
-                paths = spark.createDataFrame(pa.table({"path": [f"{folder}/{name}" for name in empty_files]}))
-                found = found.union(paths.select(_relative(F.col("path")), F.lit("")))
+            found = found.union(_with_paths(texts)).union(_empty_files(spark, folder))
     return found
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers pass over empty files, so a task looks for them."""
+    manifests = TaskFolder(spark, folder)
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"path": pa.array([f"{folder}/{name}" for name in manifests.empty_files()], pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "path STRING").select(_relative(F.col("path")), F.lit(""))
+
+
 def stream_manifest_files(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """A dataset's manifests as a stream of ``(file_path, json_text)``."""
     files.make_folder(spark, lake.manifest_folder(dataset))

@@ -2,6 +2,7 @@
 
 A replay delivers a whole table in several portions and out of order. The job is stopped after each portion and
 started again from its checkpoint, and the function returns the table that the job has stored in the end.
+The monthly measures get Bronze as loads land it, in a folder per date and symbol, and Silver gets it compacted by date.
 """
 
 from collections.abc import Callable, Sequence
@@ -35,7 +36,7 @@ def _replay_bronze(
 
 def _replay_into_silver(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     lake, bronze = working_lake(spark), read_table(spark, data_dir, f"bronze_{dataset.name}")
-    _replay_bronze(bronze, lake, dataset, lambda: follow_bronze(spark, lake, dataset), dataset.bronze_partition_by)
+    _replay_bronze(bronze, lake, dataset, lambda: follow_bronze(spark, lake, dataset), ["ingest_date"])
     if silver_table(spark, lake, dataset).current() is None:
         rebuild_silver(spark, lake, dataset)
     return spark.table(lake.silver_table(dataset))
@@ -64,7 +65,7 @@ def stream_silver_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard measures per symbol and month, kept current while reloads correct bars already counted."""
     lake, bronze = working_lake(spark), read_table(spark, data_dir, "bronze_ohlcv")
-    _replay_bronze(bronze, lake, OHLCV, lambda: follow_monthly_metrics(spark, lake), ["ingest_date"])
+    _replay_bronze(bronze, lake, OHLCV, lambda: follow_monthly_metrics(spark, lake), OHLCV.bronze_partition_by)
     return MonthlyMetrics(spark, lake).read()
 
 

@@ -1,6 +1,6 @@
 """Moving between Arrow's variable-length arrays and flat NumPy ones inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
 
@@ -22,6 +22,19 @@ def text_slices(rows: Rows, limit: int) -> Iterator[Rows]:
     return slices(rows, pc.binary_length(rows["text"]), limit)
 
 
+def task_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The ``text_slices`` of all batches of a task."""
+    for batch in batches:
+        yield from text_slices(batch, limit)
+        del batch
+        release_memory()
+
+
+def release_memory() -> None:
+    """Arrow's allocator keeps what it has freed, and a Python worker outlives its task. So ask it to give that back."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(sizes: pa.Array | np.ndarray) -> np.ndarray:
     """Where items of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(np.asarray(sizes), dtype=np.int64)])

@@ -32,6 +32,8 @@ def store_by_block(rows: DataFrame) -> DataFrame:
     spark, name = rows.sparkSession, f"blocks_{secrets.token_hex(8)}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "block")
+    # Texts and slots have too many distinct values for Parquet's dictionaries, which then only hinder compression.
+    writer = writer.option("parquet.enable.dictionary", False)
     writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/blocks", compression="zstd")
     try:
         return spark.table(name)

@@ -106,7 +106,7 @@ class RepeatIndex:
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in numbered(part for batch in batches for part in arrays.text_slices(batch, block_bytes)):
+        for block, rows in numbered(arrays.task_slices(batches, block_bytes)):
             places = [pa.repeat(block, len(rows)), np.arange(len(rows))]
             yield pa.record_batch([*rows.columns, *places], [*rows.column_names, "block", "row"])
 

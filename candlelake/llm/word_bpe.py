@@ -49,6 +49,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 1 << 23)
         parts = (part for rows in batches for part in arrays.slices(rows, rows["words"].value_lengths(), block_words))
         for block, part in numbered(parts):
             yield from _slots_and_words(part, block, buckets).to_batches()
+            arrays.release_memory()
 
     def encode_words(parcels: pa.Table) -> pa.Table:
         return parcels.select(["block", "bucket"]).append_column("ids", _ids_of(parcels["words"], vocabulary))
@@ -99,6 +100,7 @@ def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, offsets = arrays.concatenate_lists(by_slot, arrays.contiguous(part["slot"]))
         packed = arrays.binary_array(ids.astype("<i4", copy=False), offsets)
         parts.append(pa.table({"doc_id": part["doc_id"], "ids": arrays.list_array(ids, offsets), "packed_ids": packed}))
+    arrays.release_memory()
     return pa.concat_tables(parts)
 
 
@@ -145,6 +147,7 @@ def _byte_alphabet() -> dict[int, int]:
 
 def _concatenate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the ``text`` of consecutive rows. One whose ``row`` is not null begins the next document."""
+    arrays.release_memory()
     waiting = []
     for batch in batches:
         heads = pc.indices_nonzero(batch["row"].is_valid())

@@ -24,7 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_tuning = threading.Lock()
+_shipping, _tuning = threading.Lock(), threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
@@ -132,12 +132,13 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     name = f"{package.name}-sources.zip"
     already_an_archive = not package.is_dir()
-    if already_an_archive or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    path = files.qualified(spark, f"{scratch_folder(spark)}/{name}")
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _shipping:
+        if already_an_archive or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        path = files.qualified(spark, f"{scratch_folder(spark)}/{name}")
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)

@@ -1,3 +1,6 @@
+import subprocess
+import sys
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -28,6 +31,29 @@ def test_a_block_removes_its_own_table_and_nothing_else(spark):
     assert set(Path(shared_folder(spark)).iterdir()) == before
 
 
+def test_a_working_lake_ends_with_its_application(tmp_path):
+    script = f"""if True:
+        from candlelake.session import build_session
+        from candlelake.sources import export, files
+        spark = build_session({{"spark.master": "local[1]", "spark.checkpoint.dir": "{tmp_path}"}})
+        files.write_bytes(spark, export.working_lake(spark).path("note"), b"")
+        spark.stop()
+    """
+    # The pipes stay open until the JVM has ended too.
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert not list(tmp_path.rglob("note"))
+
+
+def test_tuning_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.minPartitionNum"
+    with ExitStack() as first:
+        first.enter_context(tuned(spark, {key: "2"}))
+        with tuned(spark, {key: "2"}):
+            first.close()
+            assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None
+
+
 def test_tuning_yields_to_the_session_and_leaves_no_trace(spark):
     chosen, unset = "spark.sql.files.maxRecordsPerFile", "spark.sql.files.minPartitionNum"
     with overridden(spark, {chosen: "7"}), tuned(spark, {chosen: "1", unset: "2"}):

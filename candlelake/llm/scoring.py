@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.arrays import list_array, offsets_of, text_slices
+from candlelake.llm.arrays import list_array, offsets_of, release_memory, task_slices
 from candlelake.llm.corpus import whole_text
 from candlelake.session import materialize, ship_package
 
@@ -44,7 +44,7 @@ def count_units(docs: DataFrame, train: Column, split: Splitter, unit_type: str)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
-        for part in (part for batch in batches for part in text_slices(batch, _BYTES_AT_ONCE)):
+        for part in task_slices(batches, _BYTES_AT_ONCE):
             tallies.append(_tally(split(part["text"]), part["train"].to_numpy(zero_copy_only=False)))
             if sum(map(len, tallies)) > _TALLIES_AT_ONCE:
                 tallies = [_merged(tallies)]
@@ -52,6 +52,8 @@ def count_units(docs: DataFrame, train: Column, split: Splitter, unit_type: str)
                     yield from tallies.pop().to_batches()
         if tallies:
             yield from _merged(tallies).to_batches()
+        tallies.clear()
+        release_memory()
 
     ship_package(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"), train.eqNullSafe(True).alias("train"))
@@ -104,7 +106,7 @@ def score_documents(docs: DataFrame, models: Sequence[UnitModel], broadcast_unit
     splitters = [model.split for model in models]
 
     def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in text_slices(batch, _BYTES_AT_ONCE)):
+        for part in task_slices(batches, _BYTES_AT_ONCE):
             columns = {"doc_id": part["doc_id"]}
             for number, (split, known) in enumerate(zip(splitters, frequent.value)):
                 sums, rare = _look_up(split(part["text"]), known)
@@ -132,13 +134,17 @@ def _most_frequent(model: UnitModel, limit: int) -> pd.DataFrame:
     band = F.floor(8 * F.log2("occurrences"))
     bands = sorted(short.groupBy(band).count().collect(), reverse=True)
     fitting = [level for (level, _), taken in zip(bands, np.cumsum([size for _, size in bands])) if taken <= limit]
-    return short.where(band.isin(fitting)).select("unit", *model.values).toArrow().to_pandas().set_index("unit")
+    chosen = short.where(band.isin(fitting)).select("unit", *model.values)
+    return chosen.toArrow().to_pandas().set_index("unit").astype(float).copy()
 
 
 def _look_up(units: pa.ListArray, known: pd.DataFrame) -> tuple[dict[str, np.ndarray], pa.ListArray]:
     """Per text, the sums of the values of its ``known`` units, and the list of its other units."""
-    flat, offsets = units.flatten(), offsets_of(units.value_lengths())
-    rows = known.index.get_indexer(flat.to_numpy(zero_copy_only=False))
-    missing = np.flatnonzero(rows < 0)
-    sums = {name: np.add.reduceat(np.append(known[name], 0.0)[rows], offsets[:-1]) for name in known.columns}
-    return sums, list_array(flat.take(missing), np.searchsorted(missing, offsets))
+    encoded, offsets = units.flatten().dictionary_encode(), offsets_of(units.value_lengths())
+    indices = encoded.indices.to_numpy()
+    rows = known.index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+    values = np.zeros((len(known.columns), len(rows)))
+    values[:, rows >= 0] = known.to_numpy()[rows[rows >= 0]].T
+    sums = {name: np.add.reduceat(each.take(indices), offsets[:-1]) for name, each in zip(known.columns, values)}
+    missing = np.flatnonzero((rows < 0).take(indices))
+    return sums, list_array(encoded.dictionary.take(indices[missing]), np.searchsorted(missing, offsets))

@@ -202,18 +202,20 @@ FEED_DRIFT_SQL = f"FROM ({_BESIDE_THE_FEED}) WHERE drift IS NOT NULL"
 
 ADJUSTED_HISTORIES_SQL = f"""
 WITH ratios AS (
-    SELECT symbol, time, feed_close / silver_close AS ratio, min(time) OVER (PARTITION BY symbol) AS history_start
+    SELECT symbol, time, feed_close / silver_close AS ratio, 0.005 + 0.01 / feed_close AS slack,
+           min(time) OVER (PARTITION BY symbol) AS history_start
     FROM ({_BESIDE_THE_FEED})
     WHERE feed_close > 0 AND isfinite(feed_close) AND silver_close > 0 AND isfinite(silver_close)
 ), run_starts AS (
     SELECT symbol, time AS run_start FROM ratios
-    QUALIFY coalesce(abs(ratio / lag(ratio) OVER (PARTITION BY symbol ORDER BY time) - 1) > 0.005, true)
+    QUALIFY coalesce(abs(ratio / lag(ratio) OVER (PARTITION BY symbol ORDER BY time) - 1) > slack, true)
 ), lasting AS (
-    SELECT r.symbol, time, ratio FROM ratios r ASOF JOIN run_starts s ON r.symbol = s.symbol AND time >= run_start
+    SELECT r.symbol, time, ratio, slack
+    FROM ratios r ASOF JOIN run_starts s ON r.symbol = s.symbol AND time >= run_start
     QUALIFY count(*) OVER (PARTITION BY r.symbol, run_start) >= if(run_start = history_start, 2, 5)
 ), stretch_starts AS (
     SELECT symbol, time AS stretch_start FROM lasting
-    QUALIFY coalesce(abs(ratio / lag(ratio) OVER (PARTITION BY symbol ORDER BY time) - 1) > 0.005, true)
+    QUALIFY coalesce(abs(ratio / lag(ratio) OVER (PARTITION BY symbol ORDER BY time) - 1) > slack, true)
 )
 SELECT l.symbol, count(*) AS bar_count, stretch_start::DATE AS first_date, max(time)::DATE AS last_date,
        median(ratio) AS factor

@@ -10,6 +10,9 @@ from candlelake.functions.times import midnight, parse_date
 from candlelake.functions.values import differs, fields_differ, is_finite, is_price
 from candlelake.operators.ranking import greatest_per_key
 
+# What a provider rounds adjusted prices to.
+PRICE_STEP = 0.01
+
 
 def as_known_at(bronze: DataFrame, moment: str) -> DataFrame:
     """Silver as it was from the loads before ``moment`` (UTC text), marking the bars that were corrected since."""
@@ -158,7 +161,8 @@ def adjusted_histories(compared: DataFrame, min_change: float = 0.005, steady_da
 
 
 def _steady_runs(days: DataFrame, min_change: float) -> DataFrame:
-    """Number each symbol's runs from 0. A run ends where the ``ratio`` changes by more than rounding would."""
+    """Number each symbol's runs from 0. A run ends where the ``ratio`` changes, rounding apart."""
     history = Window.partitionBy("symbol").orderBy("time")
-    jumps = F.abs(F.try_divide("ratio", F.lag("ratio").over(history)) - 1) > min_change
+    rounding = PRICE_STEP / F.col("feed_close")
+    jumps = F.abs(F.try_divide("ratio", F.lag("ratio").over(history)) - 1) > min_change + rounding
     return days.withColumn("jumps", jumps).withColumn("run", F.count_if("jumps").over(history))

@@ -38,7 +38,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (rows for batch in batches for rows in arrays.text_slices(batch, _BYTES_AT_ONCE)):
+        for rows in arrays.task_slices(batches, _BYTES_AT_ONCE):
             for part, ids, offsets in encode_texts(rows, vocabulary):
                 yield _pieces(part["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from candlelake.llm.arrays import text_slices
+from candlelake.llm.arrays import task_slices
 from candlelake.llm.blocks import from_parcels
 from candlelake.llm.corpus import whole_text
 from candlelake.llm.lexicon import Lexicon, fold, length_scale
@@ -99,7 +99,7 @@ def _phrase_counts(sample: DataFrame, phrases_of: Callable[[str], list[str]]) ->
     """For each ``phrase``, its ``toxic_documents``, ``toxic_occurrences``, and the same in clean text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in text_slices(batch, _BYTES_AT_ONCE)):
+        for part in task_slices(batches, _BYTES_AT_ONCE):
             found = pa.array([phrases_of(text) for text in part["text"].to_pylist()], pa.list_(pa.string()))
             rows = from_parcels(pa.table({"phrase": found, "toxic": part["toxic"], "row": np.arange(len(part))}))
             groups = rows.group_by(["phrase", "toxic"], use_threads=False)

@@ -32,7 +32,7 @@ class VectorIndex:
     Other columns are ignored. The rotation is learned from about ``sample_size`` rows, and never more than that.
     """
 
-    def __init__(self, vectors: DataFrame, substrings: int = 8, sample_size: int = 10_000, shard_size: int = 8192):
+    def __init__(self, vectors: DataFrame, substrings: int = 16, sample_size: int = 10_000, shard_size: int = 8192):
         ship_package(vectors.sparkSession)
         rows = materialize(_usable(vectors))
         count, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()

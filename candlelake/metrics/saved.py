@@ -17,7 +17,6 @@ from candlelake.functions.intervals import GRAINS, period_start
 from candlelake.metrics.answers import DIRECTIONS, condition, merged_parts, parts_at_levels
 from candlelake.metrics.models import MODELS, Dimension, Model
 from candlelake.metrics.requests import OPERATORS, RequestError, parse_request
-from candlelake.operators.joins import join_on_keys
 from candlelake.session import materialize, ship_package
 from candlelake.sources.parquet import no_rows, write_folder
 
@@ -37,8 +36,9 @@ _REVIEW_SCHEMA = """
 """
 _TYPES = {"string": "string", "number": "double", "time": "timestamp_ntz"}
 
-# A request's rows are cut to its limit in so many shares first, so that they never all meet in one task.
+# Groups are joined to the requests, and cut to their limits, in so many shares, and so never all meet in one task.
 _SHARES = 256
+_JOINED_ON = ["detail", "share"]
 
 
 def review_requests(saved: DataFrame) -> DataFrame:
@@ -104,7 +104,9 @@ def _answer_model(model: Model, rows: DataFrame, requests: DataFrame, details: l
     levels = {detail: {name: F.col(name) for name in detail.split(",") if name} for detail in details}
     used = [each for each in model.dimensions.values() if any(each.column in level for level in levels.values())]
     measures = model.measures.values()
-    groups = join_on_keys(parts_at_levels(rows, measures, levels, "detail"), requests, ["detail"])
+    groups = parts_at_levels(rows, measures, levels, "detail")
+    groups = groups.withColumn("share", F.pmod(F.xxhash64("detail", *(each.column for each in used)), _SHARES))
+    groups = groups.join(requests.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1)))), _JOINED_ON)
     if refine:
         refined = _refined(groups.where("refined"), requests.where("refined"), model, used)
         groups = groups.where("NOT refined").select(refined.columns).union(refined)

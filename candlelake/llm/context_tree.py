@@ -55,8 +55,10 @@ def context_tree_model(docs: DataFrame, train: Column, depth: int) -> UnitModel:
     if not _STEM_BYTES <= depth <= 6:
         raise UsageError("a context has 2 to 6 bytes")
     split = partial(_grams, depth=depth)
+    counts = count_units(docs, train, split, "long")
     stem = F.shiftright("unit", 8 * (depth - _STEM_BYTES)) % 256**_STEM_BYTES
-    by_stem = count_units(docs, train, split, "long").withColumn("stem", stem).groupBy("stem")
+    # Stems differ widely in size. Ranges of them make even tasks, which hashing them would not.
+    by_stem = counts.withColumn("stem", stem).repartitionByRange("stem").groupBy("stem")
 
     def weigh(grams: pa.Table) -> pa.Table:
         return pa.concat_tables(pa.table(vars(levels[-1])) for _, _, levels in _subtrees(grams, depth))

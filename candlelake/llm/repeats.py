@@ -62,7 +62,7 @@ class RepeatIndex:
     """
 
     def __init__(
-        self, docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20, rare: int = 32, crowd: int = 2048
+        self, docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20, rare: int = 32, crowd: int = 16_384
     ):
         if not 1 <= min_length <= 1000:
             raise UsageError("the least length of a repeat is 1 to 1,000 bytes")

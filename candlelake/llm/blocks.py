@@ -7,7 +7,7 @@ far less than a row per item.
 """
 
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,12 @@ def store_by_block(rows: DataFrame) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def beside_texts(texts: DataFrame, parcels: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Run a step on each block's texts, in the order of ``row`` by which positions count, and on its parcels."""
+    both = texts.groupBy("block").cogroup(parcels.groupBy("block"))
+    return both.applyInArrow(lambda rows, told: step(rows.sort_by("row"), told), schema)
+
+
 def to_parcels(items: dict[str, pa.Array | np.ndarray], address: str, **labels: int) -> pa.Table:
     """One row per value of the ``address`` column, with its items as lists in their order, and constant ``labels``."""
     rows = pa.table(items).sort_by(address)

@@ -9,12 +9,14 @@ cut by anchor into shards without cutting any interval that matters.
    hash, and the windows of a very frequent one are dealt out singly, so no shard grows with a common phrase.
 3. Each shard sorts its suffixes and reports its maximal repeats, with every occurrence.
 4. The reports return to the blocks, where the texts have stayed all along.
+5. To be listed, repeats that the shards have cut into parts are grown together again (see ``extension``).
 
 Hashes only decide where bytes are compared, so a collision can neither add nor hide a repeat.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ from xxhash import xxh32_intdigest
 
 from candlelake.errors import UsageError
 from candlelake.llm import arrays
-from candlelake.llm.blocks import from_parcels, numbered, store_by_block, to_parcels
+from candlelake.llm.blocks import beside_texts, from_parcels, numbered, store_by_block, to_parcels
 from candlelake.llm.corpus import whole_text
+from candlelake.llm.extension import grown_to_maximal
 from candlelake.llm.suffix_array import maximal_repeats
 from candlelake.llm.windows import fragments, scrambled
 from candlelake.session import core_count, ship_package
@@ -64,8 +67,8 @@ class RepeatIndex:
     def __init__(
         self, docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20, rare: int = 32, crowd: int = 16_384
     ):
-        if not 1 <= min_length <= 1000:
-            raise UsageError("the least length of a repeat is 1 to 1,000 bytes")
+        if not 2 <= min_length <= 1000:
+            raise UsageError("the least length of a repeat is 2 to 1,000 bytes")
         ship_package(docs.sparkSession)
         self._texts = _in_blocks(docs, block_bytes)
         total_bytes = self._texts.agg(F.sum("size")).first()[0] or 0
@@ -73,17 +76,12 @@ class RepeatIndex:
         blocks = self._texts.groupBy("block")
         anchors = blocks.applyInArrow(lambda rows: _anchors(rows.sort_by("row"), min_length, buckets), _ANCHORS)
         routes = anchors.groupBy("bucket").applyInArrow(lambda rows: _routes(rows, buckets, rare, crowd), _ROUTES)
-        entries = self._beside_texts(routes, lambda rows, told: _entries(rows, told, min_length, buckets), _ENTRIES)
+        entries = beside_texts(self._texts, routes, partial(_entries, min_length=min_length, buckets=buckets), _ENTRIES)
         entries = store_by_block(entries)
         shards = entries.drop("positions").groupBy("shard")
         reports = shards.applyInArrow(lambda rows: _reports(rows, min_length), _REPORTS)
         self._findings = reports.unionByName(entries.select("block", "entry", "positions"), allowMissingColumns=True)
 
-    def _beside_texts(self, parcels: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Run a step on each block. Positions count through its texts in their stored order, so that is restored."""
-        both = self._texts.groupBy("block").cogroup(parcels.groupBy("block"))
-        return both.applyInArrow(lambda texts, told: step(texts.sort_by("row"), told), schema)
-
     def deduplicated(self) -> DataFrame:
         """``(doc_id, n_bytes, removed, kept)`` for every row, without the repeats that a smaller id has too.
 
@@ -91,17 +89,17 @@ class RepeatIndex:
         may begin or end inside a character.
         """
         schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-        return self._beside_texts(self._findings, _remove_later_occurrences, schema)
+        return beside_texts(self._texts, self._findings, _remove_later_occurrences, schema)
 
     def occurrences(self) -> DataFrame:
-        """``(repeat_id, doc_id, start, length)``: the maximal repeats, each with all its occurrences in the corpus.
+        """``(repeat_id, doc_id, start, length)``: maximal repeats, each once and with all its occurrences.
 
-        Together they cover every repeated window. A repeat comes in overlapping parts where it is frequent, where it
-        runs into text that other documents share too, and at the end of a page. Listing whole repeats among many near
-        copies would take rows that grow with the square of their length.
+        None can be extended on either side without losing an occurrence. For every repeated window, the maximal repeat
+        that occurs just where it does is listed. One made up wholly of more frequent windows may be left out: among
+        many near copies, the number of those grows with the square of the copies.
         """
-        schema = "repeat_id long, doc_id long, start long, length long"
-        return self._beside_texts(self._findings, _list_occurrences, schema)
+        schema = "repeat_id long, block long, row long, doc_id long, start long, length long"
+        return grown_to_maximal(beside_texts(self._texts, self._findings, _list_occurrences, schema), self._texts)
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -221,8 +219,7 @@ def _distinct_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     parts = []
     for pieces in arrays.slices(pa.table({"start": starts, "length": lengths}), lengths, _BYTES_AT_ONCE):
         firsts, sizes = (column.to_numpy() for column in pieces.columns)
-        strings = arrays.binary_array(data[arrays.ranges(firsts, sizes)], arrays.offsets_of(sizes))
-        parts.append(strings.dictionary_encode())
+        parts.append(arrays.substrings(data, firsts, sizes).dictionary_encode())
     encoded = pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.binary())).unify_dictionaries().combine_chunks()
     return encoded.dictionary, encoded.indices.to_numpy()
 
@@ -249,11 +246,12 @@ def _located(findings: pa.Table, offsets: np.ndarray) -> Iterator[dict[str, np.n
 
 def _list_occurrences(texts: pa.Table, findings: pa.Table) -> pa.Table:
     offsets = arrays.offsets_of(pc.binary_length(texts["text"]))
-    schema = pa.schema(dict.fromkeys(["repeat_id", "doc_id", "start", "length"], pa.int64()))
+    schema = pa.schema(dict.fromkeys(["repeat_id", "block", "row", "doc_id", "start", "length"], pa.int64()))
     parts = [schema.empty_table()]
     for found in _located(findings, offsets):
         repeat_id, rows = (found["shard"] << 32) + found["repeat"], found["row"]
-        columns = [repeat_id, texts["doc_id"].take(rows), found["start"] - offsets[rows], found["length"]]
+        owners = texts.select(["block", "row", "doc_id"]).take(rows)
+        columns = [repeat_id, *owners.columns, found["start"] - offsets[rows], found["length"]]
         parts.append(pa.table(columns, schema=schema))
     return pa.concat_tables(parts)
 

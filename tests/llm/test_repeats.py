@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,30 @@ def deduplicated(index):
     return bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in index.collect())
 
 
+def repeat_groups(index):
+    groups = defaultdict(list)
+    for repeat_id, *occurrence in index.occurrences().collect():
+        groups[repeat_id].append(tuple(occurrence))
+    return list(groups.values())
+
+
+def places_of(texts, passage):
+    pattern = re.compile(b"(?=" + re.escape(passage) + b")")
+    return [(doc_id, match.start()) for doc_id, text in texts.items() for match in pattern.finditer(text)]
+
+
+def grown(texts, places, length):
+    """``(doc_id, start, length)`` of some equal strings, once extended byte by byte for as long as they stay equal."""
+
+    def agree(offset):
+        seen = {texts[doc_id][at + offset : at + offset + 1] if at + offset >= 0 else b"" for doc_id, at in places}
+        return len(seen) == 1 and b"" not in seen
+
+    before = next(step for step in count() if not agree(-1 - step))
+    end = next(step for step in count(length) if not agree(step))
+    return tuple(sorted((doc_id, start - before, before + end) for doc_id, start in places))
+
+
 def test_the_query_agrees_with_a_dictionary_of_all_windows(spark, corpus_dir, corpus):
     expected = [
         (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
@@ -59,10 +84,35 @@ def test_a_passage_is_one_repeat_with_all_its_occurrences(spark):
     passage = prose(7, 300)
     size = len(passage.encode())
     rows = [(1, f"<{passage}>"), (2, f"{passage}.({passage})"), (None, f"....[{passage}"), (4, prose(8, 300))]
-    groups = defaultdict(set)
-    for repeat_id, *occurrence in RepeatIndex(as_documents(spark, rows)).occurrences().collect():
-        groups[repeat_id].add(tuple(occurrence))
-    assert list(groups.values()) == [{(1, 1, size), (2, 0, size), (2, size + 2, size), (None, 5, size)}]
+    groups = repeat_groups(RepeatIndex(as_documents(spark, rows)))
+    assert list(map(set, groups)) == [{(1, 1, size), (2, 0, size), (2, size + 2, size), (None, 5, size)}]
+
+
+def test_a_text_of_many_pages_around_a_frequent_passage_is_one_repeat(spark):
+    passage, head = prose(7, 40), prose(8, 20_000)
+    text = f"{head}<{passage}>{prose(9, 20_000)}"
+    quoting = [(doc_id, f"{chr(doc_id)}{passage}{chr(doc_id)}") for doc_id in range(65, 125)]
+    groups = repeat_groups(RepeatIndex(as_documents(spark, [(1, text), (1, text), (2, None), *quoting])))
+    size = len(passage.encode())
+    quotations = [(1, len(head.encode()) + 1, size)] * 2 + [(doc_id, 1, size) for doc_id, _ in quoting]
+    assert sorted(map(sorted, groups)) == [[(1, 0, len(text.encode()))] * 2, quotations]
+
+
+@pytest.mark.parametrize(("width", "tuning"), [(50, {}), (12, {"block_bytes": 4_000, "rare": 3, "crowd": 30})])
+def test_listed_repeats_are_maximal_and_whole_and_every_window_has_its_own(spark, width, tuning):
+    near_copies = [edited(prose(9, 50), seed, 2) for seed in range(45)]
+    rows = list(enumerate([*near_copies, "", "a" * 300, "ab" * 90 + "a" * 70, prose(3, 40), prose(3, 60)]))
+    texts, windows = {doc_id: text.encode() for doc_id, text in rows}, defaultdict(list)
+    for doc_id, text in texts.items():
+        for start in range(len(text) - width + 1):
+            windows[text[start : start + width]].append((doc_id, start))
+    groups = [tuple(sorted(each)) for each in repeat_groups(RepeatIndex(as_documents(spark, rows), width, **tuning))]
+    assert len(groups) == len(set(groups))
+    assert set(groups) >= {grown(texts, places, width) for places in windows.values() if len(places) > 1}
+    for group in groups:
+        doc_id, start, length = group[0]
+        assert len(group) > 1 and length >= width
+        assert group == grown(texts, places_of(texts, texts[doc_id][start : start + length]), length)
 
 
 def test_tables_without_repeats_or_rows(spark, no_documents):

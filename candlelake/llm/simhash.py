@@ -23,10 +23,13 @@ from candlelake.session import materialize, ship_package
 
 BITS = 64
 SEED = 42
+SEGMENTS = 32
 _SHINGLES_AT_ONCE = 1 << 15
 
 
-def near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_length: int = 3, max_distance: int = 2, segments: int = SEGMENTS
+) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row: the smallest id that a chain of close texts reaches.
 
     Texts are close when their fingerprints differ in ``max_distance`` bits at most. A fingerprint is the majority of
@@ -35,12 +38,14 @@ def near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int
     are linked by their texts alone, and a component without any id has a null one. Other columns are ignored, and an
     empty table gives no rows.
 
-    Copies collapse into one fingerprint before the search, so a group of any size costs it one point.
+    Copies collapse into one fingerprint before the search, so a group of any size costs it one point. The number of
+    ``segments`` changes the cost of the search (see ``grid_candidates``), and never its result.
     """
     ship_package(docs.sparkSession)
     prints = materialize(docs.select("doc_id", _fingerprints(whole_text(), shingle_length).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(close_pairs(distinct.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
+    links = close_pairs(distinct.select("fingerprint"), max_distance, segments)
+    roots = connected_components(links).toDF("fingerprint", "root")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = join_on_keys(members, names, ["root"]).select("fingerprint", "component_id")
@@ -71,12 +76,20 @@ def _fingerprint(text: bytes, shingle_length: int) -> int:
     return int.from_bytes(np.packbits(lead > 0).tobytes(), "big", signed=True)
 
 
-def close_pairs(prints: DataFrame, max_distance: int, segments: int = 16, tile_size: int = 256) -> DataFrame:
-    """The pairs ``(one, other)`` among distinct values of ``fingerprint`` that differ in ``max_distance`` bits at most.
+def close_pairs(prints: DataFrame, max_distance: int, segments: int = SEGMENTS, tile_size: int = 256) -> DataFrame:
+    """The pairs ``(one, other)`` of distinct values of ``fingerprint`` that differ in ``max_distance`` bits at most."""
+    met = grid_candidates(prints, max_distance, segments, tile_size)
+    return met.where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance).distinct()
+
+
+def grid_candidates(prints: DataFrame, max_distance: int, segments: int = SEGMENTS, tile_size: int = 256) -> DataFrame:
+    """``(one, other)``, once or more, for all fingerprints whose points are within a Manhattan distance, and few else.
 
     Every point visits the cells within half that distance, so two points in range of each other meet in some cell.
-    With 16 segments, two unrelated fingerprints meet about once in three million times. More segments make that rarer
-    and the visits more numerous. The visitors of a crowded cell are compared in tiles of about ``tile_size`` a side.
+    Chance meetings grow with the square of the corpus. At a distance of 2, two unrelated fingerprints meet once in
+    1.4 million times with 16 segments, and once in 22 billion times with 32, for twice the visits. Greater
+    distances multiply the visits, and call for fewer segments. The visitors of a crowded cell are compared in tiles of
+    about ``tile_size`` a side.
     """
     if segments not in (2, 4, 8, 16, 32):
         raise UsageError("a fingerprint has 2, 4, 8, 16 or 32 segments")
@@ -85,9 +98,8 @@ def close_pairs(prints: DataFrame, max_distance: int, segments: int = 16, tile_s
     crowds = _visits(points.groupBy("cell").count().where(F.col("count") * len(steps) > tile_size), steps)
     crowded = crowds.groupBy("cell").agg(F.ceil(F.sum("count") / tile_size).alias("shards")).where("shards > 1")
     visits = _in_tiles(_visits(points, steps).join(materialize(crowded), "cell", "left").fillna({"shards": 1}))
-    one, other = F.col("one"), F.col("other")
     met = visits.toDF("cell", "tile", "one").join(visits.toDF("cell", "tile", "other"), ["cell", "tile"])
-    return met.where((one < other) & (F.bit_count(one.bitwiseXOR(other)) <= max_distance)).select(one, other).distinct()
+    return met.where(F.col("one") < F.col("other")).select("one", "other")
 
 
 def _strides(segments: int) -> list[int]:
@@ -110,7 +122,7 @@ def _steps(segments: int, reach: int) -> list[int]:
 
 
 def _visits(points: DataFrame, steps: list[int]) -> DataFrame:
-    stepped = points.withColumn("step", F.explode(F.lit(steps)))
+    stepped = points.withColumn("step", F.explode(F.lit(np.array(steps, np.int64))))
     return stepped.withColumn("cell", F.col("cell") + F.col("step")).drop("step")
 
 

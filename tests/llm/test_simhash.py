@@ -3,10 +3,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from candlelake.llm.queries import simhash_components
-from candlelake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
+from candlelake.llm.simhash import close_pairs, drop_near_duplicates, grid_candidates, near_duplicates
 from tests.llm.texts import AWKWARD, as_documents, bag, edited, id_order, prose
 
 
@@ -52,7 +53,10 @@ def test_awkward_rows_and_a_large_group_of_near_copies(spark):
     assert bag(near_duplicates(as_documents(spark, rows))) == bag(expected)
 
 
-@pytest.mark.parametrize(("distance", "segments", "tile_size"), [(2, 16, 256), (3, 8, 256), (0, 32, 256), (2, 2, 4)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "tile_size"),
+    [(2, 32, 256), (2, 32, 4), (2, 16, 256), (3, 8, 256), (0, 32, 256), (2, 2, 4)],
+)
 def test_the_grid_misses_no_pair(spark, distance, segments, tile_size):
     draw = random.Random(0)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(8))]
@@ -64,6 +68,11 @@ def test_the_grid_misses_no_pair(spark, distance, segments, tile_size):
     assert bag(close_pairs(table, distance, segments, tile_size)) == bag(expected)
 
 
+def test_unrelated_fingerprints_hardly_ever_meet(spark):
+    unrelated = spark.range(30_000).select(F.xxhash64("id").alias("fingerprint"))
+    assert grid_candidates(unrelated, 2).count() < 3
+
+
 def test_dropping_keeps_one_whole_row_of_each_component(awkward):
     groups = {group for *_, group in components(AWKWARD)}
     kept = drop_near_duplicates(awkward).collect()

@@ -63,7 +63,10 @@ def _words(texts: pa.Array, openers: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     data, offsets = arrays.flat_bytes(texts)
     begins = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    begins[spaces[openers[data[spaces + 1]]]] = begins[offsets] = True
+    begins[spaces[openers[data[spaces + 1]]]] = True
+    # A space at the end of a text opens no word, whatever the next text begins with.
+    begins[offsets[1:] - 1] = False
+    begins[offsets] = True
     cuts = np.flatnonzero(begins)
     return arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets)
 

@@ -1,13 +1,17 @@
+import json
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from candlelake import UsageError
+from candlelake.llm.byte_bpe import encode_texts
 from candlelake.llm.packing import assemble, cut_into_pieces, pack, plan_packing
 from candlelake.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, packed_sequences, sequence_layout
 from candlelake.llm.vocabulary import Vocabulary
@@ -21,6 +25,16 @@ def vocabulary():
     return Vocabulary.load(BYTE_VOCABULARY)
 
 
+@pytest.fixture(scope="module")
+def indenting_vocabulary(vocabulary):
+    """With a made-up token for two spaces, such as vocabularies for source code have."""
+    settings = json.loads(vocabulary.definition)
+    model, space = settings["model"], "Ġ"
+    model["vocab"][2 * space] = len(model["vocab"])
+    model["merges"].append(f"{space} {space}" if isinstance(model["merges"][0], str) else [space, space])
+    return Vocabulary(json.dumps(settings))
+
+
 def pieces_of(vocabulary, rows, capacity=2048):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     for doc_id, text in rows:
@@ -114,3 +128,14 @@ def test_a_vocabulary_that_changes_the_text_is_refused(awkward):
 
 def test_an_empty_table(no_documents):
     assert sequence_layout(no_documents).isEmpty()
+
+
+_FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\u00a0", "a", "'s", "1", "é", "<", "<|endoftext|>"])
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.lists(_FRAGMENTS, max_size=8).map("".join), min_size=1, max_size=5))
+@example(["a  ", "a"])
+def test_a_text_has_the_same_ids_whatever_follows_it_in_a_batch(indenting_vocabulary, texts):
+    [(_, ids, offsets)] = encode_texts(pa.record_batch({"text": texts}), indenting_vocabulary)
+    assert [ids[low:high].tolist() for low, high in pairwise(offsets)] == indenting_vocabulary.encode(texts)

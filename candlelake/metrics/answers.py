@@ -114,7 +114,35 @@ def parts_at_levels(
         for name, level in levels.items()
     ]
     spread = rows.select(F.inline(F.array(*slices)), *parts)
+    return _with_totals(spread, levels, label).groupBy(label, *columns).agg(*merged)
+
+
+def parts_by_columns(
+    rows: DataFrame, measures: Collection[Measure], levels: Mapping[str, set[str]], label: str
+) -> DataFrame:
+    """Like ``parts_at_levels`` for levels that are sets of columns. One within another is rolled up from its groups."""
+    finest = [name for name, level in levels.items() if not any(level < other for other in levels.values())]
+    expressions = {name: {column: F.col(column) for column in sorted(levels[name])} for name in finest}
+    groups = parts_at_levels(rows, measures, expressions, label)
+    coarser = {name: level for name, level in levels.items() if name not in finest}
+    if not coarser:
+        return groups
+    columns = sorted(set().union(*levels.values()))
+
+    def rolled_up(name: str) -> Column:
+        source = min((each for each in finest if levels[name] < levels[each]), key=lambda each: len(levels[each]))
+        values = ((F.col(column) if column in levels[name] else F.lit(None)).alias(column) for column in columns)
+        return F.when(F.col(label) == source, F.array(F.struct(F.lit(name).alias(label), *values))).otherwise(F.array())
+
+    parts = [name for measure in measures for name in measure.parts()]
+    spread = groups.select(F.inline(F.concat(*map(rolled_up, coarser))), *parts)
+    rolled = _with_totals(spread, coarser, label).groupBy(label, *columns).agg(*merged_parts(measures))
+    return groups.unionByName(rolled)
+
+
+def _with_totals(spread: DataFrame, levels: Mapping[str, Collection[str]], label: str) -> DataFrame:
+    """Add a row that counts for nothing to each level without columns, so that it has a group even without data."""
     for total in (name for name, level in levels.items() if not level):
-        neutral = rows.sparkSession.range(1, numPartitions=1).select(F.lit(total).alias(label))
+        neutral = spread.sparkSession.range(1, numPartitions=1).select(F.lit(total).alias(label))
         spread = spread.unionByName(neutral, allowMissingColumns=True)
-    return spread.groupBy(label, *columns).agg(*merged)
+    return spread

@@ -1,7 +1,8 @@
 """Answering a whole table of saved requests with one pass over each Silver table.
 
-The requests stay data. Silver is summed up once for each set of columns that some request slices or filters by, and
-each request is joined to its set. So neither the plan nor the number of jobs grows with the number of requests.
+The requests stay data. There are groups for each set of columns that some request slices or filters by, and each
+request is joined to its set. So neither the plan nor the number of jobs grows with the number of requests. Only the
+finest sets are summed up from Silver, and the others from their groups.
 """
 
 import json
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlelake.functions.intervals import GRAINS, period_start
-from candlelake.metrics.answers import DIRECTIONS, condition, merged_parts, parts_at_levels
+from candlelake.metrics.answers import DIRECTIONS, condition, merged_parts, parts_by_columns
 from candlelake.metrics.models import MODELS, Dimension, Model
 from candlelake.metrics.requests import OPERATORS, RequestError, parse_request
 from candlelake.session import materialize, ship_package
@@ -101,11 +102,13 @@ def answer_saved(saved: DataFrame, silver: Mapping[str, DataFrame], rejections:
 
 
 def _answer_model(model: Model, rows: DataFrame, requests: DataFrame, details: list[str], refine: bool) -> DataFrame:
-    levels = {detail: {name: F.col(name) for name in detail.split(",") if name} for detail in details}
+    levels = {detail: set(filter(None, detail.split(","))) for detail in details}
     used = [each for each in model.dimensions.values() if any(each.column in level for level in levels.values())]
     measures = model.measures.values()
-    groups = parts_at_levels(rows, measures, levels, "detail")
-    groups = groups.withColumn("share", F.pmod(F.xxhash64("detail", *(each.column for each in used)), _SHARES))
+    groups = parts_by_columns(rows, measures, levels, "detail")
+    # Unlike a remainder, a mask is never null. The join's test for nulls would keep the roll-up from reusing a shuffle.
+    share = F.xxhash64("detail", *(each.column for each in used)).bitwiseAND(_SHARES - 1)
+    groups = groups.withColumn("share", share)
     groups = groups.join(requests.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1)))), _JOINED_ON)
     if refine:
         refined = _refined(groups.where("refined"), requests.where("refined"), model, used)

@@ -1,4 +1,6 @@
 import json
+import re
+from collections import Counter
 
 import pyarrow.compute as pc
 import pytest
@@ -137,6 +139,20 @@ def test_saved_requests_get_the_rows_that_they_get_when_asked_alone(spark, silve
         assert_same_table(together.filter(pc.field("request_id") == number).select(alone.columns), alone)
 
 
+def test_coarse_slicings_are_rolled_up_from_one_pass_over_silver(spark, silver, tmp_path):
+    silver.write.parquet(str(tmp_path / "silver"))
+    slicings = [[], ["symbol"], ["close"], ["time"], ["symbol", "close"]]
+    requests = saved(spark, *(counting(dimensions=[f"Ohlcv.{name}" for name in names]) for names in slicings))
+    answers = answer_saved(requests, {"Ohlcv": spark.read.parquet(str(tmp_path / "silver"))})
+    totals = Counter()
+    for row in answers.collect():
+        totals[row.request_id] += row.row_count
+    assert totals == dict.fromkeys(range(len(slicings)), 4)
+    plan = answers._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[symbol", plan)) == 1
+    assert [line.count("struct(detail") for line in re.findall(r"Generate inline\(array.*", plan)] == [2]
+
+
 def test_totals_have_their_row_even_without_bars(spark, silver, tmp_path):
     answers = answer_saved(saved(spark, counting(), counting(dimensions=["Ohlcv.time"])), {"Ohlcv": silver.limit(0)})
     assert rows_of(answers.select("request_id", "row_count")) == [(0, 0)]

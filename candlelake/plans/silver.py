@@ -5,7 +5,9 @@ is taken whole: its nulls are not filled from older loads, and its bad values st
 """
 
 import logging
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.operators.ranking import greatest_per_key
 from candlelake.sources.bronze import has_bronze, note_archive, read_bronze
-from candlelake.sources.versioned import Version, VersionedTable
+from candlelake.sources.versioned import LEAST_BUCKETS, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +25,9 @@ log = logging.getLogger(__name__)
 # backfill touches every month but only the buckets of its symbols.
 TRADE_MONTH, SYMBOL_BUCKET = "trade_month", "symbol_bucket"
 FOR_MERGING = (TRADE_MONTH, SYMBOL_BUCKET)
-SYMBOL_BUCKETS = 16
+
+# A build makes a bucket for every so many Bronze rows, so that the cost of a backfill does not grow with the table.
+ROWS_PER_BUCKET = 1_000_000_000
 
 STORED_LINEAGE = {"_source": "source", "_ingested_at": "ingested_at", "_batch_id": "batch_id"}
 
@@ -32,13 +36,14 @@ def trade_month() -> Column:
     return F.trunc(F.col("time").cast("date"), "month").alias(TRADE_MONTH)
 
 
-def symbol_bucket() -> Column:
-    return F.pmod(F.xxhash64("symbol"), SYMBOL_BUCKETS).cast("int").alias(SYMBOL_BUCKET)
+def symbol_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("symbol"), buckets).cast("int").alias(SYMBOL_BUCKET)
 
 
-def layout_columns(partition_by: Sequence[str]) -> list[Column]:
+def layout_columns(partition_by: Sequence[str], buckets: int) -> list[Column]:
     """The columns that a table needs, besides its own, to be partitioned that way."""
-    return [column() for name, column in zip(FOR_MERGING, (trade_month, symbol_bucket)) if name in partition_by]
+    derived = {TRADE_MONTH: trade_month(), SYMBOL_BUCKET: symbol_bucket(buckets)}
+    return [column for name, column in derived.items() if name in partition_by]
 
 
 def latest_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
@@ -46,7 +51,7 @@ def latest_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     return greatest_per_key(bronze, dataset.key, dataset.precedence).select(*dataset.key, *dataset.values)
 
 
-def silver_rows(bronze: DataFrame, dataset: Dataset, partition_by: Sequence[str] = ()) -> DataFrame:
+def silver_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The winning rows as they are stored.
 
     Besides the visible columns they keep ``batch_id``, with which a later merge breaks ties like a rebuild, and
@@ -54,7 +59,7 @@ def silver_rows(bronze: DataFrame, dataset: Dataset, partition_by: Sequence[str]
     """
     winners = greatest_per_key(bronze, dataset.key, [*dataset.precedence, "_source", "ingest_date"])
     renamed = winners.withColumnsRenamed(STORED_LINEAGE)
-    return renamed.select(*dataset.silver_columns, "batch_id", "ingest_date", *layout_columns(partition_by))
+    return renamed.select(*dataset.silver_columns, "batch_id", "ingest_date")
 
 
 def silver_table(spark: SparkSession, lake: Lake, dataset: Dataset) -> VersionedTable:
@@ -71,8 +76,10 @@ def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
 def stage_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, partition_by: Sequence[str] | None = None) -> Version:
     """Write the Silver table of the given Bronze rows, without showing it to readers yet."""
     layout = dataset.silver_partition_by if partition_by is None else partition_by
-    table = silver_table(bronze.sparkSession, lake, dataset)
-    return table.stage(silver_rows(bronze, dataset, layout), layout, sort_by=dataset.key)
+    buckets = max(math.ceil(bronze.count() / ROWS_PER_BUCKET) if SYMBOL_BUCKET in layout else 0, LEAST_BUCKETS)
+    rows = silver_rows(bronze, dataset).select("*", *layout_columns(layout, buckets))
+    version = silver_table(bronze.sparkSession, lake, dataset).stage(rows, layout, sort_by=dataset.key)
+    return replace(version, buckets=buckets)
 
 
 def replace_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, partition_by: Sequence[str] | None = None) -> int:

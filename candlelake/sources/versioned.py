@@ -3,7 +3,7 @@
 import json
 import secrets
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,15 @@ from candlelake.operators.joins import join_on_keys
 from candlelake.sources import catalog, files
 from candlelake.sources.parquet import count_rows, partition_folders, partition_values, read_folder, write_folder
 
+LEAST_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table. ``partitions`` names, for each partition's folder, the version that wrote it."""
+    """One complete state of a table. ``partitions`` names, for each partition's folder, the version that wrote it.
+
+    A partition column that is a hash has as many values as there are ``buckets``.
+    """
 
     number: int
     label: str
@@ -27,6 +32,7 @@ class Version:
     partitions: dict[str, str]
     rows_written: int
     made_from: int | None = None
+    buckets: int = LEAST_BUCKETS
 
     @property
     def schema(self) -> StructType:
@@ -86,7 +92,7 @@ class VersionedFolder:
         touched = base.partitions_of(keys)
         others = join_on_keys(self.read(base, touched), keys.select(*key), key, "left_anti")
         content = others.union(rows.select(others.columns))
-        return self.stage(content, base.partition_by, key, base=base, replacing=touched)
+        return replace(self.stage(content, base.partition_by, key, base=base, replacing=touched), buckets=base.buckets)
 
     def publish(self, version: Version) -> None:
         """Switch readers to a staged version."""

@@ -146,6 +146,17 @@ def test_the_backfill_of_one_symbol_rewrites_a_small_part_of_the_table(spark, la
     assert len(silver_table(spark, lake, OHLCV).unused_folders()) == len(months)
 
 
+def test_a_larger_table_has_more_buckets_and_merges_keep_them(spark, lake, monkeypatch):
+    monkeypatch.setattr("candlelake.plans.silver.ROWS_PER_BUCKET", 20)
+    records = [bar(f"S{n}", "2025-04-01") for n in range(2000)]
+    replace_silver(bars(spark, records), lake, OHLCV, FOR_MERGING)
+    for symbol in ("S0", "S1"):
+        records.append(bar(symbol, "2025-04-01", "2025-06-11", 11.0))
+        assert merge_into_silver(bars(spark, records[-1:]), lake, OHLCV).rows_written < 40
+    assert silver_table(spark, lake, OHLCV).published().buckets == 100
+    assert_same_table(read_silver(spark, lake, OHLCV), rebuilt(spark, records))
+
+
 def test_a_merged_listing_keeps_delisted_companies(spark, lake):
     replace_silver(table(spark, "bronze_symbols", [company("A", "Old"), company("B", "Gone")]), lake, SYMBOLS)
     result = merge_into_silver(table(spark, "bronze_symbols", [company("A", None, "2025-06-11")]), lake, SYMBOLS)

@@ -32,7 +32,7 @@ _STEM_BYTES = 2
 _DECISIONS_AT_ONCE = 1 << 19
 
 
-def code_lengths(docs: DataFrame, train: Column, depth: int = 4, baselines: tuple[UnitModel, ...] = ()) -> DataFrame:
+def code_lengths(docs: DataFrame, train: Column, depth: int = 5, baselines: tuple[UnitModel, ...] = ()) -> DataFrame:
     """Learn from the rows where ``train`` is true, and return ``(doc_id, score, bits_per_byte)`` for every row.
 
     ``score`` is the log10 probability of the whole text and its end, with A to Z in lower case, given contexts of up

@@ -73,7 +73,13 @@ def test_the_query_counts_words_exactly_and_compresses_unseen_text(spark, corpus
     assert unseen[len(unseen) // 2] < 2.5
 
 
-@pytest.mark.parametrize("depth", [2, 4, 6])
+def test_unseen_text_is_clearly_likelier_than_by_word_frequencies(spark, data_dir):
+    unseen = language_model_scores(spark, f"{data_dir}/sf0.1").where("held_out")
+    gain_per_token = (F.sum("score") - F.sum("base_score")) / F.sum("n_tokens")
+    assert unseen.agg(gain_per_token).first()[0] > 0.1
+
+
+@pytest.mark.parametrize("depth", [2, 4, 5, 6])
 def test_counting_in_parallel_gives_the_sequential_tree(spark, depth):
     rows = [row for row in AWKWARD if len(row[1] or "") < 1000]
     tree = SequentialTree(depth)

@@ -98,7 +98,8 @@ def grid_candidates(prints: DataFrame, max_distance: int, segments: int = SEGMEN
     crowds = _visits(points.groupBy("cell").count().where(F.col("count") * len(steps) > tile_size), steps)
     crowded = crowds.groupBy("cell").agg(F.ceil(F.sum("count") / tile_size).alias("shards")).where("shards > 1")
     visits = _in_tiles(_visits(points, steps).join(materialize(crowded), "cell", "left").fillna({"shards": 1}))
-    met = visits.toDF("cell", "tile", "one").join(visits.toDF("cell", "tile", "other"), ["cell", "tile"])
+    # Spark takes the visits to be no larger than the points, and would gather them on one machine to broadcast them.
+    met = visits.toDF("cell", "tile", "one").join(visits.toDF("cell", "tile", "other").hint("merge"), ["cell", "tile"])
     return met.where(F.col("one") < F.col("other")).select("one", "other")
 
 

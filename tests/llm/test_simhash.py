@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from candlelake.llm.queries import simhash_components
 from candlelake.llm.simhash import close_pairs, drop_near_duplicates, grid_candidates, near_duplicates
+from candlelake.session import materialize
 from tests.llm.texts import AWKWARD, as_documents, bag, edited, id_order, prose
 
 
@@ -73,6 +74,12 @@ def test_unrelated_fingerprints_hardly_ever_meet(spark):
     assert grid_candidates(unrelated, 2).count() < 3
 
 
+def test_the_visits_of_a_small_stored_table_are_not_broadcast(spark, capsys):
+    prints = materialize(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    grid_candidates(prints, 2).explain()
+    assert re.findall(r"(\w+Join) \[cell#\w+, tile#", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_dropping_keeps_one_whole_row_of_each_component(awkward):
     groups = {group for *_, group in components(AWKWARD)}
     kept = drop_near_duplicates(awkward).collect()

@@ -45,11 +45,12 @@ def near_duplicates(
     prints = materialize(docs.select("doc_id", _fingerprints(whole_text(), shingle_length).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     links = close_pairs(distinct.select("fingerprint"), max_distance, segments)
-    roots = connected_components(links).toDF("fingerprint", "root")
+    # These tables grow with the corpus, and as broadcast hash tables they would take many times their stored size.
+    roots = connected_components(links).toDF("fingerprint", "root").hint("merge")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = join_on_keys(members, names, ["root"]).select("fingerprint", "component_id")
-    return join_on_keys(prints, named, ["fingerprint"])
+    named = join_on_keys(members, names.hint("merge"), ["root"]).select("fingerprint", "component_id")
+    return join_on_keys(prints, named.hint("merge"), ["fingerprint"])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int = 2) -> DataFrame:

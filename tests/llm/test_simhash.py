@@ -80,6 +80,11 @@ def test_the_visits_of_a_small_stored_table_are_not_broadcast(spark, capsys):
     assert re.findall(r"(\w+Join) \[cell#\w+, tile#", capsys.readouterr().out) == ["SortMergeJoin"]
 
 
+def test_components_are_named_without_broadcasting_the_corpus(awkward, capsys):
+    near_duplicates(awkward).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_dropping_keeps_one_whole_row_of_each_component(awkward):
     groups = {group for *_, group in components(AWKWARD)}
     kept = drop_near_duplicates(awkward).collect()

@@ -37,7 +37,7 @@ KINDS = (
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, whole_matches: bool = False) -> DataFrame:
     """``(doc_id, spans)`` for every row: the secrets in its whole text, by their start and then their kind.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the same in ``start_byte`` and
@@ -45,10 +45,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     ``random`` are the tokens that pass the tests of ``randomness``, whose thresholds are set over all documents.
     A null or empty text has no spans. Rows with a null or a repeated id are scanned like any other, other columns are
     ignored, and an empty table gives no rows. Only the matches are shuffled, never the texts.
+
+    The span of an assignment is its value. With ``whole_matches`` it begins with the name that is assigned to.
     """
     scanned = materialize(_matches(docs).withColumn("serial", F.monotonically_increasing_id()))
     token = F.when(F.col("kind") == RANDOM.name, F.rtrim("secret", F.lit("=")))
-    tested = materialize(with_p_values(_located(scanned).withColumn("token", token)))
+    tested = materialize(with_p_values(_located(scanned, whole_matches).withColumn("token", token)))
     found = tested.where(F.isnull("token")).unionByName(looking_random(tested, false_discovery_rate))
     span = F.struct("kind", "start", "end", "start_byte", "end_byte").alias("span")
     spans = found.groupBy("serial").agg(F.array_sort(F.collect_list(F.struct("start", "place", span))).alias("sorted"))
@@ -66,6 +68,7 @@ def _matches(docs: DataFrame) -> DataFrame:
                 F.lit(kind.name).alias("kind"),
                 F.lit(kind.min_length).alias("min_length"),
                 F.regexp_extract(match, kind.pattern, kind.group).alias("secret"),
+                F.length(match).alias("match_length"),
                 (F.length(gap) + F.length(match)).alias("characters"),
                 (F.octet_length(gap) + F.octet_length(match)).alias("bytes"),
             )
@@ -77,14 +80,14 @@ def _matches(docs: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.concat(*map(measured, KINDS)).alias("matches"))
 
 
-def _located(scanned: DataFrame) -> DataFrame:
-    """A row per secret with its position. Secrets are ASCII, so they have as many bytes as characters."""
+def _located(scanned: DataFrame, whole_matches: bool) -> DataFrame:
+    """A row per secret with its position. Matches are ASCII, so they have as many bytes as characters."""
     so_far = Window.partitionBy("serial", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     listed = scanned.select("serial", F.posexplode("matches").alias("place", "each"))
     matches = listed.select("serial", "place", "each.*")
     ends = matches.withColumns({"end": F.sum("characters").over(so_far), "end_byte": F.sum("bytes").over(so_far)})
-    size = F.length("secret")
-    secrets = ends.where(size >= F.col("min_length"))
+    secrets = ends.where(F.length("secret") >= F.col("min_length"))
+    size = F.col("match_length") if whole_matches else F.length("secret")
     return secrets.withColumns({"start": F.col("end") - size, "start_byte": F.col("end_byte") - size})
 
 

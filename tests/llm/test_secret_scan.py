@@ -33,9 +33,9 @@ LEAKS = [
 WORDS = "get set user account report factory handler request session config parser manager value index total".split()
 
 
-def by_pattern(text):
+def by_pattern(text, whole_matches=False):
     found = (
-        (match.start(group), order, kind, match.end())
+        (match.start(0 if whole_matches else group), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,13 +51,19 @@ def test_the_query_agrees_with_plain_regular_expressions(spark, corpus_dir, corp
     found = {row.doc_id: row for row in secret_spans(spark, corpus_dir).collect()}
     assert len(found) == len(corpus)
     for doc_id, text in corpus:
-        spans, row = [":".join(map(str, span)) for span in by_pattern(text)], found[doc_id]
+        spans, row = [":".join(map(str, span)) for span in by_pattern(text, whole_matches=True)], found[doc_id]
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == spans
         assert bool(row.spans) == bool(spans)
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    as_documents(spark, [(1, f'🙂 token = "{HEX}" password=short')]).write.parquet(str(tmp_path / "documents.parquet"))
+    row, spans = secret_spans(spark, str(tmp_path)).first(), "assign:2:43,hex:11:43"
+    assert row[1:] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_awkward_rows(spark):
     rows = AWKWARD + LEAKS + LEAKS[:1]
     found = find_secrets(as_documents(spark, rows)).collect()

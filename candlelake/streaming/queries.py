@@ -2,10 +2,10 @@
 
 A replay delivers a whole table in several portions and out of order. The job is stopped after each portion and
 started again from its checkpoint, and the function returns the table that the job has stored in the end.
-The monthly measures get Bronze as loads land it, in a folder per date and symbol, and Silver gets it compacted by date.
+Bronze is delivered compacted by date, since a stream pays for every file that it lists, opens and remembers.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +24,17 @@ from candlelake.streaming.summaries import HOURLY_ERRORS, follow_ingest_errors,
 WEEK_BEFORE_LAST = "2025-06-16"
 
 
-def _replay_bronze(
-    bronze: DataFrame, lake: Lake, dataset: Dataset, follow: Callable[[], StreamingQuery], layout: Sequence[str]
-) -> None:
-    """Deliver the oldest ingest dates, then the newest, and those in between last, in the folders of ``layout``."""
+def _replay_bronze(bronze: DataFrame, lake: Lake, dataset: Dataset, follow: Callable[[], StreamingQuery]) -> None:
+    """Deliver the oldest ingest dates, then the newest, and those in between last, in a folder per date."""
     day = F.col("ingest_date")
     for portion in (day < WEEK_BEFORE_LAST, day >= LAST_WEEK, (day >= WEEK_BEFORE_LAST) & (day < LAST_WEEK)):
-        write_folder(bronze.where(portion), lake.bronze_folder(dataset), layout, mode="append")
+        write_folder(bronze.where(portion), lake.bronze_folder(dataset), ["ingest_date"], mode="append")
         follow()
 
 
 def _replay_into_silver(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     lake, bronze = working_lake(spark), read_table(spark, data_dir, f"bronze_{dataset.name}")
-    _replay_bronze(bronze, lake, dataset, lambda: follow_bronze(spark, lake, dataset), ["ingest_date"])
+    _replay_bronze(bronze, lake, dataset, lambda: follow_bronze(spark, lake, dataset))
     if silver_table(spark, lake, dataset).current() is None:
         rebuild_silver(spark, lake, dataset)
     return spark.table(lake.silver_table(dataset))
@@ -65,7 +63,7 @@ def stream_silver_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard measures per symbol and month, kept current while reloads correct bars already counted."""
     lake, bronze = working_lake(spark), read_table(spark, data_dir, "bronze_ohlcv")
-    _replay_bronze(bronze, lake, OHLCV, lambda: follow_monthly_metrics(spark, lake), OHLCV.bronze_partition_by)
+    _replay_bronze(bronze, lake, OHLCV, lambda: follow_monthly_metrics(spark, lake))
     return MonthlyMetrics(spark, lake).read()
 
 

@@ -12,7 +12,14 @@ from candlelake.operators.joins import join_on_keys
 from candlelake.plans.merge import SilverMerge
 from candlelake.plans.silver import silver_table
 from candlelake.session import materialized
-from candlelake.sources.bronze import empty_bronze, read_whole_bronze, reopen_dates, replace_bronze
+from candlelake.sources.bronze import (
+    dates_in,
+    empty_bronze,
+    note_archive,
+    read_whole_bronze,
+    replace_bronze,
+    revise_archive,
+)
 from candlelake.sources.catalog import sync_registered
 from candlelake.sources.parquet import no_rows, read_folder, write_folder
 
@@ -34,16 +41,20 @@ def retract_bars(spark: SparkSession, lake: Lake, source: str) -> Retraction:
     Each step looks at what is still to do, so running it again finishes an interrupted retraction and otherwise changes
     nothing. Readers of Silver see the table from before or the one from after.
     """
-    bronze, distrusted = read_whole_bronze(spark, lake, OHLCV), F.col("_source") == source
+    bronze, distrusted = read_whole_bronze(spark, lake, OHLCV), F.col("_source").eqNullSafe(source)
     partition = OHLCV.bronze_partition_by
-    affected = join_on_keys(bronze, bronze.where(distrusted).select(*partition).distinct(), partition, "left_semi")
-    with materialized(affected) as rows:
+    with (
+        materialized(bronze.where(distrusted).select(*partition).distinct()) as affected,
+        materialized(join_on_keys(bronze, affected, partition, "left_semi")) as rows,
+    ):
         counts = dict(rows.where(distrusted).groupBy("ingest_date").count().collect())
         if counts:
             _set_aside(rows.where(distrusted), lake)
-            reopen_dates(spark, lake, OHLCV, list(counts))
-            replace_bronze(rows.where(~distrusted), lake, OHLCV)
-            empty_bronze(rows.groupBy(*partition).agg(F.bool_and(distrusted).alias("gone")).where("gone"), lake, OHLCV)
+            note_archive(spark, lake)
+            revise_archive(bronze.where(~distrusted), lake, OHLCV, counts)
+            loads = rows.where(F.col("ingest_date").isin(dates_in(spark, lake.bronze_folder(OHLCV))))
+            replace_bronze(loads.where(~distrusted), lake, OHLCV)
+            empty_bronze(loads.groupBy(*partition).agg(F.bool_and(distrusted).alias("gone")).where("gone"), lake, OHLCV)
             sync_registered(spark, lake, OHLCV, counts)
     report = Retraction(sum(counts.values()), _quarantine(lake), _fall_back(spark, lake, source))
     log.info("%s", report)

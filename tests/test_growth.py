@@ -1,10 +1,19 @@
 """The files, shuffles and tasks of the jobs that go over all of Bronze stay in bounds as the market grows."""
 
+from dataclasses import replace
+
 import pytest
 
 from candlelake import OHLCV
+from candlelake.plans import queries as plans
+from candlelake.plans.retraction import retract_bars
+from candlelake.plans.silver import read_silver
+from candlelake.sources.bronze import read_bronze, reopen_dates
+from candlelake.sources.catalog import register_bronze
 from candlelake.streaming import queries as streaming
-from tests.rows import bar, data_files, write_export
+from candlelake.streaming.silver import follow_bronze
+from tests.compare import assert_same_table, rows_of
+from tests.rows import bar, data_files, table, write_export
 
 SYMBOL_COUNT = 100
 MARKET = [bar(f"S{number}", "2025-06-02") for number in range(SYMBOL_COUNT)]
@@ -19,3 +28,26 @@ def test_a_replay_delivers_no_file_per_symbol(spark, lake, market_export, monkey
     monkeypatch.setattr(streaming, "working_lake", lambda _: lake)
     assert streaming.stream_monthly_metrics(spark, market_export).count() == SYMBOL_COUNT
     assert len(data_files(lake.bronze_folder(OHLCV))) == 1
+
+
+def test_a_retraction_writes_no_file_per_symbol(spark, lake, tmp_path, monkeypatch):
+    distrusted = bar("S0", "2025-06-03", _source="FEEDB")
+    lake = replace(lake, archive=write_export(tmp_path / "archive", bronze_ohlcv=[*MARKET, distrusted]))
+    monkeypatch.setattr(plans, "working_lake", lambda *_: lake)
+    assert rows_of(plans.retract_source(spark, lake.archive).select("symbol", "outcome")) == [("S0", "removed")]
+    assert_same_table(read_bronze(spark, lake, OHLCV), table(spark, "bronze_ohlcv", MARKET))
+    assert len(read_bronze(spark, lake, OHLCV).inputFiles()) == 2
+    assert len(data_files(lake.path("silver"))) < SYMBOL_COUNT / 4
+
+
+def test_every_reader_follows_the_revisions_of_an_archive(spark, lake, tmp_path):
+    trusted = [bar("0007", "2025-06-02"), bar("", "2025-06-02"), bar("A", "2025-06-02", "2025-06-12")]
+    distrusted = [bar("B", "2025-06-02", _source="FEEDB"), bar("C", "2025-06-02", "2025-06-11", _source="FEEDC")]
+    lake = replace(lake, archive=write_export(tmp_path / "archive", bronze_ohlcv=trusted + distrusted))
+    register_bronze(spark, lake)
+    assert [retract_bars(spark, lake, source).rows_retracted for source in ("FEEDC", "FEEDB", "FEEDC")] == [1, 1, 0]
+    assert_same_table(spark.table(lake.bronze_table(OHLCV)), table(spark, "bronze_ohlcv", trusted))
+    follow_bronze(spark, lake, OHLCV)
+    assert {row.symbol for row in read_silver(spark, lake, OHLCV).collect()} == {"", "0007", "A"}
+    reopen_dates(spark, lake, OHLCV, ["2025-06-10", "2025-06-11"])
+    assert_same_table(read_bronze(spark, lake, OHLCV), table(spark, "bronze_ohlcv", trusted))

@@ -5,15 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.operators.joins import sieved
 from candlelake.operators.ranking import top_per_group
 from candlelake.session import materialize
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
 
-# The size of the bit set that ``sieved`` broadcasts, in 64-bit words. Only those with a bit set are sent.
-_SIEVE_WORDS = 1 << 21
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -58,15 +56,3 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     others = F.col("row").withField("text", F.isnull("row.text")).cast("string")
     firsts = top_per_group(rows.where("suspect"), ["key"], [others], 1).join(contested, "key", "left")
     return rows.where("NOT suspect").select("row.*").union(firsts.where("kept IS NOT FALSE").select("row.*"))
-
-
-def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Add ``suspect``, which is true for every row whose key is among the ``wanted`` and for few others.
-
-    The rest can then stay out of a join's shuffle. The test is a broadcast bit set of a fixed size, which lets more
-    rows through as it fills up, from some ten million keys on.
-    """
-    word, bit = F.pmod(F.xxhash64(key), _SIEVE_WORDS).alias("word"), F.shiftrightunsigned(F.xxhash64(key), 58)
-    masks = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
-    probed = rows.select("*", word).join(F.broadcast(masks), "word", "left")
-    return probed.select(*rows.columns, F.bit_get("mask", bit).eqNullSafe(1).alias("suspect"))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.corpus import WHITE_SPACE, by_row_key, keep_rows, sieved, whole_text
-from candlelake.operators.joins import join_on_keys
+from candlelake.llm.corpus import WHITE_SPACE, by_row_key, keep_rows, whole_text
+from candlelake.operators.joins import join_on_keys, sieved
 from candlelake.session import materialize
 
 

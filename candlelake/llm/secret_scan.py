@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.corpus import by_row_key, computed_once, keyed_rows, sieved, whole_text
+from candlelake.llm.corpus import by_row_key, computed_once, keyed_rows, whole_text
 from candlelake.llm.randomness import looking_random, with_p_values
-from candlelake.operators.joins import join_on_keys
+from candlelake.operators.joins import join_on_keys, sieved
 from candlelake.session import materialize
 
 

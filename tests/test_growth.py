@@ -1,13 +1,17 @@
 """The files, shuffles and tasks of the jobs that go over all of Bronze stay in bounds as the market grows."""
 
+import secrets
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlelake import OHLCV
 from candlelake.plans import queries as plans
+from candlelake.plans.merge import merge_into_silver
 from candlelake.plans.retraction import retract_bars
-from candlelake.plans.silver import read_silver
+from candlelake.plans.silver import read_silver, replace_silver
+from candlelake.session import overridden
 from candlelake.sources.bronze import read_bronze, reopen_dates
 from candlelake.sources.catalog import register_bronze
 from candlelake.streaming import queries as streaming
@@ -24,6 +28,29 @@ def market_export(tmp_path):
     return write_export(tmp_path / "market", bronze_ohlcv=MARKET)
 
 
+def history(spark, count):
+    """Bars of all symbols, each at a second of its own."""
+    symbol = F.concat(F.lit("S"), (F.col("id") % SYMBOL_COUNT).cast("string"))
+    own = {"symbol": symbol, "time": F.timestamp_add("SECOND", "id", "time"), "volume": F.xxhash64("id")}
+    return spark.range(count).crossJoin(table(spark, "bronze_ohlcv", MARKET[:1])).withColumns(own).drop("id")
+
+
+def stages_of(spark, action):
+    context, group = spark.sparkContext, secrets.token_hex(4)
+    context.setJobGroup(group, "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark, action):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
 def test_a_replay_delivers_no_file_per_symbol(spark, lake, market_export, monkeypatch):
     monkeypatch.setattr(streaming, "working_lake", lambda _: lake)
     assert streaming.stream_monthly_metrics(spark, market_export).count() == SYMBOL_COUNT
@@ -51,3 +78,10 @@ def test_every_reader_follows_the_revisions_of_an_archive(spark, lake, tmp_path)
     assert {row.symbol for row in read_silver(spark, lake, OHLCV).collect()} == {"", "0007", "A"}
     reopen_dates(spark, lake, OHLCV, ["2025-06-10", "2025-06-11"])
     assert_same_table(read_bronze(spark, lake, OHLCV), table(spark, "bronze_ohlcv", trusted))
+
+
+def test_a_merge_shuffles_the_rows_that_it_leaves_alone_once(spark, lake):
+    replace_silver(history(spark, 10_000), lake, OHLCV, ["trade_month"])
+    reload = table(spark, "bronze_ohlcv", [bar("S0", "2025-06-02", "2025-06-11", 11.0)])
+    assert shuffled_rows(spark, lambda: merge_into_silver(reload, lake, OHLCV)) < 11_000
+    assert dict(read_silver(spark, lake, OHLCV).groupBy("close").count().collect()) == {10.0: 9_999, 11.0: 1}

@@ -20,7 +20,14 @@ from candlelake.plans.merge import KEPT, merge_into_silver
 from candlelake.plans.periods import PeriodProvider
 from candlelake.plans.refresh import read_run_log, refresh_day
 from candlelake.plans.retraction import read_retracted, retract_bars
-from candlelake.plans.silver import FOR_MERGING, latest_values, rebuild_silver, replace_silver, stage_silver
+from candlelake.plans.silver import (
+    FOR_MERGING,
+    FOR_REBUILDING,
+    latest_values,
+    rebuild_silver,
+    replace_silver,
+    stage_silver,
+)
 from candlelake.plans.validation import quarantine_bars
 from candlelake.session import batched_listing, materialize
 from candlelake.sources.bronze import append_bronze, archive_table, read_bronze
@@ -191,8 +198,8 @@ def build_silver_restart(spark: SparkSession, data_dir: str, later_from: str = L
             )
         )
 
-    replace_silver(bronze.where(F.col("ingest_date") < later_from), lake, OHLCV)
-    stage_silver(bronze, lake, OHLCV)
+    replace_silver(bronze.where(F.col("ingest_date") < later_from), lake, OHLCV, FOR_REBUILDING)
+    stage_silver(bronze, lake, OHLCV, FOR_REBUILDING)
     after_stop = materialize(seen_by_readers("after_stop"))
     rebuild_silver(spark, lake, OHLCV)
     return after_stop.union(seen_by_readers("after_restart"))

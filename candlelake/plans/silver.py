@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 TRADE_MONTH, SYMBOL_BUCKET = "trade_month", "symbol_bucket"
 FOR_MERGING = (TRADE_MONTH, SYMBOL_BUCKET)
 
+# The layout for one that is written and read whole. Its files grow in number with its bytes, and not with its symbols.
+FOR_REBUILDING = (SYMBOL_BUCKET,)
+
 # A build makes a bucket for every so many Bronze rows, so that the cost of a backfill does not grow with the table.
 ROWS_PER_BUCKET = 1_000_000_000
 

@@ -85,3 +85,9 @@ def test_a_merge_shuffles_the_rows_that_it_leaves_alone_once(spark, lake):
     reload = table(spark, "bronze_ohlcv", [bar("S0", "2025-06-02", "2025-06-11", 11.0)])
     assert shuffled_rows(spark, lambda: merge_into_silver(reload, lake, OHLCV)) < 11_000
     assert dict(read_silver(spark, lake, OHLCV).groupBy("close").count().collect()) == {10.0: 9_999, 11.0: 1}
+
+
+def test_a_restarted_rebuild_writes_no_file_per_symbol(spark, lake, market_export, monkeypatch):
+    monkeypatch.setattr(plans, "working_lake", lambda *_: replace(lake, archive=market_export))
+    assert plans.build_silver_restart(spark, market_export).count() == 2 * SYMBOL_COUNT
+    assert len(data_files(lake.path("silver"))) < SYMBOL_COUNT / 2

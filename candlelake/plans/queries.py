@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlelake.datasets import BAR_VALUES, DATASETS, OHLCV, SYMBOLS
 from candlelake.functions.values import fields_differ
-from candlelake.operators.joins import join_on_keys
+from candlelake.operators.joins import join_on_keys, near, sparse_left_join
 from candlelake.plans import bars, requests, schedule, sql, upkeep
 from candlelake.plans.ingest import ingest_bars, ingest_listing, ingest_queue
 from candlelake.plans.merge import KEPT, merge_into_silver
@@ -27,6 +27,7 @@ from candlelake.plans.silver import (
     rebuild_silver,
     replace_silver,
     stage_silver,
+    trade_month,
 )
 from candlelake.plans.validation import quarantine_bars
 from candlelake.session import batched_listing, materialize
@@ -211,7 +212,8 @@ def merge_silver_ohlcv(spark: SparkSession, data_dir: str, later_from: str = LAS
     bronze, is_later = read_bronze(spark, lake, OHLCV), F.col("ingest_date") >= later_from
     replace_silver(bronze.where(~is_later), lake, OHLCV, FOR_MERGING)
     changes = merge_into_silver(bronze.where(is_later), lake, OHLCV).changes
-    return join_on_keys(spark.table(lake.silver_table(OHLCV)), changes, OHLCV.key, "left").fillna({"outcome": KEPT})
+    merged = spark.table(lake.silver_table(OHLCV))
+    return sparse_left_join(merged, changes, OHLCV.key, ["symbol", trade_month()]).fillna({"outcome": KEPT})
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -242,7 +244,8 @@ def retract_source(spark: SparkSession, data_dir: str, source: str = "FEEDB") ->
     rebuild_silver(spark, lake, OHLCV, FOR_MERGING)
     before = silver("old")
     retract_bars(spark, lake, source)
-    retracted = read_retracted(spark, lake).groupBy(*OHLCV.key).agg(F.count("*").alias("retracted_rows"))
+    quarantined = read_retracted(spark, lake)
+    retracted = quarantined.groupBy(*OHLCV.key).agg(F.count("*").alias("retracted_rows"))
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(new.isNull(), "removed")
@@ -250,7 +253,8 @@ def retract_source(spark: SparkSession, data_dir: str, source: str = "FEEDB") ->
         .when(fields_differ(old, new, BAR_VALUES), "restated")
         .otherwise("confirmed")
     )
-    both = join_on_keys(join_on_keys(retracted, before, OHLCV.key), silver("new"), OHLCV.key, "left")
+    before, after = (near(table, quarantined, ["symbol", trade_month()]) for table in (before, silver("new")))
+    both = join_on_keys(join_on_keys(retracted, before, OHLCV.key), after, OHLCV.key, "left")
     return both.select(*retracted.columns, outcome.alias("outcome"), "new.*")
 
 

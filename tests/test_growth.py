@@ -91,3 +91,11 @@ def test_a_restarted_rebuild_writes_no_file_per_symbol(spark, lake, market_expor
     monkeypatch.setattr(plans, "working_lake", lambda *_: replace(lake, archive=market_export))
     assert plans.build_silver_restart(spark, market_export).count() == 2 * SYMBOL_COUNT
     assert len(data_files(lake.path("silver"))) < SYMBOL_COUNT / 2
+
+
+def test_the_outcomes_of_a_merge_are_attached_without_shuffling_the_table(spark, tmp_path):
+    reload = table(spark, "bronze_ohlcv", [bar("S0", "2025-06-02", "2025-06-24", 11.0)])
+    history(spark, 10_000).unionByName(reload).write.parquet(str(tmp_path / "bronze_ohlcv.parquet"))
+    outcomes = plans.merge_silver_ohlcv(spark, str(tmp_path)).groupBy("outcome").count()
+    assert shuffled_rows(spark, outcomes.collect) < 1_000
+    assert rows_of(outcomes) == [("kept", 9_999), ("restated", 1)]

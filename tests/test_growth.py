@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlelake import OHLCV
+from candlelake.operators.joins import MAX_LITERALS
 from candlelake.plans import queries as plans
-from candlelake.plans.merge import merge_into_silver
+from candlelake.plans.merge import SilverMerge, merge_into_silver
 from candlelake.plans.retraction import retract_bars
 from candlelake.plans.silver import read_silver, replace_silver
 from candlelake.session import overridden
@@ -99,3 +100,12 @@ def test_the_outcomes_of_a_merge_are_attached_without_shuffling_the_table(spark,
     outcomes = plans.merge_silver_ohlcv(spark, str(tmp_path)).groupBy("outcome").count()
     assert shuffled_rows(spark, outcomes.collect) < 1_000
     assert rows_of(outcomes) == [("kept", 9_999), ("restated", 1)]
+
+
+def test_the_bars_of_a_replaced_load_are_found_without_shuffling_the_others(spark, lake):
+    replace_silver(history(spark, 10_000), lake, OHLCV, ["trade_month"])
+    replaced = [(name, "2025-06-10") for name in ("S0", *(f"T{number}" for number in range(MAX_LITERALS)))]
+    merge, loads = SilverMerge(spark, lake, OHLCV), spark.createDataFrame(replaced, "symbol string, ingest_date string")
+    withdrawn = merge.keys_loaded_from(loads)
+    assert shuffled_rows(spark, withdrawn.collect) < 4 * len(replaced)
+    assert withdrawn.count() == 100

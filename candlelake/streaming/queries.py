@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlelake.datasets import OHLCV, SYMBOLS, Dataset
 from candlelake.lake import Lake
 from candlelake.plans.silver import rebuild_silver, silver_table
+from candlelake.session import small_splits
 from candlelake.sources.export import LAST_WEEK, read_table, working_lake
 from candlelake.sources.parquet import write_folder
 from candlelake.streaming.runner import stream_parquet
@@ -26,9 +27,10 @@ WEEK_BEFORE_LAST = "2025-06-16"
 
 def _replay_bronze(bronze: DataFrame, lake: Lake, dataset: Dataset, follow: Callable[[], StreamingQuery]) -> None:
     """Deliver the oldest ingest dates, then the newest, and those in between last, in a folder per date."""
-    day = F.col("ingest_date")
+    day, folder = F.col("ingest_date"), lake.bronze_folder(dataset)
     for portion in (day < WEEK_BEFORE_LAST, day >= LAST_WEEK, (day >= WEEK_BEFORE_LAST) & (day < LAST_WEEK)):
-        write_folder(bronze.where(portion), lake.bronze_folder(dataset), ["ingest_date"], mode="append", regroup=False)
+        with small_splits(bronze.sparkSession):
+            write_folder(bronze.where(portion), folder, ["ingest_date"], mode="append", regroup=False)
         follow()
 
 

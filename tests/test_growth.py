@@ -11,7 +11,7 @@ from candlelake.operators.joins import MAX_LITERALS
 from candlelake.plans import queries as plans
 from candlelake.plans.merge import SilverMerge, merge_into_silver
 from candlelake.plans.retraction import retract_bars
-from candlelake.plans.silver import read_silver, replace_silver
+from candlelake.plans.silver import read_silver, replace_silver, stage_silver
 from candlelake.session import overridden
 from candlelake.sources.bronze import read_bronze, reopen_dates
 from candlelake.sources.catalog import register_bronze
@@ -109,3 +109,21 @@ def test_the_bars_of_a_replaced_load_are_found_without_shuffling_the_others(spar
     withdrawn = merge.keys_loaded_from(loads)
     assert shuffled_rows(spark, withdrawn.collect) < 4 * len(replaced)
     assert withdrawn.count() == 100
+
+
+@pytest.fixture(scope="module")
+def long_history(spark, tmp_path_factory):
+    """More than one split of Bronze, in a session that by its own settings would sort it in a single task."""
+    path = str(tmp_path_factory.mktemp("long") / "bronze_ohlcv.parquet")
+    writer = history(spark, 120_000).coalesce(1).write.option("parquet.enable.dictionary", "false")
+    writer.option("parquet.block.size", 1 << 20).parquet(path, compression="none")
+    session = spark.newSession()
+    for setting in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+        session.conf.set(setting, "1")
+    return session.read.parquet(path)
+
+
+def test_a_larger_bronze_is_sorted_by_more_tasks(spark, lake, long_history):
+    stages = stages_of(spark, lambda: stage_silver(long_history, lake, OHLCV, ()))
+    assert [stage.numCompleteTasks() for stage in stages if stage.numCompleteTasks()] == [2, 2]
+    assert long_history.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", None) is None

@@ -8,6 +8,7 @@ from candlelake.analytics.queries import exported_days
 from candlelake.datasets import OHLCV
 from candlelake.learning import clusters, forecasts, suspects
 from candlelake.plans.silver import silver_rows
+from candlelake.session import bounded_sorts
 from candlelake.sources.export import read_table
 
 LAST_QUARTER = date(2025, 4, 1)
@@ -30,4 +31,6 @@ def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver bars that look like provider mistakes, ranked, each with its score and likely reason."""
-    return suspects.rank_suspects(silver_rows(read_table(spark, data_dir, "bronze_ohlcv"), OHLCV))
+    bronze = read_table(spark, data_dir, "bronze_ohlcv")
+    with bounded_sorts(bronze):
+        return suspects.rank_suspects(silver_rows(bronze, OHLCV))

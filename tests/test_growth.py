@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlelake import OHLCV
+from candlelake.learning.queries import score_suspect_bars
 from candlelake.operators.joins import MAX_LITERALS
 from candlelake.plans import queries as plans
 from candlelake.plans.merge import SilverMerge, merge_into_silver
@@ -127,3 +128,8 @@ def test_a_larger_bronze_is_sorted_by_more_tasks(spark, lake, long_history):
     stages = stages_of(spark, lambda: stage_silver(long_history, lake, OHLCV, ()))
     assert [stage.numCompleteTasks() for stage in stages if stage.numCompleteTasks()] == [2, 2]
     assert long_history.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_suspect_bars_are_sought_in_small_splits(spark, long_history):
+    export = long_history.inputFiles()[0].partition("/bronze_ohlcv.parquet")[0]
+    assert stages_of(spark, lambda: score_suspect_bars(long_history.sparkSession, export))[0].numTasks() == 2

@@ -9,6 +9,7 @@ from candlelake.datasets import BAR_VALUES, OHLCV
 from candlelake.functions.times import midnight, parse_date
 from candlelake.functions.values import differs, fields_differ, is_finite, is_price
 from candlelake.operators.ranking import greatest_per_key
+from candlelake.session import bounded_sorts, materialize
 
 # What a provider rounds adjusted prices to.
 PRICE_STEP = 0.01
@@ -86,7 +87,7 @@ def compare_sources(bronze: DataFrame) -> DataFrame:
     words = latest.select(*OHLCV.key, F.struct("_source", "close", "volume").alias("a"))
     a, b = F.col("a"), F.col("b")
     gap = F.when(is_finite(a["close"]) & is_finite(b["close"]), F.abs(a["close"] - b["close"]))
-    return (
+    compared = (
         words.join(words.withColumnRenamed("a", "b"), list(OHLCV.key))
         .where(a["_source"] < b["_source"])
         .groupBy("symbol", a["_source"].alias("source_a"), b["_source"].alias("source_b"))
@@ -97,6 +98,8 @@ def compare_sources(bronze: DataFrame) -> DataFrame:
             F.max(gap).alias("max_close_gap"),
         )
     )
+    with bounded_sorts(bronze):
+        return materialize(compared)
 
 
 def drift_from_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFrame:

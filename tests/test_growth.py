@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlelake import OHLCV
+from candlelake.audit.reloads import compare_sources
 from candlelake.learning.queries import score_suspect_bars
 from candlelake.operators.joins import MAX_LITERALS
 from candlelake.plans import queries as plans
@@ -133,3 +134,7 @@ def test_a_larger_bronze_is_sorted_by_more_tasks(spark, lake, long_history):
 def test_suspect_bars_are_sought_in_small_splits(spark, long_history):
     export = long_history.inputFiles()[0].partition("/bronze_ohlcv.parquet")[0]
     assert stages_of(spark, lambda: score_suspect_bars(long_history.sparkSession, export))[0].numTasks() == 2
+
+
+def test_sources_are_compared_in_small_splits(spark, long_history):
+    assert stages_of(spark, lambda: compare_sources(long_history).collect())[0].numTasks() == 2

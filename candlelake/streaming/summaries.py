@@ -20,7 +20,8 @@ from candlelake.operators.joins import join_on_keys
 from candlelake.plans.bars import sound_trades, sum_up_trades
 from candlelake.session import materialized
 from candlelake.sources.manifests import ERROR, OK, count_items, count_refusals, readable_manifests
-from candlelake.sources.parquet import NULL_PARTITION, no_rows, present, read_folder, write_folder
+from candlelake.sources.parquet import no_rows, present, read_folder, write_folder
+from candlelake.sources.small_files import NULL_PARTITION
 from candlelake.sources.versioned import VersionedFolder
 from candlelake.streaming.runner import CATCH_UP, Pace, run
 

@@ -91,7 +91,7 @@ def write_folder(
         raise ValueError("only partitions can be overwritten; write a whole table to a new folder")
     if partition_by and regroup:
         rows = rows.hint("rebalance", *partition_by)
-        left_to_spark = mode != "append" and files.exists(rows.sparkSession, path)
+        left_to_spark = mode == "error" and files.exists(rows.sparkSession, path)
         if "symbol" in partition_by and not left_to_spark and small_files.suits(rows, path, partition_by):
             return _write_by_symbol(rows, path, partition_by, sort_by, mode)
     return _write(rows, path, partition_by, sort_by, mode, regroup)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlelake import OHLCV
 from candlelake.session import overridden
 from candlelake.sources import parquet, small_files
-from candlelake.sources.bronze import append_bronze, read_bronze
+from candlelake.sources.bronze import append_bronze, read_bronze, replace_bronze
 from candlelake.sources.catalog import register_bronze
 from tests.compare import assert_same_table
 from tests.rows import bar, data_files, table
@@ -78,3 +78,12 @@ def test_a_replacement_does_not_join_the_files_of_a_job_that_overtook_it(spark,
     with pytest.raises(Exception, match="another job has written"):
         small_files.move_drafts(spark, attempts, path, beside_others=False)
     assert_same_table(read_bronze(spark, lake, OHLCV), rows)
+
+
+def test_a_load_sends_only_the_partitions_that_exist_through_the_file_committer(spark, lake, monkeypatch):
+    append_bronze(bars(spark, bar("0007", "2025-06-06"), bar("KEPT", "2025-06-06")), lake, OHLCV)
+    load, committed, writer = [bar(symbol, "2025-06-09") for symbol in ODD_SYMBOLS], [], parquet._writer
+    monkeypatch.setattr(parquet, "_writer", lambda rows, *rest: committed.extend(rows.collect()) or writer(rows, *rest))
+    assert replace_bronze(bars(spark, *load), lake, OHLCV) == len(load)
+    assert [row.symbol for row in committed] == ["0007"]
+    assert_same_table(read_bronze(spark, lake, OHLCV), bars(spark, *load, bar("KEPT", "2025-06-06")))

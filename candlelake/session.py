@@ -5,7 +5,7 @@ import tempfile
 import threading
 import zipfile
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
@@ -25,10 +25,15 @@ DEFAULT_SETTINGS = {
 }
 
 # A bar takes twenty times more memory in a sort than space in Parquet, so Spark's splits of 128 MB are too large.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLITS = {_SPLIT_SIZE: "16m", "spark.sql.files.openCostInBytes": "256k"}
+
+_FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _shipping, _tuning = threading.Lock(), threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
+# For each setting that blocks are holding to a bound: the session's own value, followed by their bounds.
+_bounds: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -77,6 +82,31 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
+@contextmanager
+def _bounded(spark: SparkSession, key: str, bound: str, strictest: Callable[..., str | None]) -> Iterator[None]:
+    """Hold a size or count to the ``strictest`` of a bound, the session's value and the bounds of other threads."""
+    as_number = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+
+    def apply() -> None:
+        if (value := strictest(filter(None, values), key=as_number, default=None)) is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+    with _tuning:
+        values = _bounds.setdefault((spark, key), [spark.conf.get(key, None)])
+        values.append(bound)
+        apply()
+    try:
+        yield
+    finally:
+        with _tuning:
+            del values[values.index(bound, 1)]
+            apply()
+            if len(values) == 1:
+                del _bounds[spark, key]
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folder trees in one job with a few tasks per core, instead of a task for each folder."""
     return tuned(spark, _listing_settings(spark))
@@ -89,9 +119,11 @@ def _listing_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Read files in splits that a task can sort in a few hundred megabytes."""
-    return tuned(spark, _SMALL_SPLITS)
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in splits that a task can sort in a few hundred megabytes, even if the session's own are larger."""
+    with _bounded(spark, _SPLIT_SIZE, _SMALL_SPLITS[_SPLIT_SIZE], min), tuned(spark, _SMALL_SPLITS):
+        yield
 
 
 @contextmanager
@@ -103,8 +135,8 @@ def bounded_sorts(rows: DataFrame) -> Iterator[None]:
     spark = rows.sparkSession
     with small_splits(spark):
         splits = rows.select("*").rdd.getNumPartitions()
-        wider = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(splits)}
-        with tuned(spark, wider if splits > int(spark.conf.get("spark.sql.shuffle.partitions")) else {}):
+        width = max(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with _bounded(spark, _FIRST_WIDTH, str(width), max):
             yield
 
 

@@ -14,9 +14,10 @@ from candlelake.plans import queries as plans
 from candlelake.plans.merge import SilverMerge, merge_into_silver
 from candlelake.plans.retraction import retract_bars
 from candlelake.plans.silver import read_silver, replace_silver, stage_silver
-from candlelake.session import overridden
+from candlelake.session import bounded_sorts, overridden
 from candlelake.sources.bronze import read_bronze, reopen_dates
 from candlelake.sources.catalog import register_bronze
+from candlelake.sources.versioned import VersionedTable
 from candlelake.streaming import queries as streaming
 from candlelake.streaming.silver import follow_bronze
 from tests.compare import assert_same_table, rows_of
@@ -138,3 +139,43 @@ def test_suspect_bars_are_sought_in_small_splits(spark, long_history):
 
 def test_sources_are_compared_in_small_splits(spark, long_history):
     assert stages_of(spark, lambda: compare_sources(long_history).collect())[0].numTasks() == 2
+
+
+@pytest.fixture
+def large_splits(long_history):
+    """The session of the long history, set up as a cluster's defaults often are."""
+    with overridden(long_history.sparkSession, {"spark.sql.files.maxPartitionBytes": "128m"}):
+        yield long_history.sparkSession
+        assert long_history.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+@pytest.fixture
+def splits_per_build(long_history, monkeypatch):
+    """For each Silver build, into how many splits it would have cut the long history."""
+    counts, stage = [], VersionedTable.stage
+
+    def counting(*arguments, **options):
+        counts.append(long_history.select("*").rdd.getNumPartitions())
+        return stage(*arguments, **options)
+
+    monkeypatch.setattr(VersionedTable, "stage", counting)
+    return counts
+
+
+def test_the_scheduled_day_sorts_small_splits_whatever_the_session_says(large_splits, splits_per_build, market_export):
+    assert plans.daily_refresh(large_splits, market_export).count() == SYMBOL_COUNT
+    assert splits_per_build == [2, 2]
+
+
+def test_a_small_build_does_not_narrow_the_shuffle_of_a_large_one_beside_it(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with bounded_sorts(spark.range(100, numPartitions=50)):
+        with bounded_sorts(spark.range(100, numPartitions=10)):
+            assert spark.conf.get(key) == "50"
+        assert spark.conf.get(key) == "50"
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_session_keeps_splits_that_are_smaller_still(spark):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2m"}), bounded_sorts(spark.range(1)):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2m"

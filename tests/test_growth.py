@@ -179,3 +179,8 @@ def test_a_small_build_does_not_narrow_the_shuffle_of_a_large_one_beside_it(spar
 def test_a_session_keeps_splits_that_are_smaller_still(spark):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2m"}), bounded_sorts(spark.range(1)):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2m"
+
+
+def test_the_newest_bars_come_from_a_build_in_small_splits(large_splits, splits_per_build, market_export):
+    assert plans.latest_bars(large_splits, market_export).count() == 5
+    assert splits_per_build == [2]

@@ -184,3 +184,8 @@ def test_a_session_keeps_splits_that_are_smaller_still(spark):
 def test_the_newest_bars_come_from_a_build_in_small_splits(large_splits, splits_per_build, market_export):
     assert plans.latest_bars(large_splits, market_export).count() == 5
     assert splits_per_build == [2]
+
+
+def test_both_attempts_of_a_day_build_in_small_splits(large_splits, splits_per_build, market_export):
+    assert plans.refresh_run_log(large_splits, market_export).count() == 10
+    assert splits_per_build == [2, 2]

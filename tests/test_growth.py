@@ -189,3 +189,8 @@ def test_the_newest_bars_come_from_a_build_in_small_splits(large_splits, splits_
 def test_both_attempts_of_a_day_build_in_small_splits(large_splits, splits_per_build, market_export):
     assert plans.refresh_run_log(large_splits, market_export).count() == 10
     assert splits_per_build == [2, 2]
+
+
+def test_the_tables_behind_sql_are_built_in_small_splits(large_splits, splits_per_build, market_export):
+    assert plans.sql_over_layers(large_splits, market_export).count() == SYMBOL_COUNT
+    assert splits_per_build == [2, 2]

@@ -194,3 +194,7 @@ def test_both_attempts_of_a_day_build_in_small_splits(large_splits, splits_per_b
 def test_the_tables_behind_sql_are_built_in_small_splits(large_splits, splits_per_build, market_export):
     assert plans.sql_over_layers(large_splits, market_export).count() == SYMBOL_COUNT
     assert splits_per_build == [2, 2]
+
+
+def test_sources_are_compared_in_small_splits_whatever_the_session_says(spark, long_history, large_splits):
+    assert stages_of(spark, lambda: compare_sources(long_history).collect())[0].numTasks() == 2

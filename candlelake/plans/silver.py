@@ -80,9 +80,10 @@ def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
 def stage_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, partition_by: Sequence[str] | None = None) -> Version:
     """Write the Silver table of the given Bronze rows, without showing it to readers yet."""
     layout = dataset.silver_partition_by if partition_by is None else partition_by
-    buckets = max(math.ceil(bronze.count() / ROWS_PER_BUCKET) if SYMBOL_BUCKET in layout else 0, LEAST_BUCKETS)
+    row_count = bronze.count() if SYMBOL_BUCKET in layout else None
+    buckets = max(math.ceil((row_count or 0) / ROWS_PER_BUCKET), LEAST_BUCKETS)
     rows = silver_rows(bronze, dataset).select("*", *layout_columns(layout, buckets))
-    with bounded_sorts(bronze):
+    with bounded_sorts(bronze, row_count):
         version = silver_table(bronze.sparkSession, lake, dataset).stage(rows, layout, sort_by=dataset.key)
     return replace(version, buckets=buckets)
 

@@ -1,12 +1,13 @@
 """Session defaults, and the shared scratch space in which jobs keep intermediate results."""
 
 import io
+import math
 import tempfile
 import threading
 import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,13 @@ DEFAULT_SETTINGS = {
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _SMALL_SPLITS = {_SPLIT_SIZE: "16m", "spark.sql.files.openCostInBytes": "256k"}
 
+# So many bars take about 100 MB in a sort and 16 MB in a shuffle, however well their files are compressed.
+ROWS_PER_SORT = 500_000
+_SHUFFLED_PER_SORT = "16m"
+
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_SHARE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _shipping, _tuning = threading.Lock(), threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -127,16 +134,25 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def bounded_sorts(rows: DataFrame) -> Iterator[None]:
+def bounded_sorts(rows: DataFrame, row_count: int | None = None) -> Iterator[None]:
     """For jobs that sort all the scanned ``rows``: a larger table gives more tasks, and not larger ones.
 
-    A shuffle starts with at least a partition per split, and adaptive execution merges those that are small.
+    Scans and shuffles get a task for every ``ROWS_PER_SORT`` rows, and adaptive execution merges small partitions, or
+    cuts hot ones, to about that size. Without a ``row_count`` the rows are counted, if they give each core a split.
     """
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     with small_splits(spark):
         splits = rows.select("*").rdd.getNumPartitions()
-        width = max(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        with _bounded(spark, _FIRST_WIDTH, str(width), max):
+        if row_count is None:
+            row_count = rows.count() if splits >= cores else 0
+        tasks = math.ceil(row_count / ROWS_PER_SORT)
+        width = max(tasks, splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with (
+            _bounded(spark, _LEAST_SPLITS, str(tasks), max) if tasks > cores else nullcontext(),
+            _bounded(spark, _FIRST_WIDTH, str(width), max),
+            _bounded(spark, _SHUFFLE_SHARE, _SHUFFLED_PER_SORT, min),
+        ):
             yield
 
 

@@ -2,6 +2,8 @@
 
 import secrets
 from dataclasses import replace
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,3 +200,41 @@ def test_the_tables_behind_sql_are_built_in_small_splits(large_splits, splits_pe
 
 def test_sources_are_compared_in_small_splits_whatever_the_session_says(spark, long_history, large_splits):
     assert stages_of(spark, lambda: compare_sources(long_history).collect())[0].numTasks() == 2
+
+
+# Enough for a sort of half a million bars, and too little for one of a quarter of the dense history.
+TASK_MEGABYTES = 180
+DENSE_BARS = 3_000_000
+
+
+@pytest.fixture(scope="module")
+def dense_export(spark, tmp_path_factory):
+    """Made-up bars, half of them of one symbol, so well compressed that a quarter of them fit in a small split."""
+    folder = tmp_path_factory.mktemp("dense")
+    for path in Path(write_export(tmp_path_factory.mktemp("empty"))).iterdir():
+        if path.name != "bronze_ohlcv.parquet":
+            (folder / path.name).symlink_to(path)
+    symbol = F.when(F.col("volume") < 0, "S0").otherwise(F.col("symbol"))
+    bars = history(spark, DENSE_BARS).withColumn("symbol", symbol)
+    bars.write.option("maxRecordsPerFile", 125_000).parquet(str(folder / "bronze_ohlcv.parquet"))
+    return str(folder)
+
+
+def measured(spark, query, export):
+    """A query's rows, and the megabytes that its largest task took, in a session that is set up for large tasks."""
+    rows, store = [], spark.sparkContext._jsc.sc().statusStore()
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with overridden(spark, dict.fromkeys(sizes, "128m")):
+        stages = stages_of(spark, lambda: rows.extend(query(spark, export).collect()))
+        assert [spark.conf.get(key) for key in sizes] == ["128m", "128m"]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    lists = [store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()) for stage in stages]
+    metrics = [tasks.apply(index).taskMetrics().get() for tasks in lists for index in range(tasks.size())]
+    return rows, max(task.peakExecutionMemory() for task in metrics) / 1e6
+
+
+def test_the_newest_bars_of_a_dense_history_take_only_small_tasks(spark, dense_export):
+    rows, megabytes = measured(spark, plans.latest_bars, dense_export)
+    newest = {place: datetime(2025, 6, 2) + timedelta(seconds=DENSE_BARS - place) for place in range(1, 6)}
+    assert {row.place: row.time for row in rows} == newest
+    assert megabytes < TASK_MEGABYTES

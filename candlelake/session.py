@@ -29,9 +29,11 @@ DEFAULT_SETTINGS = {
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _SMALL_SPLITS = {_SPLIT_SIZE: "16m", "spark.sql.files.openCostInBytes": "256k"}
 
-# So many bars take about 100 MB in a sort and 16 MB in a shuffle, however well their files are compressed.
+# So many bars take about 100 MB in a sort, however well their files are compressed. In a shuffle they are smallest
+# when they come in order of time, as those of a hot symbol do on their way to its writers.
 ROWS_PER_SORT = 500_000
-_SHUFFLED_PER_SORT = "16m"
+_SHUFFLED_PER_SORT = "12m"
+_BYTES_WORTH_A_COUNT = 1 << 20
 
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -138,14 +140,14 @@ def bounded_sorts(rows: DataFrame, row_count: int | None = None) -> Iterator[Non
     """For jobs that sort all the scanned ``rows``: a larger table gives more tasks, and not larger ones.
 
     Scans and shuffles get a task for every ``ROWS_PER_SORT`` rows, and adaptive execution merges small partitions, or
-    cuts hot ones, to about that size. Without a ``row_count`` the rows are counted, if they give each core a split.
+    cuts hot ones, to about that size. Without a ``row_count`` the rows are counted, unless the table is tiny.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     with small_splits(spark):
         splits = rows.select("*").rdd.getNumPartitions()
         if row_count is None:
-            row_count = rows.count() if splits >= cores else 0
+            row_count = rows.count() if splits >= cores and _estimated_bytes(rows) > _BYTES_WORTH_A_COUNT else 0
         tasks = math.ceil(row_count / ROWS_PER_SORT)
         width = max(tasks, splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
         with (
@@ -156,6 +158,11 @@ def bounded_sorts(rows: DataFrame, row_count: int | None = None) -> Iterator[Non
             yield
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which for a scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once. One that grows on demand is taken to be as wide as its shuffles."""
     if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":

@@ -238,3 +238,10 @@ def test_the_newest_bars_of_a_dense_history_take_only_small_tasks(spark, dense_e
     newest = {place: datetime(2025, 6, 2) + timedelta(seconds=DENSE_BARS - place) for place in range(1, 6)}
     assert {row.place: row.time for row in rows} == newest
     assert megabytes < TASK_MEGABYTES
+
+
+def test_a_day_writes_a_hot_symbol_of_a_dense_history_in_small_tasks(spark, dense_export):
+    rows, megabytes = measured(spark, plans.refresh_run_log, dense_export)
+    builds = sorted((row.attempt, row.status, row.row_count) for row in rows if row.step == "silver_ohlcv")
+    assert builds == [(1, "ok", DENSE_BARS), (2, "kept", None)]
+    assert megabytes < TASK_MEGABYTES

@@ -245,3 +245,10 @@ def test_a_day_writes_a_hot_symbol_of_a_dense_history_in_small_tasks(spark, dens
     builds = sorted((row.attempt, row.status, row.row_count) for row in rows if row.step == "silver_ohlcv")
     assert builds == [(1, "ok", DENSE_BARS), (2, "kept", None)]
     assert megabytes < TASK_MEGABYTES
+
+
+def test_sql_over_a_dense_history_takes_only_small_tasks(spark, dense_export):
+    rows, megabytes = measured(spark, plans.sql_over_layers, dense_export)
+    assert len(rows) == SYMBOL_COUNT
+    assert sum(row.bronze_rows for row in rows) == sum(row.silver_rows for row in rows) == DENSE_BARS
+    assert megabytes < TASK_MEGABYTES

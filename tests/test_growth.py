@@ -252,3 +252,13 @@ def test_sql_over_a_dense_history_takes_only_small_tasks(spark, dense_export):
     assert len(rows) == SYMBOL_COUNT
     assert sum(row.bronze_rows for row in rows) == sum(row.silver_rows for row in rows) == DENSE_BARS
     assert megabytes < TASK_MEGABYTES
+
+
+def test_the_sources_of_a_dense_history_are_compared_in_small_tasks(spark, dense_export):
+    def compared(session, export):
+        other = table(session, "bronze_ohlcv", [bar("S0", "2025-06-02", "2025-06-11", 11.0, _source="FEEDB")])
+        return compare_sources(session.read.parquet(f"{export}/bronze_ohlcv.parquet").unionByName(other))
+
+    rows, megabytes = measured(spark, compared, dense_export)
+    assert rows == [("S0", "FEEDA", "FEEDB", 1, 1, 1, 1.0)]
+    assert megabytes < TASK_MEGABYTES

@@ -32,5 +32,5 @@ def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver bars that look like provider mistakes, ranked, each with its score and likely reason."""
     bronze = read_table(spark, data_dir, "bronze_ohlcv")
-    with bounded_sorts(bronze):
-        return suspects.rank_suspects(silver_rows(bronze, OHLCV))
+    with bounded_sorts(bronze, OHLCV.key) as candidates:
+        return suspects.rank_suspects(silver_rows(candidates, OHLCV))

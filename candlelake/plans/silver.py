@@ -16,7 +16,7 @@ from candlelake.datasets import Dataset
 from candlelake.errors import UsageError
 from candlelake.lake import Lake
 from candlelake.operators.ranking import greatest_per_key
-from candlelake.session import bounded_sorts
+from candlelake.session import bounded_sorts, split_sizes
 from candlelake.sources.bronze import has_bronze, note_archive, read_bronze
 from candlelake.sources.versioned import LEAST_BUCKETS, Version, VersionedTable
 
@@ -61,11 +61,15 @@ def silver_rows(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     Besides the visible columns they keep ``batch_id``, with which a later merge breaks ties like a rebuild, and
     ``ingest_date``, by which it finds the rows whose Bronze partition was replaced.
     """
-    winners = greatest_per_key(bronze, dataset.key, [*dataset.precedence, "_source", "ingest_date"])
+    winners = greatest_per_key(bronze, dataset.key, _stored_precedence(dataset))
     renamed = winners.withColumnsRenamed(STORED_LINEAGE)
     return renamed.select(*dataset.silver_columns, "batch_id", "ingest_date")
 
 
+def _stored_precedence(dataset: Dataset) -> list[str]:
+    return [*dataset.precedence, "_source", "ingest_date"]
+
+
 def silver_table(spark: SparkSession, lake: Lake, dataset: Dataset) -> VersionedTable:
     return VersionedTable(spark, lake, dataset.name, dataset.silver_columns)
 
@@ -80,10 +84,10 @@ def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
 def stage_silver(bronze: DataFrame, lake: Lake, dataset: Dataset, partition_by: Sequence[str] | None = None) -> Version:
     """Write the Silver table of the given Bronze rows, without showing it to readers yet."""
     layout = dataset.silver_partition_by if partition_by is None else partition_by
-    row_count = bronze.count() if SYMBOL_BUCKET in layout else None
-    buckets = max(math.ceil((row_count or 0) / ROWS_PER_BUCKET), LEAST_BUCKETS)
-    rows = silver_rows(bronze, dataset).select("*", *layout_columns(layout, buckets))
-    with bounded_sorts(bronze, row_count):
+    sizes = split_sizes(bronze) if SYMBOL_BUCKET in layout else None
+    buckets = max(math.ceil(sum(sizes or ()) / ROWS_PER_BUCKET), LEAST_BUCKETS)
+    with bounded_sorts(bronze.select(*dataset.key, *_stored_precedence(dataset)), dataset.key, sizes) as candidates:
+        rows = silver_rows(candidates, dataset).select("*", *layout_columns(layout, buckets))
         version = silver_table(bronze.sparkSession, lake, dataset).stage(rows, layout, sort_by=dataset.key)
     return replace(version, buckets=buckets)
 

@@ -6,11 +6,12 @@ import tempfile
 import threading
 import zipfile
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlelake.errors import UsageError
 from candlelake.sources import files
@@ -33,7 +34,10 @@ _SMALL_SPLITS = {_SPLIT_SIZE: "16m", "spark.sql.files.openCostInBytes": "256k"}
 # when they come in order of time, as those of a hot symbol do on their way to its writers.
 ROWS_PER_SORT = 500_000
 _SHUFFLED_PER_SORT = "12m"
-_BYTES_WORTH_A_COUNT = 1 << 20
+_BYTES_WORTH_A_COUNT, _SPLITS_WORTH_A_COUNT = 1 << 20, 4
+
+# A task may exceed its share up to here, which leaves room for a row group of the size that Arrow writes.
+_MOST_ROWS_PER_SORT = 1_200_000
 
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -135,27 +139,53 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def split_sizes(rows: DataFrame) -> list[int]:
+    """How many rows each small split of a scan has, leaving out the empty ones."""
+    with small_splits(rows.sparkSession):
+        return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
-def bounded_sorts(rows: DataFrame, row_count: int | None = None) -> Iterator[None]:
-    """For jobs that sort all the scanned ``rows``: a larger table gives more tasks, and not larger ones.
+def bounded_sorts(rows: DataFrame, key: Sequence[str] = (), sizes: Sequence[int] | None = None) -> Iterator[DataFrame]:
+    """The scanned ``rows``, for a block that sorts them by ``key``: a larger table gives more tasks, not larger ones.
 
     Scans and shuffles get a task for every ``ROWS_PER_SORT`` rows, and adaptive execution merges small partitions, or
-    cuts hot ones, to about that size. Without a ``row_count`` the rows are counted, unless the table is tiny.
+    cuts hot ones, to about that size. No split is smaller than a Parquet row group, so where those are large, the rows
+    are shuffled before any sort. Without their ``split_sizes`` the rows are counted, unless the table is tiny.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     with small_splits(spark):
         splits = rows.select("*").rdd.getNumPartitions()
-        if row_count is None:
-            row_count = rows.count() if splits >= cores and _estimated_bytes(rows) > _BYTES_WORTH_A_COUNT else 0
-        tasks = math.ceil(row_count / ROWS_PER_SORT)
+        if sizes is None:
+            is_tiny = splits < min(cores, _SPLITS_WORTH_A_COUNT) or _estimated_bytes(rows) <= _BYTES_WORTH_A_COUNT
+            sizes = [] if is_tiny else split_sizes(rows)
+        tasks = math.ceil(sum(sizes) / ROWS_PER_SORT)
         width = max(tasks, splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
         with (
             _bounded(spark, _LEAST_SPLITS, str(tasks), max) if tasks > cores else nullcontext(),
             _bounded(spark, _FIRST_WIDTH, str(width), max),
             _bounded(spark, _SHUFFLE_SHARE, _SHUFFLED_PER_SORT, min),
         ):
-            yield
+            if tasks > cores and _any_too_full(sizes):
+                sizes = split_sizes(rows)
+            yield _dealt_out(rows, key or rows.columns, max(tasks, cores)) if _any_too_full(sizes) else rows
+
+
+def _any_too_full(sizes: Sequence[int]) -> bool:
+    return any(size > _MOST_ROWS_PER_SORT for size in sizes)
+
+
+def _dealt_out(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle rows by key, so that a window over the key needs no shuffle of its own.
+
+    The rows of a task that a hot key would crowd are spread over all tasks instead, by their content and their split.
+    The window then trims them there, and shuffles what is left.
+    """
+    task = F.pmod(F.hash(*key), tasks)
+    crowded = [number for number, size in rows.groupBy(task).count().collect() if size > _MOST_ROWS_PER_SORT]
+    salt = [F.when(task.isin(crowded), F.xxhash64(*rows.columns, F.spark_partition_id()))] if crowded else []
+    return rows.repartition(tasks, *key, *salt)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -262,3 +262,35 @@ def test_the_sources_of_a_dense_history_are_compared_in_small_tasks(spark, dense
     rows, megabytes = measured(spark, compared, dense_export)
     assert rows == [("S0", "FEEDA", "FEEDB", 1, 1, 1, 1.0)]
     assert megabytes < TASK_MEGABYTES
+
+
+DISTINCT_BARS = 1_000_000
+
+
+@pytest.fixture(scope="module")
+def one_row_group(spark, tmp_path_factory):
+    """Made-up bars in a single Parquet row group, with as many versions of the first one from a second provider."""
+    export, bars = write_export(tmp_path_factory.mktemp("grouped")), history(spark, DISTINCT_BARS)
+    first = {"symbol": F.lit("S0"), "time": F.lit("2025-06-02").cast("timestamp_ntz")}
+    versions = bars.withColumns(first | {"_source": F.lit("FEEDB"), "close": F.lit(11.0)})
+    bars.union(versions).coalesce(1).write.parquet(f"{export}/bronze_ohlcv.parquet", mode="overwrite")
+    return export
+
+
+def test_sql_over_one_large_row_group_takes_only_small_tasks(spark, one_row_group):
+    rows, megabytes = measured(spark, plans.sql_over_layers, one_row_group)
+    each, last = DISTINCT_BARS // SYMBOL_COUNT, datetime(2025, 6, 2) + timedelta(seconds=DISTINCT_BARS - SYMBOL_COUNT)
+    assert sorted(rows) == sorted(
+        (f"S{number}", None, each if number else each + DISTINCT_BARS, 1, each, last + timedelta(seconds=number), 10.0)
+        for number in range(SYMBOL_COUNT)
+    )
+    assert megabytes < TASK_MEGABYTES
+
+
+def test_a_large_row_group_without_a_hot_key_is_shuffled_once_and_sorted_by_many_tasks(spark, lake, tmp_path):
+    count, path = 1_300_000, str(tmp_path / "bronze")
+    history(spark, count).coalesce(1).write.parquet(path)
+    stages = stages_of(spark, lambda: stage_silver(spark.read.parquet(path), lake, OHLCV, ()))
+    shuffles = [stage for stage in stages if stage.shuffleWriteRecords() > 100]
+    assert [(stage.shuffleWriteRecords(), stage.peakExecutionMemory()) for stage in shuffles] == [(count, 0)]
+    assert (stages[-1].numCompleteTasks(), stages[-1].outputRecords()) == (4, count)

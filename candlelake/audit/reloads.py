@@ -81,14 +81,23 @@ def yield_by_age(bronze: DataFrame) -> DataFrame:
 def compare_sources(bronze: DataFrame) -> DataFrame:
     """Per symbol and two providers, how the bars that both delivered differ.
 
-    Each provider is reduced to its latest word on a bar first, so a bar joins with one row per provider.
+    Each provider is reduced to its latest word on a bar first, so a bar's window holds one row per provider.
     """
-    latest = greatest_per_key(bronze.where(F.col("time").isNotNull()), [*OHLCV.key, "_source"], OHLCV.precedence)
-    words = latest.select(*OHLCV.key, F.struct("_source", "close", "volume").alias("a"))
+    key = [*OHLCV.key, "_source"]
+    with bounded_sorts(bronze.select(*key, *OHLCV.precedence), key) as delivered:
+        latest = greatest_per_key(delivered.dropna(subset=OHLCV.key), key, OHLCV.precedence)
+        return materialize(_differences_by_pair(latest))
+
+
+def _differences_by_pair(latest: DataFrame) -> DataFrame:
+    """Pair each word on a bar with those of the providers before it, which takes one sort where a join takes two."""
+    word = F.struct("_source", "close", "volume")
+    before = Window.partitionBy(*OHLCV.key).orderBy("_source").rowsBetween(Window.unboundedPreceding, -1)
+    words = latest.select("symbol", F.collect_list(word).over(before).alias("others"), word.alias("b"))
     a, b = F.col("a"), F.col("b")
     gap = F.when(is_finite(a["close"]) & is_finite(b["close"]), F.abs(a["close"] - b["close"]))
-    compared = (
-        words.join(words.withColumnRenamed("a", "b"), list(OHLCV.key))
+    return (
+        words.select("symbol", F.explode("others").alias("a"), b)
         .where(a["_source"] < b["_source"])
         .groupBy("symbol", a["_source"].alias("source_a"), b["_source"].alias("source_b"))
         .agg(
@@ -98,8 +107,6 @@ def compare_sources(bronze: DataFrame) -> DataFrame:
             F.max(gap).alias("max_close_gap"),
         )
     )
-    with bounded_sorts(bronze):
-        return materialize(compared)
 
 
 def drift_from_feed(bronze: DataFrame, feed: DataFrame, since: date) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlelake import OHLCV
+from candlelake.audit.queries import source_disagreement
 from candlelake.audit.reloads import compare_sources
 from candlelake.learning.queries import score_suspect_bars
 from candlelake.operators.joins import MAX_LITERALS
@@ -294,3 +295,9 @@ def test_a_large_row_group_without_a_hot_key_is_shuffled_once_and_sorted_by_many
     shuffles = [stage for stage in stages if stage.shuffleWriteRecords() > 100]
     assert [(stage.shuffleWriteRecords(), stage.peakExecutionMemory()) for stage in shuffles] == [(count, 0)]
     assert (stages[-1].numCompleteTasks(), stages[-1].outputRecords()) == (4, count)
+
+
+def test_the_sources_in_one_large_row_group_are_compared_in_small_tasks(spark, one_row_group):
+    rows, megabytes = measured(spark, source_disagreement, one_row_group)
+    assert rows == [("S0", "FEEDA", "FEEDB", 1, 1, 1, 1.0)]
+    assert megabytes < TASK_MEGABYTES
